@@ -7,49 +7,44 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.analytics import calendar, interest, market, risk, signals
 from quotelake.operators import series
 from quotelake.plans import gold
-from quotelake.sources.tables import read_prices, read_trends
-
-
-def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.closes(read_prices(spark, data_dir))
-
-
-def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.returns(_closes(spark, data_dir))
-
-
-def _closes_and_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.closes_and_readings(read_prices(spark, data_dir), read_trends(spark, data_dir))
+from quotelake.sources.tables import (
+    read_closes,
+    read_closes_and_readings,
+    read_prices,
+    read_readings,
+    read_returns,
+    read_trends,
+)
 
 
 def calendar_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices on a full calendar, carried for up to 10 days, with their 14-day mean."""
-    return calendar.daily_prices(_closes(spark, data_dir))
+    return calendar.daily_prices(read_closes(spark, data_dir))
 
 
 def trend_linear_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search interest on each price date, interpolated in calendar time."""
-    return calendar.interpolate_interest(_closes_and_readings(spark, data_dir))
+    return calendar.interpolate_interest(read_closes_and_readings(spark, data_dir))
 
 
 def trend_asof_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price with the search interest that was already known on its day."""
-    return calendar.known_interest(_closes_and_readings(spark, data_dir))
+    return calendar.known_interest(read_closes_and_readings(spark, data_dir))
 
 
 def weekly_price_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading of search interest with the prices of its week."""
-    return calendar.weekly_summary(_closes_and_readings(spark, data_dir))
+    return calendar.weekly_summary(read_closes_and_readings(spark, data_dir))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dashboard line per ticker."""
-    return calendar.latest_snapshot(_closes_and_readings(spark, data_dir))
+    return calendar.latest_snapshot(read_closes_and_readings(spark, data_dir))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily log returns with their annualised 30-day volatility."""
-    return risk.rolling_volatility(_returns(spark, data_dir))
+    return risk.rolling_volatility(read_returns(spark, data_dir))
 
 
 def monthly_return_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,57 +54,57 @@ def monthly_return_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's deepest fall and its recovery."""
-    return risk.max_drawdown(_closes(spark, data_dir))
+    return risk.max_drawdown(read_closes(spark, data_dir))
 
 
 def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical one-day value at risk and expected shortfall at 1% and 5%."""
-    return risk.value_at_risk(_returns(spark, data_dir))
+    return risk.value_at_risk(read_returns(spark, data_dir))
 
 
 def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a price crosses its 14-row mean."""
-    return signals.crossovers(_closes(spark, data_dir))
+    return signals.crossovers(read_closes(spark, data_dir))
 
 
 def ma_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holding only above the moving average against buying and holding."""
-    return signals.average_backtest(_closes(spark, data_dir))
+    return signals.average_backtest(read_closes(spark, data_dir))
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages of spans 12 and 26, their ratio and its signal line."""
-    return signals.exponential_averages(_closes(spark, data_dir))
+    return signals.exponential_averages(read_closes(spark, data_dir))
 
 
 def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-step relative strength index."""
-    return signals.relative_strength(_closes(spark, data_dir))
+    return signals.relative_strength(read_closes(spark, data_dir))
 
 
 def trailing_stop_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades of buying above the moving average and selling on a 10% trailing stop."""
-    return signals.trailing_stop_trades(_closes(spark, data_dir))
+    return signals.trailing_stop_trades(read_closes(spark, data_dir))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten biggest gainers and losers of every day."""
-    return market.top_movers(_returns(spark, data_dir))
+    return market.top_movers(read_returns(spark, data_dir))
 
 
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily index of median returns, with market breadth."""
-    return market.market_index(_returns(spark, data_dir))
+    return market.market_index(read_returns(spark, data_dir))
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each ticker follows the market."""
-    return market.market_beta(_returns(spark, data_dir))
+    return market.market_beta(read_returns(spark, data_dir))
 
 
 def return_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily returns by year, month and weekday, with all subtotals."""
-    return market.return_cube(_returns(spark, data_dir))
+    return market.return_cube(read_returns(spark, data_dir))
 
 
 def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +114,7 @@ def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate monthly percentiles of all daily returns."""
-    return market.return_quantiles(_returns(spark, data_dir))
+    return market.return_quantiles(read_returns(spark, data_dir))
 
 
 def approx_active_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,14 +129,14 @@ def price_interest_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interest_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether search interest leads or follows price, at lags of up to four weeks."""
-    return interest.lead_lag(_closes_and_readings(spark, data_dir))
+    return interest.lead_lag(read_closes_and_readings(spark, data_dir))
 
 
 def interest_spike_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """What prices do in the days around a spike in search interest."""
-    return interest.spike_study(_closes(spark, data_dir), series.readings(read_trends(spark, data_dir)))
+    return interest.spike_study(read_closes(spark, data_dir), read_readings(spark, data_dir))
 
 
 def interest_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's returns of tickers grouped by this week's growth in search interest."""
-    return interest.quintile_returns(_closes_and_readings(spark, data_dir))
+    return interest.quintile_returns(read_closes_and_readings(spark, data_dir))

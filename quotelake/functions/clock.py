@@ -17,8 +17,3 @@ def period_start(moment: Column, hours: int) -> Column:
 def utc_date(moment: Column) -> Column:
     """The date of ``moment`` in UTC."""
     return F.date_from_unix_date((F.unix_seconds(period_start(moment, 24)) / 86_400).cast("int"))
-
-
-def more_than_hours_apart(earlier: Column, later: Column, hours: int) -> Column:
-    """Whether strictly more than ``hours`` pass between two moments."""
-    return F.unix_micros(later) - F.unix_micros(earlier) > hours * MICROS_PER_HOUR

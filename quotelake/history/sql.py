@@ -42,9 +42,11 @@ PRICE_REVISION_HISTORY = f"""
     FROM versions"""
 
 PRICES_AS_KNOWN_AT = f"""
-    WITH known AS (SELECT * FROM bronze_prices WHERE uploaded_at < TIMESTAMPTZ '2024-12-20 00:00:00+00')
-    SELECT file_name, date, k.price AS price_then, c.price AS price_now, k.price IS DISTINCT FROM c.price AS restated
-    FROM {_first_lines(upload('known'))} k LEFT JOIN {_first_lines(upload('bronze_prices'))} c USING (file_name, date)"""
+    WITH early_lines AS (SELECT * FROM bronze_prices WHERE uploaded_at < TIMESTAMPTZ '2024-12-20 00:00:00+00'),
+    known AS {_first_lines(upload('early_lines'))},
+    today AS {_first_lines(upload('bronze_prices'))}
+    SELECT file_name, date, k.price AS price_then, t.price AS price_now, k.price IS DISTINCT FROM t.price AS restated
+    FROM known k LEFT JOIN today t USING (file_name, date)"""
 
 STITCH_TREND_UPLOADS = f"""
     WITH kept AS (

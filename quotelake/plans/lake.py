@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
-from quotelake.runtime import concurrently
+from quotelake.runtime import concurrently, scratch_folder
 from quotelake.sources.layers import Layer
 
 
@@ -26,6 +26,11 @@ class Lake:
         """A lake with all three locations in one folder."""
         return cls(spark, f"{root}/silver", f"{root}/gold", f"{root}/runs")
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Lake:
+        """An empty lake that lasts until the application ends."""
+        return cls.under(spark, scratch_folder(spark, "lake"))
+
     @property
     def silver_prices(self) -> Layer:
         """Cleaned daily prices."""

@@ -6,8 +6,6 @@ To keep the output, call the underlying job with locations of your own, as the c
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import series
@@ -19,34 +17,13 @@ from quotelake.plans.run import MarketRun, RunInputs
 from quotelake.plans.validation import ticker_status
 from quotelake.runtime import scratch_folder, store
 from quotelake.sources.raw import RawLayer
-from quotelake.sources.tables import read_prices, read_table, read_trends, with_date_column
+from quotelake.sources.tables import read_aligned, read_prices, read_table, read_trends, with_date_column
 from quotelake.sources.warehouse import Warehouse
 
 
-def scratch_lake(spark: SparkSession) -> Lake:
-    """An empty lake in scratch space."""
-    return Lake.under(spark, scratch_folder(spark, "lake"))
-
-
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A new table of the schema ``market_data``, with its files in scratch space."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), table=f"series_{uuid.uuid4().hex}")
-
-
-def bronze_inputs(spark: SparkSession, data_dir: str) -> RunInputs:
-    """The folder's manifest with the current uploads of its bronze tables."""
-    names = ("ticker_manifest", "bronze_prices", "bronze_trends")
-    return RunInputs.from_bronze(*[read_table(spark, data_dir, name) for name in names])
-
-
-def aligned_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's stored prices and search interest on one date axis."""
-    return series.align(read_prices(spark, data_dir), read_trends(spark, data_dir))
-
-
 def _publish(spark: SparkSession, inputs: RunInputs) -> Warehouse:
-    warehouse = scratch_warehouse(spark)
-    MarketRun(scratch_lake(spark), warehouse, run_no=1).execute(inputs)
+    warehouse = Warehouse.scratch(spark)
+    MarketRun(Lake.scratch(spark), warehouse, run_no=1).execute(inputs)
     return warehouse
 
 
@@ -79,7 +56,7 @@ def scan_trend_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's current price file, typed, with missing prices dropped or filled."""
-    lake, lines = scratch_lake(spark), current_upload(read_table(spark, data_dir, "bronze_prices"))
+    lake, lines = Lake.scratch(spark), current_upload(read_table(spark, data_dir, "bronze_prices"))
     manifest = read_table(spark, data_dir, "ticker_manifest")
     silver.write_prices(manifest, lines, lake.silver_prices, f"{lake.runs_root}/left_out_prices")
     return lake.silver_prices.read()
@@ -87,7 +64,7 @@ def silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's current trend file, typed."""
-    lake, lines = scratch_lake(spark), current_upload(read_table(spark, data_dir, "bronze_trends"))
+    lake, lines = Lake.scratch(spark), current_upload(read_table(spark, data_dir, "bronze_trends"))
     manifest = read_table(spark, data_dir, "ticker_manifest")
     silver.write_trends(manifest, lines, lake.silver_trends, f"{lake.runs_root}/left_out_trends")
     return lake.silver_trends.read()
@@ -95,7 +72,7 @@ def silver_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolate_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tickers can run, and why the others can't."""
-    inputs = bronze_inputs(spark, data_dir)
+    inputs = RunInputs.from_tables(spark, data_dir)
     status = ticker_status(inputs.manifest, price_days(inputs.price_lines), trend_days(inputs.trend_lines))
     return store(status, f"{scratch_folder(spark, 'validation')}/status")
 
@@ -107,24 +84,24 @@ def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 aligned rows of every ticker."""
-    return exports.preview(aligned_series(spark, data_dir))
+    return exports.preview(read_aligned(spark, data_dir))
 
 
 def export_sorted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All aligned rows, numbered and written in the order of ticker and date."""
-    return exports.export_sorted(aligned_series(spark, data_dir), f"{scratch_folder(spark, 'export')}/history")
+    return exports.export_sorted(read_aligned(spark, data_dir), f"{scratch_folder(spark, 'export')}/history")
 
 
 def gold_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored series aligned, with short gaps filled, the price average and smoothed interest."""
-    target = scratch_lake(spark).gold
+    target = Lake.scratch(spark).gold
     gold.write_gold(read_prices(spark, data_dir), read_trends(spark, data_dir), target)
     return target.read()
 
 
 def market_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published rows of a whole run over the bronze tables."""
-    return _publish(spark, bronze_inputs(spark, data_dir)).read()
+    return _publish(spark, RunInputs.from_tables(spark, data_dir)).read()
 
 
 def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,14 +113,14 @@ def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a whole run: how complete and fresh each ticker is in the warehouse."""
-    inputs = bronze_inputs(spark, data_dir)
+    inputs = RunInputs.from_tables(spark, data_dir)
     return availability(_publish(spark, inputs), inputs.manifest)
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run when half of the buckets are published, start it again, and summarise the outcome."""
-    inputs, warehouse = bronze_inputs(spark, data_dir), scratch_warehouse(spark)
-    run = MarketRun(scratch_lake(spark), warehouse, run_no=1, waves=2)
+    inputs, warehouse = RunInputs.from_tables(spark, data_dir), Warehouse.scratch(spark)
+    run = MarketRun(Lake.scratch(spark), warehouse, run_no=1, waves=2)
     run.execute(inputs, stop_after="publish-1-of-2")
     run.execute(inputs)
     return run_outcome(warehouse, run.status())
@@ -151,7 +128,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_price_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored prices after merging the price feed, with each row's origin."""
-    lake = scratch_lake(spark)
+    lake = Lake.scratch(spark)
     lake.silver_prices.create(series.one_per_date(read_prices(spark, data_dir), ["price"]))
     feed = with_date_column(read_table(spark, data_dir, "price_updates"))
     updates.upsert_prices(lake.silver_prices, feed, f"{lake.runs_root}/rejected_prices")
@@ -160,7 +137,7 @@ def upsert_price_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold of the stored series after both feeds, recomputed only for the tickers that they concern."""
-    lake = scratch_lake(spark)
+    lake = Lake.scratch(spark)
     updates.load_stored(lake, read_prices(spark, data_dir), read_trends(spark, data_dir))
     feeds = [with_date_column(read_table(spark, data_dir, name)) for name in ("price_updates", "trend_updates")]
     updates.update_gold(lake, *feeds)

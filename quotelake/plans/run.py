@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
@@ -22,6 +22,7 @@ from quotelake.plans.validation import only_healthy, ticker_status
 from quotelake.runtime import cached, concurrently
 from quotelake.sources import filesystem
 from quotelake.sources.raw import RawLayer
+from quotelake.sources.tables import read_table
 from quotelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,6 +41,12 @@ class RunInputs:
         """From tables that hold the lines of every upload ever made."""
         return cls(manifest, current_upload(prices), current_upload(trends))
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str) -> RunInputs:
+        """From the manifest and the bronze tables of a data folder."""
+        names = ("ticker_manifest", "bronze_prices", "bronze_trends")
+        return cls.from_bronze(*[read_table(spark, data_dir, name) for name in names])
+
     @classmethod
     def from_raw(cls, manifest: DataFrame, raw: RawLayer) -> RunInputs:
         """From the CSV files of the raw layer."""

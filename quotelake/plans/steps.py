@@ -10,10 +10,10 @@ from quotelake.functions import parsing
 from quotelake.operators import series, windows
 from quotelake.operators.uploads import current_upload, price_days, ticker_days, typed_prices
 from quotelake.plans import exports, gold, silver
-from quotelake.plans.queries import aligned_series, scratch_lake
+from quotelake.plans.lake import Lake
 from quotelake.runtime import scratch_folder
 from quotelake.sources.layers import Layer, read_tree
-from quotelake.sources.tables import read_prices, read_table, read_trends
+from quotelake.sources.tables import read_aligned, read_prices, read_table, read_trends
 from quotelake.sources.warehouse import apply_mapping
 
 
@@ -84,13 +84,13 @@ def prices_on_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aligned rows in the order of ticker and date."""
-    return exports.chronological(aligned_series(spark, data_dir))
+    return exports.chronological(read_aligned(spark, data_dir))
 
 
 def price_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aligned row's stored price, the earlier price that may stand in for it, and the one that is used."""
     earlier = F.last("price", ignorenulls=True).over(windows.by_date().rowsBetween(-gold.CARRY_ROWS, -1))
-    choices = aligned_series(spark, data_dir).select(
+    choices = read_aligned(spark, data_dir).select(
         "ticker", "date", F.col("price").alias("stored_price"), earlier.alias("fallback")
     )
     return choices.withColumn("price", F.coalesce("stored_price", "fallback"))
@@ -98,31 +98,31 @@ def price_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carried_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aligned prices after carrying them over gaps of up to two rows."""
-    return gold.fill_gaps(aligned_series(spark, data_dir)).select("ticker", "date", "price")
+    return gold.fill_gaps(read_aligned(spark, data_dir)).select("ticker", "date", "price")
 
 
 def spread_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search interest after spreading each reading back over the week that it describes."""
-    return gold.fill_gaps(aligned_series(spark, data_dir)).select("ticker", "date", "g_trend", "week_trend")
+    return gold.fill_gaps(read_aligned(spark, data_dir)).select("ticker", "date", "g_trend", "week_trend")
 
 
 def price_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carried price beside its mean over 14 rows."""
-    return gold.enrich(aligned_series(spark, data_dir)).select("ticker", "date", "price", "pricema")
+    return gold.enrich(read_aligned(spark, data_dir)).select("ticker", "date", "price", "pricema")
 
 
 def smoothed_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly readings beside the daily line drawn through them."""
-    return gold.enrich(aligned_series(spark, data_dir)).select("ticker", "date", "g_trend", "trendma")
+    return gold.enrich(read_aligned(spark, data_dir)).select("ticker", "date", "g_trend", "trendma")
 
 
 def gold_under_published_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as publishing would map it, without touching the warehouse."""
-    return apply_mapping(gold.enrich(aligned_series(spark, data_dir)))
+    return apply_mapping(gold.enrich(read_aligned(spark, data_dir)))
 
 
 def _price_layer(spark: SparkSession, data_dir: str) -> Layer:
-    layer = scratch_lake(spark).silver_prices
+    layer = Lake.scratch(spark).silver_prices
     layer.create(series.one_per_date(read_prices(spark, data_dir), ["price"]))
     return layer
 

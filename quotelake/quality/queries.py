@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.history.bars import daily_bars
-from quotelake.operators.series import closes
 from quotelake.operators.uploads import current_upload
-from quotelake.plans.queries import bronze_inputs
+from quotelake.plans.run import RunInputs
 from quotelake.quality import anomalies, cleaning, copies, files
 from quotelake.runtime import scratch_folder
-from quotelake.sources.tables import read_prices, read_table
+from quotelake.sources.tables import read_closes, read_prices, read_table
 
 
 def quarantine_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def fill_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_vs_fill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each ticker's published series depends on its drop flag."""
-    return cleaning.drop_vs_fill(bronze_inputs(spark, data_dir))
+    return cleaning.drop_vs_fill(RunInputs.from_tables(spark, data_dir))
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,24 +54,24 @@ def price_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of five or more closes that didn't move."""
-    return anomalies.stale_runs(closes(read_prices(spark, data_dir)))
+    return anomalies.stale_runs(read_closes(spark, data_dir))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolated quotes far from the median of their neighbours."""
-    return anomalies.spikes(closes(read_prices(spark, data_dir)))
+    return anomalies.spikes(read_closes(spark, data_dir))
 
 
 def adjust_redenominations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's history restated in its latest unit."""
-    return anomalies.adjust_redenominations(closes(read_prices(spark, data_dir)))
+    return anomalies.adjust_redenominations(read_closes(spark, data_dir))
 
 
 def copied_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in which a ticker's prices are exactly another's."""
-    return copies.copied_months(closes(read_prices(spark, data_dir)))
+    return copies.copied_months(read_closes(spark, data_dir))
 
 
 def copied_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of tickers tied together by copied months."""
-    return copies.copy_groups(closes(read_prices(spark, data_dir)))
+    return copies.copy_groups(read_closes(spark, data_dir))

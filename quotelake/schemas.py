@@ -37,6 +37,7 @@ TREND_UPDATES = schema(schema(update_id=BIGINT), STORED_TRENDS, sent_at=TIMESTAM
 
 SILVER_PRICES = schema(ticker=STRING, date=DATE, price=FLOAT)
 SILVER_TRENDS = schema(ticker=STRING, date=DATE, g_trend=INT)
+PRICE_MESSAGES = schema(schema(update_id=BIGINT), SILVER_PRICES, sent_at=TIMESTAMP)
 ALIGNED = schema(SILVER_PRICES, g_trend=INT)
 GOLD = schema(ALIGNED, pricema=DOUBLE, trendma=DOUBLE)
 PUBLISHED = schema(SILVER_PRICES, trend=INT, pricema=DOUBLE, trend_i=DOUBLE)

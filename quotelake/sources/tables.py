@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import schemas
+from quotelake.operators import series
 
 SCHEMAS = {
     "ticker_manifest": schemas.MANIFEST,
@@ -36,3 +37,28 @@ def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored search interest as ``(ticker, date, g_trend)``, with whatever repeats and faults it has."""
     return with_date_column(read_table(spark, data_dir, "stored_trends"))
+
+
+def read_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored prices and search interest on one date axis, unfilled."""
+    return series.align(read_prices(spark, data_dir), read_trends(spark, data_dir))
+
+
+def read_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored prices as one finite, positive close per ticker and date."""
+    return series.closes(read_prices(spark, data_dir))
+
+
+def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes that have a daily return."""
+    return series.returns(read_closes(spark, data_dir))
+
+
+def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored search interest as one reading per ticker and date."""
+    return series.readings(read_trends(spark, data_dir))
+
+
+def read_closes_and_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes and readings on one date axis."""
+    return series.closes_and_readings(read_prices(spark, data_dir), read_trends(spark, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
+from quotelake.runtime import scratch_folder
 from quotelake.sources import filesystem
 from quotelake.sources.layers import BUCKET, Layer
 
@@ -49,6 +51,11 @@ class Warehouse:
     table: str = "series"
     schema: str = "market_data"
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Warehouse:
+        """A new table whose files last until the application ends."""
+        return cls(spark, scratch_folder(spark, "warehouse"), table=f"series_{uuid.uuid4().hex}")
+
     @property
     def name(self) -> str:
         """The table's qualified, quoted name."""

@@ -22,6 +22,7 @@ from quotelake.runtime import materialize
 from quotelake.sources import filesystem
 
 _FILES_PER_READ = 64
+_PARSER_FIELD_LIMIT = 20_480
 
 
 def _open_folder(location: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -42,6 +43,13 @@ def is_uploadable(file_path: Column) -> Column:
     return ~file_path.contains("/") & file_path.endswith(".csv")
 
 
+def _without_surplus(line: Column, fields: int) -> Column:
+    """A line that could overwhelm the CSV parser loses the fields beyond the schema, which it would ignore anyway."""
+    field = '(?:"[^"]*+")*+[^,]*+'
+    declared = F.regexp_extract(line, f"^{field}(?:,{field}){{0,{fields - 1}}}", 0)
+    return F.when(F.octet_length(line) >= _PARSER_FIELD_LIMIT, declared).otherwise(line)
+
+
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The uploadable files of a folder as ``(file_path, body)``, hidden and empty ones included.
 
@@ -115,11 +123,17 @@ class RawLayer:
         return self._lines(manifest, "trend_file", schemas.TREND_FILE)
 
     def _lines(self, manifest: DataFrame, name_column: str, fields: StructType) -> DataFrame:
-        """Scan the folder rather than a list of paths, so that a file that never came fails no read."""
+        """Scan the folder rather than a list of paths, so that a file that never came fails no read.
+
+        The reader only drops headers and blank lines; fields are split afterwards, and only in the
+        wanted files. Left to the reader, one line of over 20,480 fields would fail every ticker.
+        """
         wanted = manifest.select(F.col(name_column).alias("file_name")).distinct()
-        lines = self.spark.read.schema(fields).csv(self.path, header=True, escape='"', mode="PERMISSIVE")
+        lines = self.spark.read.schema("line string").csv(self.path, header=True, sep="\n", quote="")
+        record = F.from_csv(_without_surplus(F.col("line"), len(fields)), fields.toDDL(), {"escape": '"'})
         return (
             lines.withColumn("stored_name", F.col("_metadata.file_name"))
             .join(wanted.withColumn("stored_name", stored_name(F.col("file_name"))), "stored_name")
-            .select("file_name", *fields.names)
+            .select("file_name", record.alias("record"))
+            .select("file_name", "record.*")
         )

@@ -105,10 +105,11 @@ class Warehouse:
     def create_ticker_view(self, ticker: str, view: str | None = None) -> None:
         """Let dashboards read one ticker as ``<schema>.<view>``, by default named after the ticker."""
         columns = ", ".join(schemas.PUBLISHED.names[1:])
+        # A view is kept as text and parsed again, variables and all, so the ticker goes in as hexadecimal digits.
+        value = f"CAST(X'{ticker.encode().hex()}' AS STRING)"
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {_quoted(self.schema)}.{_quoted(view or ticker)} AS SELECT {columns} "
-            f"FROM {self.name} WHERE ticker = :ticker AND {BUCKET} = pmod(hash(:ticker), :buckets)",
-            {"ticker": ticker, "buckets": self.layer.buckets},
+            f"FROM {self.name} WHERE ticker = {value} AND {BUCKET} = pmod(hash({value}), {self.layer.buckets})"
         )
 
     def _check_location(self, location: str) -> None:

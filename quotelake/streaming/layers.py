@@ -133,8 +133,10 @@ class PricesWithInterest(StreamJob):
         return self.table("joined", joined, _DAY)
 
     def reduce(self, prices: DataFrame, trends: DataFrame) -> DataFrame:
-        week = F.sequence(F.date_sub("week_date", gold.WEEK_ROWS - 1), "week_date")
-        offered = trends.withColumn("week_date", F.col("date")).withColumn("date", F.explode(week))
+        days_back = F.explode(F.sequence(F.lit(0), F.lit(gold.WEEK_ROWS - 1)))
+        offered = trends.withColumn("days_back", days_back).withColumns(
+            {"week_date": F.col("date"), "date": F.date_sub("date", "days_back")}
+        )
         # The nearest week wins, and within a week the newest message.
         reading = F.struct(F.datediff("date", "week_date").alias("nearness"), "update_id", "week_date", "g_trend")
         days = _usable_messages(prices, offered).groupBy(*_DAY).agg(

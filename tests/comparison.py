@@ -52,7 +52,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             )
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """``result`` holds what ``statement`` gives over the tables of ``data_dir``."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, at_least: int = 0) -> None:
+    """``result`` holds what ``statement`` gives over the tables of ``data_dir``, and that is ``at_least`` so many rows."""
     with duckdb_over(data_dir) as connection:
-        assert_same_table(result.toArrow(), connection.sql(statement).to_arrow_table())
+        expected = connection.sql(statement).to_arrow_table()
+    assert expected.num_rows >= at_least, "the tables give this query nothing to find"
+    assert_same_table(result.toArrow(), expected)

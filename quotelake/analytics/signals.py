@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake import schemas
 from quotelake.functions.numeric import ratio
-from quotelake.operators.histories import Histories, pack
+from quotelake.operators.histories import Histories, map_histories
 from quotelake.operators.windows import by_date, full_moving_average
 
+_TRADE = schemas.schema(
+    ticker=schemas.STRING,
+    entry_date=schemas.DATE,
+    entry_price=schemas.FLOAT,
+    exit_date=schemas.DATE,
+    exit_price=schemas.FLOAT,
+)
+
 
 def crossovers(closes: DataFrame, rows: int = 14) -> DataFrame:
     """The closes that lie on the other side of their moving average than the last one that had a side."""
@@ -58,18 +67,17 @@ def _exponential_average(histories: Histories, values: np.ndarray, span: int) ->
 def exponential_averages(closes: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Fast and slow exponential averages over the whole history, their ratio, and that ratio's own average."""
 
-    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for histories in map(Histories.of, batches):
-            prices = histories.values("price")
-            quick, steady = (_exponential_average(histories, prices, span) for span in (fast, slow))
-            yield histories.daily_rows(
-                **{f"ema_{fast}": quick, f"ema_{slow}": steady},
-                ratio=quick / steady,
-                signal=_exponential_average(histories, quick / steady, signal),
-            )
+    def smooth(histories: Histories) -> pa.RecordBatch:
+        prices = histories.values("price")
+        quick, steady = (_exponential_average(histories, prices, span) for span in (fast, slow))
+        return histories.daily_rows(
+            **{f"ema_{fast}": quick, f"ema_{slow}": steady},
+            ratio=quick / steady,
+            signal=_exponential_average(histories, quick / steady, signal),
+        )
 
-    columns = f"ticker string, date date, ema_{fast} double, ema_{slow} double, ratio double, signal double"
-    return pack(closes, "price").mapInArrow(smooth, columns)
+    result = f"ticker string, date date, ema_{fast} double, ema_{slow} double, ratio double, signal double"
+    return map_histories(closes, ["price"], smooth, result)
 
 
 def _wilder_average(histories: Histories, moves: np.ndarray, period: int) -> np.ndarray:
@@ -84,13 +92,12 @@ def _wilder_average(histories: Histories, moves: np.ndarray, period: int) -> np.
 def relative_strength(closes: DataFrame, period: int = 14) -> DataFrame:
     """Wilder's relative strength index from the close that completes ``period`` moves; 50 while nothing moves."""
 
-    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for histories in map(Histories.of, batches):
-            moves = np.diff(histories.values("price"), prepend=np.nan)
-            gain, loss = (_wilder_average(histories, np.maximum(side, 0), period) for side in (moves, -moves))
-            yield histories.daily_rows(avg_gain=gain, avg_loss=loss).filter(pa.array(~np.isnan(gain)))
+    def smooth(histories: Histories) -> pa.RecordBatch:
+        moves = np.diff(histories.values("price"), prepend=np.nan)
+        gain, loss = (_wilder_average(histories, np.maximum(side, 0), period) for side in (moves, -moves))
+        return histories.daily_rows(avg_gain=gain, avg_loss=loss).filter(~np.isnan(gain))
 
-    averages = pack(closes, "price").mapInArrow(smooth, "ticker string, date date, avg_gain double, avg_loss double")
+    averages = map_histories(closes, ["price"], smooth, "ticker string, date date, avg_gain double, avg_loss double")
     gained = ratio(F.col("avg_gain"), F.col("avg_gain") + F.col("avg_loss"))
     return averages.withColumn("rsi", F.coalesce(100 * gained, F.lit(50.0)))
 
@@ -101,27 +108,24 @@ def trailing_stop_trades(closes: DataFrame, rows: int = 14, stop_percent: int =
     A position that is still open has no exit.
     """
 
-    def trade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for histories in map(Histories.of, batches):
-            prices, averages = histories.values("price"), histories.values("ma")
-            bought, sold = np.zeros((2, len(prices)), dtype=bool)
-            peaks = np.full(len(histories.lengths), np.nan)
-            for tickers, now in histories.steps():
-                peak = np.maximum(peaks[tickers], prices[now])
-                bought[now] = np.isnan(peak) & (prices[now] > averages[now])
-                sold[now] = 100 * prices[now] <= (100 - stop_percent) * peak
-                peaks[tickers] = np.select([bought[now], sold[now]], [prices[now], np.nan], peak)
-            days = histories.daily_rows(price=histories.batch["price"].flatten(), bought=bought)
-            yield days.filter(pa.array(bought | sold))
-
-    packed = pack(closes.withColumn("ma", full_moving_average("price", rows)), "price", "ma")
-    orders = packed.mapInArrow(trade, "ticker string, date date, price float, bought boolean")
-    paired = orders.select(
-        "ticker",
-        "bought",
-        F.col("date").alias("entry_date"),
-        F.col("price").alias("entry_price"),
-        F.lead("date").over(by_date()).alias("exit_date"),
-        F.lead("price").over(by_date()).alias("exit_price"),
-    )
-    return paired.where("bought").drop("bought").withColumn("growth", ratio(F.col("exit_price"), F.col("entry_price")))
+    def trade(histories: Histories) -> pa.RecordBatch:
+        prices, averages = histories.values("price"), histories.values("ma")
+        bought, sold = np.zeros((2, len(prices)), dtype=bool)
+        # The peak since buying is NaN for a ticker that holds no position.
+        peaks = np.full(len(histories.lengths), np.nan)
+        for tickers, now in histories.steps():
+            price = prices[now]
+            peak = np.maximum(peaks[tickers], price)
+            bought[now] = buys = np.isnan(peak) & (price > averages[now])
+            sold[now] = sells = 100 * price <= (100 - stop_percent) * peak
+            peaks[tickers] = np.where(buys, price, np.where(sells, np.nan, peak))
+        orders = histories.daily_rows(price=histories.batch["price"].flatten()).filter(bought | sold)
+        # Purchases and sales alternate within a ticker, so a sale always follows its own purchase directly.
+        is_sale = sold[bought | sold]
+        entries = np.flatnonzero(~is_sale)
+        exits = orders.take(pa.array(entries + 1, mask=~np.append(is_sale, False)[entries + 1]))
+        return pa.record_batch([*orders.take(entries).columns, exits["date"], exits["price"]], _TRADE.names)
+
+    averaged = closes.withColumn("ma", full_moving_average("price", rows))
+    trades = map_histories(averaged, ["price", "ma"], trade, _TRADE)
+    return trades.withColumn("growth", ratio(F.col("exit_price"), F.col("entry_price")))

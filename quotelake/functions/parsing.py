@@ -6,11 +6,11 @@ matched against its format first. Nothing here depends on ANSI mode or on the ti
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotelake.functions.numeric import finite
-
 # The files' formats: MM/dd/yyyy days, yyyy-MM-dd weeks, decimal numbers and whole trend values.
 _MONTH_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -38,10 +38,15 @@ def strip_thousands(text: Column) -> Column:
     return F.replace(text, F.lit(","), F.lit(""))
 
 
+def _unless_infinite(number: Column) -> Column:
+    """A condition on ``number`` would parse its text twice; ``nullif`` evaluates it once."""
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+
+
 def parse_number(text: Column, precision: str = "double") -> Column:
     """A decimal number that is finite as a ``precision``, ignoring commas and outer spaces."""
     plain = F.trim(strip_thousands(text))
-    return finite(F.when(plain.rlike(_DECIMAL), plain.try_cast(precision)))
+    return _unless_infinite(F.when(plain.rlike(_DECIMAL), plain.try_cast(precision)))
 
 
 def mask_sentinel(price: Column) -> Column:
@@ -68,7 +73,7 @@ def parse_volume(text: Column) -> Column:
     plain = F.trim(text)
     factor = F.coalesce(*[F.when(plain.endswith(letter), size) for letter, size in VOLUME_SUFFIXES.items()])
     digits = F.when(factor.isNull(), plain).otherwise(_without_last_character(plain))
-    return finite(parse_number(digits) * F.coalesce(factor, F.lit(1.0)))
+    return _unless_infinite(parse_number(digits) * F.coalesce(factor, F.lit(1.0)))
 
 
 def parse_percent(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """Differences and versions across the uploads of price files.
 
-A rolling export can have been uploaded any number of times, so nothing here puts all uploads of a
-file, or of one of its days, into one window: neighbours come from ``SlicedWindow``.
+A rolling export can have been uploaded any number of times, so an upload's neighbours come from a
+``SlicedWindow``, which splits a file, or one day of it, that is too large for one task.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.series import dated
-from quotelake.operators.sliced_windows import SlicedWindow, max_before, min_after, sum_after, sum_before
+from quotelake.operators.sliced_windows import SlicedWindow, largest_group, max_before, min_after, sum_after, sum_before
 from quotelake.operators.uploads import current_upload, first_line_per_date, typed_prices
 
 _UPLOAD = ["file_name", "upload_id"]
@@ -65,8 +65,9 @@ def revision_history(lines: DataFrame) -> DataFrame:
     An upload that lacks the day neither ends nor starts a version.
     """
     days = SlicedWindow(keys=["file_name", "date"], order=["upload_id"])
+    most_uploads = largest_group(lines.select(*_UPLOAD).distinct(), ["file_name"])
     placed = days.add(
-        days.cut(dated(_prices_per_upload(lines))),
+        days.cut(dated(_prices_per_upload(lines)), most_uploads),
         previous=max_before(F.struct("upload_id", "price")),
         later_uploads=sum_after(F.lit(1)),
     )

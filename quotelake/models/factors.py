@@ -16,9 +16,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.models.vectors import dense_blocks, limited_moves, unit_vectors
-from quotelake.operators.histories import Histories
-from quotelake.runtime import cached
+from quotelake.models.vectors import dense_blocks, limited_moves
+from quotelake.operators.histories import Histories, pack
+from quotelake.runtime import materialize
 
 _SCHEMA = pa.schema({"factor": pa.int32(), "date": pa.date32(), "loading": pa.float64(), "captured": pa.float64()})
 _MAX_PASSES = 100
@@ -31,7 +31,7 @@ def _multiply(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray | None
 
     def own_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = np.zeros((len(calendar), width))
-        for histories in map(Histories.of, batches):
+        for histories in Histories.each(batches):
             for block in dense_blocks(histories, calendar):
                 share += block.T @ (block if shared.value is None else block @ shared.value)
         used = np.flatnonzero(share.any(axis=1))
@@ -67,14 +67,15 @@ def _subspace_iteration(vectors: DataFrame, calendar: np.ndarray, count: int, wi
 def market_factors(returns: DataFrame, count: int = 3, limit: float = 0.2, max_direct_days: int = 3000) -> DataFrame:
     """Each factor's ``loading`` on every date that has a return, and how much of all unit vectors it ``captured``."""
     spark = returns.sparkSession
-    with cached(limited_moves(returns, F.col("log_return"), limit)) as moves:
-        calendar = np.sort(moves.select(F.unix_date("date")).distinct().toArrow()[0].to_numpy())
-        if len(calendar) == 0:
-            return spark.createDataFrame(_SCHEMA.empty_table())
-        if len(calendar) <= max_direct_days:
-            captured, loadings = _strongest(_multiply(unit_vectors(moves), calendar, None), count)
-        else:
-            captured, loadings = _subspace_iteration(unit_vectors(moves), calendar, count)
+    vectors = materialize(pack(limited_moves(returns, F.col("log_return"), limit), "move"), "vectors")
+    days = vectors.select(F.explode("date").alias("date")).select(F.unix_date("date")).distinct()
+    calendar = np.sort(days.toArrow()[0].to_numpy())
+    if len(calendar) == 0:
+        return spark.createDataFrame(_SCHEMA.empty_table())
+    if len(calendar) <= max_direct_days:
+        captured, loadings = _strongest(_multiply(vectors, calendar, None), count)
+    else:
+        captured, loadings = _subspace_iteration(vectors, calendar, count)
     loadings = loadings * np.where(loadings.sum(axis=0) < 0, -1, 1)
     columns = [
         np.repeat(np.arange(len(captured), dtype=np.int32) + 1, len(calendar)),

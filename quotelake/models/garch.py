@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.histories import Histories, pack
+from quotelake import schemas
+from quotelake.operators.histories import Histories, map_histories
+from quotelake.operators.windows import whole_ticker
+
+_FIT = schemas.schema(
+    ticker=schemas.STRING,
+    return_count=schemas.BIGINT,
+    **dict.fromkeys(["mean_square", "alpha", "beta", "log_likelihood", "next_variance"], schemas.DOUBLE),
+)
 
 # Just under the limit of 0.999 on alpha + beta, so that rounding can't cross it.
 _MAX_PERSISTENCE = 0.999 - 1e-12
 _GRID = np.array([(alpha, beta) for alpha in range(20) for beta in range(20 - alpha)]) * 0.05
 _NEIGHBOURHOOD = np.array([(alpha, beta) for alpha in range(-2, 3) for beta in range(-2, 3)])
 _REFINEMENTS = (0.02, 0.008, 0.003, 0.001)
+# Logarithms are slow, so variances are multiplied up first; this many of them can't overflow.
+_STEPS_PER_LOGARITHM = 32
+# So few tickers at a time keep the whole grid in the processor's cache.
+_TICKERS_AT_ONCE = 96
 
 
 def _score(histories: Histories, squares: np.ndarray, alpha: np.ndarray, beta: np.ndarray):
     """Log likelihood and next variance for a row of candidates per ticker, in units of its mean square."""
-    variance, deviance, base = np.ones_like(alpha), np.zeros_like(alpha), 1 - alpha - beta
-    for tickers, now in histories.steps():
+    variance, product, deviance, base = np.ones_like(alpha), np.ones_like(alpha), np.zeros_like(alpha), 1 - alpha - beta
+    for step, (tickers, now) in enumerate(histories.steps(), 1):
         current, square = variance[tickers], squares[now, None]
-        deviance[tickers] += np.log(current) + square / current
-        variance[tickers] = base[tickers] + alpha[tickers] * square + beta[tickers] * current
-    return -deviance / 2, variance
+        deviance[tickers] += square / current
+        product[tickers] *= current
+        current *= beta[tickers]
+        current += base[tickers]
+        current += alpha[tickers] * square
+        if step % _STEPS_PER_LOGARITHM == 0:
+            deviance[tickers] += np.log(product[tickers])
+            product[tickers] = 1
+    return -(deviance + np.log(product)) / 2, variance
 
 
 def _best(histories: Histories, squares: np.ndarray, candidates: np.ndarray):
@@ -37,31 +53,21 @@ def _best(histories: Histories, squares: np.ndarray, candidates: np.ndarray):
     return np.column_stack([alpha[winner], beta[winner]]), likelihood[winner], variance[winner]
 
 
-def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit(histories: Histories) -> pa.RecordBatch:
     """The likelihood can have several peaks, so a grid over the whole triangle comes before the local search."""
-    for histories in map(Histories.of, batches):
-        squares = histories.values("log_return") ** 2
-        mean_square = histories.totals(squares) / histories.lengths
-        squares /= mean_square[histories.owners]
-        best, likelihood, variance = _best(histories, squares, np.tile(_GRID, (len(mean_square), 1, 1)))
-        for step in _REFINEMENTS:
-            best, likelihood, variance = _best(histories, squares, best[:, None] + step * _NEIGHBOURHOOD)
-        yield pa.record_batch(
-            {
-                "ticker": histories.batch["ticker"],
-                "return_count": histories.lengths,
-                "mean_square": mean_square,
-                "alpha": best[:, 0],
-                "beta": best[:, 1],
-                "log_likelihood": likelihood - histories.lengths * np.log(mean_square) / 2,
-                "next_variance": variance * mean_square,
-            }
-        )
+    squares = histories.values("log_return") ** 2
+    mean_square = histories.totals(squares) / histories.lengths
+    squares /= mean_square[histories.owners]
+    best, likelihood, variance = _best(histories, squares, np.tile(_GRID, (len(mean_square), 1, 1)))
+    for step in _REFINEMENTS:
+        best, likelihood, variance = _best(histories, squares, best[:, None] + step * _NEIGHBOURHOOD)
+    likelihood -= histories.lengths * np.log(mean_square) / 2
+    figures = [histories.lengths, mean_square, best[:, 0], best[:, 1], likelihood, variance * mean_square]
+    return pa.record_batch([histories.batch["ticker"], *figures], _FIT.names)
 
 
 def fit_garch(returns: DataFrame, min_returns: int = 100) -> DataFrame:
     """Maximum-likelihood ``alpha`` and ``beta`` and tomorrow's variance, for tickers with enough returns that move."""
-    moves = (F.array_min("log_return") != 0) | (F.array_max("log_return") != 0)
-    packed = pack(returns, "log_return").where((F.size("date") >= min_returns) & moves)
-    figures = ("mean_square", "alpha", "beta", "log_likelihood", "next_variance")
-    return packed.mapInArrow(_fit, "ticker string, return_count bigint, " + ", ".join(f"{name} double" for name in figures))
+    moves = F.bool_or(F.col("log_return") != 0).over(whole_ticker())
+    marked = returns.withColumn("suitable", moves & (F.count("*").over(whole_ticker()) >= min_returns))
+    return map_histories(marked.where("suitable"), ["log_return"], _fit, _FIT, _TICKERS_AT_ONCE)

@@ -6,18 +6,25 @@ last. Whole histories are used, so the spells describe the past and must not fee
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake import schemas
 from quotelake.functions.numeric import clamp
-from quotelake.operators.histories import Histories, pack
+from quotelake.operators.histories import Histories, map_histories
 from quotelake.operators.series import with_returns
-from quotelake.operators.windows import by_date, so_far
+
+_SPELL = schemas.schema(
+    ticker=schemas.STRING,
+    spell_no=schemas.INT,
+    regime=schemas.STRING,
+    first_date=schemas.DATE,
+    last_date=schemas.DATE,
+    return_count=schemas.BIGINT,
+    **dict.fromkeys(["volatility", "mean_interest", "confidence"], schemas.DOUBLE),
+)
 
 _ITERATIONS = 12
 # Returns are capped at this many times the ticker's mean absolute return, so a bad quote makes no regime.
@@ -44,60 +51,87 @@ def _observations(histories: Histories) -> tuple[np.ndarray, np.ndarray, np.ndar
     return squares / np.maximum(mean(squares), 1e-300), centred / np.sqrt(mean(centred**2, read) + 1e-9), read
 
 
-def _smooth(histories: Histories, odds: np.ndarray, switch: np.ndarray):
-    """The forward and backward passes. ``odds`` says how much likelier each day is in state 1 than in state 0.
+def _smooth(histories: Histories, odds: np.ndarray, up: np.ndarray, down: np.ndarray):
+    """The forward and backward passes, given each ticker's daily chances of switching ``up`` and ``down``.
 
-    Returns each day's chance of state 1, the expected switches into either state on that day, and
-    how much likelier each day is under the model than under state 0.
+    ``odds`` says how much likelier each day is in state 1 than in state 0. Returns each day's chance
+    of state 1, and per ticker the expected switches each way and the log likelihood gained over state 0.
     """
-    up, down = switch[histories.owners, 0], switch[histories.owners, 1]
-    expected, filtered = up / (up + down), np.zeros_like(odds)
-    steps = [now for _, now in histories.steps()]
-    for step, now in enumerate(steps):
-        if step:
-            expected[now] = filtered[now - 1] * (1 - down[now]) + (1 - filtered[now - 1]) * up[now]
-        weighted = expected[now] * odds[now]
-        filtered[now] = weighted / (weighted + 1 - expected[now])
-    smoothed, switches = filtered.copy(), np.zeros((len(odds), 2))
-    for now in reversed(steps[1:]):
-        was, gain, loss = filtered[now - 1], smoothed[now] / expected[now], (1 - smoothed[now]) / (1 - expected[now])
-        switches[now, 0], switches[now, 1] = (1 - was) * up[now] * gain, was * down[now] * loss
-        smoothed[now - 1] = was * (1 - down[now]) * gain + switches[now, 1]
-    return smoothed, switches, expected * odds + 1 - expected
+    expected, gained, forward = up / (up + down), np.zeros_like(up), []
+    for tickers, now in histories.steps():
+        expected = expected[tickers]
+        weighted = expected * odds[now]
+        total = weighted + 1 - expected
+        filtered = weighted / total
+        gained[tickers] += np.log(total)
+        forward.append((now, expected, filtered))
+        expected = up[tickers] + filtered * (1 - up[tickers] - down[tickers])
+
+    chance, ups, downs = np.empty_like(odds), np.zeros_like(up), np.zeros_like(up)
+    # How much the following days raise the chance of either state; nothing follows a ticker's last day.
+    lift_1, lift_0 = np.zeros((2, 0))
+    for now, expected, filtered in reversed(forward):
+        going_on = slice(len(lift_1))
+        was, smoothed = filtered[going_on], filtered.copy()
+        falls = was * down[going_on] * lift_0
+        ups[going_on] += (1 - was) * up[going_on] * lift_1
+        downs[going_on] += falls
+        smoothed[going_on] = was * (1 - down[going_on]) * lift_1 + falls
+        chance[now] = smoothed
+        lift_1, lift_0 = smoothed / expected, (1 - smoothed) / (1 - expected)
+    return chance, ups, downs, gained
 
 
 def _turbulence(histories: Histories) -> np.ndarray:
     """Each day's chance of the turbulent state, by expectation-maximisation for all tickers at once."""
     squares, interest, read = _observations(histories)
     tickers, owners = len(histories.lengths), histories.owners
-    variances, levels = np.tile(_PRIOR_VARIANCES, (tickers, 1)), np.zeros((tickers, 2))
-    switch = np.full((tickers, 2), _PRIOR_SWITCH_RATE)
+    variances, levels = np.outer(_PRIOR_VARIANCES, np.ones(tickers)), np.zeros((2, tickers))
+    up, down = np.full((2, tickers), _PRIOR_SWITCH_RATE)
 
-    def totals(values: np.ndarray) -> np.ndarray:
-        return np.column_stack([histories.totals(column) for column in values.T])
+    def by_state(values: np.ndarray | float, chance: np.ndarray) -> np.ndarray:
+        return np.array([histories.totals(values * (1 - chance)), histories.totals(values * chance)])
 
     for _ in range(_ITERATIONS):
-        misfit = np.log(variances)[owners] + squares[:, None] / variances[owners]
-        misfit += read[:, None] * (interest[:, None] - levels[owners]) ** 2
-        odds = np.exp(np.clip((misfit[:, 0] - misfit[:, 1]) / 2, -25, 25))
-        chance, switches, gains = _smooth(histories, odds, switch)
-        shares = np.column_stack([1 - chance, chance])
-        days = totals(shares)
-        prior_squares = _PRIOR_VARIANCE_DAYS * _PRIOR_VARIANCES
-        variances = (totals(shares * squares[:, None]) + prior_squares) / (days + _PRIOR_VARIANCE_DAYS)
-        levels = totals(shares * interest[:, None]) / (totals(shares * read[:, None]) + 1)
-        switch = (totals(switches) + _PRIOR_SWITCH_DAYS * _PRIOR_SWITCH_RATE) / (days + _PRIOR_SWITCH_DAYS)
-
-    evidence = histories.totals(np.log(gains) + (squares + interest**2 - misfit[:, 0]) / 2)
+        misfit_0, misfit_1 = (
+            np.log(variance)[owners] + squares / variance[owners] + read * (interest - level[owners]) ** 2
+            for variance, level in zip(variances, levels, strict=True)
+        )
+        odds = np.exp(np.clip((misfit_0 - misfit_1) / 2, -25, 25))
+        chance, ups, downs, gained = _smooth(histories, odds, up, down)
+        days = by_state(1.0, chance)
+        prior_squares = _PRIOR_VARIANCE_DAYS * _PRIOR_VARIANCES[:, None]
+        variances = (by_state(squares, chance) + prior_squares) / (days + _PRIOR_VARIANCE_DAYS)
+        levels = by_state(interest, chance) / (by_state(read, chance) + 1)
+        up, down = (np.array([ups, downs]) + _PRIOR_SWITCH_DAYS * _PRIOR_SWITCH_RATE) / (days + _PRIOR_SWITCH_DAYS)
+
+    evidence = gained + histories.totals(squares + interest**2 - misfit_0) / 2
     has_regimes = (evidence >= _MIN_EVIDENCE) & (histories.totals(squares) > 0)
-    turbulent = np.where((variances[:, 1] >= variances[:, 0])[owners], chance, 1 - chance)
+    turbulent = np.where((variances[1] >= variances[0])[owners], chance, 1 - chance)
     return np.where(has_regimes[owners], np.clip(turbulent, 0, 1), 0.0)
 
 
-def _label_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for histories in map(Histories.of, batches):
-        carried = {name: histories.batch[name].flatten() for name in ("move", "g_trend")}
-        yield histories.daily_rows(**carried, chance=_turbulence(histories))
+def _spells(histories: Histories) -> pa.RecordBatch:
+    """Cut the histories wherever the likelier regime changes, and describe each piece."""
+    chance, moves, readings = _turbulence(histories), histories.values("move"), histories.values("g_trend")
+    turbulent = chance > 0.5
+    begins = np.diff(turbulent, prepend=False)
+    begins[histories.starts] = True
+    firsts, spell = np.flatnonzero(begins), np.cumsum(begins) - 1
+    counts, owners = np.bincount(spell), histories.owners[firsts]
+    dates, read = histories.batch["date"].flatten(), np.bincount(spell, ~np.isnan(readings))
+    spells = [
+        histories.batch["ticker"].take(owners),
+        (spell[firsts] - spell[histories.starts[owners]] + 1).astype(np.int32),
+        np.where(turbulent[firsts], "turbulent", "calm"),
+        dates.take(firsts),
+        dates.take(firsts + counts - 1),
+        counts,
+        np.sqrt(365 * np.bincount(spell, moves**2) / counts),
+        pa.array(np.bincount(spell, np.nan_to_num(readings)) / np.maximum(read, 1), mask=read == 0),
+        np.bincount(spell, np.maximum(chance, 1 - chance)) / counts,
+    ]
+    return pa.record_batch(spells, _SPELL.names)
 
 
 def regime_spells(rows: DataFrame, outlier: float = 0.25) -> DataFrame:
@@ -106,20 +140,6 @@ def regime_spells(rows: DataFrame, outlier: float = 0.25) -> DataFrame:
     ``volatility`` is annualised from the spell's returns, limited to ``outlier``. ``confidence`` is
     the mean chance of the named regime. A ticker without evidence of two regimes has one calm spell.
     """
-    days = with_returns(rows).where(F.col("log_return").isNotNull()).withColumns(
-        {"move": clamp(F.col("log_return"), -outlier, outlier), "interest": F.log(F.nullif("g_trend", F.lit(0)))}
-    )
-    labelled = pack(days, "move", "interest", "g_trend").mapInArrow(
-        _label_days, "ticker string, date date, move double, g_trend int, chance double"
-    )
-    regime = F.when(F.col("chance") > 0.5, "turbulent").otherwise("calm")
-    marked = labelled.withColumn("regime", regime).withColumn("switched", regime != F.lag(regime).over(by_date()))
-    numbered = marked.withColumn("spell_no", (F.count_if("switched").over(so_far(by_date())) + 1).cast("int"))
-    return numbered.groupBy("ticker", "spell_no", "regime").agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.count("*").alias("return_count"),
-        (F.sqrt(F.avg(F.col("move") * F.col("move"))) * math.sqrt(365)).alias("volatility"),
-        F.avg("g_trend").alias("mean_interest"),
-        F.avg(F.greatest("chance", 1 - F.col("chance"))).alias("confidence"),
-    )
+    days = with_returns(rows).where(F.col("log_return").isNotNull())
+    observed = days.withColumns({"move": clamp(F.col("log_return"), -outlier, outlier), "interest": F.log("g_trend")})
+    return map_histories(observed, ["move", "interest", "g_trend"], _spells, _SPELL)

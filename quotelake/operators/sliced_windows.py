@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelake.runtime import materialize
 
 SLICE = "slice"
+WINDOW_ROWS_SETTING = "spark.quotelake.maxWindowRows"
 
 
 @dataclass(frozen=True)
@@ -71,27 +72,36 @@ class SlicedWindow:
     keys: Sequence[str]
     order: Sequence[str]
 
-    def cut(self, rows: DataFrame) -> DataFrame:
-        """Add the ``slice`` column. The ranges come from a sample, so they are stored to fix them.
+    def cut(self, rows: DataFrame, largest_group: int | None = None) -> DataFrame:
+        """Prepare rows for ``add``, which also accepts any filtered or extended form of the result.
 
-        The result may be filtered or extended and then used with ``add`` any number of times.
+        The ranges come from a sample, so the rows are stored with their ``slice`` to fix them. That is
+        skipped if the caller knows a ``largest_group`` that one task can easily take.
         """
+        limit = int(rows.sparkSession.conf.get(WINDOW_ROWS_SETTING, "100000"))
+        if largest_group is not None and largest_group <= limit:
+            return rows
         ranged = rows.repartitionByRange(*self.keys, *self.order)
         return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
 
     def add(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates to rows that come from ``cut``."""
-        place = [*self.keys, SLICE]
+        if SLICE not in rows.columns:
+            nothing = {name: F.lit(None) for name in columns}
+            return rows.withColumns(self._totals(self.keys, columns, nothing))
         # Only a group that crosses a boundary has anything to carry: at most two rows per slice.
+        place = [*self.keys, SLICE]
         joined = rows.join(F.broadcast(self._carried(rows, columns)), place, "left")
-        totals = {
-            name: running.combine(
-                running.aggregate(running.value).over(_frame(place, self.order, running)),
-                F.col(f"carried_{name}"),
-            )
+        carried = {name: F.col(f"carried_{name}") for name in columns}
+        return joined.withColumns(self._totals(place, columns, carried)).drop(*carried.values())
+
+    def _totals(
+        self, place: Sequence[str], columns: Mapping[str, Running], carried: Mapping[str, Column]
+    ) -> dict[str, Column]:
+        return {
+            name: running.combine(running.aggregate(running.value).over(_frame(place, self.order, running)), carried[name])
             for name, running in columns.items()
         }
-        return joined.withColumns(totals).drop(*[f"carried_{name}" for name in columns])
 
     def _carried(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         totals = rows.groupBy(*self.keys, SLICE).agg(
@@ -105,7 +115,12 @@ class SlicedWindow:
         return totals.select(*self.keys, SLICE, *carried).where(carries_something)
 
 
-def _frame(keys: Sequence[str], order: Sequence[str], running: Running):
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The number of rows in the largest group; 0 if there are none."""
+    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
+def _frame(keys: Sequence[str], order: Sequence[str], running: Running) -> WindowSpec:
     direction = F.asc if running.looks_back else F.desc
     ordered = Window.partitionBy(*keys).orderBy(*[direction(name) for name in order])
     return ordered.rowsBetween(Window.unboundedPreceding, -1)

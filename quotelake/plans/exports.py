@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotelake import schemas
 from quotelake.operators.sliced_windows import SLICE, SlicedWindow, sum_before
 from quotelake.operators.windows import by_date
-from quotelake.sources.layers import read_tree
+from quotelake.sources.layers import configured_buckets, read_tree
 from quotelake.sources.warehouse import Warehouse
 
 
@@ -43,7 +43,8 @@ def ticker_folder(ticker: Column) -> Column:
 
 def export_ticker_folders(gold: DataFrame, path: str) -> None:
     """Write gold with one folder per ticker, for readers that know nothing of buckets."""
-    placed = gold.withColumn("folder", ticker_folder(F.col("ticker"))).repartition("ticker")
+    spread = gold.repartition(configured_buckets(gold.sparkSession), "ticker")
+    placed = spread.withColumn("folder", ticker_folder(F.col("ticker")))
     placed.sortWithinPartitions("folder", "date").write.partitionBy("folder").parquet(path)
 
 

@@ -17,7 +17,7 @@ from quotelake.plans.run import MarketRun, RunInputs
 from quotelake.plans.validation import ticker_status
 from quotelake.runtime import scratch_folder, store
 from quotelake.sources.raw import RawLayer
-from quotelake.sources.tables import read_aligned, read_prices, read_table, read_trends, with_date_column
+from quotelake.sources.tables import read_aligned, read_landing_table, read_prices, read_table, read_trends, with_date_column
 from quotelake.sources.warehouse import Warehouse
 
 
@@ -29,7 +29,7 @@ def _publish(spark: SparkSession, inputs: RunInputs) -> Warehouse:
 
 def _raw_layer_of_named_files(spark: SparkSession, data_dir: str, manifest: DataFrame, name_column: str) -> RawLayer:
     raw = RawLayer(spark, scratch_folder(spark, "raw"))
-    files = read_table(spark, data_dir, "landing_files").select("file_path", "body")
+    files = read_landing_table(spark, data_dir)
     raw.upload(files.join(manifest, files["file_path"] == manifest[name_column], "left_semi"))
     return raw
 
@@ -37,7 +37,7 @@ def _raw_layer_of_named_files(spark: SparkSession, data_dir: str, manifest: Data
 def ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload the landing folder's CSV files and tie each to the tickers that need it."""
     raw = RawLayer(spark, scratch_folder(spark, "raw"))
-    receipt = ingest.ingest(read_table(spark, data_dir, "landing_files"), raw)
+    receipt = ingest.ingest(read_landing_table(spark, data_dir), raw)
     return ingest.tie_to_tickers(receipt, read_table(spark, data_dir, "ticker_manifest"))
 
 
@@ -107,7 +107,7 @@ def market_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published rows of a whole run over the landing folder's CSV files."""
     raw = RawLayer(spark, scratch_folder(spark, "raw"))
-    ingest.ingest(read_table(spark, data_dir, "landing_files"), raw)
+    ingest.ingest(read_landing_table(spark, data_dir), raw)
     return _publish(spark, RunInputs.from_raw(read_table(spark, data_dir, "ticker_manifest"), raw)).read()
 
 

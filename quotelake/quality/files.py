@@ -9,48 +9,47 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.numeric import ratio
 from quotelake.functions.parsing import MISSING_PRICE, parse_date, parse_number
-from quotelake.operators.series import dated
 from quotelake.operators.windows import by_date
 from quotelake.plans.ingest import file_uses
+from quotelake.runtime import materialize
 
 log = logging.getLogger(__name__)
 
 REJECTION_REASONS = ("bad_date", "repeated_date", "missing_price", "bad_price")
+_UPLOADED_DAY = ["file_name", "upload_id", "date_text"]
+
+
+def _repeated_dates(lines: DataFrame) -> DataFrame:
+    """The first line of each date that an upload has more than once. A date has only one way to be written."""
+    days = lines.groupBy(*_UPLOADED_DAY).agg(F.min("line_no").alias("first_line"), F.count("*").alias("lines"))
+    return days.where((F.col("lines") > 1) & F.col("date_text").isNotNull()).drop("lines")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Every price line with the first ``reason`` to reject it, or null."""
-    day = ["file_name", "upload_id", "date"]
-    with_date = lines.withColumn("date", parse_date(F.col("date_text")))
-    # Few dates repeat, so joining only those keeps one side small without a window over an upload.
-    repeated = (
-        with_date.groupBy(*day)
-        .agg(F.min("line_no").alias("first_line"), F.count("*").alias("lines"))
-        .where(F.col("lines") > 1)
-    )
-    price = parse_number(F.col("price_text"), "float")
+    # Once stored, the repeats have a known size. They are usually few, and then the wide lines aren't shuffled.
+    repeated = materialize(_repeated_dates(lines), "repeats")
     reason = (
-        F.when(F.col("date").isNull(), "bad_date")
+        F.when(parse_date(F.col("date_text")).isNull(), "bad_date")
         .when(F.col("line_no") > F.col("first_line"), "repeated_date")
         .when(F.col("price") == MISSING_PRICE, "missing_price")
         .when(F.col("price").isNull(), "bad_price")
     )
-    joined = with_date.withColumn("price", price).join(dated(repeated), day, "left")
+    joined = lines.join(repeated, _UPLOADED_DAY, "left").withColumn("price", parse_number(F.col("price_text"), "float"))
     return joined.select(*lines.columns, reason.alias("reason"))
 
 
 def quarantine(lines: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
-    """Sort all lines into ``verdict=accepted`` and ``verdict=rejected`` below ``path``, in one pass.
+    """Sort all lines into ``rejected=true`` and ``rejected=false`` below ``path``, in one pass.
 
     Returns the rejected lines as stored and their number per reason.
     """
     counts = Observation()
-    judged = judge_lines(lines).withColumn("verdict", F.when(F.isnull("reason"), "accepted").otherwise("rejected"))
     per_reason = [F.count_if(F.col("reason") == reason).alias(reason) for reason in REJECTION_REASONS]
-    judged.observe(counts, *per_reason).write.partitionBy("verdict").parquet(path)
+    verdicts = judge_lines(lines).observe(counts, *per_reason).withColumn("rejected", F.col("reason").isNotNull())
+    verdicts.write.partitionBy("rejected").parquet(path)
     log.info("Quarantined %s in %s", counts.get, path)
-    stored = lines.sparkSession.read.schema(judged.schema).parquet(path)
-    return stored.where(F.col("verdict") == "rejected").drop("verdict"), counts.get
+    return lines.sparkSession.read.schema(verdicts.schema).parquet(path).where("rejected").drop("rejected"), counts.get
 
 
 def audit_manifest(manifest: DataFrame, price_lines: DataFrame, trend_lines: DataFrame) -> DataFrame:

@@ -5,32 +5,33 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and its own form of the path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and root, which means the same on every machine."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they exist."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     files.mkdirs(location)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> str:
     """Make a folder that must be new, and have it removed when the application ends."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     if files.exists(location):
         raise FileExistsError(path)
     files.mkdirs(location)
@@ -40,7 +41,7 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a small folder's entries; none if it doesn't exist."""
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     if not files.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
@@ -48,7 +49,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Put one short line of text into a file, replacing what it said before."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.create(location, True)
     try:
         stream.write(text.encode())
@@ -58,7 +59,7 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """What ``write_note`` left at ``path``; empty if nothing."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     if not files.exists(location):
         return ""
     stream = files.open(location)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
-from quotelake.runtime import cached, no_rows
+from quotelake.runtime import cached, default_settings, no_rows
 from quotelake.sources import filesystem
 
 BUCKET = "bucket"
@@ -72,19 +72,21 @@ class Layer:
 
     def create(self, rows: DataFrame) -> None:
         """Write the layer for the first time; fails if anything is at its path."""
-        self._write_whole(rows, "errorifexists", self.buckets)
+        self._write_whole(rows, "errorifexists")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything the layer holds."""
-        self._write_whole(rows, "overwrite", self.buckets)
+        self._write_whole(rows, "overwrite")
 
     def clear(self) -> None:
         """Leave the layer empty, with the bucket count that is configured now."""
-        self._write_whole(no_rows(self.spark, self.schema), "overwrite", configured_buckets(self.spark))
+        if filesystem.exists(self.spark, self.path):
+            self._writer(no_rows(self.spark, self.schema), "overwrite").parquet(self.path)
+        self._note_buckets(configured_buckets(self.spark))
 
     def overwrite_buckets(self, rows: DataFrame) -> None:
         """Replace the buckets that ``rows`` fall in and leave the others alone."""
-        filesystem.write_note(self.spark, f"{self.path}/_buckets", str(self.buckets))
+        self._note_buckets(self.buckets)
         self._writer(self.clustered(rows), "overwrite", "dynamic").parquet(self.path)
 
     def merge(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -94,12 +96,16 @@ class Layer:
         therefore go to a journal first, and the next merge completes a swap that was cut short.
         """
         self._finish_swap()
+        stored = self._stored_buckets()
+        if not stored:
+            self.overwrite_buckets(apply(no_rows(self.spark, self.schema), changes))
+            return
         with cached(changes):
             touched = self.buckets_of(changes)
             if not touched:
                 return
             merged = apply(self.read_buckets(touched), changes)
-            if not self._stored_buckets() & set(touched):
+            if stored.isdisjoint(touched):
                 self.overwrite_buckets(merged)
                 return
             self._writer(self.clustered(merged), "overwrite").parquet(self._journal)
@@ -137,8 +143,12 @@ class Layer:
             return no_rows(self.spark, stored)
         return self.spark.read.schema(stored).parquet(path)
 
-    def _write_whole(self, rows: DataFrame, mode: str, buckets: int) -> None:
+    def _write_whole(self, rows: DataFrame, mode: str) -> None:
+        buckets = self.buckets
         self._writer(self.clustered(rows), mode).parquet(self.path)
+        self._note_buckets(buckets)
+
+    def _note_buckets(self, buckets: int) -> None:
         filesystem.write_note(self.spark, f"{self.path}/_buckets", str(buckets))
 
     def _writer(self, rows: DataFrame, mode: str, scope: str = "static") -> DataFrameWriter:
@@ -149,4 +159,7 @@ class Layer:
 
 def read_tree(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Every Parquet file at any depth below ``folder``, whatever the subfolders are called."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    # Left alone, Spark lists every subfolder in a task of its own.
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, listing_tasks):
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)

@@ -24,6 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A landing folder kept as a table, spread out because uploading takes time per file, not per byte."""
+    files = read_table(spark, data_dir, "landing_files").select("file_path", "body")
+    return files.repartition(spark.sparkContext.defaultParallelism, "file_path")
+
+
 def with_date_column(rows: DataFrame) -> DataFrame:
     """Call a stored table's or a feed's day ``date``, as all series operators do."""
     return rows.withColumnsRenamed({"quote_date": "date", "week_date": "date"})

@@ -14,11 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from quotelake.runtime import default_settings
 from quotelake.sources.tables import SCHEMAS, with_date_column
 from quotelake.streaming.changes import ChangeTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State only grows, so it belongs on disk, saved as changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = 64 * 2**30) -> DataFrame:
@@ -58,14 +65,9 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.apply)
         )
-        if self.spark.conf.get(_STATE_STORE, None):
+        # A query copies the session's settings as it starts, so the defaults needn't outlast this call.
+        with default_settings(self.spark, _STATE_DEFAULTS):
             return writer.start()
-        # State only grows, so it belongs on disk. A query copies the session's settings as it starts.
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
 
     def catch_up(self, *feeds: DataFrame) -> None:
         """Process everything that has arrived since the last run, and return when it is stored."""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from quotelake import schemas
 from quotelake.functions.clock import MICROS_PER_HOUR, period_start, utc_date
 from quotelake.operators.series import closes, tradable
-from quotelake.operators.sliced_windows import SlicedWindow, max_before
+from quotelake.operators.sliced_windows import SlicedWindow, largest_group, max_before
 from quotelake.plans.updates import is_usable
+from quotelake.runtime import cached
 from quotelake.streaming.changes import ChangeTable
 from quotelake.streaming.job import StreamJob
 
@@ -35,7 +36,7 @@ def price_alerts(messages: DataFrame, stored_closes: DataFrame, threshold: float
     )
     timeline = SlicedWindow(keys=["ticker", "base_date"], order=["update_id"])
     matched = timeline.add(
-        timeline.cut(messages.select("update_id", *_DAY, "price", F.inline(roles))),
+        timeline.cut(messages.select("update_id", *_DAY, "price", F.inline(roles)), 2 * largest_group(messages, _DAY)),
         known=max_before(F.when(F.col("is_base"), F.struct("update_id", "price"))),
     )
     stored = stored_closes.select("ticker", F.col("date").alias("base_date"), F.col("price").alias("stored_price"))
@@ -69,8 +70,9 @@ class PriceAlerts(StreamJob):
         arrived = self.messages.changed_by(batch_id)
         affected, needed = _days_around(arrived, 0, 1), _days_around(arrived, -1, 0, 1)
         stored = closes(self.stored_prices.join(needed, _DAY, "left_semi"))
-        alerts = price_alerts(self.messages.as_of(batch_id, needed), stored)
-        self.result.replace(batch_id, alerts.join(affected, _DAY, "left_semi"), within=affected)
+        with cached(self.messages.as_of(batch_id, needed)) as messages:
+            alerts = price_alerts(messages, stored).join(affected, _DAY, "left_semi")
+            self.result.replace(batch_id, alerts, within=affected)
 
 
 def hourly_health(messages: DataFrame) -> DataFrame:

@@ -6,22 +6,26 @@ import math
 import random
 import statistics
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quotelake.operators import sliced_windows as sliced
 from quotelake.operators.components import connected_components
+from quotelake.operators.histories import map_histories
 from quotelake.operators.medians import exact_median
-from tests.builders import frame, rows_of
+from quotelake.runtime import default_settings
+from tests.builders import frame, prices_of, rows_of
 
 
-def test_running_aggregates_carry_across_slices(spark):
+@pytest.mark.parametrize("largest_group", [None, 300, 10**9], ids=["size unknown", "small", "too large"])
+def test_running_aggregates_carry_across_slices(spark, largest_group):
     rng = random.Random(1)
     sizes = {"a": 1, "hot": 300, "m": 2, "z": 30}
     groups = {key: [(place, rng.choice([None, 0.5, 2.0])) for place in range(size)] for key, size in sizes.items()}
     rows = frame(spark, "key string, place int, value double", [(key, *row) for key in groups for row in groups[key]])
     window = sliced.SlicedWindow(["key"], ["place"])
-    cut = window.cut(rows)
+    cut = window.cut(rows, largest_group)
     result = window.add(
         cut,
         earlier=sliced.sum_before(F.lit(1)),
@@ -39,7 +43,11 @@ def test_running_aggregates_carry_across_slices(spark):
 
     columns = ("key", "place", "earlier", "later", "product", "last_known", "following")
     assert rows_of(result, *columns) == [expected(key, place) for key in sorted(sizes) for place in range(sizes[key])]
-    assert cut.where("key = 'hot'").select(sliced.SLICE).distinct().count() == 4
+    assert sliced.largest_group(rows, ["key"]) == 300
+    if largest_group == 300:
+        assert cut is rows
+    else:
+        assert cut.where("key = 'hot'").select(sliced.SLICE).distinct().count() == 4
 
 
 @pytest.mark.parametrize("accuracy", [8, 50, 10_000])
@@ -52,6 +60,18 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
     assert rows_of(result) == [(key, len(group), statistics.median(group)) for key, group in enumerate(groups)]
 
 
+def test_a_history_stays_whole_across_arrow_batches(spark):
+    prices = {f"T{size}": [float(n) for n in range(size)] for size in (1, 2, 3, 7, 8, 9, 40, 41)}
+
+    def totals(histories):
+        return pa.record_batch({"ticker": histories.batch["ticker"], "total": histories.totals(histories.values("price"))})
+
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        result = map_histories(prices_of(spark, **prices), ["price"], totals, "ticker string, total double", 2, 5)
+        assert dict(rows_of(result)) == {ticker: sum(values) for ticker, values in prices.items()}
+        assert result.count() == len(prices)
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     chain = list(range(100))
     random.Random(4).shuffle(chain)

@@ -7,6 +7,8 @@ import importlib
 import pytest
 
 from quotelake.cli import reports
+from quotelake.operators.sliced_windows import WINDOW_ROWS_SETTING
+from quotelake.runtime import default_settings
 from tests.comparison import assert_matches_sql
 
 
@@ -38,6 +40,12 @@ def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(STATED[name](spark, empty_dir), _statement(STATED[name]), empty_dir)
 
 
+def test_revision_history_is_the_same_when_days_are_sliced(spark, awkward_dir):
+    query = STATED["price_revision_history"]
+    with default_settings(spark, {WINDOW_ROWS_SETTING: "1"}):
+        assert_matches_sql(query(spark, awkward_dir), _statement(query), awkward_dir)
+
+
 def test_only_approximations_and_models_lack_a_statement():
     unstated = [query for name, query in reports().items() if name not in STATED]
     assert all(query.__name__.startswith("approx_") or ".models." in query.__module__ for query in unstated)

@@ -10,6 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotelake import schemas
+from quotelake.operators.sliced_windows import WINDOW_ROWS_SETTING
+from quotelake.runtime import default_settings
 from quotelake.sources.manifest import manifest_of
 from quotelake.sources.tables import SCHEMAS
 from quotelake.streaming.changes import ChangeTable
@@ -121,7 +123,13 @@ def test_the_join_takes_the_nearest_week_whichever_side_comes_first(spark, tmp_p
     assert [row[3:] for row in feeds.deliver([], revisions)] == [(day(3), 30), (day(3), 30), (day(7), 77)]
 
 
-def test_a_late_message_withdraws_and_adds_alerts(spark, tmp_path):
+@pytest.fixture(params=["1", "1000"], ids=["in slices", "in one window"])
+def window_rows(spark, request):
+    with default_settings(spark, {WINDOW_ROWS_SETTING: request.param}):
+        yield
+
+
+def test_a_late_message_withdraws_and_adds_alerts(spark, tmp_path, window_rows):
     feeds = Feeds(PriceAlerts(spark, str(tmp_path), prices_of(spark, A=[100.0])), PRICES)
     first = feeds.deliver([(10, "A", day(1), 125.0, at(0)), (11, "A", day(1), 90.0, at(0)), (2, "A", day(1), 75.0, at(0))])
     assert [(row[0], *row[4:]) for row in first] == [(2, 100.0, "down"), (10, 100.0, "up")]

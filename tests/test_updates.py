@@ -59,5 +59,5 @@ def test_every_line_is_accepted_or_rejected_once(spark, tmp_path):
 
     assert counts == {"bad_date": 1, "repeated_date": 1, "missing_price": 1, "bad_price": 1}
     assert rows_of(rejected, "line_no", "reason") == [(3, "repeated_date"), (4, "missing_price"), (5, "bad_price"), (6, "bad_date")]
-    accepted = spark.read.parquet(str(tmp_path / "lines" / "verdict=accepted"))
+    accepted = spark.read.parquet(str(tmp_path / "lines" / "rejected=false"))
     assert rows_of(accepted, "upload_id", "line_no") == [(1, 2), (1, 7), (2, 2)]

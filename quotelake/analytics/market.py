@@ -38,7 +38,8 @@ def market_index(returns: DataFrame) -> DataFrame:
         F.count_if(F.col("daily_return") < 0).alias("decliners"),
     )
     # One row per calendar day is left, which a single window can hold.
-    return days.withColumn("index_level", 100 * F.product(1 + F.col("median_return")).over(so_far(Window.orderBy("date"))))
+    growth = F.product(1 + F.col("median_return")).over(so_far(Window.orderBy("date")))
+    return days.withColumn("index_level", 100 * growth)
 
 
 def with_market_return(returns: DataFrame) -> DataFrame:

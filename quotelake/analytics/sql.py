@@ -63,7 +63,8 @@ ROLLING_VOLATILITY = f"""
 
 _MONTH_ENDS = """
     month_ends AS (
-        SELECT ticker, date_trunc('month', date)::DATE AS month, arg_max(close, date) AS close FROM closes GROUP BY ALL)"""
+        SELECT ticker, date_trunc('month', date)::DATE AS month, arg_max(close, date) AS close
+        FROM closes GROUP BY ALL)"""
 
 _MONTH_CELLS = ", ".join(f"max(m.close / p.close - 1) FILTER (month(m.month) = {m}) AS m{m:02d}" for m in range(1, 13))
 
@@ -92,7 +93,8 @@ VALUE_AT_RISK = f"""
                 FROM daily GROUP BY ticker))"""
 
 _AVERAGED = f"""
-    averaged AS (SELECT *, CASE WHEN n >= 14 THEN avg(close) OVER ({_BY_DATE} ROWS 13 PRECEDING) END AS ma FROM closes)"""
+    averaged AS (
+        SELECT *, CASE WHEN n >= 14 THEN avg(close) OVER ({_BY_DATE} ROWS 13 PRECEDING) END AS ma FROM closes)"""
 
 MA_CROSSOVERS = f"""
     WITH {CLOSES}, {_AVERAGED}
@@ -107,7 +109,8 @@ MA_STRATEGY_BACKTEST = f"""
         FROM (SELECT *, unnest([7, 14, 28, 56]) AS ma_rows FROM closes)
         WINDOW w AS (PARTITION BY ticker, ma_rows ORDER BY date))
     SELECT ticker, ma_rows, count(*) FILTER (held) AS held_steps, count(*) FILTER (held AND NOT was_held) AS entries,
-           coalesce(product(step) FILTER (held), 1) AS growth, arg_max(close, date) / arg_min(close, date) AS hold_growth
+           coalesce(product(step) FILTER (held), 1) AS growth,
+           arg_max(close, date) / arg_min(close, date) AS hold_growth
     FROM (SELECT *, lag(held, 1, false) OVER (PARTITION BY ticker, ma_rows ORDER BY date) AS was_held FROM steps)
     GROUP BY ALL"""
 
@@ -127,7 +130,8 @@ RELATIVE_STRENGTH = f"""
         SELECT ticker, n, date, greatest(move, 0) AS gain, greatest(-move, 0) AS loss
         FROM (SELECT *, close - lag(close) OVER ({_BY_DATE}) AS move FROM closes) WHERE n > 1),
     levels(ticker, n, date, avg_gain, avg_loss) AS (
-        SELECT ticker, max(n), max(date), avg(gain), avg(loss) FROM moves WHERE n <= 15 GROUP BY ticker HAVING max(n) = 15
+        SELECT ticker, max(n), max(date), avg(gain), avg(loss)
+        FROM moves WHERE n <= 15 GROUP BY ticker HAVING max(n) = 15
         UNION ALL
         SELECT m.ticker, m.n, m.date, (13 * avg_gain + gain) / 14, (13 * avg_loss + loss) / 14
         FROM levels l JOIN moves m ON m.ticker = l.ticker AND m.n = l.n + 1)
@@ -147,8 +151,8 @@ TRAILING_STOP_TRADES = f"""
                holding AND 10 * close <= 9 * peak
         FROM (SELECT *, entry_date IS NOT NULL AND NOT sold AS holding FROM days) d
         JOIN averaged c ON c.ticker = d.ticker AND c.n = d.n + 1)
-    SELECT ticker, entry_date, entry_price, max(date) FILTER (sold) AS exit_date, max(price) FILTER (sold) AS exit_price,
-           max(price::DOUBLE) FILTER (sold) / entry_price AS growth
+    SELECT ticker, entry_date, entry_price, max(date) FILTER (sold) AS exit_date,
+           max(price) FILTER (sold) AS exit_price, max(price::DOUBLE) FILTER (sold) / entry_price AS growth
     FROM days WHERE entry_date IS NOT NULL GROUP BY ticker, entry_date, entry_price"""
 
 TOP_MOVERS = f"""

@@ -59,7 +59,8 @@ def _manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upload the CSV files of a landing folder to the raw layer."""
     receipt = ingest(read_landing_folder(spark, args.landing), RawLayer(spark, args.raw))
-    receipt.agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"), F.sum("data_lines").alias("lines")).show()
+    totals = [F.sum(name).alias(name) for name in ("size_bytes", "data_lines")]
+    receipt.agg(F.count("*").alias("files"), *totals).show()
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(action: Callable, *required: str, **options) -> argparse.ArgumentParser:
-        added = commands.add_parser(action.__name__.strip("_"), help=action.__doc__, description=action.__doc__, **options)
+        purpose = action.__doc__
+        added = commands.add_parser(action.__name__.strip("_"), help=purpose, description=purpose, **options)
         added.set_defaults(action=action)
         for name in required:
             added.add_argument(f"--{name}", required=True, metavar="FOLDER")

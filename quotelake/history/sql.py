@@ -76,7 +76,8 @@ PARSE_DAILY_BARS = f"""
                {price('high_text', 'DOUBLE')} AS high_price, {price('low_text', 'DOUBLE')} AS low_price,
                {price('price_text', 'DOUBLE')} AS close_price,
                {number(f"regexp_replace({_VOLUME}, '[KMB]$', '')")}
-                   * CASE right({_VOLUME}, 1) WHEN 'K' THEN 1e3 WHEN 'M' THEN 1e6 WHEN 'B' THEN 1e9 ELSE 1 END AS volume,
+                   * CASE right({_VOLUME}, 1) WHEN 'K' THEN 1e3 WHEN 'M' THEN 1e6 WHEN 'B' THEN 1e9 ELSE 1 END
+                   AS volume,
                CASE WHEN ends_with({_CHANGE}, '%') THEN {number(f"left({_CHANGE}, -1)")} END AS change_pct
         FROM {_first_lines(upload('bronze_prices'))})"""
 

@@ -35,7 +35,7 @@ def _standardised(traits: DataFrame) -> Column:
 
 
 def _fit(points: DataFrame, clusters: int, max_unexplained: float, attempts: int) -> KMeansModel:
-    """K-means can strand a centre or settle badly, so it starts afresh until the result is good, else takes the best."""
+    """K-means can strand a centre or settle badly, so it starts afresh until a result is good; else the best wins."""
     total = points.count() * len(TRAITS)
     tried = []
     for attempt in range(attempts):

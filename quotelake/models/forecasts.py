@@ -57,7 +57,8 @@ def _fit(
     estimator: LinearRegression | LogisticRegression, training: DataFrame, features: Sequence[Column], label: Column
 ) -> Column:
     """The fitted linear score as an expression; 0, meaning "no change", if there is too little to learn from."""
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+    vector = array_to_vector(F.array(*features))
+    examples = training.select(vector.alias("features"), label.cast("double").alias("label"))
     rows, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if rows < 10 * len(features) or lowest == highest:
         return F.lit(0.0)
@@ -151,11 +152,7 @@ def classify_outperformance(rows: DataFrame, cutoff: date) -> Evaluated:
     return Evaluated.report("Outperformance classifier", predictions, {"area_under_roc": area})
 
 
-def forecast_interest(readings: DataFrame, cutoff: date) -> Evaluated:
-    """Next week's search interest, for each reading that is followed by one seven days later."""
-    examples = _with_interest_features(readings).withColumn("actual", days_later("g_trend", 7))
-    training, later = _split(examples.dropna(subset=["actual"]), cutoff)
-
+def _predicted_interest(training: DataFrame) -> Column:
     level = F.col("interest_level")
     distances = [F.col(name) for name in ("above_last_week", "above_last_month", "above_usual")]
     # A burst fades faster than a lull ends, and a reading of 0 is mostly a dropout that doesn't last at all.
@@ -163,11 +160,25 @@ def forecast_interest(readings: DataFrame, cutoff: date) -> Evaluated:
     features = [level, *distances, *[F.greatest(distance, F.lit(0.0)) for distance in distances]]
     features += [dropout, dropout * F.col("above_last_month")]
     score = _fit(LinearRegression(regParam=1e-4), training, features, F.log1p(clamp(F.col("actual"), 0, 100)) - level)
-    predictions = later.select(
+    return clamp(F.expm1(level + score), 0.0, 100.0).alias("predicted")
+
+
+def forecast_interest(readings: DataFrame, cutoff: date) -> Evaluated:
+    """Next week's search interest, for each reading that is followed by one seven days later."""
+    examples = _with_interest_features(readings).withColumn("actual", days_later("g_trend", 7))
+    training, later = _split(examples.dropna(subset=["actual"]), cutoff)
+    baseline = F.col("g_trend").alias("baseline")
+    predictions = later.select("ticker", "week_date", baseline, "actual", _predicted_interest(training))
+    return Evaluated.report("Interest forecast", predictions, _mean_absolute_errors(predictions))
+
+
+def interest_outlook(readings: DataFrame) -> DataFrame:
+    """The same model trained on everything, for the week after each ticker's latest reading."""
+    outcome = {"actual": days_later("g_trend", 7), "is_latest": F.lead("date").over(by_date()).isNull()}
+    weeks = materialize(_with_interest_features(readings).withColumns(outcome), "weeks")
+    return weeks.where("is_latest").select(
         "ticker",
-        "week_date",
-        F.col("g_trend").alias("baseline"),
-        "actual",
-        clamp(F.expm1(level + score), 0.0, 100.0).alias("predicted"),
+        F.date_add("date", 7).alias("week_date"),
+        F.col("g_trend").alias("latest"),
+        _predicted_interest(weeks.dropna(subset=["actual"])),
     )
-    return Evaluated.report("Interest forecast", predictions, _mean_absolute_errors(predictions))

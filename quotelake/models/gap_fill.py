@@ -13,6 +13,7 @@ from quotelake.functions.numeric import clamp, ratio
 from quotelake.models.forecasts import Evaluated
 from quotelake.operators.series import with_returns
 from quotelake.operators.windows import before, by_date, newest_first, so_far, whole_ticker
+from quotelake.quality.anomalies import repaired
 from quotelake.runtime import materialize
 
 # Log moves beyond this are faults in the data, which neither the market nor a ticker should learn from.
@@ -28,8 +29,8 @@ def _market_levels(days: DataFrame) -> DataFrame:
     return moves.select("date", level.alias("market"))
 
 
-def estimate_missing(days: DataFrame) -> DataFrame:
-    """For the rows of ``days`` with a null price between two known ones, add ``baseline`` and ``predicted``.
+def with_estimates(days: DataFrame) -> DataFrame:
+    """Add ``baseline`` and ``predicted`` to the days, whose price may be null, that lie between two known prices.
 
     ``baseline`` interpolates the logarithm of price in calendar time; ``predicted`` adds the detour.
     """
@@ -53,9 +54,8 @@ def estimate_missing(days: DataFrame) -> DataFrame:
         F.sum(F.when(instructive, detour * own_detour)).over(whole_ticker()) + prior,
         F.sum(F.when(instructive, detour * detour)).over(whole_ticker()) + prior,
     )
-    missing = lines.withColumn("share", share).where(F.col("price").isNull() & F.col("line").isNotNull())
     correction = clamp(F.coalesce("share", F.lit(1.0)) * detour, -1.0, 1.0)
-    return missing.select(
+    return lines.withColumn("share", share).select(
         *days.columns, F.exp("line").alias("baseline"), F.exp(F.col("line") + correction).alias("predicted")
     )
 
@@ -63,10 +63,29 @@ def estimate_missing(days: DataFrame) -> DataFrame:
 def evaluate_on_hidden(closes: DataFrame, every: int = 10) -> Evaluated:
     """Hide every tenth close of each ticker, never its last, and estimate them from the others alone."""
     hidden = (F.row_number().over(by_date()) % every == 0) & F.lead("date").over(by_date()).isNotNull()
-    days = closes.select("ticker", "date", F.col("price").alias("actual"), F.when(~hidden, F.col("price")).alias("price"))
-    predictions = materialize(estimate_missing(days).drop("price"), "estimates")
+    days = closes.withColumnRenamed("price", "actual").withColumn("price", F.when(~hidden, F.col("actual")))
+    predictions = materialize(with_estimates(days).where(F.col("price").isNull()).drop("price"), "estimates")
     errors = [
         F.percentile_approx(F.abs(F.log(ratio(F.col(name), F.col("actual")))), 0.5).alias(f"{name}_error")
         for name in ("predicted", "baseline")
     ]
     return Evaluated.report("Learned gap fill", predictions, predictions.agg(*errors).first().asDict())
+
+
+def complete_prices(closes: DataFrame, max_gap_days: int = 10) -> DataFrame:
+    """A daily series to analyse: spikes out, units unified, and gaps of up to ``max_gap_days`` estimated.
+
+    ``source`` is 'quoted', 'restated' for a close converted to the latest unit, or 'estimated'.
+    Longer gaps stay open, since a line between two distant closes says little about the days in between.
+    """
+    gap = F.datediff(F.lead("date").over(by_date()), "date") - 1
+    reach = repaired(closes).withColumn("reach", F.when(gap <= max_gap_days, gap).otherwise(0))
+    is_close = F.col("days_after") == 0
+    days = reach.withColumn("days_after", F.explode(F.sequence(F.lit(0), "reach"))).select(
+        "ticker",
+        F.date_add("date", "days_after").alias("date"),
+        F.when(is_close, F.col("price")).alias("price"),
+        F.when(~is_close, "estimated").when(F.col("shift") != 0, "restated").otherwise("quoted").alias("source"),
+    )
+    estimated = with_estimates(materialize(days, "days"))
+    return estimated.select("ticker", "date", F.coalesce("price", "predicted").alias("price"), "source")

@@ -31,6 +31,16 @@ def interest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.forecast_interest(read_readings(spark, data_dir), TRAINING_CUTOFF).predictions
 
 
+def interest_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's expected search interest for the week that isn't published yet."""
+    return forecasts.interest_outlook(read_readings(spark, data_dir))
+
+
+def completed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily prices without spikes, in one unit, and with short gaps estimated from the market."""
+    return gap_fill.complete_prices(read_closes(spark, data_dir))
+
+
 def learned_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of hidden closes, beside plain interpolation and the truth."""
     return gap_fill.evaluate_on_hidden(read_closes(spark, data_dir)).predictions

@@ -86,22 +86,18 @@ class SlicedWindow:
 
     def add(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates to rows that come from ``cut``."""
-        if SLICE not in rows.columns:
-            nothing = {name: F.lit(None) for name in columns}
-            return rows.withColumns(self._totals(self.keys, columns, nothing))
-        # Only a group that crosses a boundary has anything to carry: at most two rows per slice.
-        place = [*self.keys, SLICE]
-        joined = rows.join(F.broadcast(self._carried(rows, columns)), place, "left")
-        carried = {name: F.col(f"carried_{name}") for name in columns}
-        return joined.withColumns(self._totals(place, columns, carried)).drop(*carried.values())
-
-    def _totals(
-        self, place: Sequence[str], columns: Mapping[str, Running], carried: Mapping[str, Column]
-    ) -> dict[str, Column]:
-        return {
-            name: running.combine(running.aggregate(running.value).over(_frame(place, self.order, running)), carried[name])
-            for name, running in columns.items()
-        }
+        place = list(self.keys)
+        carried = dict.fromkeys(columns, F.lit(None))
+        if SLICE in rows.columns:
+            place.append(SLICE)
+            # Only a group that crosses a boundary has anything to carry: at most two rows per slice.
+            rows = rows.join(F.broadcast(self._carried(rows, columns)), place, "left")
+            carried = {name: F.col(f"carried_{name}") for name in columns}
+        totals = {}
+        for name, running in columns.items():
+            within = running.aggregate(running.value).over(_frame(place, self.order, running))
+            totals[name] = running.combine(within, carried[name])
+        return rows.withColumns(totals).drop(*[f"carried_{name}" for name in columns])
 
     def _carried(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         totals = rows.groupBy(*self.keys, SLICE).agg(

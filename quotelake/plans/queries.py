@@ -17,7 +17,14 @@ from quotelake.plans.run import MarketRun, RunInputs
 from quotelake.plans.validation import ticker_status
 from quotelake.runtime import scratch_folder, store
 from quotelake.sources.raw import RawLayer
-from quotelake.sources.tables import read_aligned, read_landing_table, read_prices, read_table, read_trends, with_date_column
+from quotelake.sources.tables import (
+    read_aligned,
+    read_landing_table,
+    read_prices,
+    read_table,
+    read_trends,
+    with_date_column,
+)
 from quotelake.sources.warehouse import Warehouse
 
 

@@ -19,6 +19,7 @@ from quotelake.operators.series import one_per_date
 from quotelake.plans import gold
 from quotelake.plans.lake import Lake
 from quotelake.runtime import cached, concurrently
+from quotelake.sources import filesystem
 from quotelake.sources.layers import Layer
 
 
@@ -44,7 +45,7 @@ def read_with_origin(layer: Layer) -> DataFrame:
     return with_lineage(layer).read().fillna({"origin": "stored"})
 
 
-def _apply_newest(value: str, stored: DataFrame, newest: DataFrame) -> DataFrame:
+def _apply_newest(stored: DataFrame, newest: DataFrame, value: str) -> DataFrame:
     offered = newest.select("ticker", "date", F.col(value).alias("new_value"), F.col("update_id").alias("new_id"))
     both = stored.fillna({"origin": "stored"}).join(offered, ["ticker", "date"], "full")
     wins = F.col("new_id").isNotNull() & F.coalesce(F.col("new_id") > F.col("update_id"), F.lit(True))
@@ -60,14 +61,24 @@ def _apply_newest(value: str, stored: DataFrame, newest: DataFrame) -> DataFrame
 
 def merge_updates(layer: Layer, updates: DataFrame, value: str) -> None:
     """Upsert a feed's ``value`` into a silver layer. An unusable message never erases anything."""
-    with_lineage(layer).merge(newest_updates(updates, value), partial(_apply_newest, value))
+    newest = newest_updates(updates, value)
+    with_lineage(layer).merge(updates.where(is_usable(value)), lambda stored: _apply_newest(stored, newest, value))
+
+
+def set_aside(messages: DataFrame, path: str) -> None:
+    """Add the messages that aren't at ``path`` yet, each once."""
+    spark, new = messages.sparkSession, messages.distinct()
+    if filesystem.exists(spark, path):
+        new = new.join(spark.read.schema(messages.schema).parquet(path), "update_id", "left_anti")
+    new.write.mode("append").parquet(path)
 
 
 def upsert_prices(layer: Layer, updates: DataFrame, rejected_path: str) -> None:
-    """Merge price messages into ``layer``, and set this delivery's unusable ones aside at ``rejected_path``."""
-    rejected = updates.where(~is_usable("price")).distinct().write.mode("overwrite")
+    """Merge price messages into ``layer``, and add the unusable ones to those at ``rejected_path``."""
     concurrently(
-        layer.spark, partial(merge_updates, layer, updates, "price"), partial(rejected.parquet, rejected_path)
+        layer.spark,
+        partial(merge_updates, layer, updates, "price"),
+        partial(set_aside, updates.where(~is_usable("price")), rejected_path),
     )
 
 
@@ -95,4 +106,4 @@ def update_gold(lake: Lake, price_updates: DataFrame, trend_updates: DataFrame)
     priced = price_updates.where(is_usable("price")).select("ticker")
     with cached(priced.union(trend_updates.where(is_usable("g_trend")).select("ticker")).distinct()) as tickers:
         prices, trends = lake.silver_prices.read_matching(tickers), lake.silver_trends.read_matching(tickers)
-        lake.gold.replace_tickers(gold.from_silver(prices, trends, lake.gold))
+        lake.gold.replace_tickers(gold.from_silver(prices, trends, lake.gold), tickers)

@@ -1,4 +1,4 @@
-"""What the first stage does to prices: where fills come from, where rows go, and what the flag changes."""
+"""What a run does to the data: where fills come from, where rows go, and what its rules change."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.series import one_per_date, stack
 from quotelake.operators.uploads import current_upload, drops_missing, price_days, ticker_days, trend_days
-from quotelake.operators.windows import by_date, fill_forward, so_far, whole_ticker
+from quotelake.operators.windows import by_date, fill_forward, moving_average, so_far, whole_ticker
 from quotelake.plans import gold, silver
 from quotelake.plans.run import RunInputs
 
@@ -121,3 +121,23 @@ def drop_vs_fill(inputs: RunInputs) -> DataFrame:
         *[F.sum(name).alias(name) for name in ("drop_rows", "fill_null_prices", "drop_null_prices")],
         F.max("gap").alias("max_pricema_gap"),
     )
+
+
+def lookahead_bias(aligned: DataFrame) -> DataFrame:
+    """Per ticker: how many rows of gold's ``trendma`` depend on a later reading, and how far that moves it.
+
+    It is compared with the latest reading dated up to the row, which is what was known on the day.
+    """
+    spread = gold.fill_gaps(aligned).withColumns(
+        {
+            "trendma": moving_average("week_trend", gold.WEEK_ROWS),
+            "known": F.last("g_trend", ignorenulls=True).over(so_far(by_date())),
+        }
+    )
+    gap = F.abs(F.col("trendma") - F.col("known"))
+    return spread.where(F.col("trendma").isNotNull()).groupBy("ticker").agg(
+        F.count("*").alias("smoothed_rows"),
+        F.count_if(F.col("g_trend").isNull() & F.col("week_trend").isNotNull()).alias("looking_ahead"),
+        F.avg(gap).alias("mean_gap"),
+        F.max(gap).alias("max_gap"),
+    )

@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 REJECTION_REASONS = ("bad_date", "repeated_date", "missing_price", "bad_price")
 _UPLOADED_DAY = ["file_name", "upload_id", "date_text"]
+_DECIMAL_COMMA = r"^[+-]?(?:[0-9]{1,3}(?:\.[0-9]{3})++|[0-9]++),[0-9]++\z"
+_THOUSANDS = r"^[+-]?[1-9][0-9]{0,2},[0-9]{3}\z"
 
 
 def _repeated_dates(lines: DataFrame) -> DataFrame:
@@ -98,3 +100,22 @@ def audit_bars(bars: DataFrame, change_tolerance: float = 0.25) -> DataFrame:
     rules = F.explode(F.array(*[F.when(breaks, rule) for rule, breaks in broken.items()]))
     checked = bars.withColumn("actual_change", actual_change).select("file_name", "date", rules.alias("rule"))
     return checked.where(F.col("rule").isNotNull())
+
+
+def decimal_commas(lines: DataFrame) -> DataFrame:
+    """The lines whose price seems to be written with a decimal comma, as it is read and as it was likely meant.
+
+    Cleaning drops every comma, so ``1.234,5`` passes as 1.2345 and ``12,5`` as 125, and nothing else
+    notices. A text like ``1,234`` is a well-formed thousand, and isn't listed.
+    """
+    text = F.trim("price_text")
+    suspects = lines.where(text.rlike(_DECIMAL_COMMA) & ~text.rlike(_THOUSANDS))
+    return suspects.select(
+        "file_name",
+        "upload_id",
+        "line_no",
+        parse_date(F.col("date_text")).alias("date"),
+        "price_text",
+        parse_number(text).alias("read_as"),
+        parse_number(F.translate(text, ",.", ".")).alias("meant_as"),
+    )

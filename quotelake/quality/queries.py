@@ -9,7 +9,7 @@ from quotelake.operators.uploads import current_upload
 from quotelake.plans.run import RunInputs
 from quotelake.quality import anomalies, cleaning, copies, files
 from quotelake.runtime import scratch_folder
-from quotelake.sources.tables import read_closes, read_prices, read_table
+from quotelake.sources.tables import read_aligned, read_closes, read_prices, read_table
 
 
 def quarantine_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +75,18 @@ def copied_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def copied_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of tickers tied together by copied months."""
     return copies.copy_groups(read_closes(spark, data_dir))
+
+
+def decimal_comma_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices in the current files that a decimal comma turns into a wrong number without any error."""
+    return files.decimal_commas(current_upload(read_table(spark, data_dir, "bronze_prices")))
+
+
+def conflicting_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates for which a ticker has several different stored prices."""
+    return anomalies.conflicting_quotes(read_prices(spark, data_dir))
+
+
+def lookahead_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each ticker's smoothed interest owes to readings that weren't known yet."""
+    return cleaning.lookahead_bias(read_aligned(spark, data_dir))

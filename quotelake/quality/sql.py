@@ -1,7 +1,7 @@
 """What the audits must return, stated in DuckDB's SQL."""
 
 from quotelake.history.sql import PARSE_DAILY_BARS
-from quotelake.sql import BRONZE_RUN, CLOSES, day, number, price, run, upload
+from quotelake.sql import BRONZE_RUN, CLOSES, READINGS, STORED, day, gold, number, price, run, upload
 
 QUARANTINE_PRICE_ROWS = f"""
     SELECT * FROM (
@@ -136,3 +136,27 @@ COPIED_SERIES_GROUPS = f"""
         UNION SELECT b, label FROM reached JOIN links ON a = ticker WHERE label < b)
     SELECT *, count(*) OVER (PARTITION BY group_ticker) AS group_size
     FROM (SELECT ticker, min(label) AS group_ticker FROM reached GROUP BY ticker)"""
+
+DECIMAL_COMMA_PRICES = f"""
+    SELECT file_name, upload_id, line_no, {day('date_text')} AS date, price_text, {number('text')} AS read_as,
+           {number("replace(replace(text, '.', ''), ',', '.')")} AS meant_as
+    FROM (SELECT *, trim(price_text, ' ') AS text FROM {upload('bronze_prices')})
+    WHERE regexp_full_match(text, '[+-]?([0-9]{{1,3}}([.][0-9]{{3}})+|[0-9]+),[0-9]+')
+      AND NOT regexp_full_match(text, '[+-]?[1-9][0-9]{{0,2}},[0-9]{{3}}')"""
+
+CONFLICTING_QUOTES = """
+    SELECT ticker, quote_date AS date, count(*) AS quotes, min(price) AS low_price, max(price) AS high_price,
+           max(price::DOUBLE) / min(price::DOUBLE) - 1 AS spread
+    FROM stored_prices WHERE quote_date IS NOT NULL AND isfinite(price) AND price > 0
+    GROUP BY ALL HAVING count(DISTINCT price) > 1"""
+
+LOOKAHEAD_BIAS = f"""
+    WITH {STORED}, {READINGS},
+    enriched AS (
+        SELECT *,
+               count(g_trend) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 1 FOLLOWING AND 6 FOLLOWING) AS ahead
+        FROM {gold('stored_p', 'stored_t')})
+    SELECT g.ticker, count(*) AS smoothed_rows, count(*) FILTER (g.g_trend IS NULL AND ahead > 0) AS looking_ahead,
+           avg(abs(trendma - r.g_trend)) AS mean_gap, max(abs(trendma - r.g_trend)) AS max_gap
+    FROM enriched g ASOF LEFT JOIN readings r ON r.ticker = g.ticker AND r.date <= g.date
+    WHERE trendma IS NOT NULL GROUP BY ALL"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
-from quotelake.runtime import cached, default_settings, no_rows
+from quotelake.runtime import default_settings, no_rows
 from quotelake.sources import filesystem
 
 BUCKET = "bucket"
@@ -76,10 +76,12 @@ class Layer:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything the layer holds."""
+        self._refuse_foreign_files()
         self._write_whole(rows, "overwrite")
 
     def clear(self) -> None:
         """Leave the layer empty, with the bucket count that is configured now."""
+        self._refuse_foreign_files()
         if filesystem.exists(self.spark, self.path):
             self._writer(no_rows(self.spark, self.schema), "overwrite").parquet(self.path)
         self._note_buckets(configured_buckets(self.spark))
@@ -89,36 +91,30 @@ class Layer:
         self._note_buckets(self.buckets)
         self._writer(self.clustered(rows), "overwrite", "dynamic").parquet(self.path)
 
-    def merge(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that ``changes`` touch with ``apply(their rows, changes)``.
+    def merge(self, tickers: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the buckets that ``tickers`` fall in with ``revise(their rows)``, which may not empty one.
 
         Spark swaps folders one at a time, so a stop in the middle could lose a bucket. The new rows
         therefore go to a journal first, and the next merge completes a swap that was cut short.
         """
         self._finish_swap()
         stored = self._stored_buckets()
-        if not stored:
-            self.overwrite_buckets(apply(no_rows(self.spark, self.schema), changes))
-            return
-        with cached(changes):
-            touched = self.buckets_of(changes)
-            if not touched:
-                return
-            merged = apply(self.read_buckets(touched), changes)
-            if stored.isdisjoint(touched):
-                self.overwrite_buckets(merged)
-                return
-            self._writer(self.clustered(merged), "overwrite").parquet(self._journal)
-        filesystem.write_note(self.spark, self._swap_state, "pending")
-        self._finish_swap()
-
-    def replace_tickers(self, rows: DataFrame) -> None:
-        """Give the tickers of ``rows`` exactly those rows. All other tickers keep theirs."""
-
-        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new.select("ticker").distinct(), "ticker", "left_anti").unionByName(new)
-
-        self.merge(rows.select(*self.schema.names), replace)
+        touched = self.buckets_of(tickers) if stored else None
+        if touched is None or (touched and stored.isdisjoint(touched)):
+            self.overwrite_buckets(revise(no_rows(self.spark, self.schema)))
+        elif touched:
+            self._writer(self.clustered(revise(self.read_buckets(touched))), "overwrite").parquet(self._journal)
+            filesystem.write_note(self.spark, self._swap_state, "pending")
+            self._finish_swap()
+
+    def replace_tickers(self, rows: DataFrame, tickers: DataFrame | None = None) -> None:
+        """Give the tickers of ``rows`` exactly those rows. All other tickers keep theirs.
+
+        Where ``rows`` are costly to compute, pass their ``tickers`` so that it happens only once.
+        """
+        new = rows.select(*self.schema.names)
+        replaced = rows.select("ticker").distinct() if tickers is None else tickers
+        self.merge(replaced, lambda stored: stored.join(replaced, "ticker", "left_anti").unionByName(new))
 
     @property
     def _journal(self) -> str:
@@ -133,6 +129,12 @@ class Layer:
             self._writer(self._scan(self._journal), "overwrite", "dynamic").parquet(self.path)
             filesystem.write_note(self.spark, self._swap_state, "done")
 
+    def _refuse_foreign_files(self) -> None:
+        """A mistyped location must not cost anybody their data."""
+        for name in filesystem.names_in(self.spark, self.path):
+            if not name.startswith((f"{BUCKET}=", "_", ".")):
+                raise FileExistsError(f"{self.path} holds {name!r}, which is no part of a layer.")
+
     def _stored_buckets(self) -> set[int]:
         folders = (name.partition("=") for name in filesystem.names_in(self.spark, self.path))
         return {int(number) for column, _, number in folders if column == BUCKET}
@@ -160,6 +162,6 @@ class Layer:
 def read_tree(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Every Parquet file at any depth below ``folder``, whatever the subfolders are called."""
     # Left alone, Spark lists every subfolder in a task of its own.
-    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, listing_tasks):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)

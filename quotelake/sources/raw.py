@@ -43,8 +43,9 @@ def is_uploadable(file_path: Column) -> Column:
     return ~file_path.contains("/") & file_path.endswith(".csv")
 
 
-def _without_surplus(line: Column, fields: int) -> Column:
-    """A line that could overwhelm the CSV parser loses the fields beyond the schema, which it would ignore anyway."""
+def _declared_part(line: Column, fields: int) -> Column:
+    """A line without a final carriage return, and without surplus fields if they could overwhelm the parser."""
+    line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     field = '(?:"[^"]*+")*+[^,]*+'
     declared = F.regexp_extract(line, f"^{field}(?:,{field}){{0,{fields - 1}}}", 0)
     return F.when(F.octet_length(line) >= _PARSER_FIELD_LIMIT, declared).otherwise(line)
@@ -129,8 +130,8 @@ class RawLayer:
         wanted files. Left to the reader, one line of over 20,480 fields would fail every ticker.
         """
         wanted = manifest.select(F.col(name_column).alias("file_name")).distinct()
-        lines = self.spark.read.schema("line string").csv(self.path, header=True, sep="\n", quote="")
-        record = F.from_csv(_without_surplus(F.col("line"), len(fields)), fields.toDDL(), {"escape": '"'})
+        lines = self.spark.read.schema("line string").csv(self.path, header=True, lineSep="\n", sep="\n", quote="")
+        record = F.from_csv(_declared_part(F.col("line"), len(fields)), fields.toDDL(), {"escape": '"'})
         return (
             lines.withColumn("stored_name", F.col("_metadata.file_name"))
             .join(wanted.withColumn("stored_name", stored_name(F.col("file_name"))), "stored_name")

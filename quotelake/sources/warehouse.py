@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +32,14 @@ def apply_mapping(rows: DataFrame, mapping: Sequence[tuple[str, str, str]] = PUB
     return rows.select(*[F.col(source).cast(kind).alias(target) for source, target, kind in mapping])
 
 
-def _quoted(name: str) -> str:
+def _checked(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_]+", name):
         raise ValueError(f"{name!r} can't name a schema, table or view: use letters, digits and underscores.")
-    return f"`{name}`"
+    return name
+
+
+def _quoted(name: str) -> str:
+    return f"`{_checked(name)}`"
 
 
 @dataclass(frozen=True)
@@ -64,7 +68,7 @@ class Warehouse:
     @property
     def layer(self) -> Layer:
         """The table's files."""
-        return Layer(self.spark, f"{self.root}/{_quoted(self.table).strip('`')}", _STORED)
+        return Layer(self.spark, f"{self.root}/{_checked(self.table)}", _STORED)
 
     def publish(self, gold: DataFrame, run_no: int = 1) -> None:
         """Replace the published rows of the tickers in ``gold``. Other tickers keep theirs."""
@@ -112,6 +116,12 @@ class Warehouse:
             f"FROM {self.name} WHERE ticker = {value} AND {BUCKET} = pmod(hash({value}), {self.layer.buckets})"
         )
 
+    def copy_to_database(self, url: str, table: str, properties: Mapping[str, str] | None = None) -> None:
+        """Refill a table of an outside database over JDBC with all published rows. The refill isn't atomic."""
+        writer = self.read().write.options(truncate=True, createTableColumnTypes="ticker VARCHAR(256)")
+        qualified = ".".join(_checked(name) for name in table.split("."))
+        writer.jdbc(url, qualified, "overwrite", dict(properties or {}))
+
     def _check_location(self, location: str) -> None:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
         registered = next(row.data_type for row in details if row.col_name == "Location")

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quotelake.runtime import default_settings
+from quotelake.sources.layers import configured_buckets
 from quotelake.sources.tables import SCHEMAS, with_date_column
 from quotelake.streaming.changes import ChangeTable
 
@@ -66,7 +67,8 @@ class StreamJob(ABC):
             .foreachBatch(self.apply)
         )
         # A query copies the session's settings as it starts, so the defaults needn't outlast this call.
-        with default_settings(self.spark, _STATE_DEFAULTS):
+        partitions = {"spark.sql.shuffle.partitions": str(configured_buckets(self.spark))}
+        with default_settings(self.spark, _STATE_DEFAULTS | partitions):
             return writer.start()
 
     def catch_up(self, *feeds: DataFrame) -> None:

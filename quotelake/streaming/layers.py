@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from quotelake.operators.series import stack
 from quotelake.operators.uploads import ticker_days, typed_prices
 from quotelake.plans import gold, silver
 from quotelake.plans.updates import is_usable
-from quotelake.runtime import cached, concurrently
+from quotelake.runtime import cached
 from quotelake.streaming.changes import ChangeTable
 from quotelake.streaming.job import StreamJob
 
@@ -88,11 +88,8 @@ class CurrentPrices(StreamJob):
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
-            concurrently(
-                self.spark,
-                partial(self.result.upsert, batch_id, changed.where(F.col("rejected_id").isNull())),
-                partial(self.rejected.upsert, batch_id, changed.where(F.col("rejected_id").isNotNull())),
-            )
+            self.result.upsert(batch_id, changed.where(F.col("rejected_id").isNull()))
+            self.rejected.upsert(batch_id, changed.where(F.col("rejected_id").isNotNull()))
 
 
 class GoldSeries(StreamJob):

@@ -31,7 +31,8 @@ BAD_DAYS = [None, "", "1/5/2024", "02/30/2024", "2024-01-05", " 01/05/2024", "01
 BAD_WEEKS = [None, "", "2024-1-7", "2023-02-29", "01/07/2024", "2024-01-07 ", "2024-01-07T00:00", "0000-01-07", "2024"]
 ODD_NUMBERS = [
     *(None, "", "-", "n/a", "NaN", "Infinity", "1.2K", "1d", "0x10", "1_0", "1 000", "\t5", "５", "1e", "1e39", "1e400"),
-    *("-1", "-1.0", " -1 ", "-1.00000001", "-,1", "0", "-2.5", "+3", ".5", "5.", "1.234,5", "1,2,3", "1.5E+2", "1e-60"),
+    *("-1", "-1.0", " -1 ", "-1.00000001", "-,1", "0", "-2.5", "+3", ".5", "5."),
+    *("1.234,5", "0,125", "1,2,3", "1.5E+2", "1e-60"),
 ]
 ODD_VOLUMES = [None, "-", "K", "1k", "1KK", " 2.5M ", "-1", "1,200B", "1e305B", "3"]
 ODD_CHANGES = [None, "%", "5", "-1.00%", " 1,000.5% ", "1%%", "+0.1%"]
@@ -129,7 +130,7 @@ def _stored_prices(rng: random.Random) -> list[tuple]:
     for link, name in enumerate(["L4", "L1", "L6", "L2", "L5", "L3"]):
         series[name] = months[link] | months[link + 1]
     rows = [(ticker, day(n), price) for ticker, days in series.items() for n, price in days.items()]
-    repeated = [(ticker, when, rng.choice([price, *ODD_PRICES])) for ticker, when, price in rng.choices(rows, k=400)]
+    repeated = [(*key, rng.choice([price, 3.0, *ODD_PRICES])) for *key, price in rng.choices(rows, k=400)]
     return [*rows, *repeated, ("BTC", None, 5.0), ("UNDATED", None, 5.0), ("NOT", date(1969, 12, 31), 2.0)]
 
 

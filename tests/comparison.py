@@ -29,7 +29,7 @@ def _in_fixed_order(table: pa.Table) -> pa.Table:
 
 
 def _describe(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else str(f.type)) for f in table.schema]
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -53,7 +53,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, at_least: int = 0) -> None:
-    """``result`` holds what ``statement`` gives over the tables of ``data_dir``, and that is ``at_least`` so many rows."""
+    """``result`` holds what ``statement`` gives over ``data_dir``, which must be ``at_least`` so many rows."""
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
     assert expected.num_rows >= at_least, "the tables give this query nothing to find"

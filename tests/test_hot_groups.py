@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import statistics
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -64,7 +65,8 @@ def test_a_history_stays_whole_across_arrow_batches(spark):
     prices = {f"T{size}": [float(n) for n in range(size)] for size in (1, 2, 3, 7, 8, 9, 40, 41)}
 
     def totals(histories):
-        return pa.record_batch({"ticker": histories.batch["ticker"], "total": histories.totals(histories.values("price"))})
+        sums = histories.totals(histories.values("price"))
+        return pa.record_batch({"ticker": histories.batch["ticker"], "total": sums})
 
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         result = map_histories(prices_of(spark, **prices), ["price"], totals, "ticker string, total double", 2, 5)
@@ -75,7 +77,7 @@ def test_a_history_stays_whole_across_arrow_batches(spark):
 def test_components_follow_long_chains_and_hubs(spark):
     chain = list(range(100))
     random.Random(4).shuffle(chain)
-    edges = [*zip(chain, chain[1:], strict=False), *[(999, node) for node in range(500, 700)], (800, 801), (801, 800), (900, 900)]
+    edges = [*pairwise(chain), *[(999, node) for node in range(500, 700)], (800, 801), (801, 800), (900, 900)]
     result = connected_components(frame(spark, "a int, b int", edges), "a", "b")
     expected = [(node, 0) for node in range(1, 100)] + [(node, 500) for node in [*range(501, 700), 999]] + [(801, 800)]
     assert rows_of(result) == sorted(expected)

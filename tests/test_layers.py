@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quotelake import schemas
@@ -43,6 +44,15 @@ def test_an_existing_layer_is_not_written_over(spark, layer):
     assert len(rows_of(layer.read())) == 2 * len(TICKERS)
 
 
+def test_a_folder_with_other_files_is_never_cleared(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("years of work")
+    mistyped = Layer(spark, str(tmp_path), schemas.SILVER_PRICES)
+    for attempt in (mistyped.clear, lambda: mistyped.overwrite(prices_of(spark, A=[1.0]))):
+        with pytest.raises(FileExistsError, match="thesis"):
+            attempt()
+    assert (tmp_path / "thesis.txt").exists()
+
+
 def test_a_ticker_is_read_without_opening_other_buckets(layer):
     own = f"bucket={layer.buckets_of(layer.read(['007']))[0]}"
     for file in _files(layer.path):
@@ -118,7 +128,7 @@ def test_a_ticker_can_be_read_as_a_table_of_its_own(spark):
     warehouse = Warehouse.scratch(spark)
     warehouse.publish(_gold(spark, HOSTILE))
     warehouse.create_ticker_view("NOT")
-    assert rows_of(spark.sql("SELECT date, price, trend, pricema, trend_i FROM market_data.`not`"))[0][1:] == (1.5, None, 2.5, 3.5)
+    assert rows_of(spark.sql("SELECT * FROM market_data.`not`")) == [(day(n), 1.5, None, 2.5, 3.5) for n in (0, 1)]
     for ticker in HOSTILE[-6:]:
         warehouse.create_ticker_view(ticker, view="hostile")
         assert spark.table("market_data.hostile").count() == 2
@@ -133,6 +143,18 @@ def test_a_table_name_is_not_silently_reused_for_other_files(spark, tmp_path):
         replace(warehouse, root=str(tmp_path)).publish(_gold(spark, ["B"]))
 
 
+def test_an_outside_database_is_handed_the_published_rows(spark, monkeypatch):
+    warehouse, calls = Warehouse.scratch(spark), []
+    warehouse.publish(_gold(spark, ["A"]))
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *arguments: calls.append((writer._df, *arguments)))
+    warehouse.copy_to_database("jdbc:example:made-up", "market_data.series")
+    [(rows, *arguments)] = calls
+    assert rows_of(rows) == rows_of(_gold(spark, ["A"]))
+    assert arguments == ["jdbc:example:made-up", "market_data.series", "overwrite", {}]
+    with pytest.raises(ValueError, match="can't name"):
+        warehouse.copy_to_database("jdbc:example:made-up", "series; DROP TABLE other")
+
+
 def test_wrong_published_columns_are_noticed(spark):
     warehouse = Warehouse.scratch(spark)
     warehouse.register()

@@ -103,21 +103,22 @@ def test_forecasts_know_nothing_of_later_data(spark, awkward_dir, name):
 def test_forecast_rows_and_labels_follow_their_definitions(spark, awkward_dir):
     rows, cutoff, week = tables.read_closes_and_readings(spark, awkward_dir), day(20), timedelta(days=7)
     closes = {(ticker, date): price for ticker, date, price, _ in rows_of(rows) if price is not None}
-    readings = {(ticker, date): value for ticker, date, _, value in rows_of(rows) if value is not None and date >= cutoff}
+    readings = {(t, d): value for t, d, _, value in rows_of(rows) if value is not None and d >= cutoff}
 
     def turbulence(ticker, sunday):
         prices = [closes.get((ticker, sunday - timedelta(days=back))) for back in range(8)]
         return None if None in prices else np.abs(np.diff(np.log(prices))).mean()
 
     sundays = [(t, d, turbulence(t, d), turbulence(t, d + week)) for t, d in closes if d >= cutoff and d.weekday() == 6]
-    found = rows_of(forecasts.forecast_volatility(rows, cutoff).predictions, "ticker", "week_date", "baseline", "actual")
+    found = rows_of(forecasts.forecast_volatility(rows, cutoff).predictions.drop("predicted"))
     expected = [row for row in sundays if None not in row]
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert np.allclose([row[2:] for row in found], [row[2:] for row in expected])
 
-    growth = {(t, d): closes[t, d + week] / closes[t, d] for t, d in readings if {(t, d), (t, d + week)} <= closes.keys()}
+    priced = [(t, d) for t, d in readings if (t, d) in closes and (t, d + week) in closes]
+    growth = {(t, d): closes[t, d + week] / closes[t, d] for t, d in priced}
     labels = [(t, d, int(g > np.median([o for (_, e), o in growth.items() if e == d]))) for (t, d), g in growth.items()]
-    assert rows_of(forecasts.classify_outperformance(rows, cutoff).predictions, "ticker", "week_date", "label") == labels
+    assert rows_of(forecasts.classify_outperformance(rows, cutoff).predictions.drop("probability")) == labels
 
     pairs = [(t, d, value, readings[t, d + week]) for (t, d), value in readings.items() if (t, d + week) in readings]
     found = forecasts.forecast_interest(series.readings(rows), cutoff).predictions
@@ -127,13 +128,39 @@ def test_forecast_rows_and_labels_follow_their_definitions(spark, awkward_dir):
 def test_gap_fill_never_sees_a_hidden_close(spark):
     rng = np.random.default_rng(0)
     paths = {ticker: rng.uniform(9, 11, size).tolist() for ticker, size in {"A": 30, "B": 31, "C": 10}.items()}
-    scrambled = {t: [1e6 if n % 10 == 9 and n + 1 < len(path) else p for n, p in enumerate(path)] for t, path in paths.items()}
-    original, changed = (rows_of(gap_fill.evaluate_on_hidden(prices_of(spark, **p)).predictions) for p in (paths, scrambled))
+    scrambled = {
+        ticker: [*(1e6 if n % 10 == 9 else price for n, price in enumerate(path[:-1])), path[-1]]
+        for ticker, path in paths.items()
+    }
+    original, changed = (
+        rows_of(gap_fill.evaluate_on_hidden(prices_of(spark, **prices)).predictions) for prices in (paths, scrambled)
+    )
     assert [row[:2] for row in original] == [("A", day(9)), ("A", day(19)), *[("B", day(n)) for n in (9, 19, 29)]]
     assert np.allclose([row[3:] for row in original], [row[3:] for row in changed], rtol=1e-12)
     assert original[0][2:4] == pytest.approx((paths["A"][9], math.sqrt(paths["A"][8] * paths["A"][10])))
 
 
+def test_completed_prices_repair_a_series_and_follow_the_market_through_a_gap(spark):
+    market_path = [1.0, 1.0, 1.0, 1.0, 1.1, *[1.0] * 10]
+    own = [0.01, 0.01, 9.0, 0.01, None, *[0.01] * 5, *[10.0] * 5, *[None] * 11, 10.0]
+    closes = series.closes(prices_of(spark, OWN=own, M1=market_path, M2=market_path))
+    result = rows_of(gap_fill.complete_prices(closes).where("ticker = 'OWN'"), "date", "source", "price")
+
+    sources = ["restated", "restated", "estimated", "restated", "estimated", *["restated"] * 5, *["quoted"] * 6]
+    assert [row[:2] for row in result] == list(zip(map(day, [*range(15), 26]), sources, strict=True))
+    assert 10.3 < result.pop(4)[2] < 11.5
+    assert [row[2] for row in result] == pytest.approx([10.0] * 15)
+
+
+def test_the_outlook_predicts_the_week_after_each_latest_reading(spark, sample_dir):
+    readings = tables.read_readings(spark, sample_dir)
+    outlook = forecasts.interest_outlook(readings.where(F.col("date") < TRAINING_CUTOFF))
+    truth = readings.toDF("ticker", "week_date", "actual")
+    rows = outlook.join(truth, ["ticker", "week_date"], "left").toPandas()
+    assert rows.ticker.is_unique and rows.predicted.between(0, 100).all()
+    assert (rows.predicted - rows.actual).abs().mean() < (rows.latest - rows.actual).abs().mean()
+
+
 def test_clusters_are_tight_and_settled(spark, sample_root):
     rows = clusters.cluster_tickers(tables.read_closes_and_readings(spark, f"{sample_root}/sf0.01")).toPandas()
     points = rows[list(clusters.TRAITS)]
@@ -207,7 +234,7 @@ def test_neighbours_are_found_across_buckets_tiles_and_crowds_of_copies(spark):
     cosines = (matrix @ matrix.T).mask(np.eye(len(matrix), dtype=bool))
     exact = {ticker: row[row >= 0.7].nlargest(5) for ticker, row in cosines.iterrows()}
     assert search.shape(len(matrix))[0] > 0
-    assert np.allclose(found.similarity, [cosines.at[a, b] for a, b in zip(found.ticker, found.other_ticker, strict=True)])
+    assert np.allclose(found.similarity, [cosines.at[row.ticker, row.other_ticker] for row in found.itertuples()])
     assert found.groupby("ticker").size().max() == 5 and (found.similarity >= 0.7).all()
     assert not found.duplicated(["ticker", "other_ticker"]).any()
     hits = sum(row.similarity >= exact[row.ticker].min() - 1e-6 for row in found.itertuples())
@@ -257,7 +284,8 @@ def test_approximate_quantiles_lie_within_half_a_percent_in_rank(spark, sample_d
     found = rows_of(market.return_quantiles(returns))
     assert len(found) == 7 * len(ordered)
     for month, percent, count, value in found:
-        places = np.clip([math.floor(count * (percent - 0.5) / 100), math.ceil(count * (percent + 0.5) / 100) + 1], 1, count)
+        bounds = [math.floor(count * (percent - 0.5) / 100), math.ceil(count * (percent + 0.5) / 100) + 1]
+        places = np.clip(bounds, 1, count)
         assert count == len(ordered[month])
         assert ordered[month][places[0] - 1] <= value <= ordered[month][places[1] - 1]
 

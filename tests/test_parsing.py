@@ -19,7 +19,8 @@ CASES = {
     parsing.parse_date: {
         "01/05/2021": date(2021, 1, 5),
         "02/29/2024": date(2024, 2, 29),
-        **dict.fromkeys(["1/5/2021", "02/30/2021", "13/01/2021", "2021-01-05", "01/05/2021 ", "01/05/2021\n", "", None]),
+        **dict.fromkeys(["1/5/2021", "02/30/2021", "13/01/2021", "2021-01-05"]),
+        **dict.fromkeys(["01/05/2021 ", "01/05/2021\n", "", None]),
     },
     parsing.parse_iso_date: {
         "2021-01-10": date(2021, 1, 10),
@@ -32,7 +33,8 @@ CASES = {
         "-2.5": -2.5,
         "101.31": float(np.float32(101.31)),
         "1.234,5": float(np.float32(1.2345)),
-        **dict.fromkeys(["-1", "-1.000", " -1 ", "-1.00000001", "n/a", "1.2K", "NaN", "Infinity", "1e39", "1f", "\t5", None]),
+        **dict.fromkeys(["-1", "-1.000", " -1 ", "-1.00000001"]),
+        **dict.fromkeys(["n/a", "1.2K", "NaN", "Infinity", "1e39", "1f", "\t5", None]),
     },
     parsing.parse_trend: {
         "42": 42,
@@ -52,7 +54,8 @@ CASES = {
 
 
 def _parsed(spark, parser, texts) -> dict:
-    return dict(rows_of(frame(spark, "text string", [(text,) for text in texts]).withColumn("value", parser(F.col("text")))))
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    return dict(rows_of(rows.withColumn("value", parser(F.col("text")))))
 
 
 @pytest.mark.parametrize("parser", CASES, ids=lambda parser: parser.__name__)

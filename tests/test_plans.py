@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import inspect
 import re
 
 import pytest
 
 from quotelake.analytics import queries as analytics
+from quotelake.cli import reports
 from quotelake.plans import gold
 from quotelake.plans.lake import Lake
 from quotelake.quality import queries as quality
@@ -35,7 +35,7 @@ PER_TICKER = [
     quality.price_spikes,
     quality.adjust_redenominations,
 ]
-REPORTS = [query for _, query in inspect.getmembers(analytics, inspect.isfunction) if query.__module__ == analytics.__name__]
+REPORTS = [query for query in reports().values() if query.__module__ == analytics.__name__]
 
 
 def _shuffle_keys(plan: str) -> list[str]:

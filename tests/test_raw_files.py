@@ -31,7 +31,12 @@ def _upload(spark, raw, **bodies):
 def test_a_real_folder_is_taken_unchanged_and_left_as_it_was(spark, raw, tmp_path):
     landing = tmp_path / "landing"
     (landing / "old").mkdir(parents=True)
-    taken = {"a+b c%20.csv": b"h\r\n1\r\n\r\n2", "_x.csv": b"\xef\xbb\xbf \nh\n", "empty.csv": b"", "latin [1].csv": b"h\n\xe0\n"}
+    taken = {
+        "a+b c%20.csv": b"h\r\n1\r\n\r\n2",
+        "_x.csv": b"\xef\xbb\xbf \nh\n",
+        "empty.csv": b"",
+        "latin [1].csv": b"h\n\xe0\n",
+    }
     contents = taken | {"x.CSV": b"h\n1", "y.txt": b"h\n1", "old/z.csv": b"h\n1"}
     for name, body in contents.items():
         (landing / name).write_bytes(body)
@@ -51,7 +56,8 @@ def test_a_new_file_replaces_only_the_older_one_of_its_name(spark, raw):
 
 
 def test_files_are_tied_to_every_use(spark, raw):
-    manifest = manifest_of(spark, [("X", "a.csv", "a.csv", "N"), ("Y", "a.csv", None, "N"), ("Z", "B.csv", "gone.csv", "N")])
+    entries = [("X", "a.csv", "a.csv", "N"), ("Y", "a.csv", None, "N"), ("Z", "B.csv", "gone.csv", "N")]
+    manifest = manifest_of(spark, entries)
     assert rows_of(tie_to_tickers(_upload(spark, raw, a="", b=""), manifest), "file_name", "role", "ticker") == [
         ("a.csv", "hist", "X"),
         ("a.csv", "hist", "Y"),
@@ -61,7 +67,8 @@ def test_files_are_tied_to_every_use(spark, raw):
 
 
 def test_lines_are_split_by_position_and_none_fails_the_read(spark, raw):
-    lines = ['"01/05/2021","1,240.25","",,"-1"," 2K","1%",extra', "short", '"1,2",x' + "," * 50_000, '"open quote,1', HEADER]
+    lines = ['"01/05/2021","1,240.25","",,"-1"," 2K","1%",extra', "short", "lone\rreturn"]
+    lines += ['"1,2",x' + "," * 50_000, '"open quote,1', HEADER]
     _upload(spark, raw, p="﻿\r\n  \r\n" + "\r\n".join([HEADER, *lines]), junk="h\n" + "," * 50_000)
     manifest = manifest_of(spark, [("X", "p.csv", None, "N"), ("Y", "p.csv", None, "N"), ("Z", "never.csv", None, "N")])
     found = [row[1:] for row in rows_of(raw.price_lines(manifest))]

@@ -118,7 +118,8 @@ def test_a_run_that_is_stopped_after_every_step_does_each_step_once(lake, wareho
 
     assert run.execute(many_tickers) == ["gold-2-of-2", "publish-2-of-2"]
     assert run.execute(many_tickers) == []
-    assert rows_of(warehouse.read(), "ticker", "pricema") == sorted((f"T{n}", mean) for n in range(20) for mean in (1, 2))
+    expected = sorted((f"T{n}", mean) for n in range(20) for mean in (1, 2))
+    assert rows_of(warehouse.read(), "ticker", "pricema") == expected
 
 
 def test_a_step_that_wrote_but_did_not_finish_is_done_again(lake, warehouse, many_tickers, monkeypatch):

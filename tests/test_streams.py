@@ -81,15 +81,15 @@ def test_current_prices_count_copies_once_and_set_unusable_messages_aside(spark,
     assert rows_of(feeds.job.rejected.read()) == [unusable]
 
 
-@pytest.mark.parametrize("stored_before_the_stop", [1, 2])
-def test_gold_revises_earlier_rows_and_survives_a_stop_within_a_batch(spark, tmp_path, monkeypatch, stored_before_the_stop):
+@pytest.mark.parametrize("tables_stored", [1, 2])
+def test_gold_revises_earlier_rows_and_survives_a_stop_within_a_batch(spark, tmp_path, monkeypatch, tables_stored):
     feeds, store, stored = Feeds(GoldSeries(spark, str(tmp_path)), PRICES, TRENDS), ChangeTable._store, []
     feeds.deliver([(1, "A", day(0), 2.0, at(0)), (3, "A", day(1), 4.0, at(0)), (4, "B", day(0), 1.0, at(0))])
 
     def store_then_stop(table, batch_id, rows):
         store(table, batch_id, rows)
         stored.append(table)
-        if len(stored) == stored_before_the_stop:
+        if len(stored) == tables_stored:
             raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -131,7 +131,7 @@ def window_rows(spark, request):
 
 def test_a_late_message_withdraws_and_adds_alerts(spark, tmp_path, window_rows):
     feeds = Feeds(PriceAlerts(spark, str(tmp_path), prices_of(spark, A=[100.0])), PRICES)
-    first = feeds.deliver([(10, "A", day(1), 125.0, at(0)), (11, "A", day(1), 90.0, at(0)), (2, "A", day(1), 75.0, at(0))])
+    first = feeds.deliver([(n, "A", day(1), price, at(0)) for n, price in [(10, 125.0), (11, 90.0), (2, 75.0)]])
     assert [(row[0], *row[4:]) for row in first] == [(2, 100.0, "down"), (10, 100.0, "up")]
     second = feeds.deliver([(5, "A", day(0), 120.0, at(0)), (12, "A", day(0), 1.0, at(0))])
     assert [(row[0], *row[4:]) for row in second] == [(2, 100.0, "down"), (11, 120.0, "down")]

@@ -22,7 +22,8 @@ def test_deliveries_may_come_in_any_order_and_twice(spark, tmp_path):
     layer.create(prices_of(spark, A=[1.0, 2.0, None]))
     unusable = [(20, "A", day(1), -1.0), (21, "A", day(1), math.nan), (22, "A", None, 3.0), (23, "A", day(1), None)]
     newer = _feed(spark, schemas.PRICE_UPDATES, [(9, "A", day(0), 1.0), (8, "NEW", day(0), 0.0), *unusable * 2])
-    older = _feed(spark, schemas.PRICE_UPDATES, [(1, "A", day(0), 7.0), (2, "NEW", day(0), 7.0), (3, "A", day(2), -2.0)])
+    early = [(1, "A", day(0), 7.0), (2, "NEW", day(0), 7.0), (3, "A", day(2), -2.0)]
+    older = _feed(spark, schemas.PRICE_UPDATES, early)
 
     for delivery in (newer, older, newer):
         updates.upsert_prices(layer, delivery, str(tmp_path / "rejected"))
@@ -48,7 +49,8 @@ def test_updated_gold_equals_a_rebuild_and_other_buckets_are_not_touched(spark,
         updates.update_gold(lake, prices, trends)
 
     readings = frame(spark, schemas.SILVER_TRENDS, [("A", day(4), 40)])
-    assert rows_of(lake.gold.read()) == rows_of(gold.from_stored(prices_of(spark, A=[5.0, None, 3.0], **others), readings))
+    rebuilt = gold.from_stored(prices_of(spark, A=[5.0, None, 3.0], **others), readings)
+    assert rows_of(lake.gold.read()) == rows_of(rebuilt)
     assert len(before - set(Path(lake.gold.path).glob("bucket=*/*.parquet"))) == 1
 
 
@@ -58,6 +60,7 @@ def test_every_line_is_accepted_or_rejected_once(spark, tmp_path):
     rejected, counts = quarantine(lines, str(tmp_path / "lines"))
 
     assert counts == {"bad_date": 1, "repeated_date": 1, "missing_price": 1, "bad_price": 1}
-    assert rows_of(rejected, "line_no", "reason") == [(3, "repeated_date"), (4, "missing_price"), (5, "bad_price"), (6, "bad_date")]
+    reasons = {3: "repeated_date", 4: "missing_price", 5: "bad_price", 6: "bad_date"}
+    assert rows_of(rejected, "line_no", "reason") == list(reasons.items())
     accepted = spark.read.parquet(str(tmp_path / "lines" / "rejected=false"))
     assert rows_of(accepted, "upload_id", "line_no") == [(1, 2), (1, 7), (2, 2)]

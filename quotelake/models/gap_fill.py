@@ -18,8 +18,8 @@ from quotelake.runtime import materialize
 
 # Log moves beyond this are faults in the data, which neither the market nor a ticker should learn from.
 _OUTLIER = 0.2
-# A ticker starts out as if this many days had shown that it moves one to one with the market.
-_PRIOR_DAYS = 10
+# A ticker starts out as if ten days with a detour of 1% had shown that it moves one to one with the market.
+_PRIOR = 10 * 0.01**2
 
 
 def _market_levels(days: DataFrame) -> DataFrame:
@@ -49,10 +49,9 @@ def with_estimates(days: DataFrame) -> DataFrame:
     lines = between.withColumns({"line": on_line("level"), "detour": F.col("market") - on_line("market")})
     detour, own_detour = F.col("detour"), F.log("price") - F.col("line")
     instructive = F.abs(own_detour) < _OUTLIER
-    prior = _PRIOR_DAYS * F.avg(F.when(instructive, detour * detour)).over(whole_ticker())
     share = ratio(
-        F.sum(F.when(instructive, detour * own_detour)).over(whole_ticker()) + prior,
-        F.sum(F.when(instructive, detour * detour)).over(whole_ticker()) + prior,
+        F.sum(F.when(instructive, detour * own_detour)).over(whole_ticker()) + _PRIOR,
+        F.sum(F.when(instructive, detour * detour)).over(whole_ticker()) + _PRIOR,
     )
     correction = clamp(F.coalesce("share", F.lit(1.0)) * detour, -1.0, 1.0)
     return lines.withColumn("share", share).select(

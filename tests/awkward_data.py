@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import UTC, date, datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -30,9 +31,9 @@ FILE_NAMES = [
 BAD_DAYS = [None, "", "1/5/2024", "02/30/2024", "2024-01-05", " 01/05/2024", "01/05/2024\n", "01/05/0000", "x" * 5000]
 BAD_WEEKS = [None, "", "2024-1-7", "2023-02-29", "01/07/2024", "2024-01-07 ", "2024-01-07T00:00", "0000-01-07", "2024"]
 ODD_NUMBERS = [
-    *(None, "", "-", "n/a", "NaN", "Infinity", "1.2K", "1d", "0x10", "1_0", "1 000", "\t5", "５", "1e", "1e39", "1e400"),
+    *(None, "", "-", "n/a", "NaN", "Infinity", "1.2K", "1d", "0x10", "1_0", "1 000", "\t5", "５"),
     *("-1", "-1.0", " -1 ", "-1.00000001", "-,1", "0", "-2.5", "+3", ".5", "5."),
-    *("1.234,5", "0,125", "1,2,3", "1.5E+2", "1e-60"),
+    *("1.234,5", "0,125", "1,2,3", "1.5E+2", "1e-60", "1e", "1e39", "1e400"),
 ]
 ODD_VOLUMES = [None, "-", "K", "1k", "1KK", " 2.5M ", "-1", "1,200B", "1e305B", "3"]
 ODD_CHANGES = [None, "%", "5", "-1.00%", " 1,000.5% ", "1%%", "+0.1%"]
@@ -115,10 +116,10 @@ def _landing(rng: random.Random) -> list[tuple]:
 
 def _stored_prices(rng: random.Random) -> list[tuple]:
     series = {}
-    for ticker in TICKERS:
+    for ticker, length in zip(TICKERS, cycle([420, 150, 1, 150, 16]), strict=False):
         first, price = rng.choice([-70, -20, 0, 31]), rng.choice([1e-9, 1.0, 64.0, 1e8])
         series[ticker] = {}
-        for n in range(first, first + rng.choice([1, 16, 150, 150, 420])):
+        for n in range(first, first + length):
             price *= rng.choice([1, 1, 0.5, 2]) if ticker == "7" else math.exp(rng.gauss(0, 0.05))
             price *= _sometimes(rng, 0.01, [1000, 0.01], 1)
             if rng.random() < 0.93 and not 70 <= n < 70 + len(ticker) * 4:

@@ -81,9 +81,9 @@ def test_learned_gap_fill_beats_interpolation(spark, sample_dir):
 
 
 @pytest.mark.parametrize("name", FORECASTS)
-def test_forecasts_know_nothing_of_later_data(spark, awkward_dir, name):
+def test_forecasts_know_nothing_of_later_data(spark, sample_root, name):
     forecast, column = FORECASTS[name]
-    rows, cutoff = tables.read_closes_and_readings(spark, awkward_dir), day(260)
+    rows, cutoff = tables.read_closes_and_readings(spark, f"{sample_root}/sf0.01"), TRAINING_CUTOFF
     horizon = cutoff + timedelta(days=20)
     later = F.col("date") > horizon
     altered = rows.withColumns(
@@ -96,7 +96,7 @@ def test_forecasts_know_nothing_of_later_data(spark, awkward_dir, name):
         rows_of(forecast(data, cutoff).predictions.where(F.col("week_date") <= horizon), "ticker", "week_date", column)
         for data in (rows, altered)
     )
-    assert original and [row[:2] for row in original] == [row[:2] for row in changed]
+    assert len(original) > 50 and [row[:2] for row in original] == [row[:2] for row in changed]
     assert [row[2] for row in changed] == pytest.approx([row[2] for row in original], rel=1e-6)
 
 

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from quotelake import schemas
 from quotelake.operators.sliced_windows import SLICE, SlicedWindow, sum_before
 from quotelake.operators.windows import by_date
+from quotelake.runtime import store
 from quotelake.sources.layers import configured_buckets, read_tree
 from quotelake.sources.warehouse import Warehouse
 
+# Spark pads the number in a file's name to five digits.
+_FILES_IN_NAME_ORDER = 100_000
+
 
 def preview(aligned: DataFrame, rows: int = 20) -> DataFrame:
     """The earliest ``rows`` rows of every ticker, numbered from 1."""
@@ -29,11 +33,14 @@ def export_sorted(aligned: DataFrame, path: str) -> DataFrame:
     Each task numbers one range of rows; only the sizes of the ranges are added up in one place.
     """
     everything = SlicedWindow(keys=[], order=["ticker", "date"])
-    counted = everything.add(everything.cut(aligned), earlier=sum_before(F.lit(1)))
-    numbered = counted.select((F.col("earlier") + 1).alias("row_no"), *aligned.columns, SLICE)
-    parts = numbered.withColumn("part", F.format_string("%09d", SLICE))
-    parts.sortWithinPartitions("part", "row_no").drop(SLICE).write.partitionBy("part").parquet(path)
-    return read_tree(aligned.sparkSession, path, numbered.drop(SLICE).schema)
+    ranges = everything.cut(aligned)
+    files = 1 + (ranges.agg(F.max(SLICE)).first()[0] or 0)
+    if files > _FILES_IN_NAME_ORDER:
+        raise ValueError(f"{files} files wouldn't sort by name; lower spark.sql.shuffle.partitions.")
+    # Range n goes to task n, and Spark puts the task's number into the name of its file.
+    counted = everything.add(ranges.repartitionById(files, SLICE), earlier=sum_before(F.lit(1)))
+    ordered = counted.sortWithinPartitions(SLICE, *everything.order)
+    return store(ordered.select((F.col("earlier") + 1).alias("row_no"), *aligned.columns), path)
 
 
 def ticker_folder(ticker: Column) -> Column:

@@ -180,7 +180,7 @@ def test_ticker_folders_are_published_from_any_depth(spark, tmp_path):
 def test_exported_files_give_the_total_order_when_read_by_name(spark, tmp_path):
     aligned = frame(spark, schemas.ALIGNED, [(ticker, day(n), 1.0, n) for n in range(30) for ticker in TICKERS])
     exports.export_sorted(aligned, str(tmp_path / "export"))
-    files = sorted((tmp_path / "export").rglob("*.parquet"))
+    files = sorted((tmp_path / "export").glob("*.parquet"))
     rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
     assert len(files) > 1
     assert [row["row_no"] for row in rows] == list(range(1, 30 * len(TICKERS) + 1))

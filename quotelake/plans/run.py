@@ -101,7 +101,6 @@ class MarketRun:
         return f"{self.lake.runs_root}/{self.run_no}"
 
     def _steps(self, inputs: RunInputs) -> Iterator[tuple[str, Callable[[], None]]]:
-        yield "clear", self.lake.clear
         yield "silver", partial(self._load_silver, inputs)
         for wave in range(self.waves):
             buckets = range(wave, self.lake.gold.buckets, self.waves)
@@ -110,14 +109,16 @@ class MarketRun:
                 yield f"publish-{wave + 1}-of-{self.waves}", partial(self._publish, buckets)
 
     def _load_silver(self, inputs: RunInputs) -> None:
+        """Clear silver and gold, then validate and clean the inputs, parsing each line once for both."""
         manifest, lake = inputs.manifest, self.lake
+        lake.clear()
         with cached(price_days(inputs.price_lines)) as prices, cached(trend_days(inputs.trend_lines)) as trends:
             price_rows = lake.silver_prices.clustered(ticker_days(manifest, "hist_file", prices))
             trend_rows = lake.silver_trends.clustered(ticker_days(manifest, "trend_file", trends))
             concurrently(
                 lake.spark,
-                partial(lake.silver_prices.overwrite, silver.clean_prices(price_rows)),
-                partial(lake.silver_trends.overwrite, silver.clean_trends(trend_rows)),
+                partial(lake.silver_prices.write_buckets, silver.clean_prices(price_rows)),
+                partial(lake.silver_trends.write_buckets, silver.clean_trends(trend_rows)),
                 partial(self._record_status, ticker_status(manifest, prices, trends)),
             )
 
@@ -131,7 +132,7 @@ class MarketRun:
     def _load_gold(self, buckets: range) -> None:
         lake = self.lake
         prices, trends = lake.silver_prices.read_buckets(buckets), lake.silver_trends.read_buckets(buckets)
-        lake.gold.overwrite_buckets(only_healthy(gold.from_silver(prices, trends, lake.gold), self.status()))
+        lake.gold.write_buckets(only_healthy(gold.from_silver(prices, trends, lake.gold), self.status()))
 
     def _publish(self, buckets: range) -> None:
         self.warehouse.publish(self.lake.gold.read_buckets(buckets), self.run_no)

@@ -41,30 +41,29 @@ class Layer:
         """The bucket count the layer was written with, which later settings don't change."""
         return int(filesystem.read_note(self.spark, f"{self.path}/_buckets") or configured_buckets(self.spark))
 
-    def bucket_of(self, ticker: Column) -> Column:
-        """This is Spark's own hash partitioning, so each task of ``clustered`` holds whole buckets."""
-        return F.pmod(F.hash(ticker), F.lit(self.buckets))
-
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle as a write would. Doing so before windows over tickers lets them share the shuffle."""
         return rows.repartition(self.buckets, "ticker")
 
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that the tickers of ``rows`` fall in."""
-        found = rows.select(self.bucket_of(F.col("ticker")).alias(BUCKET)).distinct()
-        return sorted(row[BUCKET] for row in found.collect())
+    def buckets_of(self, tickers: DataFrame | Sequence[str]) -> list[int]:
+        """The buckets that some tickers fall in, given as a list or as a table with a ``ticker`` column."""
+        if not isinstance(tickers, DataFrame):
+            names = F.array(*map(F.lit, tickers)).cast("array<string>")
+            tickers = self.spark.range(1).select(F.explode(names).alias("ticker"))
+        return sorted(row[BUCKET] for row in tickers.select(self._bucket()).distinct().collect())
 
     def read(self, tickers: Sequence[str] | None = None) -> DataFrame:
-        """The whole layer, or only the chosen tickers without opening the others' buckets."""
-        rows = self._scan(self.path)
-        if tickers is not None:
-            buckets = [self.bucket_of(F.lit(ticker)) for ticker in tickers]
-            rows = rows.where(F.col(BUCKET).isin(buckets) & F.col("ticker").isin(list(tickers)))
-        return rows.drop(BUCKET)
+        """The whole layer, or only the chosen tickers without looking into the others' buckets."""
+        if tickers is None:
+            return self._scan(self.path).drop(BUCKET)
+        return self.read_buckets(self.buckets_of(tickers)).where(F.col("ticker").isin(list(tickers)))
 
     def read_buckets(self, buckets: Iterable[int]) -> DataFrame:
         """All rows of some buckets."""
-        return self._scan(self.path).where(F.col(BUCKET).isin(list(buckets))).drop(BUCKET)
+        if not filesystem.exists(self.spark, self.path):
+            raise FileNotFoundError(f"There is no layer at {self.path}.")
+        folders = [f"{self.path}/{BUCKET}={bucket}" for bucket in sorted(self._stored_buckets() & set(buckets))]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
 
     def read_matching(self, tickers: DataFrame) -> DataFrame:
         """The rows of the tickers in a table, however many those are."""
@@ -72,40 +71,41 @@ class Layer:
 
     def create(self, rows: DataFrame) -> None:
         """Write the layer for the first time; fails if anything is at its path."""
-        self._write_whole(rows, "errorifexists")
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace everything the layer holds."""
-        self._refuse_foreign_files()
-        self._write_whole(rows, "overwrite")
+        self._writer(self.clustered(rows), "errorifexists").parquet(self.path)
+        self._note_buckets(self.buckets)
 
     def clear(self) -> None:
-        """Leave the layer empty, with the bucket count that is configured now."""
-        self._refuse_foreign_files()
-        if filesystem.exists(self.spark, self.path):
-            self._writer(no_rows(self.spark, self.schema), "overwrite").parquet(self.path)
+        """Leave the layer empty, with the bucket count that is configured now.
+
+        A mistyped location must not cost anybody their data, so a folder with other files is refused.
+        """
+        names = filesystem.names_in(self.spark, self.path)
+        if foreign := [name for name in names if not name.startswith((f"{BUCKET}=", "_", "."))]:
+            raise FileExistsError(f"{self.path} holds {foreign[0]!r}, which is no part of a layer.")
+        if names:
+            self._write_nothing(self.path)
         self._note_buckets(configured_buckets(self.spark))
 
-    def overwrite_buckets(self, rows: DataFrame) -> None:
-        """Replace the buckets that ``rows`` fall in and leave the others alone."""
+    def write_buckets(self, rows: DataFrame) -> None:
+        """Make ``rows`` the contents of the buckets that they fall in, and leave the others alone."""
         self._note_buckets(self.buckets)
         self._writer(self.clustered(rows), "overwrite", "dynamic").parquet(self.path)
 
     def merge(self, tickers: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the buckets that ``tickers`` fall in with ``revise(their rows)``, which may not empty one.
 
-        Spark swaps folders one at a time, so a stop in the middle could lose a bucket. The new rows
-        therefore go to a journal first, and the next merge completes a swap that was cut short.
+        Spark swaps folders one at a time, so a stop in the middle could lose a bucket. Rows that are
+        at stake therefore go to a journal first, and the next merge completes a swap that was cut short.
         """
         self._finish_swap()
         stored = self._stored_buckets()
-        touched = self.buckets_of(tickers) if stored else None
-        if touched is None or (touched and stored.isdisjoint(touched)):
-            self.overwrite_buckets(revise(no_rows(self.spark, self.schema)))
-        elif touched:
-            self._writer(self.clustered(revise(self.read_buckets(touched))), "overwrite").parquet(self._journal)
-            filesystem.write_note(self.spark, self._swap_state, "pending")
-            self._finish_swap()
+        at_stake = stored and stored.intersection(self.buckets_of(tickers))
+        if not at_stake:
+            self.write_buckets(revise(no_rows(self.spark, self.schema)))
+            return
+        self._writer(self.clustered(revise(self.read_buckets(at_stake))), "overwrite").parquet(self._journal)
+        filesystem.write_note(self.spark, self._swap_state, "pending")
+        self._finish_swap()
 
     def replace_tickers(self, rows: DataFrame, tickers: DataFrame | None = None) -> None:
         """Give the tickers of ``rows`` exactly those rows. All other tickers keep theirs.
@@ -128,34 +128,28 @@ class Layer:
         if filesystem.read_note(self.spark, self._swap_state) == "pending":
             self._writer(self._scan(self._journal), "overwrite", "dynamic").parquet(self.path)
             filesystem.write_note(self.spark, self._swap_state, "done")
+            self._write_nothing(self._journal)
 
-    def _refuse_foreign_files(self) -> None:
-        """A mistyped location must not cost anybody their data."""
-        for name in filesystem.names_in(self.spark, self.path):
-            if not name.startswith((f"{BUCKET}=", "_", ".")):
-                raise FileExistsError(f"{self.path} holds {name!r}, which is no part of a layer.")
+    def _bucket(self) -> Column:
+        """This is Spark's own hash partitioning, so each task of ``clustered`` holds one whole bucket."""
+        return F.pmod(F.hash("ticker"), F.lit(self.buckets)).alias(BUCKET)
 
     def _stored_buckets(self) -> set[int]:
         folders = (name.partition("=") for name in filesystem.names_in(self.spark, self.path))
         return {int(number) for column, _, number in folders if column == BUCKET}
 
-    def _scan(self, path: str) -> DataFrame:
-        stored = schemas.schema(self.schema, **{BUCKET: schemas.INT})
-        if not filesystem.exists(self.spark, path):
-            return no_rows(self.spark, stored)
-        return self.spark.read.schema(stored).parquet(path)
+    def _note_buckets(self, buckets: int) -> None:
+        if filesystem.read_note(self.spark, f"{self.path}/_buckets") != str(buckets):
+            filesystem.write_note(self.spark, f"{self.path}/_buckets", str(buckets))
 
-    def _write_whole(self, rows: DataFrame, mode: str) -> None:
-        buckets = self.buckets
-        self._writer(self.clustered(rows), mode).parquet(self.path)
-        self._note_buckets(buckets)
+    def _scan(self, path: str) -> DataFrame:
+        return self.spark.read.schema(schemas.schema(self.schema, **{BUCKET: schemas.INT})).parquet(path)
 
-    def _note_buckets(self, buckets: int) -> None:
-        filesystem.write_note(self.spark, f"{self.path}/_buckets", str(buckets))
+    def _write_nothing(self, path: str) -> None:
+        self._writer(no_rows(self.spark, self.schema), "overwrite").parquet(path)
 
     def _writer(self, rows: DataFrame, mode: str, scope: str = "static") -> DataFrameWriter:
-        laid_out = rows.select(*self.schema.names, self.bucket_of(F.col("ticker")).alias(BUCKET))
-        ordered = laid_out.sortWithinPartitions(BUCKET, "ticker", "date")
+        ordered = rows.select(*self.schema.names, self._bucket()).sortWithinPartitions(BUCKET, "ticker", "date")
         return ordered.write.mode(mode).option("partitionOverwriteMode", scope).partitionBy(BUCKET)
 
 

@@ -21,7 +21,6 @@ from quotelake import schemas
 from quotelake.runtime import materialize
 from quotelake.sources import filesystem
 
-_FILES_PER_READ = 64
 _PARSER_FIELD_LIMIT = 20_480
 
 
@@ -65,16 +64,10 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = _open_folder(location)
-
-        def content(name: str) -> bytes:
-            with files.open_input_stream(f"{path}/{name}", compression=None) as stream:
-                return stream.read()
-
         for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_READ):
-                names = batch["file_path"].slice(start, _FILES_PER_READ)
-                bodies = pa.array([content(name) for name in names.to_pylist()], pa.binary())
-                yield pa.record_batch([names, bodies], ["file_path", "body"])
+            for name in batch["file_path"].to_pylist():
+                with files.open_input_stream(f"{path}/{name}", compression=None) as stream:
+                    yield pa.record_batch({"file_path": [name], "body": [stream.read()]})
 
     names = spark.range(1, numPartitions=1).mapInArrow(list_files, "file_path string")
     spread = names.where(is_uploadable(F.col("file_path"))).repartition(

@@ -95,8 +95,7 @@ class Warehouse:
         """What SQL reads from the table: all tickers, or the chosen ones from their buckets only."""
         rows = self.spark.sql(f"SELECT * FROM {self.name}")
         if tickers is not None:
-            buckets = [self.layer.bucket_of(F.lit(ticker)) for ticker in tickers]
-            rows = rows.where(F.col(BUCKET).isin(buckets) & F.col("ticker").isin(list(tickers)))
+            rows = rows.where(F.col(BUCKET).isin(self.layer.buckets_of(tickers)) & F.col("ticker").isin(list(tickers)))
         return rows.select(*(_STORED if with_run_no else schemas.PUBLISHED).names)
 
     def check_columns(self) -> None:
@@ -113,7 +112,7 @@ class Warehouse:
         value = f"CAST(X'{ticker.encode().hex()}' AS STRING)"
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {_quoted(self.schema)}.{_quoted(view or ticker)} AS SELECT {columns} "
-            f"FROM {self.name} WHERE ticker = {value} AND {BUCKET} = pmod(hash({value}), {self.layer.buckets})"
+            f"FROM {self.name} WHERE ticker = {value} AND {BUCKET} = {self.layer.buckets_of([ticker])[0]}"
         )
 
     def copy_to_database(self, url: str, table: str, properties: Mapping[str, str] | None = None) -> None:

@@ -46,15 +46,13 @@ def test_an_existing_layer_is_not_written_over(spark, layer):
 
 def test_a_folder_with_other_files_is_never_cleared(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("years of work")
-    mistyped = Layer(spark, str(tmp_path), schemas.SILVER_PRICES)
-    for attempt in (mistyped.clear, lambda: mistyped.overwrite(prices_of(spark, A=[1.0]))):
-        with pytest.raises(FileExistsError, match="thesis"):
-            attempt()
+    with pytest.raises(FileExistsError, match="thesis"):
+        Layer(spark, str(tmp_path), schemas.SILVER_PRICES).clear()
     assert (tmp_path / "thesis.txt").exists()
 
 
 def test_a_ticker_is_read_without_opening_other_buckets(layer):
-    own = f"bucket={layer.buckets_of(layer.read(['007']))[0]}"
+    own = f"bucket={layer.buckets_of(['007'])[0]}"
     for file in _files(layer.path):
         if file.parent.name != own:
             file.write_bytes(b"ruined on purpose")
@@ -78,10 +76,20 @@ def test_replacing_a_ticker_rewrites_only_its_bucket(spark, layer):
     layer.replace_tickers(prices_of(spark, BTC=[5.0]))
     assert rows_of(layer.read()) == sorted([*others, ("BTC", day(0), 5.0)])
     assert len({file.parent for file in before ^ _files(layer.path)}) == 1
+    assert set(Path(layer.path).rglob("*.parquet")) == _files(layer.path), "the journal keeps no copy"
+
+
+def test_a_missing_layer_is_an_error_but_a_missing_ticker_is_not(spark, layer, tmp_path):
+    assert rows_of(layer.read(["NEVER LISTED"])) == rows_of(layer.read([])) == []
+    missing = replace(layer, path=str(tmp_path / "mistyped"))
+    with pytest.raises(AnalysisException, match="does not exist"):
+        missing.read()
+    with pytest.raises(FileNotFoundError):
+        missing.read(["BTC"])
 
 
 def test_a_swap_that_was_cut_short_is_completed_by_the_next_merge(spark, layer, monkeypatch):
-    bucket = Path(layer.path) / f"bucket={layer.buckets_of(layer.read(['BTC']))[0]}"
+    bucket = Path(layer.path) / f"bucket={layer.buckets_of(['BTC'])[0]}"
     others, write_note = rows_of(layer.read().where("ticker <> 'BTC'")), filesystem.write_note
 
     def stop_with_the_bucket_gone(session, path, text=""):

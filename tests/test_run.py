@@ -112,7 +112,7 @@ def test_a_refresh_leaves_nothing_of_an_earlier_run_and_spares_everything_else(s
 
 def test_a_run_that_is_stopped_after_every_step_does_each_step_once(lake, warehouse, many_tickers):
     run = MarketRun(lake, warehouse, run_no=1, waves=2)
-    for step in ["clear", "silver", "gold-1-of-2", "publish-1-of-2"]:
+    for step in ["silver", "gold-1-of-2", "publish-1-of-2"]:
         assert run.execute(many_tickers, stop_after=step) == [step]
     assert 0 < warehouse.read().count() < 40
 

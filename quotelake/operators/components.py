@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.joins import lookup
 from quotelake.runtime import materialize
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+    return lookup(links.groupBy("high").agg(F.min("low").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

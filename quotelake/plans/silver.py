@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quotelake.operators.joins import lookup
 from quotelake.operators.uploads import drops_missing, file_summary, price_days, ticker_days, trend_days
 from quotelake.operators.windows import drop_missing, fill_forward, whole_ticker
 from quotelake.runtime import cached
@@ -54,7 +55,7 @@ def write_trends(manifest: DataFrame, lines: DataFrame, target: Layer, report_pa
 def left_out_report(manifest: DataFrame, name_column: str, days: DataFrame) -> DataFrame:
     """The tickers whose file has lines without a date, or has a date twice."""
     faulty = file_summary(days).where((F.col("undated_rows") > 0) | F.col("repeats_date"))
-    return manifest.select("ticker", F.col(name_column).alias("file_name")).join(faulty, "file_name")
+    return manifest.select("ticker", F.col(name_column).alias("file_name")).join(lookup(faulty), "file_name")
 
 
 def _write(

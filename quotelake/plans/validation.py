@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.joins import lookup
 from quotelake.operators.uploads import file_summary
 
 
 def _checked(days: DataFrame, role: str) -> DataFrame:
     fault = F.when(F.col("dated_rows") == 0, f"{role}_undated").when(F.col("repeats_date"), f"{role}_repeats_date")
-    return file_summary(days).select(
+    return lookup(file_summary(days)).select(
         F.col("file_name").alias(f"{role}_file"),
         F.struct("dated_rows", "undated_rows", fault.alias("fault")).alias(role),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.joins import lookup
 from quotelake.operators.series import one_per_date, stack
 from quotelake.operators.uploads import current_upload, drops_missing, price_days, ticker_days, trend_days
 from quotelake.operators.windows import by_date, fill_forward, moving_average, so_far, whole_ticker
@@ -58,7 +59,7 @@ def reconcile(manifest: DataFrame, lines: DataFrame) -> DataFrame:
         )
     )
     files = lines.groupBy("file_name").agg(F.count("*").alias("bronze_rows")).join(per_file, "file_name")
-    counts = manifest.join(files, F.col("hist_file") == F.col("file_name"), "left").fillna(0)
+    counts = manifest.join(lookup(files), F.col("hist_file") == F.col("file_name"), "left").fillna(0)
     dated_lines = F.col("current") - F.col("undated")
     blocked, drops = dated_lines > F.col("dates"), drops_missing()
     classes = {

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.components import connected_components
+from quotelake.operators.joins import lookup
 from quotelake.runtime import materialize
 
 
@@ -31,7 +32,7 @@ def month_digests(closes: DataFrame, min_distinct: int = 10) -> DataFrame:
 def _copies(months: DataFrame) -> DataFrame:
     comparable = months.where(F.col("digest").isNotNull())
     groups = comparable.groupBy("digest").agg(F.count("*").alias("group_size"), F.min("ticker").alias("group_ticker"))
-    return comparable.join(groups.where(F.col("group_size") > 1), "digest").drop("digest")
+    return comparable.join(lookup(groups.where(F.col("group_size") > 1)), "digest").drop("digest")
 
 
 def copied_months(closes: DataFrame) -> DataFrame:
@@ -47,6 +48,6 @@ def copy_groups(closes: DataFrame) -> DataFrame:
     tickers = months.select("ticker").distinct().join(roots, "ticker", "left")
     return (
         tickers.withColumn("group_ticker", F.coalesce("group_ticker", "ticker"))
-        .join(followers, "group_ticker", "left")
+        .join(lookup(followers), "group_ticker", "left")
         .select("ticker", "group_ticker", (F.coalesce("followers", F.lit(0)) + 1).alias("group_size"))
     )

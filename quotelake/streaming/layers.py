@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake import schemas
+from quotelake.operators.joins import lookup
 from quotelake.operators.series import stack
 from quotelake.operators.uploads import ticker_days, typed_prices
 from quotelake.plans import gold, silver
@@ -28,6 +32,17 @@ def _usable_messages(prices: DataFrame, trends: DataFrame) -> DataFrame:
     return stack(prices.where(is_usable("price")), trends.where(is_usable("g_trend")))
 
 
+def _distinct_messages(feed: DataFrame) -> DataFrame:
+    """Each message once. A stream shuffles all copies to drop them, so each task thins out its own first."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["update_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return feed.mapInArrow(thin, feed.schema).dropDuplicates(["update_id"])
+
+
 class SilverPrices(StreamJob):
     """Silver prices from a feed of uploaded lines, each newer upload replacing its file's earlier rows.
 
@@ -57,7 +72,7 @@ class SilverPrices(StreamJob):
         days = self.days.as_of(batch_id, files)
         newest = F.max("upload_id").over(Window.partitionBy("file_name"))
         current = days.withColumn("newest", newest).where(F.col("upload_id") == F.col("newest"))
-        users = self.manifest.join(files, F.col("hist_file") == F.col("file_name"), "left_semi")
+        users = self.manifest.join(lookup(files), F.col("hist_file") == F.col("file_name"), "left_semi")
         rows = silver.clean_prices(ticker_days(users, "hist_file", current))
         self.result.replace(batch_id, rows, within=users.select("ticker"))
 
@@ -78,7 +93,7 @@ class CurrentPrices(StreamJob):
     def reduce(self, prices: DataFrame) -> DataFrame:
         # A rejected message makes a group of its own, so that it reaches the sink without touching a price.
         rejected_id = F.when(~is_usable("price"), F.col("update_id")).alias("rejected_id")
-        groups = prices.dropDuplicates(["update_id"]).groupBy(*_DAY, rejected_id)
+        groups = _distinct_messages(prices).groupBy(*_DAY, rejected_id)
         return groups.agg(
             F.max_by("price", "update_id").alias("price"),
             F.max("update_id").alias("update_id"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.functions.clock import MICROS_PER_HOUR, period_start, utc_date
+from quotelake.operators.joins import lookup
 from quotelake.operators.series import closes, tradable
 from quotelake.operators.sliced_windows import SlicedWindow, largest_group, max_before
 from quotelake.plans.updates import is_usable
@@ -21,7 +22,7 @@ _DAY = ["ticker", "date"]
 
 def _days_around(days: DataFrame, *offsets: int) -> DataFrame:
     shifted = F.explode(F.array(*[F.date_add("date", offset) for offset in offsets]))
-    return days.select("ticker", shifted.alias("date")).distinct()
+    return lookup(days.select("ticker", shifted.alias("date")).distinct())
 
 
 def price_alerts(messages: DataFrame, stored_closes: DataFrame, threshold: float = 0.25) -> DataFrame:
@@ -34,17 +35,15 @@ def price_alerts(messages: DataFrame, stored_closes: DataFrame, threshold: float
         F.struct(F.col("date").alias("base_date"), F.lit(True).alias("is_base")),
         F.struct(F.date_sub("date", 1).alias("base_date"), F.lit(False).alias("is_base")),
     )
+    # A stored close takes part as a base without an id, which sorts before every message.
+    stored = stored_closes.withColumns({"base_date": F.col("date"), "is_base": F.lit(True)})
+    events = messages.select("update_id", *_DAY, "price", F.inline(roles)).unionByName(stored, allowMissingColumns=True)
     timeline = SlicedWindow(keys=["ticker", "base_date"], order=["update_id"])
     matched = timeline.add(
-        timeline.cut(messages.select("update_id", *_DAY, "price", F.inline(roles)), 2 * largest_group(messages, _DAY)),
+        timeline.cut(events, 2 * largest_group(messages, _DAY) + 1),
         known=max_before(F.when(F.col("is_base"), F.struct("update_id", "price"))),
     )
-    stored = stored_closes.select("ticker", F.col("date").alias("base_date"), F.col("price").alias("stored_price"))
-    compared = (
-        matched.where(~F.col("is_base"))
-        .join(stored, ["ticker", "base_date"], "left")
-        .withColumn("base_price", F.coalesce("known.price", "stored_price"))
-    )
+    compared = matched.where(~F.col("is_base")).withColumn("base_price", F.col("known.price"))
     price, base = F.col("price").cast("double"), F.col("base_price").cast("double")
     direction = F.when(price >= (1 + threshold) * base, "up").when(price <= (1 - threshold) * base, "down")
     alerts = compared.select("update_id", *_DAY, "price", "base_price", direction.alias("direction"))
@@ -109,7 +108,7 @@ class FeedHealth(StreamJob):
         self.messages.upsert(batch_id, changed)
         hours = self.messages.changed_by(batch_id).select("hour_start").distinct()
         earliest = F.lit(hours.agg(F.unix_micros(F.min("hour_start"))).first()[0]).cast("bigint")
-        recent = self.messages.as_of(batch_id, hours, where=F.col("sent_at") >= F.timestamp_micros(earliest))
+        recent = self.messages.as_of(batch_id, lookup(hours), F.col("sent_at") >= F.timestamp_micros(earliest))
         self.result.upsert(batch_id, hourly_health(recent))
 
 

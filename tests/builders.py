@@ -62,5 +62,5 @@ def by_date(result: DataFrame, column: str) -> list:
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan before adaptive execution changes it."""
+    """The physical plan, with the changes of adaptive execution once the result has been collected."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -241,6 +241,16 @@ def test_neighbours_are_found_across_buckets_tiles_and_crowds_of_copies(spark):
     assert hits >= 0.97 * sum(map(len, exact.values()))
 
 
+def test_a_price_in_other_units_has_the_same_fingerprint_but_a_near_twin_has_not(spark):
+    rng = np.random.default_rng(9)
+    path = np.exp(np.cumsum(rng.normal(0, 0.03, 200)))
+    paths = {f"UNIT{n}": path * rng.uniform(1, 1000) for n in range(50)} | {"TWIN": path * rng.normal(1, 1e-4, 200)}
+    returns = series.returns(prices_of(spark, **{ticker: prices.tolist() for ticker, prices in paths.items()}))
+    prints = dict(rows_of(unit_vectors(limited_moves(returns, F.col("log_return"), 0.2), 30), "ticker", "fingerprint"))
+    twin = prints.pop("TWIN")
+    assert len(set(prints.values())) <= 4 and twin not in prints.values()
+
+
 def test_a_planted_pair_is_found_despite_a_spike_and_a_change_of_unit(spark):
     rng = np.random.default_rng(6)
     base, spread = np.cumsum(rng.normal(0.002, 0.04, 500)), np.zeros(500)

@@ -5,14 +5,21 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
+from quotelake import schemas
 from quotelake.analytics import queries as analytics
 from quotelake.cli import reports
+from quotelake.operators.uploads import current_upload, price_days
 from quotelake.plans import gold
 from quotelake.plans.lake import Lake
+from quotelake.plans.validation import ticker_status
+from quotelake.quality import cleaning, copies, files
 from quotelake.quality import queries as quality
+from quotelake.runtime import default_settings
+from quotelake.sources.manifest import manifest_of
 from quotelake.sources.tables import read_prices, read_trends
-from tests.builders import plan_of
+from tests.builders import frame, plan_of, price_upload, prices_of
 
 PER_TICKER = [
     analytics.calendar_daily_prices,
@@ -68,3 +75,41 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_dir):
     assert "PushedFilters: [IsNotNull(" in plan_of(analytics.rolling_volatility(spark, awkward_dir))
     scans = [line for line in plan_of(quality.fill_provenance(spark, awkward_dir)).splitlines() if "FileScan" in line]
     assert scans and not any("open_text" in scan for scan in scans)
+
+
+@pytest.fixture
+def nothing_fits_a_broadcast(spark):
+    """Let a few thousand rows count as large."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with default_settings(spark, settings):
+        yield
+
+
+def _splits_a_skewed_join(result: DataFrame) -> bool:
+    result.collect()
+    return "skew=true" in plan_of(result)
+
+
+def test_a_file_that_most_tickers_share_is_split_over_tasks(spark, nothing_fits_a_broadcast):
+    manifest = manifest_of(spark, [(f"T{n}", "shared", "shared", "N") for n in range(4000)]).repartition(8)
+    lines = frame(spark, schemas.BRONZE_PRICES, price_upload(1, "shared", [(0, "1")]))
+    assert _splits_a_skewed_join(ticker_status(manifest, price_days(lines), price_days(lines)))
+    assert _splits_a_skewed_join(cleaning.reconcile(manifest, lines))
+
+
+def test_one_giant_upload_is_split_over_tasks(spark, nothing_fits_a_broadcast):
+    upload = price_upload(1, "giant", [(0, str(n)) for n in range(4000)])
+    lines = frame(spark, schemas.BRONZE_PRICES, upload).repartition(8)
+    assert _splits_a_skewed_join(current_upload(lines))
+    assert _splits_a_skewed_join(files.judge_lines(lines))
+
+
+def test_a_crowd_of_copies_is_split_over_tasks(spark, nothing_fits_a_broadcast):
+    closes = prices_of(spark, **{f"T{n}": [float(n) for n in range(1, 11)] for n in range(2000)})
+    assert _splits_a_skewed_join(copies.copied_months(closes))
+    assert _splits_a_skewed_join(copies.copy_groups(closes))

@@ -37,32 +37,29 @@ def newest_updates(updates: DataFrame, value: str) -> DataFrame:
 
 def with_lineage(layer: Layer) -> Layer:
     """The same silver files, read with the columns that merges add. They are null until then."""
-    return replace(layer, schema=schemas.schema(layer.schema, origin=schemas.STRING, update_id=schemas.BIGINT))
+    return replace(layer, schema=schemas.schema(layer.schema, update_id=schemas.BIGINT, inserted=schemas.BOOLEAN))
 
 
 def read_with_origin(layer: Layer) -> DataFrame:
     """A silver layer with each row's ``origin``, 'stored', 'updated' or 'inserted', and its ``update_id``."""
-    return with_lineage(layer).read().fillna({"origin": "stored"})
-
-
-def _apply_newest(stored: DataFrame, newest: DataFrame, value: str) -> DataFrame:
-    offered = newest.select("ticker", "date", F.col(value).alias("new_value"), F.col("update_id").alias("new_id"))
-    both = stored.fillna({"origin": "stored"}).join(offered, ["ticker", "date"], "full")
-    wins = F.col("new_id").isNotNull() & F.coalesce(F.col("new_id") > F.col("update_id"), F.lit(True))
-    origin = F.when(F.col("origin").isNull(), "inserted").when(wins & (F.col("origin") == "stored"), "updated")
-    return both.select(
-        "ticker",
-        "date",
-        F.when(wins, F.col("new_value")).otherwise(F.col(value)).alias(value),
-        origin.otherwise(F.col("origin")).alias("origin"),
-        F.greatest("new_id", "update_id").alias("update_id"),
-    )
+    origin = F.when(F.col("update_id").isNull(), "stored").when(F.col("inserted"), "inserted").otherwise("updated")
+    return with_lineage(layer).read().select(*layer.schema.names, origin.alias("origin"), "update_id")
 
 
 def merge_updates(layer: Layer, updates: DataFrame, value: str) -> None:
     """Upsert a feed's ``value`` into a silver layer. An unusable message never erases anything."""
-    newest = newest_updates(updates, value)
-    with_lineage(layer).merge(updates.where(is_usable(value)), lambda stored: _apply_newest(stored, newest, value))
+    offered = newest_updates(updates, value).withColumn("inserted", F.lit(True))
+
+    def revise(stored: DataFrame) -> DataFrame:
+        # Each side has a date at most once, so the shuffle that the write needs can settle them too.
+        both = layer.clustered(stored.fillna({"inserted": False}).unionByName(offered))
+        return both.groupBy("ticker", "date").agg(
+            F.coalesce(F.max_by(value, "update_id"), F.max(value)).alias(value),
+            F.max("update_id").alias("update_id"),
+            F.bool_and("inserted").alias("inserted"),
+        )
+
+    with_lineage(layer).merge(updates.where(is_usable(value)), revise)
 
 
 def set_aside(messages: DataFrame, path: str) -> None:

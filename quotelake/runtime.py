@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from quotelake.sources import filesystem
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(name: str = "quotelake") -> SparkSession:
     """A session for the command line. Master, memory and parallelism are left to ``spark-submit``."""
@@ -54,9 +57,20 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new folder below ``spark.checkpoint.dir``. It lasts until the application ends, or a ``scratch_scope``."""
     path = f"{_shared_folder(spark).rstrip('/')}/quotelake-{label}-{uuid.uuid4().hex}"
-    return filesystem.make_temporary_folder(spark, path)
+    folder = filesystem.TemporaryFolder(spark, path)
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block, so that a long-lived job piles none up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def store(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

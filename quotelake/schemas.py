@@ -2,7 +2,7 @@
 
 from pyspark.sql import types as T
 
-STRING, DATE, TIMESTAMP = T.StringType(), T.DateType(), T.TimestampType()
+BOOLEAN, STRING, DATE, TIMESTAMP = T.BooleanType(), T.StringType(), T.DateType(), T.TimestampType()
 INT, BIGINT, FLOAT, DOUBLE = T.IntegerType(), T.LongType(), T.FloatType(), T.DoubleType()
 
 

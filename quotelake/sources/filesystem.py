@@ -29,14 +29,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> str:
-    """Make a folder that must be new, and have it removed when the application ends."""
-    files, location = locate(spark, path)
-    if files.exists(location):
-        raise FileExistsError(path)
-    files.mkdirs(location)
-    files.deleteOnExit(location)
-    return files.makeQualified(location).toString()
+class TemporaryFolder:
+    """A folder that is made here and must be new. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._files, self._location = locate(spark, path)
+        if self._files.exists(self._location):
+            raise FileExistsError(path)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+        self.path: str = self._files.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

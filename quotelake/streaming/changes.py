@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from quotelake import schemas
 from quotelake.runtime import no_rows
@@ -102,7 +102,7 @@ class ChangeTable:
         return -1
 
     def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
-        stored = schemas.schema(self.schema, present=BooleanType(), batch=schemas.BIGINT)
+        stored = schemas.schema(self.schema, present=schemas.BOOLEAN, batch=schemas.BIGINT)
         if not batch_ids:
             return no_rows(self.spark, stored)
         return self.spark.read.schema(stored).parquet(*map(self._folder, batch_ids))

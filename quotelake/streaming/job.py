@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quotelake.runtime import default_settings
+from quotelake.runtime import default_settings, scratch_scope
 from quotelake.sources.layers import configured_buckets
 from quotelake.sources.tables import SCHEMAS, with_date_column
 from quotelake.streaming.changes import ChangeTable
@@ -59,12 +59,17 @@ class StreamJob(ABC):
 
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as "1 minute", or else work off what has arrived and stop."""
+
+        def process(changed: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.apply(changed, batch_id)
+
         writer = (
             self.reduce(*feeds)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self.apply)
+            .foreachBatch(process)
         )
         # A query copies the session's settings as it starts, so the defaults needn't outlast this call.
         partitions = {"spark.sql.shuffle.partitions": str(configured_buckets(self.spark))}

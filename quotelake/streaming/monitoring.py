@@ -13,16 +13,18 @@ from quotelake.operators.joins import lookup
 from quotelake.operators.series import closes, tradable
 from quotelake.operators.sliced_windows import SlicedWindow, largest_group, max_before
 from quotelake.plans.updates import is_usable
-from quotelake.runtime import cached
+from quotelake.runtime import materialize
 from quotelake.streaming.changes import ChangeTable
 from quotelake.streaming.job import StreamJob
 
 _DAY = ["ticker", "date"]
 
 
-def _days_around(days: DataFrame, *offsets: int) -> DataFrame:
-    shifted = F.explode(F.array(*[F.date_add("date", offset) for offset in offsets]))
-    return lookup(days.select("ticker", shifted.alias("date")).distinct())
+def _days_around(messages: DataFrame) -> DataFrame:
+    """The days whose alerts the messages may have ``affected``, and the days before those, which give their bases."""
+    shifted = messages.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
+    days = shifted.groupBy("ticker", F.date_add("date", "offset").alias("date"))
+    return days.agg((F.max("offset") >= 0).alias("affected"))
 
 
 def price_alerts(messages: DataFrame, stored_closes: DataFrame, threshold: float = 0.25) -> DataFrame:
@@ -66,12 +68,11 @@ class PriceAlerts(StreamJob):
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         self.messages.upsert(batch_id, changed)
-        arrived = self.messages.changed_by(batch_id)
-        affected, needed = _days_around(arrived, 0, 1), _days_around(arrived, -1, 0, 1)
-        stored = closes(self.stored_prices.join(needed, _DAY, "left_semi"))
-        with cached(self.messages.as_of(batch_id, needed)) as messages:
-            alerts = price_alerts(messages, stored).join(affected, _DAY, "left_semi")
-            self.result.replace(batch_id, alerts, within=affected)
+        days = materialize(_days_around(self.messages.changed_by(batch_id)), "days")
+        needed, affected = days.select(*_DAY), days.where("affected").select(*_DAY)
+        messages = materialize(self.messages.as_of(batch_id, needed), "messages")
+        alerts = price_alerts(messages, closes(self.stored_prices.join(needed, _DAY, "left_semi")))
+        self.result.replace(batch_id, alerts.join(affected, _DAY, "left_semi"), within=affected)
 
 
 def hourly_health(messages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.plans import exports, gold
-from quotelake.runtime import materialize
+from quotelake.runtime import materialize, scratch_folder, scratch_scope
 from quotelake.sources import filesystem
 from quotelake.sources.layers import BUCKETS_SETTING, Layer
 from quotelake.sources.warehouse import Warehouse
@@ -119,6 +119,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope():
+        inside = scratch_folder(spark, "inside")
+        assert filesystem.exists(spark, inside)
+    later = scratch_folder(spark, "later")
+    assert [filesystem.exists(spark, folder) for folder in (outside, inside, later)] == [True, False, True]
+
+
 def test_publishing_keeps_every_ticker_exactly_and_replaces_it_alone(spark):
     warehouse = Warehouse.scratch(spark)
     warehouse.publish(_gold(spark, HOSTILE))

@@ -125,7 +125,9 @@ def active_tickers(prices: DataFrame, windows: Sequence[int] = (7, 30, 90), prec
     days = tradable(prices).groupBy("date").agg(F.hll_sketch_agg(F.xxhash64("ticker"), precision).alias("sketch"))
     day, span = F.unix_date("date"), max(windows)
     own_block = F.floor(day / span)
-    blocks = days.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+    overlapping = days.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+    # Sketches are small but slow to merge, so Spark mustn't combine their partitions by size.
+    blocks = overlapping.repartition(prices.sparkSession.sparkContext.defaultParallelism, "block")
 
     def estimate(length: int) -> Column:
         recent = Window.partitionBy("block").orderBy(day).rangeBetween(1 - length, 0)

@@ -116,7 +116,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif job is monitoring.PriceAlerts:
         fixed.append(read_prices(spark, args.data))
     streams = [read_feed(spark, f"{args.data}/{feed}.parquet", feed) for feed in feeds]
-    job(spark, args.folder, *fixed).start(*streams, every=args.every).awaitTermination()
+    running = job(spark, args.folder, *fixed)
+    running.start(*streams, every=args.every).awaitTermination()
+    running.result.read().show(args.rows, truncate=False)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -180,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for uses_table in (run, publish, check):
         uses_table.add_argument("--table", default="series", help="the table's name in the schema market_data")
-    for shows_rows in (check, report):
+    for shows_rows in (check, stream, report):
         shows_rows.add_argument("--rows", type=int, default=20, help="how many rows to print")
     return parser
 

@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelake.functions.numeric import clamp, ratio
@@ -77,7 +77,7 @@ def _with_interest_features(weeks: DataFrame) -> DataFrame:
     """Add the logarithm of interest, and how far it lies above last week's, last month's and its usual level."""
     level = F.col("interest_level")
 
-    def above(frame) -> Column:
+    def above(frame: WindowSpec) -> Column:
         return F.coalesce(level - F.avg(level).over(frame), F.lit(0.0))
 
     return weeks.withColumn("interest_level", F.log1p(clamp(F.col("g_trend"), 0, 100))).withColumns(
@@ -138,7 +138,8 @@ def classify_outperformance(rows: DataFrame, cutoff: date) -> Evaluated:
             "month_momentum": momentum(28),
         }
     )
-    weeks = _with_interest_features(priced.where(F.col("g_trend").isNotNull())).dropna(subset=["growth"])
+    examples = _with_interest_features(priced.where(F.col("g_trend").isNotNull()))
+    weeks = materialize(examples.dropna(subset=["growth"]), "growths")
     medians = exact_median(weeks, ["date"], "growth", "median_growth")
     label = (F.col("growth") > F.col("median_growth")).cast("int")
     training, later = _split(weeks.join(F.broadcast(medians), "date").withColumn("label", label), cutoff)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
@@ -71,6 +71,10 @@ class MarketRun:
     run_no: int
     waves: int = 1
 
+    def __post_init__(self) -> None:
+        if self.run_no < 1 or self.waves < 1:
+            raise ValueError("Runs are numbered from 1, and need at least one wave.")
+
     def execute(self, inputs: RunInputs, stop_after: str | None = None) -> list[str]:
         """Do the unfinished steps, up to the one named ``stop_after`` if given, and return their names."""
         spark = self.lake.spark
@@ -123,11 +127,11 @@ class MarketRun:
             )
 
     def _record_status(self, status: DataFrame) -> None:
-        totals, path = Observation(), f"{self._record}/status"
-        counted = status.observe(totals, F.count("*").alias("tickers"), F.count("reason").alias("failed"))
-        counted.write.mode("overwrite").parquet(path)
-        level = logging.WARNING if totals.get["failed"] else logging.INFO
-        log.log(level, "Run %d validated %s; the reasons are in %s", self.run_no, totals.get, path)
+        path = f"{self._record}/status"
+        status.write.mode("overwrite").parquet(path)
+        failures = dict(self.status().where(F.col("status") == "failed").groupBy("reason").count().collect())
+        if failures:
+            log.warning("Run %d goes on without these tickers: %s. They are listed in %s", self.run_no, failures, path)
 
     def _load_gold(self, buckets: range) -> None:
         lake = self.lake

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.joins import lookup
 from quotelake.operators.uploads import drops_missing, file_summary, price_days, ticker_days, trend_days
 from quotelake.operators.windows import drop_missing, fill_forward, whole_ticker
-from quotelake.runtime import cached
+from quotelake.runtime import cached, store
 from quotelake.sources.layers import Layer
 
 log = logging.getLogger(__name__)
@@ -66,12 +66,9 @@ def _write(
     target: Layer,
     report_path: str,
 ) -> None:
-    totals = Observation()
     with cached(days):
         target.create(clean(target.clustered(ticker_days(manifest, name_column, days))))
-        left_out_report(manifest, name_column, days).observe(
-            totals,
-            F.coalesce(F.sum("undated_rows"), F.lit(0)).alias("undated_rows"),
-            F.count_if("repeats_date").alias("repeating_tickers"),
-        ).write.parquet(report_path)
-    log.info("Wrote %s, leaving out %s; see %s", target.path, totals.get, report_path)
+        report = store(left_out_report(manifest, name_column, days), report_path)
+    undated, repeating = report.agg(F.sum("undated_rows"), F.count_if("repeats_date")).first()
+    if undated or repeating:
+        log.warning("Left out %d undated lines and %d tickers with a date twice: %s", undated, repeating, report_path)

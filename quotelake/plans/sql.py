@@ -163,7 +163,3 @@ GOLD_UNDER_PUBLISHED_NAMES = f"""
     SELECT ticker, date, price, g_trend AS trend, pricema, trendma AS trend_i FROM {_STORED_GOLD}"""
 
 PRICES_AS_LAYER = f"WITH {STORED} SELECT ticker, date, price FROM stored_p"
-
-PRICES_OF_UPDATED_TICKERS = f"{PRICES_AS_LAYER} WHERE ticker IN (SELECT ticker FROM price_updates)"
-
-PRICES_FROM_NESTED_FOLDERS = PRICES_AS_LAYER

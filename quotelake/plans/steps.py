@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake import schemas
 from quotelake.functions import parsing
 from quotelake.operators import series, windows
 from quotelake.operators.uploads import current_upload, price_days, ticker_days, typed_prices
 from quotelake.plans import exports, gold, silver
 from quotelake.plans.lake import Lake
-from quotelake.runtime import scratch_folder
-from quotelake.sources.layers import Layer, read_tree
 from quotelake.sources.tables import read_aligned, read_prices, read_table, read_trends
 from quotelake.sources.warehouse import apply_mapping
 
 
-def _for_each_line(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
+def _for_each_line(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
     return read_table(spark, data_dir, "bronze_prices").select("upload_id", "line_no", *columns)
 
 
@@ -50,20 +47,20 @@ def dates_and_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_prices(lines).select("file_name", "date", "price")
 
 
-def _prices_under_flag(spark: SparkSession, data_dir: str, drop_flag: str) -> DataFrame:
-    manifest = read_table(spark, data_dir, "ticker_manifest").withColumn("drop_flag", F.lit(drop_flag))
+def _unfilled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     days = price_days(current_upload(read_table(spark, data_dir, "bronze_prices")))
-    return silver.clean_prices(ticker_days(manifest, "hist_file", days))
+    rows = ticker_days(read_table(spark, data_dir, "ticker_manifest"), "hist_file", days)
+    return silver.without_repeating_tickers(rows).select("ticker", "date", "price")
 
 
 def prices_if_all_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver prices as they would be if every ticker dropped its missing prices."""
-    return _prices_under_flag(spark, data_dir, "Y")
+    return windows.drop_missing(_unfilled_prices(spark, data_dir), "price")
 
 
 def prices_if_all_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver prices as they would be if every ticker filled its missing prices."""
-    return _prices_under_flag(spark, data_dir, "N")
+    return _unfilled_prices(spark, data_dir).withColumn("price", windows.fill_forward("price", silver.FILL_ROWS))
 
 
 def all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,27 +118,8 @@ def gold_under_published_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_mapping(gold.enrich(read_aligned(spark, data_dir)))
 
 
-def _price_layer(spark: SparkSession, data_dir: str) -> Layer:
-    layer = Lake.scratch(spark).silver_prices
-    layer.create(series.one_per_date(read_prices(spark, data_dir), ["price"]))
-    return layer
-
-
 def prices_as_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored prices written as a new silver layer and read back."""
-    return _price_layer(spark, data_dir).read()
-
-
-def prices_of_updated_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver prices of the tickers that the price feed mentions, read from their buckets only."""
-    tickers = read_table(spark, data_dir, "price_updates").select("ticker").distinct()
-    return _price_layer(spark, data_dir).read_matching(tickers)
-
-
-def prices_from_nested_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored prices archived in folders by year and quarter, and read back from all of them."""
-    folder = f"{scratch_folder(spark, 'archive')}/prices"
-    prices = series.one_per_date(read_prices(spark, data_dir), ["price"])
-    placed = prices.withColumns({"year": F.year("date"), "quarter": F.quarter("date")})
-    placed.hint("rebalance", "year", "quarter").write.partitionBy("year", "quarter").parquet(folder)
-    return read_tree(spark, folder, schemas.SILVER_PRICES)
+    layer = Lake.scratch(spark).silver_prices
+    layer.create(series.one_per_date(read_prices(spark, data_dir), ["price"]))
+    return layer.read()

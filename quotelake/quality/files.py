@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.numeric import ratio
@@ -46,12 +46,12 @@ def quarantine(lines: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
 
     Returns the rejected lines as stored and their number per reason.
     """
-    counts = Observation()
-    per_reason = [F.count_if(F.col("reason") == reason).alias(reason) for reason in REJECTION_REASONS]
-    verdicts = judge_lines(lines).observe(counts, *per_reason).withColumn("rejected", F.col("reason").isNotNull())
+    verdicts = judge_lines(lines).withColumn("rejected", F.col("reason").isNotNull())
     verdicts.write.partitionBy("rejected").parquet(path)
-    log.info("Quarantined %s in %s", counts.get, path)
-    return lines.sparkSession.read.schema(verdicts.schema).parquet(path).where("rejected").drop("rejected"), counts.get
+    rejected = lines.sparkSession.read.schema(verdicts.schema).parquet(path).where("rejected").drop("rejected")
+    counts = dict.fromkeys(REJECTION_REASONS, 0) | dict(rejected.groupBy("reason").count().collect())
+    log.info("Quarantined %s in %s", counts, path)
+    return rejected, counts
 
 
 def audit_manifest(manifest: DataFrame, price_lines: DataFrame, trend_lines: DataFrame) -> DataFrame:

@@ -73,9 +73,9 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def store(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``rows`` as Parquet and return them as read back from there."""
-    rows.write.mode(mode).parquet(path)
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder and return them as read back from there."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +38,7 @@ def read_feed(spark: SparkSession, folder: str, table: str, max_batch_bytes: int
     return with_date_column(reader.parquet(folder))
 
 
+@dataclass(frozen=True)
 class StreamJob(ABC):
     """A stream whose tables and saved progress lie below ``folder``.
 
@@ -44,10 +46,14 @@ class StreamJob(ABC):
     batch that was cut short, and the tables ignore what they already have.
     """
 
-    result: ChangeTable
+    spark: SparkSession
+    folder: str
+    generation_length: int = field(default=32, kw_only=True)
 
-    def __init__(self, spark: SparkSession, folder: str, generation_length: int = 32):
-        self.spark, self.folder, self.generation_length = spark, folder, generation_length
+    @property
+    @abstractmethod
+    def result(self) -> ChangeTable:
+        """The table that the job keeps current."""
 
     @abstractmethod
     def reduce(self, *feeds: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake import schemas
@@ -43,19 +43,25 @@ def _distinct_messages(feed: DataFrame) -> DataFrame:
     return feed.mapInArrow(thin, feed.schema).dropDuplicates(["update_id"])
 
 
+@dataclass(frozen=True)
 class SilverPrices(StreamJob):
     """Silver prices from a feed of uploaded lines, each newer upload replacing its file's earlier rows.
 
     The state has one row per file and date, however often the file is sent.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, manifest: DataFrame, generation_length: int = 32):
-        super().__init__(spark, folder, generation_length)
-        self.manifest = manifest
+    manifest: DataFrame
+
+    @property
+    def days(self) -> ChangeTable:
+        """Per file and date: its newest upload, that upload's price, and whether one line gave it or more."""
         day = schemas.schema(file_name=schemas.STRING, date=schemas.DATE)
-        newest_line = schemas.schema(day, upload_id=schemas.BIGINT, price=schemas.FLOAT, lines=schemas.INT)
-        self.days = self.table("file_days", newest_line, day.names)
-        self.result = self.table("silver_prices", schemas.SILVER_PRICES, _DAY)
+        newest = schemas.schema(day, upload_id=schemas.BIGINT, price=schemas.FLOAT, lines=schemas.INT)
+        return self.table("file_days", newest, day.names)
+
+    @property
+    def result(self) -> ChangeTable:
+        return self.table("silver_prices", schemas.SILVER_PRICES, _DAY)
 
     def reduce(self, lines: DataFrame) -> DataFrame:
         # An upload repeats a date exactly if the last and the first line with that date differ.
@@ -80,12 +86,12 @@ class SilverPrices(StreamJob):
 class CurrentPrices(StreamJob):
     """Each day's newest price and its number of versions, with unusable messages kept in ``rejected``."""
 
-    @cached_property
+    @property
     def result(self) -> ChangeTable:
         message = schemas.schema(schemas.SILVER_PRICES, update_id=schemas.BIGINT, sent_at=schemas.TIMESTAMP)
         return self.table("prices", schemas.schema(message, versions=schemas.BIGINT), _DAY)
 
-    @cached_property
+    @property
     def rejected(self) -> ChangeTable:
         """The messages that have no date or no usable price, each once."""
         return self.table("rejected", schemas.PRICE_MESSAGES, ["update_id"])
@@ -114,12 +120,12 @@ class GoldSeries(StreamJob):
     are therefore recomputed whole, and the rows that came out differently are stored.
     """
 
-    @cached_property
+    @property
     def aligned(self) -> ChangeTable:
         """The newest price and reading of each ticker and date, unfilled."""
         return self.table("aligned", schemas.ALIGNED, _DAY)
 
-    @cached_property
+    @property
     def result(self) -> ChangeTable:
         return self.table("gold", schemas.GOLD, _DAY)
 
@@ -139,7 +145,7 @@ class PricesWithInterest(StreamJob):
     is offered to its seven days, and one aggregation per day picks the price and the reading.
     """
 
-    @cached_property
+    @property
     def result(self) -> ChangeTable:
         joined = schemas.schema(schemas.SILVER_PRICES, week_date=schemas.DATE, g_trend=schemas.INT)
         return self.table("joined", joined, _DAY)

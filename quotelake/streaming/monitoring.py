@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake import schemas
@@ -18,6 +18,7 @@ from quotelake.streaming.changes import ChangeTable
 from quotelake.streaming.job import StreamJob
 
 _DAY = ["ticker", "date"]
+_QUOTE = schemas.schema(schemas.schema(update_id=schemas.BIGINT), schemas.SILVER_PRICES)
 
 
 def _days_around(messages: DataFrame) -> DataFrame:
@@ -52,16 +53,21 @@ def price_alerts(messages: DataFrame, stored_closes: DataFrame, threshold: float
     return alerts.where(F.col("direction").isNotNull())
 
 
+@dataclass(frozen=True)
 class PriceAlerts(StreamJob):
     """Alerts on the price feed. A late message can add, change or withdraw those of the day after its own."""
 
-    def __init__(self, spark: SparkSession, folder: str, stored_prices: DataFrame, generation_length: int = 32):
-        super().__init__(spark, folder, generation_length)
-        self.stored_prices = stored_prices
-        message = schemas.schema(schemas.schema(update_id=schemas.BIGINT), schemas.SILVER_PRICES)
-        self.messages = self.table("messages", message, ["update_id"])
-        alert = schemas.schema(message, base_price=schemas.FLOAT, direction=schemas.STRING)
-        self.result = self.table("alerts", alert, ["update_id"])
+    stored_prices: DataFrame
+
+    @property
+    def messages(self) -> ChangeTable:
+        """Each distinct message with a date and a positive price."""
+        return self.table("messages", _QUOTE, ["update_id"])
+
+    @property
+    def result(self) -> ChangeTable:
+        alert = schemas.schema(_QUOTE, base_price=schemas.FLOAT, direction=schemas.STRING)
+        return self.table("alerts", alert, ["update_id"])
 
     def reduce(self, prices: DataFrame) -> DataFrame:
         return tradable(prices).groupBy("update_id", *_DAY).agg(F.max("price").alias("price"))
@@ -90,13 +96,13 @@ def hourly_health(messages: DataFrame) -> DataFrame:
 class FeedHealth(StreamJob):
     """Exact figures for every UTC hour of the price feed. Only the hours that a batch touches are recounted."""
 
-    @cached_property
+    @property
     def messages(self) -> ChangeTable:
         """Each distinct message with its hour and the number of times it was delivered."""
         counted = schemas.schema(schemas.PRICE_MESSAGES, hour_start=schemas.TIMESTAMP, deliveries=schemas.BIGINT)
         return self.table("messages", counted, ["update_id"])
 
-    @cached_property
+    @property
     def result(self) -> ChangeTable:
         counts = dict.fromkeys(["deliveries", "messages", "tickers", "unusable", "late"], schemas.BIGINT)
         return self.table("health", schemas.schema(hour_start=schemas.TIMESTAMP, **counts), ["hour_start"])
@@ -113,6 +119,7 @@ class FeedHealth(StreamJob):
         self.result.upsert(batch_id, hourly_health(recent))
 
 
+@dataclass(frozen=True)
 class FeedSilences(StreamJob):
     """The stretches of more than ``hours`` in which a ticker sent nothing; one that still lasts has no end.
 
@@ -120,14 +127,19 @@ class FeedSilences(StreamJob):
     are all that has to be kept, however many messages it sends.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, hours: int = 72, generation_length: int = 32):
-        super().__init__(spark, folder, generation_length)
-        self.hours = hours
+    hours: int = 72
+
+    @property
+    def activity(self) -> ChangeTable:
+        """Each ticker's first and last sign of life per period, in microseconds since 1970."""
         period = schemas.schema(ticker=schemas.STRING, period=schemas.TIMESTAMP)
-        activity = schemas.schema(period, first_seen=schemas.BIGINT, last_seen=schemas.BIGINT)
-        self.activity = self.table("activity", activity, period.names)
+        signs = schemas.schema(period, first_seen=schemas.BIGINT, last_seen=schemas.BIGINT)
+        return self.table("activity", signs, period.names)
+
+    @property
+    def result(self) -> ChangeTable:
         silence = schemas.schema(ticker=schemas.STRING, silent_from=schemas.TIMESTAMP, resumed_at=schemas.TIMESTAMP)
-        self.result = self.table("silences", silence, ["ticker", "silent_from"])
+        return self.table("silences", silence, ["ticker", "silent_from"])
 
     def reduce(self, prices: DataFrame) -> DataFrame:
         periods = prices.groupBy("ticker", period_start(F.col("sent_at"), self.hours).alias("period"))

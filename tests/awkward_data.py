@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from quotelake.sources.tables import SCHEMAS
 from tests.builders import NEW_YEAR, arrow_table, day
 
+BOM = "\N{BYTE ORDER MARK}"
 # The last two sort differently by UTF-8 bytes than by UTF-16 units.
 TICKERS = ["BTC", "btc", "BTC ", "007", "7", "null", "", "NOT", "O'Q", "../up", "a=b%20", "ÖRQ", "Ａ", "\U0001d400"]
 FILE_NAMES = [
@@ -105,9 +106,9 @@ def _landing(rng: random.Random) -> list[tuple]:
         texts = [",".join(f"{quote}{field or ''}{quote}".replace("\n", "") for field in line) for line in lines]
         texts.insert(len(texts) // 2, rng.choice(["", "   ", header, "#note", "a,b,c,d,e,f,g,h,i", "," * 30_000]))
         end = rng.choice(["\n", "\r\n"])
-        return rng.choice(["", "﻿", f"﻿ {end}", end]) + end.join([header, *texts]) + rng.choice(["", end * 2])
+        return rng.choice(["", BOM, f"{BOM} {end}", end]) + end.join([header, *texts]) + rng.choice(["", end * 2])
 
-    files = {"empty.csv": "", "header only.csv": "Week,Interest\n", "blank.csv": "﻿ \n\n", "notes.txt": "a\nb\n"}
+    files = {"empty.csv": "", "header only.csv": "Week,Interest\n", "blank.csv": f"{BOM} \n\n", "notes.txt": "a\nb\n"}
     for place, name in enumerate(FILE_NAMES):
         files[name] = body('"Date","Price"', _price_lines(rng, 0, repeats=place == 1), '"')
         files[f"t {name}"] = body(rng.choice(["Week,x", "2024-01-01,5"]), _trend_lines(rng, 0, repeats=place == 3), "")

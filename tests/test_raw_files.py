@@ -10,6 +10,7 @@ import pytest
 from quotelake.plans.ingest import ingest, tie_to_tickers
 from quotelake.sources.manifest import checked, manifest_of
 from quotelake.sources.raw import RawLayer, read_landing_folder
+from tests.awkward_data import BOM
 from tests.builders import frame, rows_of
 
 HEADER = '"Date","Price","Open","High","Low","Vol.","Change %"'
@@ -69,7 +70,7 @@ def test_files_are_tied_to_every_use(spark, raw):
 def test_lines_are_split_by_position_and_none_fails_the_read(spark, raw):
     lines = ['"01/05/2021","1,240.25","",,"-1"," 2K","1%",extra', "short", "lone\rreturn"]
     lines += ['"1,2",x' + "," * 50_000, '"open quote,1', HEADER]
-    _upload(spark, raw, p="﻿\r\n  \r\n" + "\r\n".join([HEADER, *lines]), junk="h\n" + "," * 50_000)
+    _upload(spark, raw, p=f"{BOM}\r\n  \r\n" + "\r\n".join([HEADER, *lines]), junk="h\n" + "," * 50_000)
     manifest = manifest_of(spark, [("X", "p.csv", None, "N"), ("Y", "p.csv", None, "N"), ("Z", "never.csv", None, "N")])
     found = [row[1:] for row in rows_of(raw.price_lines(manifest))]
     assert len(found) == len(lines)

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from quotelake import schemas
 from quotelake.operators.uploads import current_upload
 from quotelake.plans import silver
+from quotelake.plans.ingest import ingest
 from quotelake.plans.lake import Lake
 from quotelake.plans.run import MarketRun, RunInputs, refresh
 from quotelake.sources.manifest import manifest_of
+from quotelake.sources.raw import RawLayer
 from quotelake.sources.warehouse import Warehouse
 from tests.builders import day, frame, price_upload, rows_of, trend_upload
 
@@ -135,6 +138,25 @@ def test_a_step_that_wrote_but_did_not_finish_is_done_again(lake, warehouse, man
     assert warehouse.read().count() == warehouse.read().select("ticker", "date").distinct().count() == 40
 
 
+def test_every_task_that_reads_input_may_fail_once(spark, lake, warehouse, tmp_path):
+    def fail_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    def flaky(rows):
+        return rows.mapInArrow(fail_on_the_first_attempt, rows.schema)
+
+    bodies = [(f"{n}.csv", f"Date,Price\n01/01/2024,{n}") for n in range(12)] + [("week.csv", "Week\n2024-01-01,5")]
+    raw = RawLayer(spark, str(tmp_path / "raw"))
+    assert ingest(flaky(frame(spark, "file_path string, body string", bodies)), raw).count() == 13
+    manifest = manifest_of(spark, [(f"T{n}", f"{n}.csv", "week.csv", "N") for n in range(12)])
+    inputs = RunInputs(flaky(manifest), flaky(raw.price_lines(manifest)), flaky(raw.trend_lines(manifest)))
+
+    MarketRun(lake, warehouse, run_no=1).execute(inputs)
+    assert rows_of(warehouse.read(), "ticker", "price", "trend") == sorted((f"T{n}", n, 5) for n in range(12))
+
+
 def test_the_first_stage_reports_what_it_left_out_and_refuses_an_existing_target(spark, lake, tmp_path):
     uploads = price_upload(1, "a", [(0, "1"), ("x", "1"), ("y", "1")]) + price_upload(2, "b", [(0, "1"), (0, "2")])
     lines = current_upload(frame(spark, schemas.BRONZE_PRICES, uploads + price_upload(3, "c", [(0, "1")])))

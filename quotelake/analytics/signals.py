@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -37,8 +38,16 @@ def crossovers(closes: DataFrame, rows: int = 14) -> DataFrame:
 
 def average_backtest(closes: DataFrame, lengths: Sequence[int] = (7, 14, 28, 56)) -> DataFrame:
     """What holding only while above the moving average of each length earns, beside always holding. No fees."""
-    above = {f"above_{rows}": F.col("price") > full_moving_average("price", rows) for rows in lengths}
-    steps = closes.withColumns({"step": ratio(F.lead("price").over(by_date()), F.col("price")), **above})
+    # Spark adds up a sliding frame anew for every row, so the long averages are put together from short sums.
+    block = math.gcd(*lengths)
+    block_sum = F.sum("price").over(by_date().rowsBetween(1 - block, 0))
+    summed = closes.withColumn("block_sum", F.when(F.row_number().over(by_date()) >= block, block_sum))
+
+    def average(rows: int) -> Column:
+        return sum(F.lag("block_sum", back).over(by_date()) for back in range(0, rows, block)) / rows
+
+    above = {f"above_{rows}": F.col("price") > average(rows) for rows in lengths}
+    steps = summed.withColumns({"step": ratio(F.lead("price").over(by_date()), F.col("price")), **above})
     steps = steps.withColumns({f"was_{name}": F.lag(name).over(by_date()) for name in above})
 
     def outcome(rows: int) -> Column:

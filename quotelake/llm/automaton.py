@@ -70,7 +70,8 @@ class BackoffAutomaton:
         self.failure_weights = np.append(self.failure_weights + np.log10(left / left_below), np.zeros(len(arcs)))
         self.order, self.longest_from = self.order + 1, len(self.arcs)
         self.arcs, self.counts = np.append(self.arcs, arcs), np.append(self.counts, counts)
-        self.weights, self.failures = np.append(self.weights, np.log10(probabilities)), np.append(self.failures, failures)
+        self.weights = np.append(self.weights, np.log10(probabilities))
+        self.failures = np.append(self.failures, failures)
         self._indexes.pop("arcs", None)
 
     def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -66,7 +66,9 @@ def _with_fingerprint(rows: DataFrame) -> DataFrame:
         return F.shiftleft(fingerprint, 1).bitwiseOR(won.cast("long"))
 
     fingerprint = F.aggregate(F.sequence(F.lit(0), F.lit(BITS - 1)), F.lit(0).cast("long"), add_bit)
-    return rows.select("*", F.explode(F.array(votes)).alias("votes")).withColumn("fingerprint", fingerprint).drop("votes")
+    # Coming out of a generator, the votes are computed once for a row instead of once for each bit.
+    voted = rows.select("*", F.explode(F.array(votes)).alias("votes"))
+    return voted.withColumn("fingerprint", fingerprint).drop("votes")
 
 
 def _block(bits: Column, block: int) -> Column:
@@ -101,7 +103,9 @@ def _items(benchmark: DataFrame, length: int) -> DataFrame:
     items = worded.groupBy("words").agg(F.min("item_id").alias("item_id"), F.count("*").alias("copies"))
     size = F.size(_shingle_starts(F.col("words"), length))
     termed = items.select(
-        F.xxhash64("words").alias("item"), "item_id", "copies", size.alias("size"), _terms(F.col("words"), length).alias("terms")
+        F.xxhash64("words").alias("item"), "item_id", "copies", size.alias("size"), _terms(
+            F.col("words"), length
+        ).alias("terms")
     )
     return _with_fingerprint(termed).withColumn("norm", _squared_norm("terms"))
 
@@ -111,7 +115,9 @@ def _windows_worth_a_look(texts: DataFrame, items: DataFrame, length: int, thres
     lightest = items.groupBy("size").agg((F.min("norm") * threshold**2 - 1e-6).alias("needed"))
     shingles = items.select("size", F.explode("terms").alias("term")).distinct().join(lightest, "size")
     term = F.col("term")
-    weights = shingles.select((term - _weight(term)).alias("shingle"), (_weight(term) ** 2).alias("mass"), "size", "needed")
+    weights = shingles.select(
+        (term - _weight(term)).alias("shingle"), (_weight(term) ** 2).alias("mass"), "size", "needed"
+    )
     worded = texts.select("key", _words("text").alias("words"))
     places = worded.select("key", "words", F.explode(_shingle_starts(F.col("words"), length)).alias("place"))
     hashed = places.select("key", "place", _shingle_hash(F.col("words"), F.col("place"), length).alias("shingle"))
@@ -137,8 +143,12 @@ def find_leaks(
         suspects = texts.join(broadcast_if_small(looks.select("key")), "key", "left_semi").dropDuplicates(["key"])
         windows = suspects.join(looks, "key").select("key", _words("text").alias("words"), "windows")
         passage = F.slice("words", F.col("start") + 1, F.col("size") + shingle_words - 1)
-        windows = windows.select("key", "words", F.inline("windows")).select("key", "size", "start", passage.alias("words"))
-        windows = windows.hint("rebalance").select("key", "size", "start", _terms(F.col("words"), shingle_words).alias("terms"))
+        windows = windows.select("key", "words", F.inline("windows")).select(
+            "key", "size", "start", passage.alias("words")
+        )
+        windows = windows.hint("rebalance").select(
+            "key", "size", "start", _terms(F.col("words"), shingle_words).alias("terms")
+        )
         windows = materialize(_with_fingerprint(windows), "fingerprints")
 
         candidates = fingerprints_within(windows, items.select("item", "size", "fingerprint"), radius)
@@ -149,7 +159,9 @@ def find_leaks(
         verified = compared.withColumn("similarity", cosine).where(F.col("similarity") >= threshold)
         best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"))).alias("best")
         leaks = verified.groupBy("key", "item", "item_id", "copies").agg(best)
-        return keep(leaks.select("key", "item_id", "copies", "best.similarity", (-F.col("best.earliness")).alias("start")))
+        return keep(
+            leaks.select("key", "item_id", "copies", "best.similarity", (-F.col("best.earliness")).alias("start"))
+        )
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
@@ -166,7 +178,9 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: fl
         F.sum("copies").alias("n_items"), closest["item_id"].alias("item_id"), F.max("similarity").alias("similarity")
     )
     flagged = attach(documents, content_key("text"), broadcast_if_small(verdicts.hint("rebalance"), leaks.count()))
-    return flagged.withColumns({"contaminated": F.col("n_items").isNotNull(), "n_items": F.coalesce("n_items", F.lit(0))})
+    return flagged.withColumns(
+        {"contaminated": F.col("n_items").isNotNull(), "n_items": F.coalesce("n_items", F.lit(0))}
+    )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:

@@ -92,11 +92,15 @@ def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     """Cut a cell's residents and guests into blocks. A tile pairs a block of residents with itself or a later one."""
     cell = ["label", "dimension", "cell"]
     sizes = members.groupBy(*cell).agg(
-        F.ceil(F.count_if("at_home") / tile_rows).alias("homes"), F.ceil(F.count_if(~F.col("at_home")) / tile_rows).alias("guests")
+        F.ceil(F.count_if("at_home") / tile_rows).alias("homes"), F.ceil(
+            F.count_if(~F.col("at_home")) / tile_rows
+        ).alias("guests")
     )
     homes, guests, draw = F.col("homes"), F.col("guests"), F.xxhash64("point")
     sized = members.join(lookup(sizes.where(homes > 0)), cell)
-    blocked = sized.withColumn("block", F.when(F.col("at_home"), F.pmod(draw, homes)).otherwise(homes + F.pmod(draw, guests)))
+    blocked = sized.withColumn(
+        "block", F.when(F.col("at_home"), F.pmod(draw, homes)).otherwise(homes + F.pmod(draw, guests))
+    )
     partners = F.sequence(F.lit(0).cast("long"), F.when(F.col("at_home"), homes + guests).otherwise(homes) - 1)
     paired = blocked.withColumn("partner", F.explode(partners))
     return paired.withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
@@ -140,7 +144,9 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93, tile_rows: int
     without a label. Rows that share an id are one row, the greatest by label and vector. A row without an id is
     kept, with a null component. Other columns are ignored.
     """
-    rows = one_row_per_id(vectors.select(F.col("vec_id").cast("long"), "label", "embedding"), "vec_id", "label", "embedding")
+    rows = one_row_per_id(
+        vectors.select(F.col("vec_id").cast("long"), "label", "embedding"), "vec_id", "label", "embedding"
+    )
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     rows = rows.withColumn("key", F.when(usable, F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))))
@@ -166,6 +172,8 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93, tile_rows: int
             F.coalesce("root", "point").alias("component_id"),
         )
         labelled = rows.join(lookup(verdicts), "key", "left").select(
-            "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
+            "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias(
+                "component_id"
+            )
         )
         return keep(labelled.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

@@ -64,7 +64,8 @@ def train_language_model(
     thinned = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= chances[F.col("lang")])
     excerpts = thinned.select("lang", "draw", F.substring("text", start.cast("int"), EXCERPT_CHARACTERS).alias("text"))
     ranked = excerpts.distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    sample = ranked.where(F.col("rank") <= per_language).toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    sample = ranked.where(F.col("rank") <= per_language).toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
 
     languages = pc.dictionary_encode(sample["lang"].combine_chunks())
     lanes, owners = segments(*utf8(sample["text"].combine_chunks()))

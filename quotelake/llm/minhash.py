@@ -134,7 +134,9 @@ def _with_regions(members: DataFrame) -> DataFrame:
 def _unsettled_pairs(forest: DataFrame, distinct: DataFrame, components: DataFrame, capacity: int) -> DataFrame:
     """Pairs from different components that share a region, at the least depth with ``capacity`` outsiders or fewer."""
     members = forest.join(components.toDF("doc_id", "component"), "doc_id", "left").select(
-        "doc_id", "tree", F.coalesce("component", "doc_id").alias("component"), F.xxhash64("tree", "root").alias("region")
+        "doc_id", "tree", F.coalesce("component", "doc_id").alias("component"), F.xxhash64("tree", "root").alias(
+            "region"
+        )
     )
     roots = materialize(_with_regions(members), "regions")
     fits = F.col("outsiders") <= capacity
@@ -151,7 +153,8 @@ def _unsettled_pairs(forest: DataFrame, distinct: DataFrame, components: DataFra
     outsiders = regions.where(F.col("component") != F.col("largest"))
     others = regions.select("region", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
     pairs = outsiders.join(others, "region").where(F.col("component") != F.col("other_component"))
-    return pairs.select(F.greatest("doc_id", "other").alias("left"), F.least("doc_id", "other").alias("right")).distinct()
+    ordered = pairs.select(F.greatest("doc_id", "other").alias("left"), F.least("doc_id", "other").alias("right"))
+    return ordered.distinct()
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
@@ -208,7 +211,9 @@ def near_duplicate_groups(
     with working_tables(documents.sparkSession, "near-duplicates") as keep:
         signed = materialize(_signatures(texts, shingle_words), "signatures")
         comparable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        firsts = comparable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+        firsts = comparable.groupBy("set_key").agg(
+            F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")
+        )
         distinct = materialize(firsts, "sets")
         forest = materialize(_forest(distinct), "forest")
 

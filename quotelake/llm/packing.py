@@ -114,7 +114,8 @@ def pack_pieces(
             evolved = materialize(_evolved(_migrated(evolved, islands), capacity, births, epoch), "islands")
             history = history.union(evolved)
 
-        best = history.groupBy("shard").agg(F.min(F.struct("bins", F.col("population")[0].alias("bin")))["bin"].alias("bin"))
+        elite = F.struct("bins", F.col("population")[0].alias("bin"))
+        best = history.groupBy("shard").agg(F.min(elite)["bin"].alias("bin"))
         placed = shards.join(best, "shard").select("shard", F.inline(F.arrays_zip("items", "bin")))
         sequence = Window.partitionBy("shard", "bin").orderBy("items.key")
         shared = placed.select(
@@ -122,7 +123,9 @@ def pack_pieces(
             F.first("items.key").over(sequence).alias("sequence_id"),
             (F.sum("items.length").over(sequence) - F.col("items.length")).alias("offset"),
         )
-        alone = items.where(~short).select("key", F.col("key").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+        alone = items.where(~short).select(
+            "key", F.col("key").alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+        )
         return attach(pieces, F.col(key), keep(shared.union(alone))).drop(key)
 
 

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import decontamination, embeddings, language, minhash, packing, scoring, substrings, tokens, urls, warc
+from quotelake.llm import (
+    decontamination,
+    embeddings,
+    language,
+    minhash,
+    packing,
+    scoring,
+    substrings,
+    tokens,
+    urls,
+    warc,
+)
 from quotelake.runtime import scratch_folder
 
 SEQUENCE_TOKENS = 4096

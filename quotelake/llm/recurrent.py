@@ -15,7 +15,7 @@ PAD = 256
 
 
 def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the texts in lanes of ``SEGMENT`` symbols, with each text's last one padded; and each lane's text."""
+    """Every byte of the texts in lanes of ``SEGMENT`` symbols, each text's last one padded; and each lane's text."""
     sizes = np.diff(bounds)
     lanes = -(-sizes // SEGMENT)
     symbols = np.full(lanes.sum() * SEGMENT, PAD, np.int16)

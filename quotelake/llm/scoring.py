@@ -62,7 +62,9 @@ def _count(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], shards
             homes = (mix(keys.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
             order = np.argsort(homes, kind="stable")
             edges = np.append(run_starts(homes[order]), len(order))
-            lists = {"keys": list_array(keys[order], edges), "counts": list_array(counts[order].astype(np.int32), edges)}
+            lists = {
+                "keys": list_array(keys[order], edges), "counts": list_array(counts[order].astype(np.int32), edges)
+            }
             yield pa.record_batch({"shard": homes[order][edges[:-1]].astype(np.int64), **lists})
 
     def add_up(shard: pa.Table) -> pa.Table:
@@ -138,7 +140,13 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
     words = scored.select(F.col(row).alias("row"), F.explode(rare).alias("key"))
     counted = words.join(model.vocabulary.where(F.col("count") < model.cutoff), "key", "left")
     weight = F.log10((F.coalesce("count", F.lit(0)) + 1) / model.denominator)
-    sums = counted.groupBy("row").agg(F.struct(F.count("count").alias("known"), F.sum(weight).alias("weight")).alias(rare))
+    sums = counted.groupBy("row").agg(
+        F.struct(F.count("count").alias("known"), F.sum(weight).alias("weight")).alias(rare)
+    )
     known, weight = (F.coalesce(F.col(rare)[name], F.lit(0)) for name in ("known", "weight"))
-    totals = {"n_known": F.col("n_known") + known, "base_score": F.col("base_score") + weight, "score": F.col("score") + weight}
+    totals = {
+        "n_known": F.col("n_known") + known,
+        "base_score": F.col("base_score") + weight,
+        "score": F.col("score") + weight,
+    }
     return attach(scored, F.col(row), lookup(sums)).withColumns(totals).drop(row, rare)

@@ -57,7 +57,9 @@ def _encoded(chunks: DataFrame, tokenizer: PerWorker, size: int, overlap: int) -
             between_tokens = np.append(0, ends)[before] <= places
             return list(zip((places + start)[between_tokens].tolist(), before[between_tokens].tolist()))
 
-        return {**chunk, "tokens": len(starts), "head": boundaries(chunk["cut"]), "tail": boundaries(chunk["cut"] + size)}
+        return {
+            **chunk, "tokens": len(starts), "head": boundaries(chunk["cut"]), "tail": boundaries(chunk["cut"] + size)
+        }
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,6 +106,8 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, chunk_size: int = 32
         return pa.array(np.concatenate([tokenizer.value.count(texts[a:b]) for a, b in slice_bounds(texts)]))
 
     key, whole = spare_name(), spare_name()
-    counted = documents.withColumns({key: F.when(huge, content_key("text")), whole: count_whole(F.when(~huge, F.col("text")))})
+    counted = documents.withColumns(
+        {key: F.when(huge, content_key("text")), whole: count_whole(F.when(~huge, F.col("text")))}
+    )
     joined = attach(counted, F.col(key), broadcast_if_small(spliced))
     return joined.withColumn("n_tokens", F.coalesce("n_tokens", whole)).drop(key, whole)

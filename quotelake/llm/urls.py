@@ -55,7 +55,8 @@ class BlockedBloomFilter:
         touched = entries.select(F.inline(F.array(*[F.struct(*self._word(n)) for n in range(WORDS_PER_BLOCK)])))
         zeros = entries.sparkSession.range(self.blocks * WORDS_PER_BLOCK).select("id", F.lit(0).cast("long"))
         words = touched.union(zeros).groupBy("place").agg(F.bit_or("mask").alias("bits"))
-        self.words = materialize(words.agg(F.sort_array(F.collect_list(F.struct("place", "bits")))["bits"].alias("words")), "bloom")
+        in_order = F.sort_array(F.collect_list(F.struct("place", "bits")))["bits"]
+        self.words = materialize(words.agg(in_order.alias("words")), "bloom")
 
     def _word(self, number: int) -> tuple[Column, Column]:
         block, choices = F.pmod(F.xxhash64(*self.columns), F.lit(self.blocks)), F.xxhash64(F.lit(1), *self.columns)
@@ -75,10 +76,13 @@ def _entries(rules: DataFrame, blocked_urls: DataFrame | None) -> DataFrame:
     """One row per entry, with the rule's name and whether it blocks."""
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     known = rules.where(F.col("verdict").isin("allow", "block"))
-    entries = known.select(host.alias("host"), path.alias("path"), F.lit(False).alias("exact"), F.col("verdict") == "block")
+    entries = known.select(
+        host.alias("host"), path.alias("path"), F.lit(False).alias("exact"), F.col("verdict") == "block"
+    )
     if blocked_urls is not None:
         entries = entries.union(blocked_urls.select(canonical(F.col("url")).alias("url")).select("url.*", F.lit(True)))
-    return entries.toDF(*_ENTRY, "blocks").where(F.col("host") != "").groupBy(*_ENTRY).agg(F.max("blocks").alias("blocks"))
+    named = entries.toDF(*_ENTRY, "blocks").where(F.col("host") != "")
+    return named.groupBy(*_ENTRY).agg(F.max("blocks").alias("blocks"))
 
 
 def _questions(pages: DataFrame, entries: DataFrame) -> DataFrame:
@@ -86,7 +90,9 @@ def _questions(pages: DataFrame, entries: DataFrame) -> DataFrame:
     shape = F.struct(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("characters"))
     shapes = materialize(entries.where(~F.col("exact")).agg(F.collect_set(shape).alias("shapes")), "shapes")
     url = F.col("url")
-    parsed = pages.select("url", host_of(url).alias("whole_host"), path_of(url).alias("whole_path"), shapes.scalar().alias("shapes"))
+    parsed = pages.select(
+        "url", host_of(url).alias("whole_host"), path_of(url).alias("whole_path"), shapes.scalar().alias("shapes")
+    )
     covering = parsed.select("*", F.inline("shapes")).select(
         "url",
         F.call_function("substring_index", F.col("whole_host"), F.lit("."), -F.col("labels")).alias("host"),
@@ -113,11 +119,13 @@ def judge_urls(
     """
     with working_tables(pages.sparkSession, "urls") as keep:
         entries = materialize(_entries(rules, blocked_urls), "entries")
-        possible = _questions(pages, entries).where(BlockedBloomFilter(entries.select(*_ENTRY), max_blocks).might_hold())
+        bloom = BlockedBloomFilter(entries.select(*_ENTRY), max_blocks)
+        possible = _questions(pages, entries).where(bloom.might_hold())
         hits = possible.join(broadcast_if_small(entries.hint("shuffle_hash")), _ENTRY)
         rule = F.when(~F.col("exact"), F.concat("host", "path"))
         best = F.max(F.struct(F.length(rule).alias("length"), "blocks", rule.alias("rule"))).alias("best")
         decided = keep(hits.groupBy("url").agg(best).select("url", "best.rule", F.col("best.blocks").alias("verdict")))
     url = F.col("url")
     parsed = pages.withColumns({"host": host_of(url), "path": path_of(url)})
-    return attach(parsed, url, lookup(decided)).withColumn("verdict", F.when(F.col("verdict"), "block").otherwise("allow"))
+    verdict = F.when(F.col("verdict"), "block").otherwise("allow")
+    return attach(parsed, url, lookup(decided)).withColumn("verdict", verdict)

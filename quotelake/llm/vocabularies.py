@@ -25,7 +25,9 @@ MAX_REMEMBERED_IDS = 16_000_000
 _SPACE_MARK = "▁"
 # The split pattern and the normalizers of the tokenizers that drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_WORD_NORMALIZERS = [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}
+]
 
 
 def _cut_texts(texts: pa.Array, at_spaces: bool) -> Words:

@@ -33,6 +33,7 @@ from quotelake.sources import filesystem
 _SKIPPABLE_FRAME, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _PAIR, _FOOTER = "<II", "<IBI"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _FRAMES_PER_READ = 16
 
@@ -55,8 +56,7 @@ _RECORD = pa.schema(
 def format_record(page: dict, date: str) -> bytes:
     """A response record; or a revisit, which has the HTTP header only, if the page refers to another record."""
     revisit = page["refers_to_record"] is not None
-    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['size']}\r\n\r\n".encode()
-    block += b"" if revisit else page["payload"]
+    block = _HTTP_HEADER % page["size"] + (b"" if revisit else page["payload"])
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": f"<{page['record_id']}>",
@@ -204,7 +204,8 @@ class Archive:
                     for place in wanted["places"].as_py():
                         if place["frame"] != number:
                             number = place["frame"]
-                            frame = zstandard.decompress(bundle.read_at(bounds[number + 1] - bounds[number], bounds[number]))
+                            start, end = bounds[number : number + 2]
+                            frame = zstandard.decompress(bundle.read_at(end - start, start))
                         records.append(parse_record(frame[place["offset"] : place["offset"] + place["length"]]))
                 yield pa.RecordBatch.from_pylist(records, _RECORD)
 
@@ -221,6 +222,8 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
         records = keep(records)
     revisits = records.where(F.col("record_type") == "revisit").drop(*columns)
     responses = records.where(F.col("record_type") == "response")
-    targets = responses.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *columns)
+    targets = responses.select(
+        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *columns
+    )
     resolved = revisits.join(targets.dropDuplicates(["refers_to_record"]).hint("rebalance"), "refers_to_record", "left")
     return responses.unionByName(resolved, allowMissingColumns=True)

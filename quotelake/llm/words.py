@@ -107,7 +107,8 @@ class Words:
         sizes = self.ends - self.starts
         hashes, unfinished = sizes.astype(np.uint64) * _ODD, slice(None)
         for done in range(0, _LONGEST_VECTORIZED_WORD, 8):
-            part = eight_bytes_from[self.starts[unfinished] + done] & _LOW_BYTES[np.minimum(sizes[unfinished] - done, 8)]
+            part = eight_bytes_from[self.starts[unfinished] + done]
+            part &= _LOW_BYTES[np.minimum(sizes[unfinished] - done, 8)]
             hashes[unfinished] = mix(hashes[unfinished] ^ part)
             unfinished = np.flatnonzero(sizes > done + 8)
         for word in unfinished:
@@ -117,7 +118,8 @@ class Words:
     def strings(self, chosen: np.ndarray) -> list[str]:
         """The ``chosen`` words as Python strings."""
         sizes = self.ends[chosen] - self.starts[chosen]
-        return binary_array(self.data[ranges(self.starts[chosen], sizes)], bounds_of(sizes)).view(pa.string()).to_pylist()
+        joined = self.data[ranges(self.starts[chosen], sizes)]
+        return binary_array(joined, bounds_of(sizes)).view(pa.string()).to_pylist()
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> Words:

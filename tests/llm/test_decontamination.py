@@ -16,7 +16,10 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 def test_the_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
     chooser = random.Random(radius)
     items = [chooser.getrandbits(64) for _ in range(20)]
-    probes = [bits ^ sum(1 << bit for bit in chooser.sample(range(64), radius + n % 3 - 1)) for bits in items for n in range(30)]
+    probes = [
+        bits ^ sum(1 << bit
+        for bit in chooser.sample(range(64), radius + n % 3 - 1)) for bits in items for n in range(30)
+    ]
 
     def table(values: list[int], name: str):
         rows = [(number, 7, value - (value >> 63 << 64)) for number, value in enumerate(values)]
@@ -29,7 +32,9 @@ def test_the_blocks_find_every_fingerprint_within_the_radius_once(spark, radius)
 
 def test_planted_passages_are_flagged_and_odd_rows_are_not(spark):
     long, short = prose(1, 80), prose(2, 8)
-    items = [(1, " ".join(long)), (3, " ".join(short)), (2, " ".join(short) + "?"), (4, None), (5, "!"), (6, "Tiny item")]
+    items = [
+        (1, " ".join(long)), (3, " ".join(short)), (2, " ".join(short) + "?"), (4, None), (5, "!"), (6, "Tiny item")
+    ]
     leaks = {
         " ".join(prose(3, 20_000) + long + prose(4, 50)): (1, 1),
         ", ".join(long).upper(): (1, 1),
@@ -40,11 +45,15 @@ def test_planted_passages_are_flagged_and_odd_rows_are_not(spark):
     }
     clean = [*ODD_TEXTS, " ".join(long[:35] + prose(8, 60)), " ".join(reversed(long)), "a tiny item in a longer text"]
     texts = [*leaks, *clean, *leaks]
-    rows = documents(spark, texts, [None, 1, 1, *range(len(texts) - 3)]).withColumns({"key": F.lit(0), "item_id": F.lit("x")})
+    rows = documents(spark, texts, [None, 1, 1, *range(len(texts) - 3)]).withColumns(
+        {"key": F.lit(0), "item_id": F.lit("x")}
+    )
     flagged = flag_contaminated(rows, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert len(flagged) == len(texts)
     for row in flagged:
-        assert (row.contaminated, row.n_items, row.item_id, row.key) == (row.text in leaks, *leaks.get(row.text, (0, None)), 0)
+        assert (row.contaminated, row.n_items, row.item_id, row.key) == (
+            row.text in leaks, *leaks.get(row.text, (0, None)), 0
+        )
         assert not row.contaminated or (0.85 < row.similarity < 1 if "changed" in row.text else row.similarity == 1)
 
 

@@ -31,14 +31,21 @@ def test_close_vectors_meet_in_a_home_cell_and_far_cells_are_spared():
 @pytest.mark.parametrize("tile_rows", [2048, 25])
 def test_links_and_groups_equal_brute_force(spark, tile_rows):
     random = np.random.default_rng(1)
-    vectors = [*random.normal(size=(250, 5)), *(1 + random.normal(size=(120, 5)) / 4), *[np.ones(5)] * 30, *random.normal(size=(20, 2))]
+    vectors = [
+        *random.normal(size=(250, 5)),
+        *(1 + random.normal(size=(120, 5)) / 4),
+        *[np.ones(5)] * 30,
+        *random.normal(size=(20, 2)),
+    ]
     rows = [(n, np.float32(vector).tolist(), int(n % 5 == 0)) for n, vector in enumerate(vectors)]
     links = [
         (a, b)
         for (a, x, own), (b, y, other) in combinations(rows, 2)
         if own == other and len(x) == len(y) and unit(np.array(x)) @ unit(np.array(y)) >= 0.93
     ]
-    odd = [None, [], [0.0] * 5, [1.0, None, 1.0, 1.0, 1.0], [float("nan")] * 5, [float("inf")] * 5, [float("-inf")] * 5] * 2
+    odd = [
+        None, [], [0.0] * 5, [1.0, None, 1.0, 1.0, 1.0], [float("nan")] * 5, [float("inf")] * 5, [float("-inf")] * 5
+    ] * 2
     rows += [(1000 + n, vector, 0) for n, vector in enumerate(odd)] + [(2000, [1.0] * 5, None), (2001, [1.0] * 5, None)]
     degrees = np.bincount(np.ravel(links), minlength=2002)
     expected = {n: (degrees[n], root, n == root) for n, root in components([row[0] for row in rows], links).items()}

@@ -22,7 +22,9 @@ def expected_groups(texts: dict[int, str | None], size: int) -> dict[int, tuple[
         for (a, one), (b, other) in combinations(sets.items(), 2)
         if (common := len(one & other)) and 100 * common >= 80 * (len(one) + len(other) - common)
     ]
-    return {doc_id: (len(sets[doc_id]), root, root == doc_id) for doc_id, root in components(list(texts), links).items()}
+    return {
+        doc_id: (len(sets[doc_id]), root, root == doc_id) for doc_id, root in components(list(texts), links).items()
+    }
 
 
 def edited(words: list[str], seed: int, edits: int) -> str:
@@ -32,7 +34,9 @@ def edited(words: list[str], seed: int, edits: int) -> str:
 
 def test_groups_equal_brute_force_around_the_threshold_and_in_crowds(spark):
     base, chain = prose(0, 103), prose(1, 400)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", " ".join(base), " ".join(base[:83]), " ".join(base[21:]), " ".join(base).upper()]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS, "ONE", " ".join(base), " ".join(base[:83]), " ".join(base[21:]), " ".join(base).upper()
+    ]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 8)]
     texts += [edited(prose(2, 120), seed, 1 + seed % 4) for seed in range(200)]
     texts += [" ".join(prose(3, 60) + prose(seed, 25)) for seed in range(10, 110)]

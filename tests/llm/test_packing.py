@@ -54,7 +54,9 @@ def test_documents_come_back_from_the_assembled_sequences(spark):
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *[" ".join(prose(n, n)) for n in range(40)]]
     ids = [None, *range(1, len(texts))]
     packed = pack_pieces(cut_into_pieces(documents(spark, texts, ids), queries.PACKING_TOKENIZER, 64), 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()
+    }
     restored, pieces = defaultdict(list), packed.orderBy("piece").collect()
     for row in pieces:
         assert row.start == len(restored[row.doc_id]) == 64 * row.piece

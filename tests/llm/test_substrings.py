@@ -56,5 +56,7 @@ def test_odd_ids_and_clashing_columns(spark):
 def test_the_query_digests_the_kept_words_of_the_sample(spark, sample_root):
     data_dir = f"{sample_root}/sf0.01"
     texts = dict(queries.read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
-    digests = {doc_id: hashlib.sha256(" ".join(kept).encode()).hexdigest() for doc_id, kept in kept_words(texts, 20).items()}
+    digests = {
+        doc_id: hashlib.sha256(" ".join(kept).encode()).hexdigest() for doc_id, kept in kept_words(texts, 20).items()
+    }
     assert dict(queries.repeated_passages(spark, data_dir).select("doc_id", "kept_sha256").collect()) == digests

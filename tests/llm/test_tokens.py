@@ -49,7 +49,9 @@ def test_spliced_counts_are_exact_also_where_overlaps_must_widen(spark, file):
     random = np.random.default_rng(0)
     texts = [*ODD_TEXTS[:-1], " ".join(prose(0, 3000)), "go " * 90 + "a" * 333 + " " * 150 + "on " * 90, "z" * 700]
     texts += ["".join(random.choice(PARTS, 400 + n)) for n in range(12)] + ["ab " * n for n in range(30, 40)]
-    rows = documents(spark, texts * 2, [None, 1] * len(texts)).withColumns({"n_tokens": F.lit("clash"), "key": F.lit(1)})
+    rows = documents(spark, texts * 2, [None, 1] * len(texts)).withColumns(
+        {"n_tokens": F.lit("clash"), "key": F.lit(1)}
+    )
     counted = count_tokens(rows, file, chunk_size=100, overlap=8).collect()
     expected = dict(zip(texts, map(len, library_ids(file, texts))))
     assert len(counted) == 2 * len(texts)

@@ -32,10 +32,19 @@ def test_the_filter_holds_every_entry_and_few_others(spark):
 def test_verdicts_equal_a_scan_of_all_rules_even_with_a_saturated_filter(spark, max_blocks):
     rules = [*queries.URL_RULES, ("com", "/", "allow"), ("tie.org", "/", "allow"), ("tie.org", "/", "block")]
     rules += [(f"site{n}.org", "/a" * (n % 3), "block") for n in range(200)]
-    hosts = ["com", "Example.COM", "www.example.com", "a.www.example.com", "badexample.com", "x.net", "É.NET", "x.net:80"]
+    hosts = [
+        "com", "Example.COM", "www.example.com", "a.www.example.com", "badexample.com", "x.net", "É.NET", "x.net:80"
+    ]
     hosts += ["", ".net", "tie.org", *[f"m.site{n}.org" for n in range(190, 210)]]
     paths = ["", "/", "/en", "/en/1?x=/fr/", "/EN/", "/fr/\n", "/a/a", "?/en/", "#/es/", "/es/http://com/"]
-    urls = [None, "", "example.com/en/", "://com/", "http://com/" + "x" * 100_000, *[f"http://{h}{p}" for h in hosts for p in paths]]
+    urls = [
+        None,
+        "",
+        "example.com/en/",
+        "://com/",
+        "http://com/" + "x" * 100_000,
+        *[f"http://{h}{p}" for h in hosts for p in paths],
+    ]
     pages = spark.createDataFrame([(url, "clash", 7) for url in urls * 2], "url string, rule string, exact int")
     listed = spark.createDataFrame([*rules, (None, "/", "block"), ("org", "/", None)], RULES)
     result = judge_urls(pages, listed, max_blocks=max_blocks).collect()
@@ -45,7 +54,9 @@ def test_verdicts_equal_a_scan_of_all_rules_even_with_a_saturated_filter(spark,
 
 
 def test_listed_urls_block_their_other_spellings_unless_a_rule_decides(spark):
-    listed = spark.createDataFrame([("http://bad.org",), ("https://bad.org/x?a=1",), ("http://a.com/x",), (None,)], "url string")
+    listed = spark.createDataFrame(
+        [("http://bad.org",), ("https://bad.org/x?a=1",), ("http://a.com/x",), (None,)], "url string"
+    )
     verdicts = {
         "HTTPS://me@Bad.ORG.:443/#top": "block",
         "http://bad.org/x?a=1#b": "block",

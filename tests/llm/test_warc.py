@@ -15,7 +15,10 @@ from tests.llm.corpora import ODD_TEXTS
 
 LARGE, SMALL = "é" * 500, "é" * 499 + "e"
 PAGES = [
-    *[(n, f"http://example.org/{n}", html) for n, html in enumerate([*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", "long " * 400_000])],
+    *[
+        (n, f"http://example.org/{n}", html)
+        for n, html in enumerate([*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", "long " * 400_000])
+    ],
     *[(n, None, LARGE) for n in (21, 20, None, 23, 23, 21)],
     *[(n, "http://example.org/a b\r\nInjected: é", SMALL) for n in (30, 31)],
     *[(n, "", f"page {n} " * 50) for n in range(100, 200)],

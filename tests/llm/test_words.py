@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 from quotelake.llm.words import slice_bounds, split_words
 from tests.llm.corpora import words_of
 
-TEXTS = st.lists(st.none() | st.text("aAZ[@é😀\x00\x1f\x08\x0e \t\n\x0b\x0c\r", max_size=60) | st.text("ab", max_size=70))
+TEXTS = st.lists(
+    st.none() | st.text("aAZ[@é😀\x00\x1f\x08\x0e \t\n\x0b\x0c\r", max_size=60) | st.text("ab", max_size=70)
+)
 
 
 @settings(deadline=None)

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.frames import one_row_per_id, spread, working_tables
+from quotelake.llm.frames import one_row_per_id, working_tables
+from quotelake.llm.tiles import map_tiles, merge
 from quotelake.llm.words import bounds_of, list_array
 from quotelake.operators.components import connected_components
 from quotelake.operators.joins import lookup
@@ -88,34 +89,6 @@ def _cell_members(points: DataFrame, radius: float, tile_rows: int) -> DataFrame
     return members.withColumn("at_home", F.col("rank") == 0).drop("rank")
 
 
-def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
-    """Cut a cell's residents and guests into blocks. A tile pairs a block of residents with itself or a later one."""
-    cell = ["label", "dimension", "cell"]
-    sizes = members.groupBy(*cell).agg(
-        F.ceil(F.count_if("at_home") / tile_rows).alias("homes"), F.ceil(
-            F.count_if(~F.col("at_home")) / tile_rows
-        ).alias("guests")
-    )
-    homes, guests, draw = F.col("homes"), F.col("guests"), F.xxhash64("point")
-    sized = members.join(lookup(sizes.where(homes > 0)), cell)
-    blocked = sized.withColumn(
-        "block", F.when(F.col("at_home"), F.pmod(draw, homes)).otherwise(homes + F.pmod(draw, guests))
-    )
-    partners = F.sequence(F.lit(0).cast("long"), F.when(F.col("at_home"), homes + guests).otherwise(homes) - 1)
-    paired = blocked.withColumn("partner", F.explode(partners))
-    return paired.withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
-
-
-def _merge(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The roots of a union-find forest after linking ``left`` with ``right``."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = left[apart], right[apart]
-        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
-
-
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked point of a tile: how many vectors it links with, and its component's root there."""
     vectors = _unit_vectors(tile["embedding"])
@@ -130,7 +103,7 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
             left, right = left[left < right], right[left < right]
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
-        roots = _merge(roots, left, right)
+        roots = merge(roots, left, right)
     return pa.table({"point": points, "links": links, "root": points[roots]}).filter(links > 0)
 
 
@@ -159,10 +132,9 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93, tile_rows: int
         def join_tile(tile: pa.Table) -> pa.Table:
             return _join_tile(tile, threshold)
 
-        tiles = _tiles(_cell_members(points, max(2 - 2 * threshold, 0) ** 0.5, tile_rows), tile_rows)
-        keys = ("label", "dimension", "cell", "first", "second")
-        joined = spread(tiles, *keys).groupBy(*keys).applyInArrow(join_tile, "point long, links long, root long")
-        joined = materialize(joined, "links")
+        members = _cell_members(points, max(2 - 2 * threshold, 0) ** 0.5, tile_rows)
+        cell, schema = ["label", "dimension", "cell"], "point long, links long, root long"
+        joined = materialize(map_tiles(members, cell, "point", F.lit(1 / tile_rows), join_tile, schema), "links")
 
         degrees = joined.groupBy("point").agg(F.sum("links").alias("links"))
         roots = connected_components(joined, "point", "root").toDF("point", "root")

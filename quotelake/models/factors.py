@@ -1,8 +1,8 @@
 """The strongest common patterns in all tickers' daily returns.
 
 They are the top right singular vectors of the matrix A of tickers by dates. Tasks multiply their own
-tickers' share of AᵀA with a basis, and Spark adds the shares up. What is then decomposed in one
-place has a row per date, and doesn't grow with the number of tickers.
+tickers' share of AᵀA with a narrow block of directions, and Spark adds the shares up. Each product
+widens a block Krylov space, until the factors found in it have settled or it spans all dates.
 """
 
 from __future__ import annotations
@@ -21,19 +21,19 @@ from quotelake.operators.histories import Histories, pack
 from quotelake.runtime import materialize
 
 _SCHEMA = pa.schema({"factor": pa.int32(), "date": pa.date32(), "loading": pa.float64(), "captured": pa.float64()})
-_MAX_PASSES = 100
+_TOLERANCE = 1e-3
 
 
-def _multiply(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray | None) -> np.ndarray:
-    """AᵀA times ``basis``, or AᵀA itself without one."""
+def _multiply(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """AᵀA times ``basis``."""
     shared = vectors.sparkSession.sparkContext.broadcast(basis)
-    width = len(calendar) if basis is None else basis.shape[1]
+    width = basis.shape[1]
 
     def own_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = np.zeros((len(calendar), width))
         for histories in Histories.each(batches):
             for block in dense_blocks(histories, calendar):
-                share += block.T @ (block if shared.value is None else block @ shared.value)
+                share += block.T @ (block @ shared.value)
         used = np.flatnonzero(share.any(axis=1))
         rows = pa.ListArray.from_arrays(np.arange(len(used) + 1, dtype=np.int32) * width, share[used].ravel())
         yield pa.record_batch({"place": used, "share": rows})
@@ -52,19 +52,21 @@ def _strongest(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarra
     return values[kept], directions[:, kept]
 
 
-def _subspace_iteration(vectors: DataFrame, calendar: np.ndarray, count: int, width: int = 64):
-    """For a calendar too long for AᵀA to be held: refine a narrow basis, one pass over the tickers at a time."""
-    product = np.random.default_rng(0).standard_normal((len(calendar), min(width, len(calendar))))
-    for _ in range(_MAX_PASSES):
-        basis, _ = np.linalg.qr(product)
-        product = _multiply(vectors, calendar, basis)
-        values, mix = _strongest(basis.T @ product, count)
-        if np.all(np.linalg.norm(product @ mix - basis @ mix * values, axis=0) <= 1e-3 * values):
+def _block_lanczos(vectors: DataFrame, calendar: np.ndarray, count: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The strongest eigenpairs of AᵀA, with one pass over the tickers for each ``width`` directions."""
+    basis = products = np.zeros((len(calendar), 0))
+    block = np.random.default_rng(0).standard_normal((len(calendar), width))
+    while True:
+        directions = np.linalg.qr(np.hstack([basis, block]))[0][:, basis.shape[1] :]
+        block = _multiply(vectors, calendar, directions)
+        basis, products = np.hstack([basis, directions]), np.hstack([products, block])
+        values, mix = _strongest(basis.T @ products, count)
+        residuals = np.linalg.norm(products @ mix - basis @ mix * values, axis=0)
+        if basis.shape[1] == len(calendar) or np.all(residuals <= _TOLERANCE * values):
             return values, basis @ mix
-    raise ArithmeticError(f"The factors didn't settle within {_MAX_PASSES} passes.")
 
 
-def market_factors(returns: DataFrame, count: int = 3, limit: float = 0.2, max_direct_days: int = 3000) -> DataFrame:
+def market_factors(returns: DataFrame, count: int = 3, limit: float = 0.2, width: int = 64) -> DataFrame:
     """Each factor's ``loading`` on every date that has a return, and how much of all unit vectors it ``captured``."""
     spark = returns.sparkSession
     vectors = materialize(pack(limited_moves(returns, F.col("log_return"), limit), "move"), "vectors")
@@ -72,10 +74,7 @@ def market_factors(returns: DataFrame, count: int = 3, limit: float = 0.2, max_d
     calendar = np.sort(days.toArrow()[0].to_numpy())
     if len(calendar) == 0:
         return spark.createDataFrame(_SCHEMA.empty_table())
-    if len(calendar) <= max_direct_days:
-        captured, loadings = _strongest(_multiply(vectors, calendar, None), count)
-    else:
-        captured, loadings = _subspace_iteration(vectors, calendar, count)
+    captured, loadings = _block_lanczos(vectors, calendar, count, max(width, count))
     loadings = loadings * np.where(loadings.sum(axis=0) < 0, -1, 1)
     columns = [
         np.repeat(np.arange(len(captured), dtype=np.int32) + 1, len(calendar)),

@@ -23,7 +23,7 @@ from quotelake.functions.numeric import clamp, ratio
 from quotelake.operators.medians import exact_median
 from quotelake.operators.series import with_returns
 from quotelake.operators.windows import by_date, calendar_days, days_later, so_far
-from quotelake.runtime import materialize
+from quotelake.runtime import materialize, store_report
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,11 @@ class Evaluated:
         log.info("%s on held-out rows: %s", name, scores)
         return cls(predictions, scores)
 
+    def store_scores(self, path: str) -> DataFrame:
+        """Write the scores to a new table at ``path``, and return the predictions."""
+        store_report(self.predictions.sparkSession, self.scores, path)
+        return self.predictions
+
 
 def _split(weeks: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """Training and held-out weeks. A week whose outcome falls on or after the cutoff isn't trained on."""
@@ -56,11 +61,12 @@ def _split(weeks: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
 def _fit(
     estimator: LinearRegression | LogisticRegression, training: DataFrame, features: Sequence[Column], label: Column
 ) -> Column:
-    """The fitted linear score as an expression; 0, meaning "no change", if there is too little to learn from."""
+    """The fitted linear score as an expression; 0, meaning "no change", unless two outcomes differ."""
     vector = array_to_vector(F.array(*features))
     examples = training.select(vector.alias("features"), label.cast("double").alias("label"))
     rows, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if rows < 10 * len(features) or lowest == highest:
+    if lowest == highest:
+        log.warning("No model is fitted: the %d training rows have no two different outcomes.", rows)
         return F.lit(0.0)
     model = estimator.fit(examples)
     terms = [float(weight) * feature for weight, feature in zip(model.coefficients, features, strict=True)]

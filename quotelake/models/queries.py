@@ -10,25 +10,32 @@ from pyspark.sql import functions as F
 from quotelake.models import clusters, cointegration, factors, forecasts, gap_fill, garch, regimes
 from quotelake.models.similarity import NeighbourSearch
 from quotelake.models.vectors import limited_moves, unit_vectors
+from quotelake.runtime import scratch_folder
 from quotelake.sources.tables import read_closes, read_closes_and_readings, read_readings, read_returns
 
 # Forecasts learn from what was known before this day, and are judged on the weeks from then on.
 TRAINING_CUTOFF = date(2024, 10, 1)
 
 
+def _reported(result: forecasts.Evaluated, name: str) -> DataFrame:
+    return result.store_scores(f"{scratch_folder(result.predictions.sparkSession, name)}/scores")
+
+
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of next week's turbulence for the weeks after the cutoff, beside what happened."""
-    return forecasts.forecast_volatility(read_closes_and_readings(spark, data_dir), TRAINING_CUTOFF).predictions
+    rows = read_closes_and_readings(spark, data_dir)
+    return _reported(forecasts.forecast_volatility(rows, TRAINING_CUTOFF), "volatility")
 
 
 def outperformance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's chance of beating the market in the weeks after the cutoff, beside whether it did."""
-    return forecasts.classify_outperformance(read_closes_and_readings(spark, data_dir), TRAINING_CUTOFF).predictions
+    rows = read_closes_and_readings(spark, data_dir)
+    return _reported(forecasts.classify_outperformance(rows, TRAINING_CUTOFF), "outperformance")
 
 
 def interest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of next week's search interest for the weeks after the cutoff, beside what happened."""
-    return forecasts.forecast_interest(read_readings(spark, data_dir), TRAINING_CUTOFF).predictions
+    return _reported(forecasts.forecast_interest(read_readings(spark, data_dir), TRAINING_CUTOFF), "interest")
 
 
 def interest_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +50,7 @@ def completed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of hidden closes, beside plain interpolation and the truth."""
-    return gap_fill.evaluate_on_hidden(read_closes(spark, data_dir)).predictions
+    return _reported(gap_fill.evaluate_on_hidden(read_closes(spark, data_dir)), "gap-fill")
 
 
 def ticker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +76,7 @@ def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ticker with 30 returns or more, up to five others whose returns have a cosine of at least 0.7."""
     moves = limited_moves(read_returns(spark, data_dir), F.col("log_return"), limit=0.2)
-    return NeighbourSearch().run(unit_vectors(moves, min_days=30))
+    return NeighbourSearch().nearest(unit_vectors(moves, min_days=30))
 
 
 def cointegrated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

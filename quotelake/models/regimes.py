@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.functions.numeric import clamp
 from quotelake.operators.histories import Histories, map_histories
 from quotelake.operators.series import with_returns
+from quotelake.operators.windows import calendar_days
 
 _SPELL = schemas.schema(
     ticker=schemas.STRING,
@@ -26,7 +27,8 @@ _SPELL = schemas.schema(
     **dict.fromkeys(["volatility", "mean_interest", "confidence"], schemas.DOUBLE),
 )
 
-_ITERATIONS = 12
+# A ticker's fit has settled once a pass changes its log likelihood by less than this.
+_TOLERANCE = 0.02
 # Returns are capped at this many times the ticker's mean absolute return, so a bad quote makes no regime.
 _LARGEST_MOVE = 5.0
 # What is believed before any data, and how many days of data that belief is worth.
@@ -83,7 +85,10 @@ def _smooth(histories: Histories, odds: np.ndarray, up: np.ndarray, down: np.nda
 
 
 def _turbulence(histories: Histories) -> np.ndarray:
-    """Each day's chance of the turbulent state, by expectation-maximisation for all tickers at once."""
+    """Each day's chance of the turbulent state, by expectation-maximisation for all tickers at once.
+
+    A ticker keeps its parameters once it has settled, so its result doesn't depend on the others in its batch.
+    """
     squares, interest, read = _observations(histories)
     tickers, owners = len(histories.lengths), histories.owners
     variances, levels = np.outer(_PRIOR_VARIANCES, np.ones(tickers)), np.zeros((2, tickers))
@@ -92,20 +97,25 @@ def _turbulence(histories: Histories) -> np.ndarray:
     def by_state(values: np.ndarray | float, chance: np.ndarray) -> np.ndarray:
         return np.array([histories.totals(values * (1 - chance)), histories.totals(values * chance)])
 
-    for _ in range(_ITERATIONS):
+    evidence, moving = np.full(tickers, np.inf), np.ones(tickers, bool)
+    while moving.any():
         misfit_0, misfit_1 = (
             np.log(variance)[owners] + squares / variance[owners] + read * (interest - level[owners]) ** 2
             for variance, level in zip(variances, levels, strict=True)
         )
         odds = np.exp(np.clip((misfit_0 - misfit_1) / 2, -25, 25))
         chance, ups, downs, gained = _smooth(histories, odds, up, down)
+        before, evidence = evidence, gained + histories.totals(squares + interest**2 - misfit_0) / 2
+        moving &= np.abs(evidence - before) >= _TOLERANCE
         days = by_state(1.0, chance)
         prior_squares = _PRIOR_VARIANCE_DAYS * _PRIOR_VARIANCES[:, None]
-        variances = (by_state(squares, chance) + prior_squares) / (days + _PRIOR_VARIANCE_DAYS)
-        levels = by_state(interest, chance) / (by_state(read, chance) + 1)
-        up, down = (np.array([ups, downs]) + _PRIOR_SWITCH_DAYS * _PRIOR_SWITCH_RATE) / (days + _PRIOR_SWITCH_DAYS)
+        refitted = [
+            (by_state(squares, chance) + prior_squares) / (days + _PRIOR_VARIANCE_DAYS),
+            by_state(interest, chance) / (by_state(read, chance) + 1),
+            (np.array([ups, downs]) + _PRIOR_SWITCH_DAYS * _PRIOR_SWITCH_RATE) / (days + _PRIOR_SWITCH_DAYS),
+        ]
+        variances, levels, (up, down) = np.where(moving, refitted, [variances, levels, (up, down)])
 
-    evidence = gained + histories.totals(squares + interest**2 - misfit_0) / 2
     has_regimes = (evidence >= _MIN_EVIDENCE) & (histories.totals(squares) > 0)
     turbulent = np.where((variances[1] >= variances[0])[owners], chance, 1 - chance)
     return np.where(has_regimes[owners], np.clip(turbulent, 0, 1), 0.0)
@@ -139,7 +149,13 @@ def regime_spells(rows: DataFrame, outlier: float = 0.25) -> DataFrame:
 
     ``volatility`` is annualised from the spell's returns, limited to ``outlier``. ``confidence`` is
     the mean chance of the named regime. A ticker without evidence of two regimes has one calm spell.
+    A reading counts for the last return of the week that it describes, so one dated on a Sunday also
+    serves a ticker that is quoted on weekdays only.
     """
-    days = with_returns(rows).where(F.col("log_return").isNotNull())
+    has_return = F.col("log_return").isNotNull()
+    last_return = F.max(F.when(has_return, F.col("date"))).over(calendar_days(-6, 0))
+    attached = with_returns(rows).withColumn("last_return", last_return)
+    days = attached.withColumn("g_trend", F.avg("g_trend").over(Window.partitionBy("ticker", "last_return")))
+    days = days.where(has_return)
     observed = days.withColumns({"move": clamp(F.col("log_return"), -outlier, outlier), "interest": F.log("g_trend")})
     return map_histories(observed, ["move", "interest", "g_trend"], _spells, _SPELL)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +9,7 @@ from quotelake.functions.numeric import ratio
 from quotelake.functions.parsing import MISSING_PRICE, parse_date, parse_number
 from quotelake.operators.windows import by_date
 from quotelake.plans.ingest import file_uses
-from quotelake.runtime import materialize
-
-log = logging.getLogger(__name__)
+from quotelake.runtime import materialize, store_report
 
 REJECTION_REASONS = ("bad_date", "repeated_date", "missing_price", "bad_price")
 _UPLOADED_DAY = ["file_name", "upload_id", "date_text"]
@@ -44,13 +40,13 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 def quarantine(lines: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
     """Sort all lines into ``rejected=true`` and ``rejected=false`` below ``path``, in one pass.
 
-    Returns the rejected lines as stored and their number per reason.
+    Returns the rejected lines as stored and their number per reason, which is also stored in ``_counts``.
     """
     verdicts = judge_lines(lines).withColumn("rejected", F.col("reason").isNotNull())
     verdicts.write.partitionBy("rejected").parquet(path)
     rejected = lines.sparkSession.read.schema(verdicts.schema).parquet(path).where("rejected").drop("rejected")
     counts = dict.fromkeys(REJECTION_REASONS, 0) | dict(rejected.groupBy("reason").count().collect())
-    log.info("Quarantined %s in %s", counts, path)
+    store_report(lines.sparkSession, counts, f"{path}/_counts")
     return rejected, counts
 
 

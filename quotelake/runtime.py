@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from quotelake.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -84,6 +87,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
+def store_report(spark: SparkSession, figures: Mapping[str, float | None], path: str) -> None:
+    """Write a job's figures as a new table of ``(figure, value)``, and say where it is."""
+    entries = [F.struct(F.lit(name), F.lit(value).cast("double")) for name, value in figures.items()]
+    spark.range(1, numPartitions=1).select(F.inline(F.array(*entries))).toDF("figure", "value").write.parquet(path)
+    log.warning("Report %s is stored in %s", dict(figures), path)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -202,10 +203,10 @@ def test_garch_is_at_least_as_likely_as_the_whole_grid(spark, awkward_dir):
         assert fit.log_likelihood >= max(grid) - 1e-9
 
 
-@pytest.mark.parametrize("max_direct_days", [3000, 10], ids=["direct", "by iteration"])
-def test_factors_are_the_top_singular_vectors(spark, awkward_dir, max_direct_days):
+@pytest.mark.parametrize("width", [64, 8])
+def test_factors_are_the_top_singular_vectors(spark, awkward_dir, width):
     returns = tables.read_returns(spark, awkward_dir)
-    matrix, result = _unit_matrix(returns), factors.market_factors(returns, max_direct_days=max_direct_days).toPandas()
+    matrix, result = _unit_matrix(returns), factors.market_factors(returns, width=width).toPandas()
     loadings = result.pivot(index="date", columns="factor", values="loading").loc[matrix.columns].to_numpy()
     captured = result.groupby("factor").captured.first().to_numpy()
     assert len(result) == 3 * matrix.shape[1] and (loadings.sum(axis=0) >= 0).all()
@@ -228,7 +229,7 @@ def test_neighbours_are_found_across_buckets_tiles_and_crowds_of_copies(spark):
     moves |= {f"COPY{n}": themes[0] for n in range(120)} | {"FLAT": np.zeros(80), "SHORT": themes[1][:29]}
     returns = series.returns(_walks(spark, moves))
     search = NeighbourSearch(bucket_size=32, tile_size=16)
-    found = search.run(unit_vectors(limited_moves(returns, F.col("log_return"), 0.2), min_days=30)).toPandas()
+    found = search.nearest(unit_vectors(limited_moves(returns, F.col("log_return"), 0.2), min_days=30)).toPandas()
 
     matrix = _unit_matrix(returns, min_days=30)
     cosines = (matrix @ matrix.T).mask(np.eye(len(matrix), dtype=bool))
@@ -269,6 +270,42 @@ def test_a_planted_pair_is_found_despite_a_spike_and_a_change_of_unit(spark):
     assert pair.half_life_days == pytest.approx(math.log(0.5) / math.log(1 - pair.reversion_speed))
 
 
+def test_a_family_gives_all_of_its_pairs_beside_exact_copies(spark):
+    rng = np.random.default_rng(10)
+    walk = np.cumsum(rng.normal(0.002, 0.04, 400))
+    levels = {f"T{n:02}": walk + rng.normal(0, 0.01, 400) for n in range(30)}
+    levels |= {f"U{n}": levels["T00"] for n in range(11)}
+    pairs = cointegration.cointegrated_pairs(prices_of(spark, **{t: np.exp(own).tolist() for t, own in levels.items()}))
+    expected = [(f"T{a:02}", f"T{b:02}", 12 if a == 0 else 1, 1) for a in range(30) for b in range(a + 1, 30)]
+    assert rows_of(pairs, "ticker", "other_ticker", "copies", "other_copies") == expected
+
+
+def test_sunday_readings_count_for_a_ticker_that_is_quoted_on_weekdays_only(spark):
+    closes = frame(spark, schemas.SILVER_PRICES, [("A", day(n), 1.0 + n % 2 / 100) for n in range(21) if n % 7 < 5])
+    readings = frame(spark, schemas.SILVER_TRENDS, [("A", day(n), n) for n in (-1, 6, 13, 20, 27)])
+    spells = regimes.regime_spells(series.closes_and_readings(closes, readings))
+    assert rows_of(spells, "return_count", "mean_interest") == [(12, 13.0)]
+
+
+def test_a_forecast_is_fitted_to_a_few_weeks_and_warns_if_they_are_all_alike(spark, caplog):
+    swinging = frame(spark, schemas.SILVER_TRENDS, [("A", day(7 * n), 20 + 40 * (n % 2)) for n in range(12)])
+    assert forecasts.interest_outlook(swinging).first().predicted == pytest.approx(20, abs=2)
+    assert "No model" not in caplog.text
+    assert forecasts.interest_outlook(swinging.withColumn("g_trend", F.lit(50))).first().predicted == pytest.approx(50)
+    assert "No model" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "name", ["volatility_forecast", "outperformance_classifier", "interest_forecast", "learned_gap_fill"]
+)
+def test_held_out_scores_are_stored(spark, sample_root, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("*/scores"))
+    reports()[name](spark, f"{sample_root}/sf0.01")
+    [stored] = set(shared.glob("*/scores")) - earlier
+    assert all(value > 0 for _, value in rows_of(spark.read.parquet(str(stored))))
+
+
 def test_regimes_date_a_planted_storm_and_invent_none(spark):
     rng = np.random.default_rng(7)
     stormy = rng.normal(0, 1, 300) * np.where((np.arange(300) >= 120) & (np.arange(300) < 180), 0.06, 0.01)

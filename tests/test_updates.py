@@ -60,6 +60,7 @@ def test_every_line_is_accepted_or_rejected_once(spark, tmp_path):
     rejected, counts = quarantine(lines, str(tmp_path / "lines"))
 
     assert counts == {"bad_date": 1, "repeated_date": 1, "missing_price": 1, "bad_price": 1}
+    assert dict(rows_of(spark.read.parquet(str(tmp_path / "lines" / "_counts")))) == counts
     reasons = {3: "repeated_date", 4: "missing_price", 5: "bad_price", 6: "bad_date"}
     assert rows_of(rejected, "line_no", "reason") == list(reasons.items())
     accepted = spark.read.parquet(str(tmp_path / "lines" / "rejected=false"))

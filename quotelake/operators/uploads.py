@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.parsing import parse_date, parse_iso_date, parse_price, parse_trend
+from quotelake.runtime import materialize
 
-_FAN_OUT_SALTS = 32
+TICKERS_PER_TASK = 256
 
 
 def current_upload(lines: DataFrame) -> DataFrame:
@@ -74,13 +75,18 @@ def drops_missing() -> Column:
 def ticker_days(manifest: DataFrame, name_column: str, days: DataFrame) -> DataFrame:
     """The dated rows of every file, once for each ticker that names it in ``name_column``.
 
-    The join is salted by day, so a file that very many tickers share is copied out by many tasks.
+    The tickers of a file that very many share are dealt into groups, and each group gets its own copy of
+    the file's rows, so that many tasks copy it out. The manifest itself is never multiplied.
     """
-    uses = manifest.select(
-        "ticker",
-        "drop_flag",
-        F.col(name_column).alias("file_name"),
-        F.explode(F.sequence(F.lit(0), F.lit(_FAN_OUT_SALTS - 1))).alias("salt"),
-    )
-    salted = days.withColumn("salt", F.pmod(F.unix_date("date"), F.lit(_FAN_OUT_SALTS)))
-    return salted.join(uses, ["file_name", "salt"]).drop("file_name", "salt")
+    uses = manifest.select("ticker", "drop_flag", F.col(name_column).alias("file_name"))
+    dated = days.where(F.col("date").isNotNull())
+    groups = F.ceil(F.count("*") / TICKERS_PER_TASK).alias("groups")
+    shared = uses.groupBy("file_name").agg(groups).where(F.col("file_name").isNotNull() & (F.col("groups") > 1))
+    if shared.isEmpty():
+        return dated.join(uses, "file_name").drop("file_name")
+
+    shared, groups = materialize(shared, "shared-files"), F.coalesce("groups", F.lit(1))
+    dealt = uses.join(shared, "file_name", "left").withColumn("group", F.pmod(F.xxhash64("ticker"), groups))
+    every_group = F.explode(F.sequence(F.lit(0).cast("bigint"), groups - 1))
+    copied = dated.join(shared, "file_name", "left").withColumn("group", every_group)
+    return copied.drop("groups").join(dealt.drop("groups"), ["file_name", "group"]).drop("file_name", "group")

@@ -6,11 +6,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.analytics import queries as analytics
 from quotelake.cli import reports
-from quotelake.operators.uploads import current_upload, price_days
+from quotelake.operators.uploads import TICKERS_PER_TASK, current_upload, price_days, ticker_days
 from quotelake.plans import gold
 from quotelake.plans.lake import Lake
 from quotelake.plans.validation import ticker_status
@@ -102,6 +103,26 @@ def test_a_file_that_most_tickers_share_is_split_over_tasks(spark, nothing_fits_
     assert _splits_a_skewed_join(cleaning.reconcile(manifest, lines))
 
 
+def test_the_manifest_is_never_multiplied(spark):
+    manifest = manifest_of(spark, [(f"T{n}", f"file{n // 2}", None, "N") for n in range(100)])
+    lines = frame(spark, schemas.BRONZE_PRICES, price_upload(1, "file0", [(0, "1"), ("undated", "1")]))
+    rows = ticker_days(manifest, "hist_file", price_days(lines))
+    assert rows.count() == 2 and "explode" not in plan_of(rows)
+
+
+def test_a_file_that_a_third_of_the_tickers_share_is_copied_out_by_all_tasks(spark, nothing_fits_a_broadcast):
+    sharing = 20 * TICKERS_PER_TASK
+    manifest = spark.range(3 * sharing).selectExpr(
+        "string(id) ticker", "if(id % 3 = 0, 'shared', string(id)) file", "'N' drop_flag"
+    )
+    lines = frame(
+        spark, schemas.BRONZE_PRICES, price_upload(1, "shared", [(0, "1")]) + price_upload(2, "1", [(0, "1")])
+    )
+    per_task = ticker_days(manifest, "file", price_days(lines)).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in per_task.collect()]
+    assert sum(sizes) == sharing + 1 and max(sizes) < sharing / 2
+
+
 def test_one_giant_upload_is_split_over_tasks(spark, nothing_fits_a_broadcast):
     upload = price_upload(1, "giant", [(0, str(n)) for n in range(4000)])
     lines = frame(spark, schemas.BRONZE_PRICES, upload).repartition(8)

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
+from quotelake.operators.joins import lookup
 from quotelake.runtime import materialize
 from quotelake.sources import filesystem
 
-_PARSER_FIELD_LIMIT = 20_480
+# Files are skipped unopened by this many digits of their stored names.
+_PRUNED_DIGITS = 3
 
 
 def _open_folder(location: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -43,11 +45,15 @@ def is_uploadable(file_path: Column) -> Column:
 
 
 def _declared_part(line: Column, fields: int) -> Column:
-    """A line without a final carriage return, and without surplus fields if they could overwhelm the parser."""
-    line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    """A line without its surplus fields, of which some thousands would fail the parser for all tickers."""
     field = '(?:"[^"]*+")*+[^,]*+'
-    declared = F.regexp_extract(line, f"^{field}(?:,{field}){{0,{fields - 1}}}", 0)
-    return F.when(F.octet_length(line) >= _PARSER_FIELD_LIMIT, declared).otherwise(line)
+    return F.regexp_extract(line, f"^{field}(?:,{field}){{0,{fields - 1}}}", 0)
+
+
+def _fields(lines: DataFrame, manifest: DataFrame, name_column: str, fields: StructType) -> DataFrame:
+    record = F.from_csv(_declared_part(F.col("line"), len(fields)), fields.toDDL(), {"escape": '"'})
+    named = lines.join(manifest.select(F.col(name_column).alias("file_name")), "file_name", "left_semi")
+    return named.select("file_name", record.alias("record")).select("file_name", "record.*")
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,24 +116,38 @@ class RawLayer:
 
     def price_lines(self, manifest: DataFrame) -> DataFrame:
         """The data lines of the manifest's price files as seven text fields, each file once."""
-        return self._lines(manifest, "hist_file", schemas.PRICE_FILE)
+        return _fields(self._data_lines(manifest, "hist_file"), manifest, "hist_file", schemas.PRICE_FILE)
 
     def trend_lines(self, manifest: DataFrame) -> DataFrame:
         """The data lines of the manifest's trend files as two text fields, each file once."""
-        return self._lines(manifest, "trend_file", schemas.TREND_FILE)
+        return _fields(self._data_lines(manifest, "trend_file"), manifest, "trend_file", schemas.TREND_FILE)
+
+    def price_and_trend_lines(self, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both ``price_lines`` and ``trend_lines``, from one scan of the files."""
+        lines = self._data_lines(manifest, "hist_file", "trend_file")
+        prices = _fields(lines, manifest, "hist_file", schemas.PRICE_FILE)
+        return prices, _fields(lines, manifest, "trend_file", schemas.TREND_FILE)
 
-    def _lines(self, manifest: DataFrame, name_column: str, fields: StructType) -> DataFrame:
-        """Scan the folder rather than a list of paths, so that a file that never came fails no read.
+    def _data_lines(self, manifest: DataFrame, *name_columns: str) -> DataFrame:
+        """``(file_name, line)`` of the named files, without empty or all-space lines and the first other one.
 
-        The reader only drops headers and blank lines; fields are split afterwards, and only in the
-        wanted files. Left to the reader, one line of over 20,480 fields would fail every ticker.
+        The folder is scanned rather than a list of paths, so that a file that never came fails no read.
+        Large files are read in parts, which number their own lines.
         """
-        wanted = manifest.select(F.col(name_column).alias("file_name")).distinct()
-        lines = self.spark.read.schema("line string").csv(self.path, header=True, lineSep="\n", sep="\n", quote="")
-        record = F.from_csv(_declared_part(F.col("line"), len(fields)), fields.toDDL(), {"escape": '"'})
-        return (
-            lines.withColumn("stored_name", F.col("_metadata.file_name"))
-            .join(wanted.withColumn("stored_name", stored_name(F.col("file_name"))), "stored_name")
-            .select("file_name", record.alias("record"))
-            .select("file_name", "record.*")
+        names = manifest.select(F.explode(F.array(*name_columns)).alias("file_name")).dropna().distinct()
+        wanted = names.withColumn("stored_name", stored_name(F.col("file_name")))
+        prefixes = wanted.select(F.left("stored_name", F.lit(_PRUNED_DIGITS))).distinct().toArrow()[0].to_pylist()
+        # The prefixes are hexadecimal digits, and as SQL text they take one call instead of thousands.
+        listed = ", ".join(f"'{prefix}'" for prefix in prefixes) or "NULL"
+        is_wanted = F.expr(f"substring(_metadata.file_name, 1, {_PRUNED_DIGITS}) IN ({listed})")
+        scanned, line = self.spark.read.text(self.path, lineSep="\n").where(is_wanted), F.col("value")
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_in_task"))
+        placed = scanned.select(
+            F.col("_metadata.file_name").alias("stored_name"),
+            place.alias("place"),
+            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
         )
+        filled = placed.where(F.trim("line") != "").join(wanted, "stored_name").drop("stored_name")
+        lines = materialize(filled, "lines")
+        headers = lookup(lines.groupBy("file_name").agg(F.min("place").alias("header")))
+        return lines.join(headers, "file_name").where(F.col("place") != F.col("header")).select("file_name", "line")

@@ -80,6 +80,22 @@ def test_lines_are_split_by_position_and_none_fails_the_read(spark, raw):
     assert ("Date", "Price", "Open", "High", "Low", "Vol.", "Change %") in found
 
 
+def test_only_empty_and_all_space_lines_are_blank(spark, raw):
+    bodies = {"first": "\t\nWeek,1\n2024-01-07,2\n", "middle": "\n \r\nh\n2024-01-07,3\n\t\n\x1f\r\n  \n2024-01-14,4"}
+    receipt = _upload(spark, raw, **bodies)
+    manifest = manifest_of(spark, [("X", "first.csv", "middle.csv", "N"), ("Y", "middle.csv", "first.csv", "N")])
+    prices, trends = raw.price_and_trend_lines(manifest)
+    assert rows_of(trends) == rows_of(prices, "file_name", "date_text", "price_text") == [
+        ("first.csv", "2024-01-07", "2"),
+        ("first.csv", "Week", "1"),
+        ("middle.csv", "\t", None),
+        ("middle.csv", "\x1f", None),
+        ("middle.csv", "2024-01-07", "3"),
+        ("middle.csv", "2024-01-14", "4"),
+    ]
+    assert rows_of(trends.groupBy("file_name").count()) == rows_of(receipt, "file_name", "data_lines")
+
+
 def test_a_large_file_is_read_in_parts_that_skip_one_header_together(spark, raw):
     _upload(spark, raw, t="Week,Interest\n" + "".join(f"2024-01-07,{n}\n" for n in range(3000)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")

@@ -44,8 +44,8 @@ def export_sorted(aligned: DataFrame, path: str) -> DataFrame:
 
 
 def ticker_folder(ticker: Column) -> Column:
-    """A folder name for any ticker: its UTF-8 bytes in hexadecimal, which no file system confuses."""
-    return F.concat(F.lit("t"), F.hex(ticker))
+    """A folder name for any ticker: its digest, which no file system confuses or finds too long."""
+    return F.concat(F.lit("t"), F.sha2(ticker, 256))
 
 
 def export_ticker_folders(gold: DataFrame, path: str) -> None:

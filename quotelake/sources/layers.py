@@ -22,6 +22,10 @@ BUCKET = "bucket"
 BUCKETS_SETTING = "spark.quotelake.buckets"
 
 
+class IncompleteLayerError(RuntimeError):
+    """A write was stopped halfway, and the layer can't be read until that is put right."""
+
+
 def configured_buckets(spark: SparkSession) -> int:
     """How many buckets a new layer gets: its own setting, else the shuffle width, else one per core."""
     chosen = spark.conf.get(BUCKETS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions", None)
@@ -39,7 +43,13 @@ class Layer:
     @property
     def buckets(self) -> int:
         """The bucket count the layer was written with, which later settings don't change."""
-        return int(filesystem.read_note(self.spark, f"{self.path}/_buckets") or configured_buckets(self.spark))
+        return self._noted_buckets() or configured_buckets(self.spark)
+
+    def require_complete(self) -> None:
+        """Fail if a stop has left the layer in a state in which a read could miss rows."""
+        self._noted_buckets()
+        if filesystem.read_note(self.spark, self._swap_state) == "pending":
+            raise IncompleteLayerError(f"A merge into {self.path} was stopped. Repeat it, or call recover().")
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle as a write would. Doing so before windows over tickers lets them share the shuffle."""
@@ -55,6 +65,7 @@ class Layer:
     def read(self, tickers: Sequence[str] | None = None) -> DataFrame:
         """The whole layer, or only the chosen tickers without looking into the others' buckets."""
         if tickers is None:
+            self.require_complete()
             return self._scan(self.path).drop(BUCKET)
         return self.read_buckets(self.buckets_of(tickers)).where(F.col("ticker").isin(list(tickers)))
 
@@ -62,6 +73,7 @@ class Layer:
         """All rows of some buckets."""
         if not filesystem.exists(self.spark, self.path):
             raise FileNotFoundError(f"There is no layer at {self.path}.")
+        self.require_complete()
         folders = [f"{self.path}/{BUCKET}={bucket}" for bucket in sorted(self._stored_buckets() & set(buckets))]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
 
@@ -71,8 +83,9 @@ class Layer:
 
     def create(self, rows: DataFrame) -> None:
         """Write the layer for the first time; fails if anything is at its path."""
+        buckets = self.buckets
         self._writer(self.clustered(rows), "errorifexists").parquet(self.path)
-        self._note_buckets(self.buckets)
+        self._note_buckets(buckets)
 
     def clear(self) -> None:
         """Leave the layer empty, with the bucket count that is configured now.
@@ -92,29 +105,46 @@ class Layer:
         self._writer(self.clustered(rows), "overwrite", "dynamic").parquet(self.path)
 
     def merge(self, tickers: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the buckets that ``tickers`` fall in with ``revise(their rows)``, which may not empty one.
+        """Replace the buckets that ``tickers`` fall in with ``revise(their rows)``.
 
         Spark swaps folders one at a time, so a stop in the middle could lose a bucket. Rows that are
         at stake therefore go to a journal first, and the next merge completes a swap that was cut short.
+        Until then, reads fail.
         """
-        self._finish_swap()
+        self.recover()
         stored = self._stored_buckets()
         at_stake = stored and stored.intersection(self.buckets_of(tickers))
         if not at_stake:
             self.write_buckets(revise(no_rows(self.spark, self.schema)))
             return
         self._writer(self.clustered(revise(self.read_buckets(at_stake))), "overwrite").parquet(self._journal)
+        emptied = at_stake - self._stored_buckets(self._journal)
+        filesystem.write_note(self.spark, f"{self._journal}/_emptied", " ".join(map(str, emptied)))
         filesystem.write_note(self.spark, self._swap_state, "pending")
-        self._finish_swap()
+        self.recover()
+
+    def recover(self) -> None:
+        """Complete a merge that was stopped while it swapped folders. Otherwise, do nothing."""
+        if filesystem.read_note(self.spark, self._swap_state) == "pending":
+            self._writer(self._scan(self._journal), "overwrite", "dynamic").parquet(self.path)
+            for bucket in filesystem.read_note(self.spark, f"{self._journal}/_emptied").split():
+                no_rows(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/{BUCKET}={bucket}")
+            filesystem.write_note(self.spark, self._swap_state, "done")
+            self._write_nothing(self._journal)
 
     def replace_tickers(self, rows: DataFrame, tickers: DataFrame | None = None) -> None:
         """Give the tickers of ``rows`` exactly those rows. All other tickers keep theirs.
 
-        Where ``rows`` are costly to compute, pass their ``tickers`` so that it happens only once.
+        Where ``rows`` are costly to compute, pass their ``tickers`` so that it happens only once. Any
+        of those that has no row in ``rows`` is left with none.
         """
-        new = rows.select(*self.schema.names)
+        new = rows.select(*[name for name in self.schema.names if name in rows.columns])
         replaced = rows.select("ticker").distinct() if tickers is None else tickers
-        self.merge(replaced, lambda stored: stored.join(replaced, "ticker", "left_anti").unionByName(new))
+
+        def revise(stored: DataFrame) -> DataFrame:
+            return stored.join(replaced, "ticker", "left_anti").unionByName(new, allowMissingColumns=True)
+
+        self.merge(replaced, revise)
 
     @property
     def _journal(self) -> str:
@@ -124,20 +154,21 @@ class Layer:
     def _swap_state(self) -> str:
         return f"{self.path}/_journal/state"
 
-    def _finish_swap(self) -> None:
-        if filesystem.read_note(self.spark, self._swap_state) == "pending":
-            self._writer(self._scan(self._journal), "overwrite", "dynamic").parquet(self.path)
-            filesystem.write_note(self.spark, self._swap_state, "done")
-            self._write_nothing(self._journal)
-
     def _bucket(self) -> Column:
         """This is Spark's own hash partitioning, so each task of ``clustered`` holds one whole bucket."""
         return F.pmod(F.hash("ticker"), F.lit(self.buckets)).alias(BUCKET)
 
-    def _stored_buckets(self) -> set[int]:
-        folders = (name.partition("=") for name in filesystem.names_in(self.spark, self.path))
+    def _stored_buckets(self, path: str | None = None) -> set[int]:
+        folders = (name.partition("=") for name in filesystem.names_in(self.spark, path or self.path))
         return {int(number) for column, _, number in folders if column == BUCKET}
 
+    def _noted_buckets(self) -> int:
+        """The note is written last, so rows without it are from a first write that didn't finish."""
+        noted = filesystem.read_note(self.spark, f"{self.path}/_buckets")
+        if not noted and self._stored_buckets():
+            raise IncompleteLayerError(f"The first write of {self.path} was stopped. Clear it and write it again.")
+        return int(noted or 0)
+
     def _note_buckets(self, buckets: int) -> None:
         if filesystem.read_note(self.spark, f"{self.path}/_buckets") != str(buckets):
             filesystem.write_note(self.spark, f"{self.path}/_buckets", str(buckets))
@@ -146,16 +177,17 @@ class Layer:
         return self.spark.read.schema(schemas.schema(self.schema, **{BUCKET: schemas.INT})).parquet(path)
 
     def _write_nothing(self, path: str) -> None:
-        self._writer(no_rows(self.spark, self.schema), "overwrite").parquet(path)
+        nothing = no_rows(self.spark, self.schema).withColumn(BUCKET, F.lit(0))
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(path)
 
     def _writer(self, rows: DataFrame, mode: str, scope: str = "static") -> DataFrameWriter:
         ordered = rows.select(*self.schema.names, self._bucket()).sortWithinPartitions(BUCKET, "ticker", "date")
         return ordered.write.mode(mode).option("partitionOverwriteMode", scope).partitionBy(BUCKET)
 
 
-def read_tree(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Every Parquet file at any depth below ``folder``, whatever the subfolders are called."""
+def read_tree(spark: SparkSession, folders: str | list[str], schema: StructType) -> DataFrame:
+    """Every Parquet file at any depth below one or more folders, whatever the subfolders are called."""
     # Left alone, Spark lists every subfolder in a task of its own.
     tasks = 4 * spark.sparkContext.defaultParallelism
     with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
-        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+        return spark.read.schema(schema).option("recursiveFileLookup", True).load(folders, "parquet")

@@ -93,6 +93,7 @@ class Warehouse:
 
     def read(self, tickers: Sequence[str] | None = None, with_run_no: bool = False) -> DataFrame:
         """What SQL reads from the table: all tickers, or the chosen ones from their buckets only."""
+        self.layer.require_complete()
         rows = self.spark.sql(f"SELECT * FROM {self.name}")
         if tickers is not None:
             rows = rows.where(F.col(BUCKET).isin(self.layer.buckets_of(tickers)) & F.col("ticker").isin(list(tickers)))

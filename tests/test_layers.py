@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import replace
 from pathlib import Path
 
@@ -15,12 +16,12 @@ from quotelake import schemas
 from quotelake.plans import exports, gold
 from quotelake.runtime import materialize, scratch_folder, scratch_scope
 from quotelake.sources import filesystem
-from quotelake.sources.layers import BUCKETS_SETTING, Layer
+from quotelake.sources.layers import BUCKETS_SETTING, IncompleteLayerError, Layer
 from quotelake.sources.warehouse import Warehouse
 from tests.awkward_data import TICKERS
 from tests.builders import day, frame, plan_of, prices_of, rows_of
 
-HOSTILE = [*TICKERS, "x'; DROP TABLE market_data.series; --", "`", "${env:HOME}", "{x}", ":ticker", "a\\"]
+HOSTILE = [*TICKERS, "LONG" * 75, "x'; DROP TABLE market_data.series; --", "`", "${env:HOME}", "{x}", ":ticker", "a\\"]
 
 
 @pytest.fixture
@@ -102,10 +103,27 @@ def test_a_swap_that_was_cut_short_is_completed_by_the_next_merge(spark, layer,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(filesystem, "write_note", stop_with_the_bucket_gone)
         layer.replace_tickers(prices_of(spark, BTC=[5.0]))
+    for tickers in (None, ["BTC"]):
+        with pytest.raises(IncompleteLayerError, match="merge"):
+            layer.read(tickers)
     layer.replace_tickers(prices_of(spark))
     assert rows_of(layer.read()) == sorted([*others, ("BTC", day(0), 5.0)])
 
 
+def test_a_first_write_that_was_stopped_is_not_read_until_it_is_redone(spark, layer):
+    (Path(layer.path) / "_buckets").unlink()
+    for tickers in (None, ["BTC"]):
+        with pytest.raises(IncompleteLayerError, match="first write"):
+            layer.read(tickers)
+    layer.clear()
+    assert rows_of(layer.read()) == []
+
+
+def test_a_replacement_may_leave_buckets_empty(spark, layer):
+    layer.replace_tickers(prices_of(spark, BTC=[5.0]), frame(spark, "ticker string", [(t,) for t in TICKERS]))
+    assert rows_of(layer.read()) == rows_of(layer.read(TICKERS)) == [("BTC", day(0), 5.0)]
+
+
 def test_gold_of_chosen_tickers_is_written_once(spark, layer, tmp_path):
     target, trends = Layer(spark, str(tmp_path / "gold"), schemas.GOLD), frame(spark, schemas.SILVER_TRENDS, [])
     gold.write_gold(layer.read(), trends, target, tickers=["null", "BTC "])
@@ -185,7 +203,7 @@ def test_ticker_folders_are_published_from_any_depth(spark, tmp_path):
     root, warehouse = tmp_path / "gold", Warehouse.scratch(spark)
     exports.export_ticker_folders(_gold(spark, HOSTILE), str(root))
     assert len(list(root.glob("folder=*"))) == len(HOSTILE)
-    own = root / f"folder=t{b'BTC'.hex().upper()}"
+    own = root / f"folder=t{hashlib.sha256(b'BTC').hexdigest()}"
     _gold(spark, ["BTC"], days=3).where(F.col("date") == day(2)).write.parquet(str(own / "late" / "deeper"))
 
     exports.publish_folder(warehouse, str(own))

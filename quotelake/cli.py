@@ -20,7 +20,8 @@ from quotelake.plans import queries as plans
 from quotelake.plans.availability import availability
 from quotelake.plans.ingest import ingest
 from quotelake.plans.lake import Lake
-from quotelake.plans.run import MarketRun, RunInputs, last_run_no
+from quotelake.plans.run import MarketRun, Rerun, RunInputs, known_status, last_run_no
+from quotelake.plans.validation import without_failed
 from quotelake.quality import queries as quality
 from quotelake.runtime import build_session
 from quotelake.sources.manifest import checked, manifest_of, read_manifest
@@ -56,6 +57,10 @@ def _manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return checked(read_manifest(spark, args.manifest) if args.manifest else manifest_of(spark, args.ticker))
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse | None:
+    return Warehouse(spark, args.warehouse, args.table) if args.warehouse else None
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upload the CSV files of a landing folder to the raw layer."""
     receipt = ingest(read_landing_folder(spark, args.landing), RawLayer(spark, args.raw))
@@ -65,14 +70,29 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild silver and gold, and publish them if a warehouse is given."""
-    manifest, lake = _manifest(spark, args), Lake.under(spark, args.lake)
+    _execute(MarketRun, _manifest(spark, args), args)
+
+
+def _rerun(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild and publish some tickers, and leave all others as they are."""
+    manifest = _manifest(spark, args)
+    if args.tickers:
+        manifest = manifest.where(F.col("ticker").isin(args.tickers))
+    if args.failed:
+        failed = known_status(Lake.under(spark, args.lake), args.run_no).where(F.col("status") == "failed")
+        manifest = manifest.join(failed, "ticker", "left_semi")
+    _execute(Rerun, manifest, args)
+
+
+def _execute(kind: type[MarketRun], manifest: DataFrame, args: argparse.Namespace) -> None:
+    spark = manifest.sparkSession
+    lake = Lake.under(spark, args.lake)
     if args.raw:
         inputs = RunInputs.from_raw(manifest, RawLayer(spark, args.raw))
     else:
         lines = [read_table(spark, args.bronze, name) for name in ("bronze_prices", "bronze_trends")]
         inputs = RunInputs.from_bronze(manifest, *lines)
-    warehouse = Warehouse(spark, args.warehouse, args.table) if args.warehouse else None
-    run = MarketRun(lake, warehouse, args.run_no or last_run_no(lake) + 1, args.waves)
+    run = kind(lake, _warehouse(spark, args), args.run_no or last_run_no(lake) + 1, args.waves)
     run.execute(inputs)
     run.status().groupBy("status", "reason").count().orderBy("status", "reason").show(truncate=False)
 
@@ -82,10 +102,11 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake.under(spark, args.lake)
     prices, trends = lake.silver_prices.read(args.tickers), lake.silver_trends.read(args.tickers)
     target = replace(lake.gold, path=args.out)
+    rows = without_failed(gold.from_silver(prices, trends, target), known_status(lake))
     if args.folder_per_ticker:
-        exports.export_ticker_folders(gold.from_silver(prices, trends, target), args.out)
+        exports.export_ticker_folders(rows, args.out)
     else:
-        target.create(gold.from_silver(prices, trends, target))
+        target.create(rows)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,9 +123,9 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge late and corrected prices and readings into a lake's silver and gold."""
+    """Merge late and corrected prices and readings into silver and gold, and a warehouse if one is given."""
     feeds = [with_date_column(read_table(spark, args.data, name)) for name in ("price_updates", "trend_updates")]
-    updates.update_gold(Lake.under(spark, args.lake), *feeds)
+    updates.update_gold(Lake.under(spark, args.lake), *feeds, _warehouse(spark, args))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -150,14 +171,18 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_ingest, "landing", "raw")
 
-    run = command(_run, "lake")
-    add_manifest(run)
-    source = run.add_mutually_exclusive_group(required=True)
-    source.add_argument("--raw", metavar="FOLDER", help="read the CSV files of this raw layer")
-    source.add_argument("--bronze", metavar="FOLDER", help="read the bronze tables of this data folder")
-    run.add_argument("--warehouse", metavar="FOLDER")
-    run.add_argument("--run-no", type=int, help="a stopped run's number resumes it; by default a new run starts")
+    run, rerun = command(_run, "lake"), command(_rerun, "lake")
+    for kind in (run, rerun):
+        add_manifest(kind)
+        source = kind.add_mutually_exclusive_group(required=True)
+        source.add_argument("--raw", metavar="FOLDER", help="read the CSV files of this raw layer")
+        source.add_argument("--bronze", metavar="FOLDER", help="read the bronze tables of this data folder")
+        kind.add_argument("--warehouse", metavar="FOLDER")
+        kind.add_argument("--run-no", type=int, help="a stopped run's number resumes it; by default a new run starts")
     run.add_argument("--waves", type=int, default=1, help="build and publish gold in this many resumable parts")
+    rerun.set_defaults(waves=1)
+    rerun.add_argument("--tickers", nargs="+", help="only these tickers of the manifest")
+    rerun.add_argument("--failed", action="store_true", help="only the tickers that failed in the last run")
 
     build = command(_gold, "lake", "out")
     build.add_argument("--tickers", nargs="+")
@@ -169,7 +194,8 @@ def _parser() -> argparse.ArgumentParser:
     check = command(_check, "warehouse")
     add_manifest(check)
 
-    command(_update, "lake", "data")
+    update = command(_update, "lake", "data")
+    update.add_argument("--warehouse", metavar="FOLDER")
 
     stream = command(_stream, "data", "folder")
     stream.add_argument("job", choices=_STREAMS)
@@ -180,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=reports(), metavar="NAME")
     report.add_argument("--out", metavar="FOLDER", help="write the whole result to this new Parquet folder")
 
-    for uses_table in (run, publish, check):
+    for uses_table in (run, rerun, publish, check, update):
         uses_table.add_argument("--table", default="series", help="the table's name in the schema market_data")
     for shows_rows in (check, stream, report):
         shows_rows.add_argument("--rows", type=int, default=20, help="how many rows to print")

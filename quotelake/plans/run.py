@@ -19,8 +19,9 @@ from quotelake.operators.uploads import current_upload, price_days, ticker_days,
 from quotelake.plans import gold, silver
 from quotelake.plans.lake import Lake
 from quotelake.plans.validation import only_healthy, ticker_status
-from quotelake.runtime import cached, concurrently
+from quotelake.runtime import cached, concurrently, no_rows
 from quotelake.sources import filesystem
+from quotelake.sources.layers import Layer
 from quotelake.sources.raw import RawLayer
 from quotelake.sources.tables import read_table
 from quotelake.sources.warehouse import Warehouse
@@ -50,7 +51,7 @@ class RunInputs:
     @classmethod
     def from_raw(cls, manifest: DataFrame, raw: RawLayer) -> RunInputs:
         """From the CSV files of the raw layer."""
-        return cls(manifest, raw.price_lines(manifest), raw.trend_lines(manifest))
+        return cls(manifest, *raw.price_and_trend_lines(manifest))
 
 
 def last_run_no(lake: Lake) -> int:
@@ -58,6 +59,14 @@ def last_run_no(lake: Lake) -> int:
     return max((int(name) for name in filesystem.names_in(lake.spark, lake.runs_root) if name.isdigit()), default=0)
 
 
+def known_status(lake: Lake, before: int | None = None) -> DataFrame:
+    """The status that the newest run recorded, or the newest one ``before`` a run. Without one it has no rows."""
+    for run_no in range(last_run_no(lake) if before is None else before - 1, 0, -1):
+        if "silver" in (run := MarketRun(lake, None, run_no)).finished_steps():
+            return run.status()
+    return no_rows(lake.spark, schemas.STATUS)
+
+
 @dataclass(frozen=True)
 class MarketRun:
     """Run number ``run_no`` on a lake. Without a warehouse it only rebuilds silver and gold.
@@ -113,17 +122,25 @@ class MarketRun:
                 yield f"publish-{wave + 1}-of-{self.waves}", partial(self._publish, buckets)
 
     def _load_silver(self, inputs: RunInputs) -> None:
-        """Clear silver and gold, then validate and clean the inputs, parsing each line once for both."""
-        manifest, lake = inputs.manifest, self.lake
-        lake.clear()
+        self.lake.clear()
+        self._clean(inputs, Layer.write_buckets, self._record_status)
+
+    def _clean(
+        self, inputs: RunInputs, write: Callable[[Layer, DataFrame], None], record: Callable[[DataFrame], None]
+    ) -> None:
+        """Validate and clean the inputs, parsing each line once for both."""
+        manifest, spark = inputs.manifest, self.lake.spark
+        price_layer, trend_layer = silver.with_missing_marks(self.lake.silver_prices), self.lake.silver_trends
+
+        def load(layer: Layer, name_column: str, days: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> None:
+            write(layer, clean(layer.clustered(ticker_days(manifest, name_column, days))))
+
         with cached(price_days(inputs.price_lines)) as prices, cached(trend_days(inputs.trend_lines)) as trends:
-            price_rows = lake.silver_prices.clustered(ticker_days(manifest, "hist_file", prices))
-            trend_rows = lake.silver_trends.clustered(ticker_days(manifest, "trend_file", trends))
             concurrently(
-                lake.spark,
-                partial(lake.silver_prices.write_buckets, silver.clean_prices(price_rows)),
-                partial(lake.silver_trends.write_buckets, silver.clean_trends(trend_rows)),
-                partial(self._record_status, ticker_status(manifest, prices, trends)),
+                spark,
+                partial(load, price_layer, "hist_file", prices, silver.clean_and_mark_prices),
+                partial(load, trend_layer, "trend_file", trends, silver.clean_trends),
+                partial(record, ticker_status(manifest, prices, trends)),
             )
 
     def _record_status(self, status: DataFrame) -> None:
@@ -142,6 +159,34 @@ class MarketRun:
         self.warehouse.publish(self.lake.gold.read_buckets(buckets), self.run_no)
 
 
+class Rerun(MarketRun):
+    """A run for the tickers of its manifest alone, such as one whose files have been repaired.
+
+    Nothing is cleared. Their silver, gold, status and published rows are replaced, and those of all
+    other tickers stay as they are.
+    """
+
+    def _steps(self, inputs: RunInputs) -> Iterator[tuple[str, Callable[[], None]]]:
+        tickers = inputs.manifest.select("ticker")
+        yield "silver", partial(self._replace_silver, inputs, tickers)
+        yield "gold", partial(self._replace_gold, tickers)
+        if self.warehouse is not None:
+            yield "publish", lambda: self.warehouse.publish(self.lake.gold.read_matching(tickers), self.run_no)
+
+    def _replace_silver(self, inputs: RunInputs, tickers: DataFrame) -> None:
+        others = known_status(self.lake, before=self.run_no).join(tickers, "ticker", "left_anti")
+
+        def replace_rows(layer: Layer, rows: DataFrame) -> None:
+            silver.with_lineage(layer).replace_tickers(rows, tickers)
+
+        self._clean(inputs, replace_rows, lambda status: self._record_status(status.unionByName(others)))
+
+    def _replace_gold(self, tickers: DataFrame) -> None:
+        lake = self.lake
+        prices, trends = lake.silver_prices.read_matching(tickers), lake.silver_trends.read_matching(tickers)
+        lake.gold.replace_tickers(only_healthy(gold.from_silver(prices, trends, lake.gold), self.status()), tickers)
+
+
 def refresh(lake: Lake, inputs: RunInputs) -> None:
     """Rebuild silver and gold from the raw data as a new run, so that nothing of an earlier one remains."""
     MarketRun(lake, None, last_run_no(lake) + 1).execute(inputs)

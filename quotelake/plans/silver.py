@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake import schemas
 from quotelake.operators.joins import lookup
 from quotelake.operators.uploads import drops_missing, file_summary, price_days, ticker_days, trend_days
 from quotelake.operators.windows import drop_missing, fill_forward, whole_ticker
@@ -34,7 +36,30 @@ def drop_or_fill(rows: DataFrame, fill_rows: int = FILL_ROWS) -> DataFrame:
 
 def clean_prices(rows: DataFrame) -> DataFrame:
     """Silver prices from the ``ticker_days`` of price files."""
-    return drop_or_fill(without_repeating_tickers(rows)).select("ticker", "date", "price")
+    return clean_and_mark_prices(rows).drop("was_missing")
+
+
+def with_missing_marks(layer: Layer) -> Layer:
+    """Silver prices with ``was_missing``, which says that a row's price is a fill, or null for want of one."""
+    return replace(layer, schema=schemas.schema(layer.schema, was_missing=schemas.BOOLEAN))
+
+
+def with_lineage(layer: Layer) -> Layer:
+    """The same silver files, read with the columns that merges add. They are null until then."""
+    return replace(layer, schema=schemas.schema(layer.schema, update_id=schemas.BIGINT, inserted=schemas.BOOLEAN))
+
+
+def clean_and_mark_prices(rows: DataFrame) -> DataFrame:
+    """``clean_prices`` with ``was_missing``, by which later corrections find the rows to fill again."""
+    marked = rows.withColumn("was_missing", F.col("price").isNull())
+    return drop_or_fill(without_repeating_tickers(marked)).select("ticker", "date", "price", "was_missing")
+
+
+def refill(marked: DataFrame) -> DataFrame:
+    """Fill the rows that were missing anew, from the quotes that precede them now."""
+    was_missing = F.col("was_missing").eqNullSafe(True)
+    quoted = marked.withColumn("price", F.when(~was_missing, F.col("price")))
+    return quoted.withColumn("price", F.when(was_missing, fill_forward("price", FILL_ROWS)).otherwise(F.col("price")))
 
 
 def clean_trends(rows: DataFrame) -> DataFrame:
@@ -44,7 +69,8 @@ def clean_trends(rows: DataFrame) -> DataFrame:
 
 def write_prices(manifest: DataFrame, lines: DataFrame, target: Layer, report_path: str) -> None:
     """Create silver prices from the lines of the current price files, and report what was left out."""
-    _write(manifest, "hist_file", price_days(lines), clean_prices, target, report_path)
+    marked = with_missing_marks(target)
+    _write(manifest, "hist_file", price_days(lines), clean_and_mark_prices, marked, report_path)
 
 
 def write_trends(manifest: DataFrame, lines: DataFrame, target: Layer, report_path: str) -> None:

@@ -6,21 +6,23 @@ Copies, the order of arrival and repeated merges therefore make no difference.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake import schemas
 from quotelake.functions.numeric import finite
 from quotelake.functions.parsing import mask_sentinel
 from quotelake.operators.series import one_per_date
 from quotelake.plans import gold
 from quotelake.plans.lake import Lake
+from quotelake.plans.run import known_status, last_run_no
+from quotelake.plans.silver import refill, with_lineage, with_missing_marks
+from quotelake.plans.validation import without_failed
 from quotelake.runtime import cached, concurrently
 from quotelake.sources import filesystem
 from quotelake.sources.layers import Layer
+from quotelake.sources.warehouse import Warehouse
 
 
 def is_usable(value: str) -> Column:
@@ -35,11 +37,6 @@ def newest_updates(updates: DataFrame, value: str) -> DataFrame:
     return by_day.agg(F.max_by(value, "update_id").alias(value), F.max("update_id").alias("update_id"))
 
 
-def with_lineage(layer: Layer) -> Layer:
-    """The same silver files, read with the columns that merges add. They are null until then."""
-    return replace(layer, schema=schemas.schema(layer.schema, update_id=schemas.BIGINT, inserted=schemas.BOOLEAN))
-
-
 def read_with_origin(layer: Layer) -> DataFrame:
     """A silver layer with each row's ``origin``, 'stored', 'updated' or 'inserted', and its ``update_id``."""
     origin = F.when(F.col("update_id").isNull(), "stored").when(F.col("inserted"), "inserted").otherwise("updated")
@@ -47,17 +44,25 @@ def read_with_origin(layer: Layer) -> DataFrame:
 
 
 def merge_updates(layer: Layer, updates: DataFrame, value: str) -> None:
-    """Upsert a feed's ``value`` into a silver layer. An unusable message never erases anything."""
-    offered = newest_updates(updates, value).withColumn("inserted", F.lit(True))
+    """Upsert a feed's ``value`` into a silver layer. An unusable message never erases anything.
+
+    Prices that a run filled in are filled again, so that they follow a correction of their source.
+    """
+    offered, has_fills = newest_updates(updates, value).withColumn("inserted", F.lit(True)), value == "price"
+    settled = [
+        F.coalesce(F.max_by(value, "update_id"), F.max(value)).alias(value),
+        F.max("update_id").alias("update_id"),
+        F.bool_and("inserted").alias("inserted"),
+    ]
+    if has_fills:
+        layer = with_missing_marks(layer)
+        settled.append((F.bool_or("was_missing") & F.max("update_id").isNull()).alias("was_missing"))
 
     def revise(stored: DataFrame) -> DataFrame:
         # Each side has a date at most once, so the shuffle that the write needs can settle them too.
-        both = layer.clustered(stored.fillna({"inserted": False}).unionByName(offered))
-        return both.groupBy("ticker", "date").agg(
-            F.coalesce(F.max_by(value, "update_id"), F.max(value)).alias(value),
-            F.max("update_id").alias("update_id"),
-            F.bool_and("inserted").alias("inserted"),
-        )
+        both = layer.clustered(stored.fillna({"inserted": False}).unionByName(offered, allowMissingColumns=True))
+        merged = both.groupBy("ticker", "date").agg(*settled)
+        return refill(merged) if has_fills else merged
 
     with_lineage(layer).merge(updates.where(is_usable(value)), revise)
 
@@ -89,11 +94,13 @@ def load_stored(lake: Lake, prices: DataFrame, trends: DataFrame) -> None:
     lake.gold.create(gold.from_silver(lake.silver_prices.read(), lake.silver_trends.read(), lake.gold))
 
 
-def update_gold(lake: Lake, price_updates: DataFrame, trend_updates: DataFrame) -> None:
-    """Merge both feeds into silver, then recompute and replace the gold of the tickers they concern.
+def update_gold(
+    lake: Lake, price_updates: DataFrame, trend_updates: DataFrame, warehouse: Warehouse | None = None
+) -> None:
+    """Merge both feeds into silver, then replace the gold and the published rows of the tickers they concern.
 
     Those tickers are taken from the messages rather than from what the merge changed, so repeating
-    the call also repairs a stop between the two stages.
+    the call also repairs a stop between the stages. A ticker that failed its last run gets no gold.
     """
     concurrently(
         lake.spark,
@@ -101,6 +108,9 @@ def update_gold(lake: Lake, price_updates: DataFrame, trend_updates: DataFrame)
         partial(merge_updates, lake.silver_trends, trend_updates, "g_trend"),
     )
     priced = price_updates.where(is_usable("price")).select("ticker")
-    with cached(priced.union(trend_updates.where(is_usable("g_trend")).select("ticker")).distinct()) as tickers:
+    named = priced.union(trend_updates.where(is_usable("g_trend")).select("ticker")).distinct()
+    with cached(without_failed(named, known_status(lake))) as tickers:
         prices, trends = lake.silver_prices.read_matching(tickers), lake.silver_trends.read_matching(tickers)
         lake.gold.replace_tickers(gold.from_silver(prices, trends, lake.gold), tickers)
+        if warehouse is not None:
+            warehouse.publish(lake.gold.read_matching(tickers), max(last_run_no(lake), 1))

@@ -44,6 +44,11 @@ def ticker_status(manifest: DataFrame, price_days: DataFrame, trend_days: DataFr
     )
 
 
+def without_failed(rows: DataFrame, status: DataFrame) -> DataFrame:
+    """The rows of all tickers but the 'failed' ones, so also of those that no run has seen."""
+    return rows.join(status.where(F.col("status") == "failed"), "ticker", "left_anti")
+
+
 def only_healthy(rows: DataFrame, status: DataFrame) -> DataFrame:
     """The rows of the tickers that are 'ok'."""
     return rows.join(status.where(F.col("status") == "ok"), "ticker", "left_semi")

@@ -10,14 +10,15 @@ from pyspark.errors import AnalysisException
 
 from quotelake import schemas
 from quotelake.operators.uploads import current_upload
-from quotelake.plans import silver
+from quotelake.plans import silver, updates
 from quotelake.plans.ingest import ingest
 from quotelake.plans.lake import Lake
-from quotelake.plans.run import MarketRun, RunInputs, refresh
+from quotelake.plans.run import MarketRun, Rerun, RunInputs, refresh
 from quotelake.sources.manifest import manifest_of
 from quotelake.sources.raw import RawLayer
+from quotelake.sources.tables import with_date_column
 from quotelake.sources.warehouse import Warehouse
-from tests.builders import day, frame, price_upload, rows_of, trend_upload
+from tests.builders import NEW_YEAR, day, frame, price_upload, rows_of, trend_upload
 
 WEEK = trend_upload(1, "week", [(1, "10")])
 
@@ -168,3 +169,44 @@ def test_the_first_stage_reports_what_it_left_out_and_refuses_an_existing_target
     assert rows_of(report, "ticker", "undated_rows", "repeats_date") == [("A", 2, False), ("B", 0, True)]
     with pytest.raises(AnalysisException, match="already exists"):
         silver.write_prices(manifest, lines, lake.silver_prices, str(tmp_path / "second report"))
+
+
+def _everything(run: MarketRun, condition: str = "true") -> list[list[tuple]]:
+    lake = run.lake
+    tables = [
+        lake.silver_prices.read(), lake.silver_trends.read(), lake.gold.read(), run.status(), run.warehouse.read()
+    ]
+    return [rows_of(table.where(condition)) for table in tables]
+
+
+def test_a_rerun_repairs_its_tickers_and_leaves_all_others_as_they_were(spark, lake, warehouse, many_tickers):
+    first = MarketRun(lake, warehouse, run_no=1)
+    first.execute(many_tickers)
+    others = "ticker NOT IN ('BROKEN', 'T0')"
+    before = _everything(first, others)
+
+    rerun, manifest = Rerun(lake, warehouse, run_no=2), [("BROKEN", "p", "week", "N"), ("T0", "gone", "week", "N")]
+    assert rerun.execute(_inputs(spark, manifest, price_upload(2, "p", [(1, "7")]))) == ["silver", "gold", "publish"]
+
+    assert _everything(rerun, others) == before
+    assert rows_of(rerun.status().where(f"NOT {others}"), "ticker", "status") == [("BROKEN", "ok"), ("T0", "failed")]
+    assert rows_of(lake.gold.read(["BROKEN", "T0"])) == [("BROKEN", day(1), 7.0, 10, 7.0, 10.0)]
+    published = warehouse.read(["BROKEN", "T0"], with_run_no=True)
+    assert rows_of(published, "ticker", "price", "run_no") == [("BROKEN", 7.0, 2), ("T0", 1.0, 1), ("T0", 3.0, 1)]
+
+
+def test_a_run_and_an_update_equal_a_run_on_the_corrected_files(spark, lake, warehouse, tmp_path):
+    manifest = [("FILLS", "p", "week", "N"), ("DROPS", "p", "week", "Y"), ("FAILED", "p", "gone", "N")]
+    quotes = {0: "1", 1: "-1", 2: "3", **dict.fromkeys(range(3, 16), "-1"), 20: "5", 22: "-1"}
+    corrections = {0: 9.0, 4: 4.0, 21: 6.0}
+    MarketRun(lake, warehouse, run_no=1).execute(_inputs(spark, manifest, price_upload(1, "p", quotes.items())))
+    messages = [(n, ticker, day(n), price, NEW_YEAR) for ticker, *_ in manifest for n, price in corrections.items()]
+    feeds = frame(spark, schemas.PRICE_UPDATES, messages), frame(spark, schemas.TREND_UPDATES, [])
+    updates.update_gold(lake, *map(with_date_column, feeds), warehouse)
+
+    fresh = MarketRun(Lake.under(spark, str(tmp_path / "fresh")), Warehouse.scratch(spark), run_no=1)
+    corrected = quotes | {n: str(price) for n, price in corrections.items()}
+    fresh.execute(_inputs(spark, manifest, price_upload(1, "p", corrected.items())))
+    assert rows_of(lake.gold.read()) == rows_of(fresh.lake.gold.read())
+    assert rows_of(warehouse.read()) == rows_of(fresh.warehouse.read())
+    assert [price for _, price in rows_of(lake.gold.read(["FILLS", "FAILED"]), "date", "price")][:3] == [9.0, 9.0, 3.0]

@@ -4,6 +4,8 @@ Parquet can't change a row in place, and rewriting the table for every batch wou
 longer the stream runs. So each batch stores only the rows it changed, and a read takes each key's
 newest version. Every so many batches the whole table is written out to begin a new generation;
 older generations aren't read again and can be left to the storage's expiry rules.
+
+A table with tickers is stored in hash buckets, so a batch opens only those of the tickers it concerns.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql.types import StructType
 from quotelake import schemas
 from quotelake.runtime import no_rows
 from quotelake.sources import filesystem
+from quotelake.sources.layers import BUCKET, configured_buckets, read_tree
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class ChangeTable:
 
         Both are applied before versions are compared, so they must use columns that never change for a key.
         """
-        versions = self.versions(batch_id)
+        versions = self.versions(batch_id, self._buckets_of(within))
         if where is not None:
             versions = versions.where(where)
         if within is not None:
@@ -47,9 +50,10 @@ class ChangeTable:
         newest = self._newest(versions) if batch_id % self.generation_length else versions
         return newest.select(*self.schema.names)
 
-    def versions(self, batch_id: int) -> DataFrame:
+    def versions(self, batch_id: int, buckets: set[int] | None = None) -> DataFrame:
         """The stored versions that make up the table after a batch, with their ``batch`` and ``present`` flag."""
-        return self._scan(range(batch_id - batch_id % self.generation_length, batch_id + 1) if batch_id >= 0 else [])
+        generation = range(batch_id - batch_id % self.generation_length, batch_id + 1) if batch_id >= 0 else []
+        return self._scan(generation, buckets)
 
     def changed_by(self, batch_id: int) -> DataFrame:
         """The rows that a batch added or changed."""
@@ -78,9 +82,25 @@ class ChangeTable:
         versions = rows.select(*self.schema.names, "present", F.lit(batch_id).cast("bigint").alias("batch"))
         if batch_id > 0 and batch_id % self.generation_length == 0:
             versions = self._newest(versions.unionByName(self.versions(batch_id - 1)))
-        versions.write.mode("overwrite").parquet(self._folder(batch_id))
+        if "ticker" in self.schema.names:
+            writer = versions.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+        else:
+            writer = versions.write
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(batch_id))
         filesystem.write_note(self.spark, f"{self._folder(batch_id)}/_stored")
 
+    def _bucket(self) -> Column:
+        """A ticker's bucket. Their number is settled when it is first needed, and stays with the table."""
+        note = f"{self.path}/_buckets"
+        if not filesystem.read_note(self.spark, note):
+            filesystem.write_note(self.spark, note, str(configured_buckets(self.spark)))
+        return F.pmod(F.hash("ticker"), F.lit(int(filesystem.read_note(self.spark, note))))
+
+    def _buckets_of(self, within: DataFrame | None) -> set[int] | None:
+        if within is None or "ticker" not in within.columns:
+            return None
+        return {bucket for (bucket,) in within.select(self._bucket()).distinct().collect()}
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         """A changed row is stored as its removal and its new version; within a batch the latter wins."""
         recency = 2 * F.col("batch") + F.col("present").cast("int")
@@ -94,15 +114,18 @@ class ChangeTable:
         return filesystem.exists(self.spark, f"{self._folder(batch_id)}/_stored")
 
     def _last_batch(self) -> int:
-        for generation in reversed(filesystem.names_in(self.spark, self.path)):
+        generations = [name for name in filesystem.names_in(self.spark, self.path) if name.startswith("generation-")]
+        for generation in reversed(generations):
             for folder in reversed(filesystem.names_in(self.spark, f"{self.path}/{generation}")):
                 batch_id = int(folder.removeprefix("batch-"))
                 if self._is_stored(batch_id):
                     return batch_id
         return -1
 
-    def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
+    def _scan(self, batch_ids: Sequence[int], buckets: set[int] | None = None) -> DataFrame:
         stored = schemas.schema(self.schema, present=schemas.BOOLEAN, batch=schemas.BIGINT)
-        if not batch_ids:
-            return no_rows(self.spark, stored)
-        return self.spark.read.schema(stored).parquet(*map(self._folder, batch_ids))
+        folders = [self._folder(batch_id) for batch_id in batch_ids]
+        if buckets is not None:
+            wanted = {f"{BUCKET}={bucket}" for bucket in buckets}
+            folders = [f"{f}/{name}" for f in folders for name in filesystem.names_in(self.spark, f) if name in wanted]
+        return read_tree(self.spark, folders, stored) if folders else no_rows(self.spark, stored)

@@ -14,6 +14,7 @@ from quotelake.operators.series import closes, tradable
 from quotelake.operators.sliced_windows import SlicedWindow, largest_group, max_before
 from quotelake.plans.updates import is_usable
 from quotelake.runtime import materialize
+from quotelake.sources import filesystem
 from quotelake.streaming.changes import ChangeTable
 from quotelake.streaming.job import StreamJob
 
@@ -77,7 +78,9 @@ class PriceAlerts(StreamJob):
         days = materialize(_days_around(self.messages.changed_by(batch_id)), "days")
         needed, affected = days.select(*_DAY), days.where("affected").select(*_DAY)
         messages = materialize(self.messages.as_of(batch_id, needed), "messages")
-        alerts = price_alerts(messages, closes(self.stored_prices.join(needed, _DAY, "left_semi")))
+        first, last = (F.lit(date).cast("date") for date in days.agg(F.min("date"), F.max("date")).first())
+        stored = self.stored_prices.where(F.col("date").between(first, last)).join(needed, _DAY, "left_semi")
+        alerts = price_alerts(messages, closes(stored))
         self.result.replace(batch_id, alerts.join(affected, _DAY, "left_semi"), within=affected)
 
 
@@ -148,12 +151,14 @@ class FeedSilences(StreamJob):
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         self.activity.upsert(batch_id, changed)
-        versions, last_seen = self.activity.versions(batch_id), F.col("last_seen")
-        clock = versions.agg(F.max(F.when(F.col("batch") < batch_id, last_seen)), F.max(last_seen)).first()
-        earlier, now = (F.lit(moment).cast("bigint") for moment in clock)
+        own, last_seen = self.activity.changed_by(batch_id), F.col("last_seen")
+        earlier, now = self._advance_clock(batch_id, own.agg(F.max(last_seen)).first()[0])
         # Besides the batch's own tickers, those that the feed's clock has just left behind fall silent.
-        left_behind = self._is_silence(last_seen, now) & ~self._is_silence(last_seen, earlier).eqNullSafe(True)
-        tickers = versions.where((F.col("batch") == batch_id) | left_behind).select("ticker").distinct()
+        # As a range of plain numbers, this lets Parquet's statistics skip the rest of the table.
+        longest = self.hours * MICROS_PER_HOUR
+        just_passed = (last_seen >= earlier - longest) & (last_seen < now - longest)
+        left_behind = self.activity.versions(batch_id).where(just_passed)
+        tickers = own.select("ticker").union(left_behind.select("ticker")).distinct()
 
         resumed = F.lead("first_seen").over(Window.partitionBy("ticker").orderBy("period"))
         gaps = self.activity.as_of(batch_id, tickers).withColumn("resumed", resumed)
@@ -164,5 +169,13 @@ class FeedSilences(StreamJob):
         )
         self.result.replace(batch_id, silences, within=tickers)
 
+    def _advance_clock(self, batch_id: int, latest: int | None) -> tuple[Column, Column]:
+        """The latest time that the feed had shown before a batch, and after it. Each is null until there is one."""
+        noted = filesystem.read_note(self.spark, f"{self.folder}/clock/{batch_id - 1}")
+        earlier = int(noted) if noted else None
+        now = max((moment for moment in (earlier, latest) if moment is not None), default=None)
+        filesystem.write_note(self.spark, f"{self.folder}/clock/{batch_id}", "" if now is None else str(now))
+        return F.lit(earlier).cast("bigint"), F.lit(now).cast("bigint")
+
     def _is_silence(self, start: Column, end: Column) -> Column:
         return end - start > self.hours * MICROS_PER_HOUR

@@ -61,6 +61,16 @@ def test_a_change_table_keeps_the_newest_rows_across_generations(spark, tmp_path
     assert rows_of(table.as_of(1)) == [("A", day(0), 1.0), ("A", day(1), None), ("B", day(0), 4.0)]
 
 
+def test_a_batch_for_one_ticker_opens_only_its_bucket(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path), schemas.SILVER_PRICES, ["ticker", "date"])
+    for batch_id in range(2):
+        table.upsert(batch_id, prices_of(spark, **{f"T{n}": [float(batch_id)] for n in range(30)}))
+    own = table.as_of(1, within=frame(spark, "ticker string", [("T7",)]))
+    assert rows_of(own) == [("T7", day(0), 1.0)]
+    opened, stored = ({Path(file).parent.name for file in rows.inputFiles()} for rows in (own, table.read()))
+    assert len(opened) == 1 and len(stored) == 4
+
+
 def test_silver_follows_the_newest_upload_however_its_lines_arrive(spark, tmp_path):
     manifest = manifest_of(spark, [("FILLS", "p", None, "N"), ("DROPS", "p", None, "Y")])
     feeds = Feeds(SilverPrices(spark, str(tmp_path), manifest, generation_length=2), "bronze_prices")

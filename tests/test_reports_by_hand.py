@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 
 from quotelake.cli import reports
 from tests import awkward_data
-from tests.builders import day, price_upload, rows_of, trend_upload
+from tests.builders import NEW_YEAR, day, price_upload, rows_of, trend_upload
 
 
 @pytest.fixture
@@ -30,6 +30,17 @@ def stored(**series: list[float | None] | dict[int, float | None]) -> list[tuple
     return [(ticker, day(n), value) for ticker, values in by_day.items() for n, value in values.items()]
 
 
+def near(*rows: tuple) -> list[tuple]:
+    """Rows whose floats may differ in their last digits."""
+    return [tuple(pytest.approx(v, abs=1e-9) if isinstance(v, float) else v for v in row) for row in rows]
+
+
+def bars(*days: tuple) -> list[tuple]:
+    """One upload of ``(day number, close, open, high, low, volume, change)``."""
+    lines = price_upload(1, "p", [bar[:2] for bar in days])
+    return [(*line, *bar[2:]) for line, bar in zip(lines, days, strict=True)]
+
+
 def test_a_drawdown_takes_the_earliest_trough_and_the_latest_peak_before_it(report):
     prices = stored(TIED=[8.0, 8.0, 4.0, 8.0, 16.0, 8.0], SUNK=[4.0, 1.0, 3.0], RISING=[1.0, 1.0, 2.0])
     assert report("max_drawdown", stored_prices=prices) == [
@@ -189,3 +200,246 @@ def test_a_close_is_carried_for_ten_days_and_averaged_over_fourteen(report):
         "calendar_daily_prices", "date", "price", "age_days", "ma_14d", stored_prices=stored(A={0: 1.0, 21: 5.0})
     )
     assert rows == [*[(day(n), 1.0, n, 1.0) for n in range(11)], (day(21), 5.0, 0, 2.0)]
+
+
+def test_a_week_is_the_seven_days_up_to_its_reading_and_may_be_empty(report):
+    prices, readings = stored(A={-1: 9.0, 0: 4.0, 3: 1.0, 6: 7.0, 7: 2.0}), stored(A={6: 10, 9: 20, 30: 30})
+    assert report("weekly_price_interest", stored_prices=prices, stored_trends=readings) == [
+        ("A", day(6), 10, 3, 4.0, 7.0, 1.0, 7.0, 4.0),
+        ("A", day(9), 20, 3, 1.0, 2.0, 1.0, 7.0, pytest.approx(10 / 3)),
+        ("A", day(30), 30, 0, None, None, None, None, None),
+    ]
+
+
+def test_a_snapshot_looks_back_at_least_its_days_and_its_year_has_365(report):
+    prices = stored(A={-365: 16.0, -364: 8.0, -29: 1.0, -7: 2.0, -6: 3.0, 0: 4.0}, NEW=[1.0])
+    assert report("latest_snapshot", stored_prices=prices, stored_trends=stored(A={0: 1, 5: 2})) == [
+        ("A", day(0), 4.0, 1.0, -0.5, -0.75, 1.0, 8.0, 2),
+        ("NEW", day(0), 1.0, None, None, None, 1.0, 1.0, None),
+    ]
+
+
+def test_volatility_counts_the_returns_of_thirty_days(report):
+    prices = stored(A={0: 1.0, 1: 2.0, 29: 2.0, 30: 1.0, 31: 0.5})
+    assert report("rolling_volatility", "date", "return_count", "volatility", stored_prices=prices) == near(
+        (day(1), 1, None), (day(30), 2, math.log(2) * math.sqrt(2 * 365)), (day(31), 2, 0.0)
+    )
+
+
+def test_january_follows_december_and_a_month_after_a_pause_has_no_return(report):
+    prices = stored(A={-20: 9.0, -1: 2.0, 0: 9.0, 30: 3.0, 70: 6.0, 100: 3.0})
+    assert report("monthly_return_pivot", "year", "m01", "m02", "m03", "m04", "m12", stored_prices=prices) == [
+        (2023, None, None, None, None, None),
+        (2024, 0.5, None, None, -0.5, None),
+    ]
+
+
+def test_a_backtest_holds_only_strictly_above_a_full_average(report):
+    prices = stored(A=[*[1.0] * 7, 2.0, 4.0, 1.0, 8.0, 16.0])
+    assert [row[1:] for row in report("ma_strategy_backtest", stored_prices=prices)] == near(
+        (7, 3, 2, 1.0, 16.0), *[(rows, 0, 0, 1.0, 16.0) for rows in (14, 28, 56)]
+    )
+
+
+def test_exponential_averages_start_at_the_first_close_and_ignore_gaps(report):
+    assert report("exponential_averages", stored_prices=stored(A={0: 1.0, 9: 352.0})) == near(
+        ("A", day(0), 1.0, 1.0, 1.0, 1.0), ("A", day(9), 55.0, 27.0, 55 / 27, 1 + 28 / 27 / 5)
+    )
+
+
+def test_a_stop_sells_at_exactly_a_tenth_below_the_peak_and_buys_no_sooner_than_the_next_close(report):
+    prices = stored(A=[*[1.0] * 13, 10.0, 20.0, 18.5, 18.0, 18.0])
+    assert report("trailing_stop_trades", stored_prices=prices) == [
+        ("A", day(13), 10.0, day(16), 18.0, 1.8),
+        ("A", day(17), 18.0, None, None, None),
+    ]
+
+
+def test_the_index_chains_medians_and_counts_a_repeated_ticker_once(report):
+    prices = stored(A=[1.0, 2.0, 1.0]) * 3 + stored(B=[1.0, 1.0])
+    assert report("market_index", stored_prices=prices) == near(
+        (day(1), 2, 1, 0, 0.5, 150.0), (day(2), 1, 0, 1, -0.5, 75.0)
+    )
+
+
+def test_beta_needs_three_returns_that_vary(report):
+    moves = {"ONE": [1.0, 2.0, 1.0, 4.0], "TWO": [1.0, 4.0, 1.0, 16.0], "FLAT": [1.0] * 4, "BRIEF": {9: 1.0, 10: 2.0}}
+    assert report("market_beta", stored_prices=stored(**moves)) == near(
+        ("BRIEF", 1, None, None, None), ("FLAT", 3, None, None, None), ("ONE", 3, 1.0, 0.0, 1.0), (
+            "TWO", 3, 2.0, 0.0, 1.0
+        )
+    )
+
+
+def test_the_cube_has_every_subtotal_with_zero_for_what_is_not_grouped(report):
+    size, both = math.log(2), [(year, month) for year in (0, 2024) for month in (0, 1)]
+    by_weekday = [(0, 3, 2, 1 / 3, 2 * size / 3), (1, 1, 1, 0.0, size), (7, 2, 2, 0.5, size / 2)]
+    assert report("return_cube", stored_prices=stored(A={5: 1.0, 6: 2.0, 7: 1.0}, B={5: 1.0, 6: 1.0})) == near(
+        *[(*period, *figures) for period in both for figures in by_weekday]
+    )
+
+
+def test_a_listed_ticker_is_active_again_after_a_pause(report):
+    prices = stored(A={0: 1.0, 30: 2.0, 60: 8.0}, B={30: 4.0})
+    assert report("listing_survival", stored_prices=prices) == [(day(0), 0, 2, 2, 1.5), (day(0), 2, 2, 1, 8.0)]
+
+
+def test_averages_run_on_over_a_new_year_and_a_correlation_needs_three_rows(report):
+    prices, readings = {-1: 1.0, 0: 3.0, 1: 5.0, 2: 7.0}, {-1: 70, 0: 50, 1: 30, 2: 10}
+    assert report(
+        "price_interest_correlation", stored_prices=stored(A=prices), stored_trends=stored(A=readings)
+    ) == near(
+        ("A", 2023, 1, 1.0, 70.0, None), ("A", 2024, 3, 3.0, 50.0, -1.0)
+    )
+
+
+def test_a_positive_lag_means_that_interest_comes_first(report):
+    readings, prices = stored(A={0: 10, 7: 20, 14: 10, 21: 40, 28: 0}), stored(A={7: 1.0, 14: 2.0, 21: 1.0, 28: 4.0})
+    assert report(
+        "interest_lead_lag", "lag_weeks", "pairs", "correlation", stored_prices=prices, stored_trends=readings
+    ) == near(
+        (-1, 1, None), (0, 2, None), (1, 3, 1.0), (2, 2, None), (3, 1, None)
+    )
+
+
+def test_a_spike_is_at_least_twice_the_mean_of_all_eight_earlier_readings(report):
+    readings = stored(A=[10] * 8 + [20], B=[10] * 8 + [19], C=[None] + [10] * 7 + [99])
+    closes = {-7: 1.0, -6: 1.0, 8: 2.0, 36: 3.0, 37: 1.0}
+    assert report(
+        "interest_spike_study", stored_prices=stored(A=closes, B=closes, C=closes), stored_trends=readings
+    ) == [
+        (-14, 1, 0.0, 0.5),
+        (0, 1, 0.0, 1.0),
+        (28, 1, 1.0, 1.5),
+    ]
+
+
+def test_few_tickers_leave_quintiles_empty_and_ties_go_by_ticker(report):
+    readings = stored(a={0: 1, 7: 2}, B={0: 2, 7: 4}, FALLS={0: 5, 7: 0}, FROM_ZERO={0: 0, 7: 5})
+    prices = stored(**{t: {7: 1.0, 14: end} for t, end in {"a": 4.0, "B": 3.0, "FALLS": 2.0, "FROM_ZERO": 9.0}.items()})
+    assert report("interest_quintile_returns", stored_prices=prices, stored_trends=readings) == [
+        (day(7), 1, 1, 2.0),
+        (day(7), 2, 1, 3.0),
+        (day(7), 4, 1, 4.0),
+    ]
+
+
+def test_a_bad_field_of_a_bar_spoils_no_other(report):
+    lines = bars((0, "1,000.5", "-1", "junk", "0", " 1.5K ", "-1.00%"), (0, "9"), (1, None, "2", "3", "1", "2k", "5"))
+    assert report("parse_daily_bars", bronze_prices=lines) == [
+        ("p", day(0), None, None, 0.0, 1000.5, 1500.0, -1.0),
+        ("p", day(1), 2.0, 3.0, 1.0, None, None, None),
+    ]
+
+
+def test_a_candle_skips_missing_values_and_a_week_ends_on_sunday(report):
+    lines = bars((5, "2", "-1", "9", "1", "1K"), (6, "3", "4", "5", "0", "2"), (7, "-1", "6", "7", "6", None))
+    assert [row[1:] for row in report("period_candles", bronze_prices=lines)] == [
+        ("month", day(0), 3, 4.0, 9.0, 0.0, 3.0, 1002.0),
+        ("week", day(0), 2, 4.0, 9.0, 0.0, 3.0, 1002.0),
+        ("week", day(7), 1, 6.0, 7.0, 6.0, None, None),
+        ("year", day(0), 3, 4.0, 9.0, 0.0, 3.0, 1002.0),
+    ]
+
+
+def test_a_file_is_audited_in_each_role_by_its_exact_name(report):
+    manifest = [("A", "p", "t", "N"), ("B", "p", "p", "N"), ("C", None, None, "N")]
+    prices = price_upload(1, "p", [(0, "1")] * 3) + price_upload(2, "p", [("junk", "1")]) + price_upload(
+        3, "P", [(0, "1")]
+    )
+    tables = {"ticker_manifest": manifest, "bronze_prices": prices, "bronze_trends": trend_upload(1, "t", [(0, "1")])}
+    assert report("audit_manifest_files", **tables) == [
+        ("hist", "P", 0, 1, 1, NEW_YEAR, "orphan"),
+        ("hist", "p", 2, 2, 1, NEW_YEAR, "shared"),
+        ("trend", "p", 1, 0, 0, None, "missing"),
+        ("trend", "t", 1, 1, 1, NEW_YEAR, "ok"),
+    ]
+
+
+def test_a_bar_on_its_limits_is_clean_and_half_a_range_still_counts(report):
+    lines = bars(
+        (0, "4", "4", "4", "4", None, "99%"),
+        (1, "6", "9", "8", None, None, "50.25%"),
+        (2, "3", None, "1", "2", None, "-49.7%"),
+        (4, "6", None, None, None, None, "0%"),
+    )
+    assert report("audit_daily_bars", "date", "rule", bronze_prices=lines) == [
+        (day(1), "open_out_of_range"),
+        *[(day(2), rule) for rule in ("change_mismatch", "close_out_of_range", "high_below_low")],
+    ]
+
+
+GAPPY = {
+    "ticker_manifest": [("FILLS", "p", "t", "y"), ("DROPS", "p", "t", "Y"), ("TWICE", "twice", "t", "N")],
+    "bronze_prices": [
+        *price_upload(1, "p", [(0, "9")]),
+        *price_upload(2, "p", [(-1, "-1"), (0, "2"), *[(2 * n, "-1") for n in range(1, 12)], (30, "16"), ("end", "")]),
+        *price_upload(3, "twice", [(0, "-1"), (0, "1")]),
+    ],
+    "bronze_trends": trend_upload(1, "t", [(0, "1")]),
+}
+
+
+def test_a_fill_reaches_ten_rows_however_many_days_that_is(report):
+    assert report("fill_provenance", **GAPPY) == [
+        ("FILLS", day(-1), None, None, None, None),
+        *[("FILLS", day(2 * n), day(0), n, 2 * n, 2.0) for n in range(1, 11)],
+        ("FILLS", day(22), day(0), 11, 22, None),
+    ]
+
+
+def test_every_raw_row_falls_in_one_class(report):
+    assert report("reconcile_layers", **GAPPY) == [
+        ("DROPS", 16, 1, 1, 0, 2, 12, 0, 0),
+        ("FILLS", 16, 1, 1, 0, 2, 0, 10, 2),
+        ("TWICE", 2, 0, 0, 2, 0, 0, 0, 0),
+    ]
+
+
+def test_dropping_and_filling_are_compared_whatever_the_flag(report):
+    # On the last day, filling averages twelve prices of 2 and one of 16, and dropping one of each.
+    assert report("drop_vs_fill_impact", **GAPPY) == near(*[(t, 14, 2, 1, 0, 9 - 40 / 13) for t in ("DROPS", "FILLS")])
+
+
+TEN = [float(n) for n in range(1, 11)]
+COPIED = stored(
+    b=TEN,
+    C=TEN,
+    LONGER=[*TEN, 1.0],
+    NINE=[*TEN[:9], 1.0],
+    NINE_TOO=[*TEN[:9], 1.0],
+    A=dict(enumerate(TEN, 31)),
+) + stored(b=dict(enumerate(TEN, 31)))
+
+
+def test_a_copied_month_is_exactly_equal_and_has_ten_different_closes(report):
+    assert report("copied_series", stored_prices=COPIED) == [
+        ("A", date(2024, 2, 1), 10, 2, "A"),
+        ("C", day(0), 10, 2, "C"),
+        ("b", day(0), 10, 2, "C"),
+        ("b", date(2024, 2, 1), 10, 2, "A"),
+    ]
+
+
+def test_copies_of_different_months_chain_into_one_group(report):
+    alone = [(ticker, ticker, 1) for ticker in ("LONGER", "NINE", "NINE_TOO")]
+    assert report("copied_series_groups", stored_prices=COPIED) == [("A", "A", 3), ("C", "A", 3), *alone, ("b", "A", 3)]
+
+
+def test_a_well_formed_thousand_is_no_decimal_comma(report):
+    lines = price_upload(1, "p", enumerate(["1.234,5", "12,5", "1,234", "0,234", "1,234.5"]))
+    assert [row[4:] for row in report("decimal_comma_prices", bronze_prices=lines)] == [
+        ("1.234,5", 1.2345, 1234.5),
+        ("12,5", 125.0, 12.5),
+        ("0,234", 234.0, 0.234),
+    ]
+
+
+def test_only_different_usable_prices_conflict(report):
+    prices = stored(A=[2.0, 2.0, 2.0]) * 2 + stored(A=[3.0, 0.0, math.nan])
+    assert report("conflicting_quotes", stored_prices=prices) == [("A", day(0), 3, 2.0, 3.0, 0.5)]
+
+
+def test_a_row_between_two_readings_looks_ahead(report):
+    tables = {"stored_prices": stored(A=[1.0] * 3), "stored_trends": stored(A={0: 10, 2: 40})}
+    assert report("lookahead_bias", **tables) == near(("A", 3, 1, 25 / 3, 15.0))

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotelake.operators.joins import lookup
 from quotelake.runtime import default_settings, scratch_folder, scratch_scope, store
 
 MAX_BROADCAST_VALUES = 1_000_000
@@ -86,7 +85,7 @@ def content_key(text: str | Column) -> Column:
 def one_row_per_id(rows: DataFrame, id_column: str, *ranks: str) -> DataFrame:
     """Of rows that share an id, keep the one that is greatest by ``ranks``. All rows without an id are kept."""
     named = F.col(id_column).isNotNull()
-    if lookup(rows.where(named).groupBy(id_column).count()).where(F.col("count") > 1).isEmpty():
+    if rows.where(named).groupBy(id_column).count().where(F.col("count") > 1).isEmpty():
         return rows
     best = F.max_by(F.struct(*[rows[f"`{name}`"] for name in rows.columns]), F.struct(*ranks)).alias("best")
     return rows.where(named).groupBy(F.col(id_column).alias("id")).agg(best).select("best.*").union(rows.where(~named))

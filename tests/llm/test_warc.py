@@ -7,6 +7,7 @@ import hashlib
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quotelake.llm import queries
@@ -64,6 +65,18 @@ def test_a_bundle_is_one_zstandard_stream_of_records_in_independent_frames(archi
         parse_record(records[0][:-1])
 
 
+def test_a_task_that_fails_halfway_and_is_repeated_leaves_each_record_once(spark, tmp_path):
+    def fail_once_when_done(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    pages = spark.range(50, numPartitions=2).selectExpr("id AS page_id", "'' AS url", "string(id) AS html")
+    archive = Archive(spark, str(tmp_path))
+    archive.write(pages.mapInArrow(fail_once_when_done, pages.schema))
+    assert sorted(int(row.payload) for row in archive.read().collect()) == list(range(50))
+
+
 def test_the_query_describes_every_page_of_the_sample(spark, sample_root):
     data_dir = f"{sample_root}/sf0.01"
     payloads = {row.page_id: row.html.encode() for row in queries.read_table(spark, data_dir, "pages").collect()}

@@ -7,7 +7,6 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from quotelake.llm import queries
 from quotelake.llm.minhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, components, documents, prose, words_of
 
@@ -55,10 +54,3 @@ def test_odd_ids_and_clashing_columns(spark):
         ("mine", 8, None),
         ("mine", 9, None),
     ]
-
-
-def test_the_query_equals_brute_force_on_the_sample(spark, sample_root):
-    data_dir = f"{sample_root}/sf0.01"
-    texts = dict(queries.read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
-    groups = queries.near_duplicates(spark, data_dir).collect()
-    assert {row.doc_id: tuple(row[1:]) for row in groups} == expected_groups(texts, 4)

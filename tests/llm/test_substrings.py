@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
-
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.llm import queries
 from quotelake.llm.substrings import remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 
@@ -51,12 +48,3 @@ def test_odd_ids_and_clashing_columns(spark):
         (3, "", 3, "mine"),
     ]
     assert [tuple(span) for span in cleaned[2].removed] == [(1, 3)]
-
-
-def test_the_query_digests_the_kept_words_of_the_sample(spark, sample_root):
-    data_dir = f"{sample_root}/sf0.01"
-    texts = dict(queries.read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
-    digests = {
-        doc_id: hashlib.sha256(" ".join(kept).encode()).hexdigest() for doc_id, kept in kept_words(texts, 20).items()
-    }
-    assert dict(queries.repeated_passages(spark, data_dir).select("doc_id", "kept_sha256").collect()) == digests

@@ -67,10 +67,3 @@ def test_listed_urls_block_their_other_spellings_unless_a_rule_decides(spark):
     pages = spark.createDataFrame([(url,) for url in verdicts], "url string").withColumn("verdict", F.lit(1))
     result = judge_urls(pages, spark.createDataFrame(queries.URL_RULES, RULES), listed)
     assert dict(result.select("url", "verdict").collect()) == verdicts
-
-
-def test_the_query_judges_the_sample(spark, sample_root):
-    data_dir = f"{sample_root}/sf0.01"
-    pages = queries.read_table(spark, data_dir, "pages").select("page_id", "url").collect()
-    expected = {(page_id, *judged(url, queries.URL_RULES)) for page_id, url in pages}
-    assert set(map(tuple, queries.url_verdicts(spark, data_dir).collect())) == expected

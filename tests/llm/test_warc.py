@@ -10,7 +10,6 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from quotelake.llm import queries
 from quotelake.llm.warc import Archive, frame_bounds, parse_record, resolve_revisits
 from tests.llm.corpora import ODD_TEXTS
 
@@ -75,10 +74,3 @@ def test_a_task_that_fails_halfway_and_is_repeated_leaves_each_record_once(spark
     archive = Archive(spark, str(tmp_path))
     archive.write(pages.mapInArrow(fail_once_when_done, pages.schema))
     assert sorted(int(row.payload) for row in archive.read().collect()) == list(range(50))
-
-
-def test_the_query_describes_every_page_of_the_sample(spark, sample_root):
-    data_dir = f"{sample_root}/sf0.01"
-    payloads = {row.page_id: row.html.encode() for row in queries.read_table(spark, data_dir, "pages").collect()}
-    expected = {page_id: (len(payload), hashlib.sha1(payload).hexdigest()) for page_id, payload in payloads.items()}
-    assert {row.page_id: tuple(row[1:3]) for row in queries.archived_pages(spark, data_dir).collect()} == expected

@@ -286,18 +286,16 @@ def test_a_listed_ticker_is_active_again_after_a_pause(report):
 
 def test_averages_run_on_over_a_new_year_and_a_correlation_needs_three_rows(report):
     prices, readings = {-1: 1.0, 0: 3.0, 1: 5.0, 2: 7.0}, {-1: 70, 0: 50, 1: 30, 2: 10}
-    assert report(
-        "price_interest_correlation", stored_prices=stored(A=prices), stored_trends=stored(A=readings)
-    ) == near(
+    tables = {"stored_prices": stored(A=prices), "stored_trends": stored(A=readings)}
+    assert report("price_interest_correlation", **tables) == near(
         ("A", 2023, 1, 1.0, 70.0, None), ("A", 2024, 3, 3.0, 50.0, -1.0)
     )
 
 
 def test_a_positive_lag_means_that_interest_comes_first(report):
     readings, prices = stored(A={0: 10, 7: 20, 14: 10, 21: 40, 28: 0}), stored(A={7: 1.0, 14: 2.0, 21: 1.0, 28: 4.0})
-    assert report(
-        "interest_lead_lag", "lag_weeks", "pairs", "correlation", stored_prices=prices, stored_trends=readings
-    ) == near(
+    tables = {"stored_prices": prices, "stored_trends": readings}
+    assert report("interest_lead_lag", "lag_weeks", "pairs", "correlation", **tables) == near(
         (-1, 1, None), (0, 2, None), (1, 3, 1.0), (2, 2, None), (3, 1, None)
     )
 

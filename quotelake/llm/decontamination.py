@@ -102,11 +102,8 @@ def _items(benchmark: DataFrame, length: int) -> DataFrame:
     worded = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0)
     items = worded.groupBy("words").agg(F.min("item_id").alias("item_id"), F.count("*").alias("copies"))
     size = F.size(_shingle_starts(F.col("words"), length))
-    termed = items.select(
-        F.xxhash64("words").alias("item"), "item_id", "copies", size.alias("size"), _terms(
-            F.col("words"), length
-        ).alias("terms")
-    )
+    terms = _terms(F.col("words"), length).alias("terms")
+    termed = items.select(F.xxhash64("words").alias("item"), "item_id", "copies", size.alias("size"), terms)
     return _with_fingerprint(termed).withColumn("norm", _squared_norm("terms"))
 
 
@@ -141,15 +138,12 @@ def find_leaks(
         items = materialize(_items(benchmark, shingle_words), "items")
         looks = materialize(_windows_worth_a_look(texts, items, shingle_words, threshold), "windows")
         suspects = texts.join(broadcast_if_small(looks.select("key")), "key", "left_semi").dropDuplicates(["key"])
-        windows = suspects.join(looks, "key").select("key", _words("text").alias("words"), "windows")
+        worded = suspects.join(looks, "key").select("key", _words("text").alias("words"), "windows")
+        windows = worded.select("key", "words", F.inline("windows"))
         passage = F.slice("words", F.col("start") + 1, F.col("size") + shingle_words - 1)
-        windows = windows.select("key", "words", F.inline("windows")).select(
-            "key", "size", "start", passage.alias("words")
-        )
-        windows = windows.hint("rebalance").select(
-            "key", "size", "start", _terms(F.col("words"), shingle_words).alias("terms")
-        )
-        windows = materialize(_with_fingerprint(windows), "fingerprints")
+        passages = windows.withColumn("words", passage).hint("rebalance")
+        termed = passages.withColumn("terms", _terms(F.col("words"), shingle_words)).drop("words")
+        windows = materialize(_with_fingerprint(termed), "fingerprints")
 
         candidates = fingerprints_within(windows, items.select("item", "size", "fingerprint"), radius)
         wordings = items.select("item", "item_id", "copies", "norm", F.col("terms").alias("item_terms"))
@@ -159,9 +153,8 @@ def find_leaks(
         verified = compared.withColumn("similarity", cosine).where(F.col("similarity") >= threshold)
         best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"))).alias("best")
         leaks = verified.groupBy("key", "item", "item_id", "copies").agg(best)
-        return keep(
-            leaks.select("key", "item_id", "copies", "best.similarity", (-F.col("best.earliness")).alias("start"))
-        )
+        start = (-F.col("best.earliness")).alias("start")
+        return keep(leaks.select("key", "item_id", "copies", "best.similarity", start))
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:

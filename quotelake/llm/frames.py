@@ -14,6 +14,17 @@ from pyspark.sql.types import StructType
 from quotelake.runtime import default_settings, scratch_folder, scratch_scope, store
 
 MAX_BROADCAST_VALUES = 1_000_000
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python 4 MB at a time, unless it has made a choice of its own.
+
+    A batch is held several times over on its way there and back, all of it outside the executor's heap. The
+    setting stays, because operators return plans that run later.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(4 << 20))
 
 
 @contextmanager
@@ -23,6 +34,7 @@ def working_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFr
     It yields a function that stores a result, which lasts until the application ends. All tables lie in the
     shared checkpoint folder, so a lost executor costs only the tasks of the step that is running.
     """
+    limit_arrow_batches(spark)
     results = scratch_folder(spark, label)
     settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with default_settings(spark, settings), scratch_scope():

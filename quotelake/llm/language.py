@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.frames import with_fields
+from quotelake.llm.frames import limit_arrow_batches, with_fields
 from quotelake.llm.recurrent import ByteNetwork, segments
 from quotelake.llm.words import slice_bounds, utf8
 
@@ -82,6 +82,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     text that is null or has no letter is ``und`` with a score of 0, as is every text if nothing was learned. A tie
     goes to the language that sorts first.
     """
+    limit_arrow_batches(documents.sparkSession)
 
     @F.arrow_udf(f"struct<{_RESULT}>")
     def predict(texts: pa.Array) -> pa.Array:

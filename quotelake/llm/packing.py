@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.frames import attach, spare_name, spread, working_tables
+from quotelake.llm.frames import attach, limit_arrow_batches, spare_name, spread, working_tables
 from quotelake.llm.genetic import Island
 from quotelake.llm.vocabularies import share_tokenizer
 from quotelake.llm.words import binary_array, ranges, slices
@@ -27,6 +27,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 4
     ``ids`` holds little-endian unsigned 32-bit numbers. A null or empty text is just ``end_id``. Every row gives
     its own pieces, also if its id is null or repeated. Other columns are ignored.
     """
+    limit_arrow_batches(documents.sparkSession)
     tokenizer = share_tokenizer(documents.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

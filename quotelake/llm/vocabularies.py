@@ -21,7 +21,8 @@ from pyspark.sql import SparkSession
 from quotelake.llm.frames import PerWorker
 from quotelake.llm.words import Words, bounds_of, ranges, split_words, utf8
 
-MAX_REMEMBERED_IDS = 16_000_000
+MAX_REMEMBERED_IDS = 8_000_000
+_UNITS_AT_ONCE = 4096
 _SPACE_MARK = "▁"
 # The split pattern and the normalizers of the tokenizers that drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -132,7 +133,9 @@ class Encoder:
         entries = np.empty(len(keys), np.int32)
         entries[~new], entries[new] = self._entries[places[~new]], len(self._keys) + np.arange(new.sum())
         if new.any():
-            encoded = pa.array(self.tokenizer.encode(units.strings(examples[new])), pa.list_(pa.uint32()))
+            parts = np.array_split(examples[new], new.sum() // _UNITS_AT_ONCE + 1)
+            lists = [pa.array(self.tokenizer.encode(units.strings(part)), pa.list_(pa.uint32())) for part in parts]
+            encoded = pa.concat_arrays(lists)
             self._bounds = np.concatenate([self._bounds, encoded.offsets.to_numpy()[1:] + self._bounds[-1]])
             self._ids = np.concatenate([self._ids, encoded.flatten().to_numpy()])
             self._keys = np.insert(self._keys, places[new], keys[new])

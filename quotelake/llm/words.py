@@ -51,7 +51,8 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 def slice_bounds(texts: pa.Array, limit: int = SLICE_BYTES) -> list[tuple[int, int]]:
     """Row ranges of about ``limit`` bytes each. A text is never cut, so a longer one makes a longer range."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 16
-    firsts = run_starts(bounds_of(sizes)[:-1] // limit).tolist()
+    parts = max(round(sizes.sum() / limit), 1)
+    firsts = run_starts(bounds_of(sizes)[:-1] * parts // max(sizes.sum(), 1)).tolist()
     return list(zip(firsts, [*firsts[1:], len(texts)]))
 
 

@@ -4,10 +4,11 @@ Documents with equal shingle sets are first reduced to one. Each tree of the for
 from its own starting point, and candidates come from it in two ways:
 
 1. A document's longest-common-prefix neighbours. They tie a family of any size together with about one link each.
-2. The pairs that are still in different components, within regions of a tree. A region is as shallow as it can be:
-   it deepens only while too many of its members lie outside its largest component.
+2. The regions of a tree that still hold several components. A region is as shallow as it can be: it deepens only
+   while too many of its members lie outside its largest component. Those outsiders are compared with all members.
 
-Every link is confirmed on the full shingle sets. No step lists all pairs of a family or gathers one in a task.
+Candidates are never listed as pairs. Each document is sent to the few groups that it is a candidate in, where a
+matrix product gives the exact intersections of the full shingle sets, and only a spanning forest comes back.
 """
 
 from __future__ import annotations
@@ -20,15 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.frames import broadcast_if_small, one_row_per_id, working_tables
+from quotelake.llm.tiles import map_tiles, merge
 from quotelake.llm.words import (
     binary_array,
     bounds_of,
     mix,
+    ranges,
     run_starts,
     sequence_hashes,
-    slice_bounds,
     slices,
     split_words,
+    utf8,
 )
 from quotelake.operators.components import connected_components
 from quotelake.operators.joins import lookup
@@ -37,6 +40,7 @@ from quotelake.runtime import materialize
 TREES, ROOT_DEPTH, SORTED_DEPTH = 32, 4, 8
 SIGNATURE = TREES * ROOT_DEPTH
 REGION_DEPTHS = (5, 6, 7, 8, 10, 12, 16, 24, 32, 64, SIGNATURE)
+_BLOCK_DOCUMENTS, _BLOCK_BYTES, _COLUMNS_AT_ONCE = 512, 4 << 20, 1024
 _SEEDS = mix(np.arange(1, 2 * SIGNATURE + 1, dtype=np.uint64)).astype(np.uint32).reshape(SIGNATURE, 2) | np.uint32(1)
 
 
@@ -117,26 +121,36 @@ def _forest(distinct: DataFrame) -> DataFrame:
     return ordered.sortWithinPartitions(*order).mapInArrow(_neighbours, schema)
 
 
-def _neighbour_pairs(forest: DataFrame) -> DataFrame:
+def _neighbour_groups(forest: DataFrame) -> DataFrame:
+    """``(group, doc_id, at_home)``: each document as a guest of its two best neighbours."""
     best = F.array(F.min("hub"), F.max_by("nearest", F.struct("depth", "tree")))
-    chosen = forest.where(F.col("depth") > 0).groupBy("doc_id").agg(F.array_distinct(best).alias("others"))
-    return chosen.select(F.col("doc_id").alias("left"), F.explode("others").alias("right"))
+    chosen = forest.where(F.col("depth") > 0).groupBy("doc_id").agg(best.alias("hosts"))
+    guests = chosen.select(F.explode("hosts").alias("group"), "doc_id")
+    members = guests.select("group", F.explode(F.array("group", "doc_id")).alias("doc_id")).distinct()
+    return members.withColumn("at_home", F.col("group") == F.col("doc_id"))
 
 
 def _with_regions(members: DataFrame) -> DataFrame:
-    """Add each ``region``'s largest component and its number of outsiders, and drop the regions without any."""
-    parts = members.groupBy("region", "component").count()
-    largest = F.max_by("component", F.struct("count", "component")).alias("largest")
-    regions = parts.groupBy("region").agg(largest, (F.sum("count") - F.max("count")).alias("outsiders"))
+    """Add each ``region``'s lowest id, largest component and number of outsiders; drop the regions without any."""
+    parts = members.groupBy("region", "component").agg(F.count("*").alias("count"), F.min("doc_id").alias("group"))
+    regions = parts.groupBy("region").agg(
+        F.min("group").alias("group"),
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+    )
     return members.join(lookup(regions.where(F.col("outsiders") > 0)), "region")
 
 
-def _unsettled_pairs(forest: DataFrame, distinct: DataFrame, components: DataFrame, capacity: int) -> DataFrame:
-    """Pairs from different components that share a region, at the least depth with ``capacity`` outsiders or fewer."""
+def _region_groups(forest: DataFrame, distinct: DataFrame, components: DataFrame, capacity: int) -> DataFrame:
+    """``(group, doc_id, at_home)`` for the shallowest regions that have from one to ``capacity`` outsiders.
+
+    The regions of different trees that have the same lowest id overlap much, so they make one group.
+    """
     members = forest.join(components.toDF("doc_id", "component"), "doc_id", "left").select(
-        "doc_id", "tree", F.coalesce("component", "doc_id").alias("component"), F.xxhash64("tree", "root").alias(
-            "region"
-        )
+        "doc_id",
+        "tree",
+        F.coalesce("component", "doc_id").alias("component"),
+        F.xxhash64("tree", "root").alias("region"),
     )
     roots = materialize(_with_regions(members), "regions")
     fits = F.col("outsiders") <= capacity
@@ -148,61 +162,61 @@ def _unsettled_pairs(forest: DataFrame, distinct: DataFrame, components: DataFra
         )
         fitting = _with_regions(deeper).where(fits | (F.col("depth") == SIGNATURE))
         shallowest = F.min_by(F.struct(*roots.columns), "depth").alias("member")
-        chosen = fitting.groupBy("doc_id", "tree").agg(shallowest).select("member.*")
-        regions = regions.unionByName(materialize(chosen, "regions"))
-    outsiders = regions.where(F.col("component") != F.col("largest"))
-    others = regions.select("region", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
-    pairs = outsiders.join(others, "region").where(F.col("component") != F.col("other_component"))
-    ordered = pairs.select(F.greatest("doc_id", "other").alias("left"), F.least("doc_id", "other").alias("right"))
-    return ordered.distinct()
-
-
-def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    for side in ("left", "right"):
-        pairs = pairs.join(values.select(F.col("doc_id").alias(side), F.col(name).alias(f"{side}_{name}")), side)
-    return pairs
-
-
-def _confirmed(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full sets reach the threshold.
-
-    Texts are fetched only for pairs whose signatures agree to within six standard deviations of it.
-    """
-    share = percent / 100
-    least_agreement = SIGNATURE * share - 6 * (SIGNATURE * share * (1 - share)) ** 0.5
-
-    @F.arrow_udf("boolean")
-    def plausible(left: pa.Array, right: pa.Array) -> pa.Array:
-        left, right = (np.frombuffer(b"".join(side.to_pylist()), np.uint16) for side in (left, right))
-        return pa.array((left == right).reshape(-1, SIGNATURE).sum(axis=1) >= least_agreement)
-
-    @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        verdicts = []
-        for first, end in slice_bounds(left):
-            for one, other in zip(shingle_sets(left[first:end], size), shingle_sets(right[first:end], size)):
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                verdicts.append(100 * common >= percent * (len(one) + len(other) - common))
-        return pa.array(verdicts, pa.bool_())
-
-    signed = _with_both(pairs, distinct, "signature")
-    pairs = materialize(signed.where(plausible("left_signature", "right_signature")).select("left", "right"), "pairs")
-    if pairs.isEmpty():
-        return pairs
-    involved = broadcast_if_small(pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct())
-    needed = materialize(texts.join(involved, "doc_id", "left_semi"), "texts")
-    linked = _with_both(pairs, needed, "text").where(similar("left_text", "right_text"))
-    return materialize(linked.select("left", "right"), "links")
+        regions = regions.unionByName(fitting.groupBy("doc_id", "tree").agg(shallowest).select("member.*"))
+    return regions.groupBy("group", "doc_id").agg(F.bool_or(F.col("component") != F.col("largest")).alias("at_home"))
+
+
+def intersection_sizes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many shingles each two different sets share. Shingles with the same holders are one weighted column."""
+    order = np.argsort(shingles)
+    owners, firsts = np.repeat(np.arange(len(sizes)), sizes)[order], run_starts(shingles[order])
+    holders = np.diff(firsts, append=len(order))
+    shared = np.flatnonzero(holders > 1)
+    holder_keys = np.add.reduceat(mix(owners.astype(np.uint64) + np.uint64(1)), firsts)[shared]
+    _, examples, weights = np.unique(holder_keys, return_index=True, return_counts=True)
+    common = np.zeros((len(sizes), len(sizes)))
+    for start in range(0, len(examples), _COLUMNS_AT_ONCE):
+        part = slice(start, start + _COLUMNS_AT_ONCE)
+        columns = shared[examples[part]]
+        holds = np.zeros((len(sizes), len(columns)))
+        rows = owners[ranges(firsts[columns], holders[columns])]
+        holds[rows, np.repeat(np.arange(len(columns)), holders[columns])] = 1
+        common += holds * weights[part] @ holds.T
+    return common
+
+
+def _confirmed(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(left, right)``: a spanning forest of the links within each group, by the documents' full sets."""
+
+    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = [one.tobytes() for one in shingle_sets(batch["text"], size)]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array(sets, pa.binary())})
+
+    def link(tile: pa.Table) -> pa.Table:
+        data, bounds = utf8(tile["shingles"].combine_chunks())
+        ids, sizes = tile["doc_id"].to_numpy(), np.diff(bounds) // 8
+        common = intersection_sizes(data.view(np.uint64), sizes)
+        linked = np.triu((100 + percent) * common >= percent * (sizes[:, None] + sizes), 1)
+        roots = ids[merge(np.arange(len(ids)), *linked.nonzero())]
+        return pa.table({"left": ids[roots != ids], "right": roots[roots != ids]})
+
+    members = materialize(members, "candidates")
+    involved = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
+    with_shingles = involved.mapInArrow(with_sets, "doc_id long, shingles binary").join(members, "doc_id")
+    share = F.least(F.greatest(F.length("shingles") / _BLOCK_BYTES, F.lit(1 / _BLOCK_DOCUMENTS)), F.lit(1.0))
+    links = map_tiles(materialize(with_shingles, "sets"), ["group"], "doc_id", share, link, "left long, right long")
+    return materialize(links, "links")
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = 5, percent: int = 80, region_capacity: int = 64
+    documents: DataFrame, shingle_words: int = 5, percent: int = 80, region_capacity: int = 1024
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)``: documents grouped by Jaccard similarity of ``percent`` or more.
 
     Words are separated by ASCII white space, with A-Z in lower case. ``component_id`` is the smallest id that links
     lead to, and that document is the one ``kept``. A pair at 80% shares no root region in one case of 20 million.
-    ``region_capacity`` is the number of outsiders above which a region deepens.
+    ``region_capacity`` is the number of outsiders above which a region deepens, and asks for a longer common prefix.
 
     A null or blank text has an empty set and is linked with nothing. Rows that share an id are one document with
     the greatest of their texts. A row without an id is kept, with a null component. Other columns are ignored.
@@ -217,11 +231,10 @@ def near_duplicate_groups(
         distinct = materialize(firsts, "sets")
         forest = materialize(_forest(distinct), "forest")
 
-        neighbours = _neighbour_pairs(forest)
-        links = _confirmed(neighbours, distinct, texts, shingle_words, percent)
+        links = _confirmed(_neighbour_groups(forest), texts, shingle_words, percent)
         components = connected_components(links, "left", "right")
-        unsettled = _unsettled_pairs(forest, distinct, components, region_capacity)
-        links = _confirmed(unsettled.subtract(neighbours), distinct, texts, shingle_words, percent)
+        unsettled = _region_groups(forest, distinct, components, region_capacity)
+        links = _confirmed(unsettled, texts, shingle_words, percent)
         if not links.isEmpty():
             components = connected_components(links.union(components), "left", "right")
 

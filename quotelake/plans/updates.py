@@ -43,11 +43,20 @@ def read_with_origin(layer: Layer) -> DataFrame:
     return with_lineage(layer).read().select(*layer.schema.names, origin.alias("origin"), "update_id")
 
 
-def merge_updates(layer: Layer, updates: DataFrame, value: str) -> None:
+def _all_later(messages: DataFrame, stored: DataFrame) -> bool:
+    """Whether every message is dated after all that is stored of its ticker."""
+    firsts = messages.groupBy(F.col("ticker").alias("named")).agg(F.min("date").alias("first"))
+    reached = F.col("ticker").eqNullSafe(F.col("named")) & (F.col("date") >= F.col("first"))
+    return stored.select("ticker", "date").join(firsts, reached, "left_semi").isEmpty()
+
+
+def merge_updates(layer: Layer, updates: DataFrame, value: str) -> bool:
     """Upsert a feed's ``value`` into a silver layer. An unusable message never erases anything.
 
     Prices that a run filled in are filled again, so that they follow a correction of their source.
+    A delivery of only new days is appended. The result says whether all stored files were left alone.
     """
+    usable = updates.where(is_usable(value))
     offered, has_fills = newest_updates(updates, value).withColumn("inserted", F.lit(True)), value == "price"
     settled = [
         F.coalesce(F.max_by(value, "update_id"), F.max(value)).alias(value),
@@ -64,7 +73,10 @@ def merge_updates(layer: Layer, updates: DataFrame, value: str) -> None:
         merged = both.groupBy("ticker", "date").agg(*settled)
         return refill(merged) if has_fills else merged
 
-    with_lineage(layer).merge(updates.where(is_usable(value)), revise)
+    def additions(stored: DataFrame) -> DataFrame | None:
+        return offered.withColumn("was_missing", F.lit(False)) if _all_later(usable, stored) else None
+
+    return with_lineage(layer).merge(usable, revise, additions)
 
 
 def set_aside(messages: DataFrame, path: str) -> None:
@@ -102,7 +114,7 @@ def update_gold(
     Those tickers are taken from the messages rather than from what the merge changed, so repeating
     the call also repairs a stop between the stages. A ticker that failed its last run gets no gold.
     """
-    concurrently(
+    only_new_days, _ = concurrently(
         lake.spark,
         partial(merge_updates, lake.silver_prices, price_updates, "price"),
         partial(merge_updates, lake.silver_trends, trend_updates, "g_trend"),
@@ -111,6 +123,7 @@ def update_gold(
     named = priced.union(trend_updates.where(is_usable("g_trend")).select("ticker")).distinct()
     with cached(without_failed(named, known_status(lake))) as tickers:
         prices, trends = lake.silver_prices.read_matching(tickers), lake.silver_trends.read_matching(tickers)
-        lake.gold.replace_tickers(gold.from_silver(prices, trends, lake.gold), tickers)
+        write = lake.gold.extend_tickers if only_new_days else lake.gold.replace_tickers
+        write(gold.from_silver(prices, trends, lake.gold), tickers)
         if warehouse is not None:
             warehouse.publish(lake.gold.read_matching(tickers), max(last_run_no(lake), 1))

@@ -9,17 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
-from quotelake.runtime import default_settings, no_rows
+from quotelake.runtime import cached, default_settings, no_rows
 from quotelake.sources import filesystem
 
 BUCKET = "bucket"
 BUCKETS_SETTING = "spark.quotelake.buckets"
+MAX_FILES_PER_BUCKET = 32
 
 
 class IncompleteLayerError(RuntimeError):
@@ -32,6 +34,10 @@ def configured_buckets(spark: SparkSession) -> int:
     return int(chosen or spark.sparkContext.defaultParallelism)
 
 
+def _replaced(tickers: DataFrame, new: DataFrame, stored: DataFrame) -> DataFrame:
+    return stored.join(tickers, "ticker", "left_anti").unionByName(new, allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class Layer:
     """A dataset with ``ticker`` and ``date`` columns at ``path``. It expects one writer at a time."""
@@ -48,7 +54,7 @@ class Layer:
     def require_complete(self) -> None:
         """Fail if a stop has left the layer in a state in which a read could miss rows."""
         self._noted_buckets()
-        if filesystem.read_note(self.spark, self._swap_state) == "pending":
+        if filesystem.read_note(self.spark, self._swap_state) in ("pending", "appending"):
             raise IncompleteLayerError(f"A merge into {self.path} was stopped. Repeat it, or call recover().")
 
     def clustered(self, rows: DataFrame) -> DataFrame:
@@ -104,8 +110,16 @@ class Layer:
         self._note_buckets(self.buckets)
         self._writer(self.clustered(rows), "overwrite", "dynamic").parquet(self.path)
 
-    def merge(self, tickers: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the buckets that ``tickers`` fall in with ``revise(their rows)``.
+    def merge(
+        self,
+        tickers: DataFrame,
+        revise: Callable[[DataFrame], DataFrame],
+        additions: Callable[[DataFrame], DataFrame | None] = lambda stored: None,
+    ) -> bool:
+        """Replace the buckets that ``tickers`` fall in with ``revise(their rows)``. Say if no file was rewritten.
+
+        If the revision only adds rows, ``additions(their rows)`` may name them. They are then appended, until
+        the buckets average ``MAX_FILES_PER_BUCKET`` files and are compacted by a rewrite.
 
         Spark swaps folders one at a time, so a stop in the middle could lose a bucket. Rows that are
         at stake therefore go to a journal first, and the next merge completes a swap that was cut short.
@@ -116,16 +130,30 @@ class Layer:
         at_stake = stored and stored.intersection(self.buckets_of(tickers))
         if not at_stake:
             self.write_buckets(revise(no_rows(self.spark, self.schema)))
-            return
-        self._writer(self.clustered(revise(self.read_buckets(at_stake))), "overwrite").parquet(self._journal)
+            return True
+        rows = self.read_buckets(at_stake)
+        if len(rows.inputFiles()) < MAX_FILES_PER_BUCKET * len(at_stake) and (added := additions(rows)) is not None:
+            filesystem.write_note(self.spark, self._swap_state, "appending")
+            self._writer(self.clustered(added), "append").parquet(self.path)
+            filesystem.write_note(self.spark, self._swap_state, "done")
+            return True
+        self._writer(self.clustered(revise(rows)), "overwrite").parquet(self._journal)
         emptied = at_stake - self._stored_buckets(self._journal)
         filesystem.write_note(self.spark, f"{self._journal}/_emptied", " ".join(map(str, emptied)))
         filesystem.write_note(self.spark, self._swap_state, "pending")
         self.recover()
+        return False
 
     def recover(self) -> None:
-        """Complete a merge that was stopped while it swapped folders. Otherwise, do nothing."""
-        if filesystem.read_note(self.spark, self._swap_state) == "pending":
+        """Make the layer readable after a stopped merge. Otherwise, do nothing.
+
+        A swap of folders is completed. A stopped append has lost no stored row, but only repeating its merge
+        brings the new rows that hadn't arrived.
+        """
+        state = filesystem.read_note(self.spark, self._swap_state)
+        if state == "appending":
+            filesystem.write_note(self.spark, self._swap_state, "done")
+        elif state == "pending":
             self._writer(self._scan(self._journal), "overwrite", "dynamic").parquet(self.path)
             for bucket in filesystem.read_note(self.spark, f"{self._journal}/_emptied").split():
                 no_rows(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/{BUCKET}={bucket}")
@@ -140,11 +168,17 @@ class Layer:
         """
         new = rows.select(*[name for name in self.schema.names if name in rows.columns])
         replaced = rows.select("ticker").distinct() if tickers is None else tickers
+        self.merge(replaced, partial(_replaced, replaced, new))
+
+    def extend_tickers(self, rows: DataFrame, tickers: DataFrame) -> None:
+        """As ``replace_tickers``, where ``rows`` are likely to hold all stored ones. Then only the rest is written."""
+        with cached(rows.select(*self.schema.names)) as new:
 
-        def revise(stored: DataFrame) -> DataFrame:
-            return stored.join(replaced, "ticker", "left_anti").unionByName(new, allowMissingColumns=True)
+            def additions(stored: DataFrame) -> DataFrame | None:
+                old = stored.join(tickers, "ticker", "left_semi").select(*self.schema.names)
+                return new.exceptAll(old) if old.exceptAll(new).isEmpty() else None
 
-        self.merge(replaced, revise)
+            self.merge(tickers, partial(_replaced, tickers, new), additions)
 
     @property
     def _journal(self) -> str:

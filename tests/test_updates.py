@@ -5,10 +5,14 @@ from __future__ import annotations
 import math
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+
 from quotelake import schemas
 from quotelake.plans import gold, updates
 from quotelake.plans.lake import Lake
 from quotelake.quality.files import quarantine
+from quotelake.sources import filesystem, layers
 from quotelake.sources.tables import with_date_column
 from tests.builders import NEW_YEAR, day, frame, price_upload, prices_of, rows_of
 
@@ -54,6 +58,69 @@ def test_updated_gold_equals_a_rebuild_and_other_buckets_are_not_touched(spark,
     assert len(before - set(Path(lake.gold.path).glob("bucket=*/*.parquet"))) == 1
 
 
+def _files(layer) -> set[Path]:
+    return set(Path(layer.path).glob("bucket=*/*.parquet"))
+
+
+def test_a_new_day_for_every_ticker_is_written_once_beside_the_stored_files(spark, tmp_path):
+    lake, tickers = Lake.under(spark, str(tmp_path)), [f"T{n}" for n in range(12)]
+    readings = frame(spark, schemas.SILVER_TRENDS, [("T0", day(7), 40)])
+    updates.load_stored(lake, prices_of(spark, **dict.fromkeys(tickers, [1.0] * 40)), readings)
+    before = {layer: _files(layer) for layer in (lake.silver_prices, lake.gold)}
+    prices = _feed(spark, schemas.PRICE_UPDATES, [(n, name, day(40), 2.0) for n, name in enumerate(tickers)] * 2)
+
+    updates.update_gold(lake, prices, _feed(spark, schemas.TREND_UPDATES, []))
+
+    for layer, old in before.items():
+        assert old <= _files(layer)
+        assert sum(pq.read_metadata(file).num_rows for file in _files(layer) - old) == len(tickers)
+    longer = prices_of(spark, **dict.fromkeys(tickers, [1.0] * 40 + [2.0]))
+    assert rows_of(lake.gold.read()) == rows_of(gold.from_stored(longer, readings))
+
+
+def test_a_reading_on_a_new_day_still_revises_the_gold_before_it(spark, tmp_path):
+    lake, readings = Lake.under(spark, str(tmp_path)), [("A", day(0), 10), ("A", day(3), 40)]
+    updates.load_stored(lake, prices_of(spark, A=[1.0, 2.0, 3.0]), frame(spark, schemas.SILVER_TRENDS, readings[:1]))
+    prices = _feed(spark, schemas.PRICE_UPDATES, [(1, "A", day(3), 4.0)])
+
+    updates.update_gold(lake, prices, _feed(spark, schemas.TREND_UPDATES, [(1, *readings[1])]))
+
+    rebuilt = gold.from_stored(prices_of(spark, A=[1.0, 2.0, 3.0, 4.0]), frame(spark, schemas.SILVER_TRENDS, readings))
+    assert rows_of(lake.gold.read()) == rows_of(rebuilt)
+
+
+def test_appended_files_are_compacted_when_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "MAX_FILES_PER_BUCKET", 2)
+    layer, counts = Lake.under(spark, str(tmp_path)).silver_prices, []
+    layer.create(prices_of(spark, A=[0.0]))
+    for n in (1, 2):
+        updates.merge_updates(layer, _feed(spark, schemas.PRICE_UPDATES, [(n, "A", day(n), float(n))]), "price")
+        counts.append(len(_files(layer)))
+    assert counts == [2, 1]
+    assert rows_of(layer.read()) == rows_of(prices_of(spark, A=[0.0, 1.0, 2.0]))
+
+
+def test_a_stopped_append_is_not_read_until_it_is_repeated(spark, tmp_path, monkeypatch):
+    layer, write_note = Lake.under(spark, str(tmp_path)).silver_prices, filesystem.write_note
+    layer.create(prices_of(spark, A=[1.0], BTC=[1.0]))
+    before = _files(layer)
+    delivery = _feed(spark, schemas.PRICE_UPDATES, [(1, "A", day(1), 2.0), (2, "BTC", day(1), 3.0)])
+
+    def stop_with_a_file_missing(session, path, text=""):
+        if text == "done":
+            min(_files(layer) - before).unlink()
+            raise InterruptedError
+        write_note(session, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "write_note", stop_with_a_file_missing)
+        updates.merge_updates(layer, delivery, "price")
+    with pytest.raises(layers.IncompleteLayerError):
+        layer.read()
+    updates.merge_updates(layer, delivery, "price")
+    assert rows_of(layer.read()) == rows_of(prices_of(spark, A=[1.0, 2.0], BTC=[1.0, 3.0]))
+
+
 def test_every_line_is_accepted_or_rejected_once(spark, tmp_path):
     texts = [(0, "5"), (0, "-1"), (1, " -1.0 "), (2, "n/a"), ("soon", "-1"), (3, "0")]
     lines = frame(spark, schemas.BRONZE_PRICES, price_upload(1, "a", texts) + price_upload(2, "a", [(0, "5")]))

@@ -17,19 +17,19 @@ _LANE = 128
 
 
 class BackoffAutomaton:
-    """Starts as the add-one unigram model of ``words``, which have ``counts`` and are named by their places.
+    """Starts as the unigram model of ``words``, which are named by their places, with their two kinds of weights.
 
     Two more symbols follow them: ``begin``, which only sets the state, and ``rare``, for any other word. That one
     fails down to state 0 and weighs nothing there, so the caller adds the word's own unigram probability.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, denominator: int, texts: int):
+    def __init__(self, words: np.ndarray, weights: np.ndarray, failure_weights: np.ndarray, begin_failure: float):
         self.words, self.begin, self.rare, self.width = words, len(words), len(words) + 1, len(words) + 2
         self.order, self.longest_from = 1, 1
         self.arcs = np.arange(-1, self.width)
-        self.counts = np.concatenate([[0], counts, [texts, 0]])
-        self.weights = np.concatenate([[0], np.log10((counts + 1) / denominator), [0, 0]])
-        self.failures, self.failure_weights = np.zeros(len(self.arcs), np.int64), np.zeros(len(self.arcs))
+        self.weights = np.concatenate([[0], weights, [0, 0]])
+        self.failures = np.zeros(len(self.arcs), np.int64)
+        self.failure_weights = np.concatenate([[0], failure_weights, [begin_failure, 0]])
         self._indexes: dict[str, pd.Index] = {}
 
     def __getstate__(self) -> dict:
@@ -49,29 +49,23 @@ class BackoffAutomaton:
         """Where each state's arc for its symbol leads; -1 if it has none."""
         return self._find("arcs", states * self.width + symbols)
 
-    def longer_arcs(self, symbols: np.ndarray) -> np.ndarray:
-        """The arcs of the next order that running text would take, where the model has both of their ends."""
-        states = np.where(symbols == self.rare, -1, symbols + 1)
-        for order in range(1, self.order + 1):
-            places = np.flatnonzero((states[:-1] >= 0) & (states[1:] >= 0) & (symbols[1:] != self.begin)) + 1
-            if order == self.order:
-                return states[places - 1] * self.width + symbols[places]
-            longer = np.full(len(symbols), -1)
-            longer[places] = self.follow(states[places - 1], symbols[places])
-            states = longer
-
-    def extend(self, arcs: np.ndarray, counts: np.ndarray) -> None:
-        """Add the next order, given as some of ``longer_arcs`` with their counts."""
-        sources, symbols = np.divmod(arcs, self.width)
-        failures = self.follow(self.failures[sources], symbols)
-        probabilities = (counts - DISCOUNT) / self.counts[sources]
-        left = 1 - np.bincount(sources, probabilities, len(self.arcs))
-        left_below = 1 - np.bincount(sources, 10 ** self.weights[failures], len(self.arcs))
-        self.failure_weights = np.append(self.failure_weights + np.log10(left / left_below), np.zeros(len(arcs)))
+    def states(self, symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+        """The state of the ``length`` symbols from each of ``starts`` on; -1 if there is none."""
+        states = np.where(symbols[starts] == self.rare, -1, symbols[starts] + 1)
+        for step in range(1, length):
+            alive = np.flatnonzero(states >= 0)
+            states[alive] = self.follow(states[alive], symbols[starts[alive] + step])
+        return states
+
+    def extend(self, grams: np.ndarray, weights: np.ndarray, failure_weights: np.ndarray) -> None:
+        """Add the next order, given as the symbols of one n-gram after the other. Their parts must be states."""
+        starts = np.arange(0, len(grams), self.order + 1)
+        sources, failures = self.states(grams, starts, self.order), self.states(grams, starts + 1, self.order)
+        arcs = sources * self.width + grams[starts + self.order]
         self.order, self.longest_from = self.order + 1, len(self.arcs)
-        self.arcs, self.counts = np.append(self.arcs, arcs), np.append(self.counts, counts)
-        self.weights = np.append(self.weights, np.log10(probabilities))
+        self.arcs, self.weights = np.append(self.arcs, arcs), np.append(self.weights, weights)
         self.failures = np.append(self.failures, failures)
+        self.failure_weights = np.append(self.failure_weights, failure_weights)
         self._indexes.pop("arcs", None)
 
     def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,42 +1,49 @@
 """Train a backoff n-gram model on a corpus, and score documents by running its automaton over them.
 
-All counts are exact and cover all training text. The vocabulary stays a table of any size. Longer n-grams become
-states if they are frequent enough, as is usual for such models; the others are scored through the failure arcs.
-An n-gram is never more frequent than its parts, so each order counts only what extends the order below.
+All counts are exact and cover all training text, and the model has every n-gram with a fixed number of occurrences,
+however large the corpus. The most frequent states are broadcast as an automaton. The others stay tables of any size,
+and are joined to the texts that need them. That is exact, because passing through a state changes a path's weight
+by a ``gain`` that depends on the state alone: its arc and its own failure arc, less the detour that its arc saves.
 
-Tokens are the words between ASCII white space, with A-Z in lower case, and one end of text. A word is known by a
-64-bit hash.
+Tokens are the words between ASCII white space, with A-Z in lower case, and one end of text. A word or an n-gram is
+known by a 64-bit hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.automaton import BackoffAutomaton
+from quotelake.llm.automaton import DISCOUNT, BackoffAutomaton
 from quotelake.llm.frames import PerWorker, attach, spare_name, with_fields, working_tables
-from quotelake.llm.words import bounds_of, list_array, mix, run_starts, slice_bounds, slices, split_words
+from quotelake.llm.words import bounds_of, list_array, run_starts, sequence_hashes, slice_bounds, slices, split_words
 from quotelake.operators.joins import lookup
+from quotelake.runtime import materialize, scratch_folder, scratch_scope, store
 
 _BEGIN, _END = 0, 1
-_COUNTING_BYTES = 4 << 20
-_TOKENS_PER_SHARD = 1_000_000
+_COUNTING_BYTES = 2 << 20
+_TOKENS_PER_SHARD = 500_000
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A ``vocabulary`` table of every word's count, and the automaton over the words that reach ``cutoff``."""
+    """All words, and the longer n-grams that reach ``cutoff``.
+
+    The frequent ones are in the ``automaton``, and the rest in ``rare_states``: ``(key, count, gain)`` for each order.
+    """
 
-    vocabulary: DataFrame
     tokens: int
     denominator: int
     cutoff: int
     automaton: BackoffAutomaton
+    rare_states: list[DataFrame]
 
 
 def _running_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -53,59 +60,178 @@ def _symbols(automaton: BackoffAutomaton, running: np.ndarray) -> np.ndarray:
     return np.where(running == _BEGIN, automaton.begin, automaton.symbols(running))
 
 
-def _count(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], shards: int, least: int) -> DataFrame:
-    """``(key, count)`` for the keys that occur ``least`` times. Slices are summed before the shuffle."""
+def _starts(bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places from which a text has ``length`` tokens, and the text of each."""
+    owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    starts = np.flatnonzero(np.arange(len(owners)) + length <= bounds[1:][owners])
+    return starts, owners[starts]
+
+
+def _keys(running: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    return running[starts] if length == 1 else sequence_hashes(running.view(np.uint64), length, starts).view(np.int64)
+
+
+def _shards(texts: DataFrame) -> int:
+    rows, total_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    tokens = rows + (total_bytes or 0) // 6
+    return max(tokens // _TOKENS_PER_SHARD, 2 * texts.sparkSession.sparkContext.defaultParallelism)
+
+
+def _by_shard(keys: np.ndarray, shards: int, /, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each shard of ``keys``, with its part of each column as a flat list."""
+    homes = (keys % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(homes, kind="stable")
+    edges = np.append(run_starts(homes[order]), len(order))
+    lists = {name: list_array(one[order].ravel(), edges * one[:1].size) for name, one in columns.items()}
+    return pa.record_batch({"shard": homes[order][edges[:-1]].astype(np.int64), **lists})
+
+
+def _in_passes(dealt: DataFrame, passes: int, work: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
+    """Store ``work`` on a share of the shards at a time, so that only that share's shuffle lies on disk."""
+    shares = [F.col("shard") % passes == share for share in range(passes)]
+    parts = [materialize(work(dealt.where(share), share), "share") for share in shares]
+    return reduce(lambda one, other: one.union(other), parts)
+
+
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    return table[name].combine_chunks().flatten().to_numpy()
+
+
+def _count(texts: DataFrame, length: int, shards: int, least: int, frequent: int | None = None) -> DataFrame:
+    """The n-grams of ``length`` that occur ``least`` times, with the keys of their parts, and the words of the
+    ``frequent`` ones. Slices are summed before the shuffle.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _COUNTING_BYTES):
-            keys, counts = np.unique(keys_of(_running_text(batch["text"])[0]), return_counts=True)
-            homes = (mix(keys.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-            order = np.argsort(homes, kind="stable")
-            edges = np.append(run_starts(homes[order]), len(order))
-            lists = {
-                "keys": list_array(keys[order], edges), "counts": list_array(counts[order].astype(np.int32), edges)
-            }
-            yield pa.record_batch({"shard": homes[order][edges[:-1]].astype(np.int64), **lists})
+            running, bounds = _running_text(batch["text"])
+            starts = _starts(bounds, length)[0]
+            keys = _keys(running, starts, length)
+            order = np.argsort(keys)
+            firsts = run_starts(keys[order])
+            words = running[starts[order[firsts], None] + np.arange(length)]
+            counts = np.diff(firsts, append=len(order)).astype(np.int32)
+            yield _by_shard(keys[order[firsts]], shards, words=words, counts=counts)
 
     def add_up(shard: pa.Table) -> pa.Table:
-        keys, counts = (shard[name].combine_chunks().flatten().to_numpy() for name in ("keys", "counts"))
+        words, counts = _flat(shard, "words"), _flat(shard, "counts")
+        keys = _keys(words, np.arange(0, len(words), length), length)
         order = np.argsort(keys)
         firsts = run_starts(keys[order])
         totals = np.add.reduceat(counts[order].astype(np.int64), firsts)
-        return pa.table({"key": keys[order][firsts], "count": totals}).filter(totals >= least)
+        kept, totals = order[firsts[totals >= least]], totals[totals >= least]
+        columns, starts = {"key": keys[kept], "count": totals}, kept * length
+        if length > 1:
+            spelled = totals >= frequent
+            spellings = words[starts[spelled, None] + np.arange(length)].ravel()
+            columns["prefix"], columns["suffix"] = (_keys(words, starts + step, length - 1) for step in (0, 1))
+            columns["words"] = list_array(spellings, bounds_of(spelled * length))
+        return pa.table(columns)
+
+    dealt = texts.mapInArrow(deal, "shard long, words array<long>, counts array<int>")
+    parts = ", prefix long, suffix long, words array<long>" if length > 1 else ""
+    schema = f"key long, count long{parts}"
+    return _in_passes(dealt, length, lambda share, _: share.groupBy("shard").applyInArrow(add_up, schema))
+
+
+def _with_failures(states: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Add each state's ``failure`` weight, which hands what its ``arcs`` leave over to the order below."""
+    taken = arcs.groupBy(F.col("prefix").alias("key")).agg(
+        F.sum(F.col("count") - DISCOUNT).alias("taken"), F.sum(F.pow(10.0, "below")).alias("taken_below")
+    )
+    failure = F.log10((1 - F.col("taken") / F.col("count")) / (1 - F.col("taken_below")))
+    return states.join(taken, "key", "left").select(*states.columns, F.coalesce(failure, F.lit(0.0)).alias("failure"))
+
 
-    dealt = texts.mapInArrow(deal, "shard long, keys array<long>, counts array<int>")
-    return dealt.groupBy("shard").applyInArrow(add_up, "key long, count long")
+def _next_states(states: DataFrame, arcs: DataFrame) -> DataFrame:
+    """The states that ``arcs`` lead to, with the arc's ``weight`` and its ``gain`` over the way by the failure arc."""
+    sources = states.select(F.col("key").alias("prefix"), F.col("count").alias("total"), "failure")
+    weight = F.log10((F.col("count") - DISCOUNT) / F.col("total"))
+    gain = weight - F.col("below") - F.col("failure")
+    return arcs.join(sources, "prefix").select("key", "count", "words", weight.alias("weight"), gain.alias("gain"))
 
 
-def _fetch(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counted.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()
+def _extended(automaton: BackoffAutomaton | None, states: DataFrame) -> BackoffAutomaton:
+    """The automaton with the ``states`` of one more order."""
+    table = states.select("key", "words", "weight", "failure").toArrow().sort_by("key")
+    words, weights, failures = _flat(table, "words"), table["weight"].to_numpy(), table["failure"].to_numpy()
+    if automaton is None:
+        real = words != _BEGIN
+        return BackoffAutomaton(words[real], weights[real], failures[real], failures[~real].sum())
+    automaton.extend(_symbols(automaton, words), weights, failures)
+    return automaton
 
 
 def train_ngram_model(documents: DataFrame, order: int = 3, min_count: int = 2, min_share: float = 5e-7) -> NgramModel:
     """Count the ``text`` of every row, repeated ones too. A null text is empty: it has just its end.
 
-    An n-gram becomes a state if it has ``min_count`` occurrences and ``min_share`` of all tokens. An order therefore
-    has at most ``1 / min_share`` states, which bounds what is broadcast. An empty table gives a model that knows
-    nothing, in which every token has a probability of one.
+    An n-gram becomes a state if it has ``min_count`` occurrences. ``min_share`` changes no score: only the states
+    with that share of all tokens are broadcast, so at most ``1 / min_share`` of each order. An empty table gives a
+    model that knows nothing, in which every token has a probability of one.
     """
-    spark, texts = documents.sparkSession, documents.select("text")
-    rows, total_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    shards = max((rows + (total_bytes or 0) // 6) // _TOKENS_PER_SHARD, 2 * spark.sparkContext.defaultParallelism)
-    with working_tables(spark, "ngrams") as keep:
-        vocabulary = keep(_count(texts, lambda running: running[running != _BEGIN], shards, 1))
-        tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        cutoff, denominator = max(min_count, int(np.ceil(tokens * min_share))), tokens + distinct + 1
-        automaton = BackoffAutomaton(*_fetch(vocabulary.where(F.col("count") >= cutoff)), denominator, rows)
-        while automaton.order < order:
-            shared = PerWorker(spark, lambda: automaton)
+    texts, count, is_word = documents.select("text"), F.col("count"), F.col("key") != _BEGIN
+    with working_tables(documents.sparkSession, "ngrams") as keep:
+        shards, orders = _shards(texts), scratch_folder(documents.sparkSession, "orders")
+        words = _count(texts, 1, shards, 1)
+        tokens, distinct = words.where(is_word).agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        frequent, denominator = max(min_count, int(np.ceil(tokens * min_share))), tokens + distinct + 1
+        weight = F.log10((count + 1) / denominator)
+        states = words.withColumns({"words": F.array("key"), "weight": weight, "gain": F.log10(count + 1)})
+        automaton, rare_states = None, []
+        for length in range(1, order + 1):
+            with scratch_scope():
+                if length < order:
+                    grams = _count(texts, length + 1, shards, min_count, frequent)
+                    below = states.select(F.col("key").alias("suffix"), F.col("weight").alias("below"))
+                    arcs = materialize(grams.join(below, "suffix").drop("suffix"), "arcs")
+                    states = materialize(_with_failures(states, arcs), "states")
+                else:
+                    states = states.withColumn("failure", F.lit(0.0))
+                broadcast = (count >= frequent) | ~is_word if length == 1 else count >= frequent
+                automaton = _extended(automaton, states.where(broadcast))
+                gain = (F.col("gain") + F.col("failure")).alias("gain")
+                rare_states.append(keep(states.where(~broadcast).select("key", "count", gain)))
+                if length < order:
+                    states = store(_next_states(states, arcs), f"{orders}/{length + 1}")
+    return NgramModel(tokens, denominator, min_count, automaton, rare_states)
+
+
+def _rare_gains(texts: DataFrame, shared: PerWorker, states: DataFrame, length: int, shards: int) -> DataFrame:
+    """What the rare ``states`` of one order add to the figures of each ``row`` that passes through any."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _COUNTING_BYTES):
+            running, bounds = _running_text(batch["text"])
+            starts, owners = _starts(bounds, length)
+            rare = shared.value.states(_symbols(shared.value, running), starts, length) < 0
+            if rare.any():
+                keys = _keys(running, starts[rare], length)
+                yield _by_shard(keys, shards, keys=keys, rows=batch["row"].to_numpy()[owners[rare]])
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        found = pd.Index(held["key"].to_numpy()).get_indexer(_flat(asked, "keys"))
+        owners, rows = pd.factorize(_flat(asked, "rows")[found >= 0])
+        found = found[found >= 0]
+        words = found if length == 1 else found[:0]
+        sums = {
+            "n_known": np.bincount(owners[: len(words)], minlength=len(rows)),
+            "base_score": np.bincount(owners[: len(words)], np.log10(held["count"].to_numpy()[words] + 1), len(rows)),
+            "score": np.bincount(owners, held["gain"].to_numpy()[found], len(rows)),
+        }
+        return pa.table({"row": rows, **sums}).cast(schema)
+
+    schema = pa.schema({"row": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()})
+    sharded = states.withColumn("shard", F.pmod("key", F.lit(shards)))
 
-            def longer_arcs(running: np.ndarray, shared=shared) -> np.ndarray:
-                return shared.value.longer_arcs(_symbols(shared.value, running))
+    def join(asked: DataFrame, share: Column) -> DataFrame:
+        shard_pairs = asked.groupBy("shard").cogroup(sharded.where(share).groupBy("shard"))
+        return _sums(shard_pairs.applyInArrow(answer, "row long, n_known long, base_score double, score double"))
 
-            automaton.extend(*_fetch(keep(_count(texts, longer_arcs, shards, cutoff))))
-    return NgramModel(vocabulary, tokens, denominator, cutoff, automaton)
+    return _in_passes(texts.mapInArrow(ask, "shard long, keys array<long>, rows array<long>"), min(length, 2), join)
+
+
+def _sums(gains: DataFrame) -> DataFrame:
+    return gains.groupBy("row").agg(*[F.sum(name).alias(name) for name in gains.columns[1:]])
 
 
 def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
@@ -116,37 +242,28 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
     whatever its id, and a null text as an empty one.
     """
     shared = PerWorker(documents.sparkSession, lambda automaton=model.automaton: automaton)
-    rare, row = spare_name(), spare_name()
-    fields = f"n_tokens long, n_known long, base_score double, score double, {rare} array<long>"
+    rare, row, unseen = spare_name(), spare_name(), -np.log10(model.denominator)
+    fields = "n_tokens long, n_known long, base_score double, score double"
 
     def traverse(texts: pa.Array) -> pa.Array:
         automaton, (running, bounds) = shared.value, _running_text(texts)
         symbols = _symbols(automaton, running)
-        is_rare, tokens = symbols == automaton.rare, np.diff(bounds) - 1
-        rare_bounds = bounds_of(is_rare)[bounds]
+        tokens, rare_words = np.diff(bounds) - 1, np.diff(bounds_of(symbols == automaton.rare)[bounds])
         sums = [np.add.reduceat(w, bounds[:-1]) for w in (automaton.weights[symbols + 1], automaton.traverse(symbols))]
-        columns = [tokens, tokens - np.diff(rare_bounds), *sums, list_array(running[is_rare], rare_bounds)]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "base_score", "score", rare])
+        columns = [tokens, tokens - rare_words, *[total + rare_words * unseen for total in sums]]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "base_score", "score"])
 
     @F.arrow_udf(f"struct<{fields}>")
     def traverse_all(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([traverse(texts[first:end]) for first, end in slice_bounds(texts, _COUNTING_BYTES)])
 
     with working_tables(documents.sparkSession, "scores") as keep:
-        scored = with_fields(documents, traverse_all.asNondeterministic()("text"), fields).drop("text")
-        scored = keep(scored.withColumn(row, F.monotonically_increasing_id()))
-
-    # The arcs of state 0 for rare words lie in the vocabulary table.
-    words = scored.select(F.col(row).alias("row"), F.explode(rare).alias("key"))
-    counted = words.join(model.vocabulary.where(F.col("count") < model.cutoff), "key", "left")
-    weight = F.log10((F.coalesce("count", F.lit(0)) + 1) / model.denominator)
-    sums = counted.groupBy("row").agg(
-        F.struct(F.count("count").alias("known"), F.sum(weight).alias("weight")).alias(rare)
-    )
-    known, weight = (F.coalesce(F.col(rare)[name], F.lit(0)) for name in ("known", "weight"))
-    totals = {
-        "n_known": F.col("n_known") + known,
-        "base_score": F.col("base_score") + weight,
-        "score": F.col("score") + weight,
-    }
-    return attach(scored, F.col(row), lookup(sums)).withColumns(totals).drop(row, rare)
+        scored = with_fields(documents, traverse_all.asNondeterministic()("text"), fields)
+        scored = materialize(scored.withColumn(row, F.monotonically_increasing_id()), "texts")
+        texts = scored.select(F.col(row).alias("row"), "text")
+        shards = max(_shards(texts), model.tokens // _TOKENS_PER_SHARD)
+        gains = [_rare_gains(texts, shared, states, n, shards) for n, states in enumerate(model.rare_states, 1)]
+        names = gains[0].columns[1:]
+        sums = _sums(reduce(lambda one, other: one.union(other), gains)).select("row", F.struct(*names).alias(rare))
+        totals = {name: F.col(name) + F.coalesce(F.col(rare)[name], F.lit(0)) for name in names}
+        return keep(attach(scored.drop("text"), F.col(row), lookup(sums)).withColumns(totals).drop(row, rare))

@@ -7,6 +7,9 @@ from its own starting point, and candidates come from it in two ways:
 2. The regions of a tree that still hold several components. A region is as shallow as it can be: it deepens only
    while too many of its members lie outside its largest component. Those outsiders are compared with all members.
 
+Pairs may part while a region deepens, so the members of crowded roots are then joined exactly, on their rarest
+shingles with bounds on size and position (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection").
+
 Candidates are never listed as pairs. Each document is sent to the few groups that it is a candidate in, where a
 matrix product gives the exact intersections of the full shingle sets, and only a spanning forest comes back.
 """
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.frames import broadcast_if_small, one_row_per_id, working_tables
@@ -25,6 +28,7 @@ from quotelake.llm.tiles import map_tiles, merge
 from quotelake.llm.words import (
     binary_array,
     bounds_of,
+    list_array,
     mix,
     ranges,
     run_starts,
@@ -141,18 +145,21 @@ def _with_regions(members: DataFrame) -> DataFrame:
     return members.join(lookup(regions.where(F.col("outsiders") > 0)), "region")
 
 
-def _region_groups(forest: DataFrame, distinct: DataFrame, components: DataFrame, capacity: int) -> DataFrame:
+def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    joined = rows.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    return joined.withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def _root_regions(forest: DataFrame, components: DataFrame) -> DataFrame:
+    members = forest.select("doc_id", "tree", F.xxhash64("tree", "root").alias("region"))
+    return _with_regions(_with_components(members, components))
+
+
+def _region_groups(roots: DataFrame, distinct: DataFrame, capacity: int) -> DataFrame:
     """``(group, doc_id, at_home)`` for the shallowest regions that have from one to ``capacity`` outsiders.
 
     The regions of different trees that have the same lowest id overlap much, so they make one group.
     """
-    members = forest.join(components.toDF("doc_id", "component"), "doc_id", "left").select(
-        "doc_id",
-        "tree",
-        F.coalesce("component", "doc_id").alias("component"),
-        F.xxhash64("tree", "root").alias("region"),
-    )
-    roots = materialize(_with_regions(members), "regions")
     fits = F.col("outsiders") <= capacity
     regions, crowded = roots.where(fits), roots.where(~fits)
     if not crowded.isEmpty():
@@ -166,6 +173,45 @@ def _region_groups(forest: DataFrame, distinct: DataFrame, components: DataFrame
     return regions.groupBy("group", "doc_id").agg(F.bool_or(F.col("component") != F.col("largest")).alias("at_home"))
 
 
+def _rarest_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(doc_id, region, n_shingles, reach)`` for each shingle that may be the rarest one that a link shares.
+
+    From that shingle on, a document has enough left for a link with sets of up to ``reach`` shingles.
+    """
+
+    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = shingle_sets(batch["text"], size)
+            shingles = list_array(np.concatenate(sets).view(np.int64), bounds_of([len(one) for one in sets]))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": shingles})
+
+    sets = materialize(texts.mapInArrow(with_sets, "doc_id long, shingles array<long>"), "sets")
+    sized = sets.withColumn("n_shingles", F.size("shingles").cast("long"))
+    held = sized.select("doc_id", "n_shingles", F.explode("shingles").alias("region"))
+    shared = held.join(lookup(held.groupBy("region").count().where(F.col("count") > 1)), "region")
+    left = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "region")).cast("long")
+    total = F.col("n_shingles")
+    rarest = shared.withColumn("left", left).where(100 * F.col("left") >= percent * total)
+    reach = F.floor((100 + percent) * F.col("left") / percent) - total
+    return rarest.select("doc_id", "region", "n_shingles", reach.alias("reach"))
+
+
+def _rare_shingle_groups(texts: DataFrame, components: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(group, doc_id, at_home)`` in which every link between two components meets.
+
+    At a link's rarest shingle the smaller set reaches its own size, and one of the two is an outsider. So it is
+    enough that either kind is at home, and each shingle takes the kind of which it has fewer.
+    """
+    rarest = materialize(_rarest_shingles(texts, size, percent), "rarest")
+    smaller = F.col("reach") >= F.col("n_shingles")
+    hosts = rarest.where(smaller).groupBy("region")
+    bounds = hosts.agg(F.min("n_shingles").alias("least"), F.count("*").alias("smaller"))
+    reaching = rarest.join(lookup(bounds), "region").where(F.col("reach") >= F.col("least"))
+    members = _with_regions(materialize(_with_components(reaching, components), "reaching"))
+    at_home = F.when(F.col("smaller") < F.col("outsiders"), smaller).otherwise(F.col("component") != F.col("largest"))
+    return members.groupBy("group", "doc_id").agg(F.bool_or(at_home).alias("at_home"))
+
+
 def intersection_sizes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How many shingles each two different sets share. Shingles with the same holders are one weighted column."""
     order = np.argsort(shingles)
@@ -217,6 +263,7 @@ def near_duplicate_groups(
     Words are separated by ASCII white space, with A-Z in lower case. ``component_id`` is the smallest id that links
     lead to, and that document is the one ``kept``. A pair at 80% shares no root region in one case of 20 million.
     ``region_capacity`` is the number of outsiders above which a region deepens, and asks for a longer common prefix.
+    It changes only the cost: every link within a root region is found.
 
     A null or blank text has an empty set and is linked with nothing. Rows that share an id are one document with
     the greatest of their texts. A row without an id is kept, with a null component. Other columns are ignored.
@@ -233,10 +280,17 @@ def near_duplicate_groups(
 
         links = _confirmed(_neighbour_groups(forest), texts, shingle_words, percent)
         components = connected_components(links, "left", "right")
-        unsettled = _region_groups(forest, distinct, components, region_capacity)
-        links = _confirmed(unsettled, texts, shingle_words, percent)
-        if not links.isEmpty():
-            components = connected_components(links.union(components), "left", "right")
+
+        def joined(components: DataFrame, unsettled: DataFrame) -> DataFrame:
+            links = _confirmed(unsettled, texts, shingle_words, percent)
+            return components if links.isEmpty() else connected_components(links.union(components), "left", "right")
+
+        roots = materialize(_root_regions(forest, components), "regions")
+        components = joined(components, _region_groups(roots, distinct, region_capacity))
+        crowded = roots.where(F.col("outsiders") > region_capacity).select("doc_id")
+        if not crowded.isEmpty():
+            crowd = texts.join(broadcast_if_small(crowded), "doc_id", "left_semi")
+            components = joined(components, _rare_shingle_groups(crowd, components, shingle_words, percent))
 
         groups = distinct.join(components.toDF("doc_id", "root"), "doc_id", "left")
         groups = lookup(groups.select("set_key", F.coalesce("root", "doc_id").alias("component_id")))

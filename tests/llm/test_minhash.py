@@ -44,6 +44,21 @@ def test_groups_equal_brute_force_around_the_threshold_and_in_crowds(spark):
     assert {row.doc_id: tuple(row[1:]) for row in groups} == expected_groups(dict(enumerate(texts)), 4)
 
 
+def test_isolated_pairs_just_above_the_threshold_are_found_in_a_crowd_that_shares_a_template(spark):
+    template, pairs = [f"t{n}" for n in range(203)], 1000
+
+    def text(number: int) -> str:
+        """200 shingles of the template and 30 more. Twins share 5 of those: 205 of 255, against 200 of 260."""
+        twins = number // 2 if number < 2 * pairs else number
+        return " ".join([*template, *[f"p{twins}x{n}" for n in range(5)], *[f"d{number}x{n}" for n in range(25)]])
+
+    rows = documents(spark, [text(number) for number in range(3000)])
+    groups = near_duplicate_groups(rows, shingle_words=4, region_capacity=16).collect()
+    assert len(groups) == 3000
+    wrong = [row for row in groups if row.component_id != row.doc_id - (row.doc_id % 2) * (row.doc_id < 2 * pairs)]
+    assert len(wrong) == 0
+
+
 def test_odd_ids_and_clashing_columns(spark):
     rows = documents(spark, ["b", "b", "a", "b", "b", None, None], [5, 7, 7, None, 5, 8, 9])
     kept = drop_near_duplicates(rows.select(F.lit("mine").alias("kept"), "*"))

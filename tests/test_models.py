@@ -242,6 +242,21 @@ def test_neighbours_are_found_across_buckets_tiles_and_crowds_of_copies(spark):
     assert hits >= 0.97 * sum(map(len, exact.values()))
 
 
+def test_the_best_neighbours_are_found_in_a_large_group_that_moves_together(spark):
+    rng = np.random.default_rng(11)
+    moves = rng.normal(0, 0.02, 100) + rng.normal(0, 0.01, (1000, 100))
+    returns = series.returns(_walks(spark, {f"T{n}": steps for n, steps in enumerate(moves)}))
+    vectors = unit_vectors(limited_moves(returns, F.col("log_return"), 0.2), min_days=30)
+    found = NeighbourSearch().nearest(vectors).toPandas()
+
+    matrix = _unit_matrix(returns)
+    cosines = (matrix @ matrix.T).mask(np.eye(len(matrix), dtype=bool))
+    fifth = {ticker: row.nlargest(5).min() for ticker, row in cosines.iterrows()}
+    assert len(found) == 5000 and not found.duplicated(["ticker", "other_ticker"]).any()
+    hits = sum(row.similarity >= fifth[row.ticker] - 1e-6 for row in found.itertuples())
+    assert hits >= 4975
+
+
 def test_a_price_in_other_units_has_the_same_fingerprint_but_a_near_twin_has_not(spark):
     rng = np.random.default_rng(9)
     path = np.exp(np.cumsum(rng.normal(0, 0.03, 200)))

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm import (
+    collocations,
     decontamination,
     embeddings,
     language,
     minhash,
     packing,
     scoring,
+    sharding,
     substrings,
     tokens,
     urls,
@@ -20,6 +22,7 @@ from quotelake.llm import (
 from quotelake.runtime import scratch_folder
 
 SEQUENCE_TOKENS = 4096
+SHARDS = 8
 PACKING_TOKENIZER, COUNTING_TOKENIZER = "word_bpe_49k.json", "piece_bpe_32k.model"
 URL_RULES = [
     ("com", "/", "allow"),
@@ -31,7 +34,7 @@ URL_RULES = [
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``benchmark``, ``embeddings`` and ``pages``."""
+    """One of the tables ``documents``, ``benchmark``, ``embeddings``, ``pages`` and ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -112,3 +115,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")}
     records = warc.resolve_revisits(archive.read().withColumns(measures).drop("payload"), *measures)
     return records.select("page_id", *measures, "record_type", "refers_to")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words that occur 10 times or more."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"), top=2000, min_count=10)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot after a shuffle into 8 shards of equal row counts, with a checksum of its text."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    described = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
+    )
+    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharding.assign_shards(described, SHARDS).select(*described.columns, law, "shard", "slot", grown_shard)

@@ -22,6 +22,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def pair_hashes(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """A hash of each ordered pair of hashes."""
+    return mix(firsts * _ODD + seconds)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of ``sizes`` begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -123,12 +128,14 @@ class Words:
         return binary_array(joined, bounds_of(sizes)).view(pa.string()).to_pylist()
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The runs of bytes other than space and U+0009 to U+000D, optionally with A-Z in lower case."""
+def split_words(texts: pa.Array, lower: bool = False, separators: bytes = b"") -> Words:
+    """The runs of bytes other than space, U+0009 to U+000D and ``separators``, optionally with A-Z in lower case."""
     data, bounds = utf8(texts)
     if lower:
         data = data | ((data - np.uint8(ord("A")) < 26).view(np.uint8) << 5)
     solid = (data != ord(" ")) & (data - np.uint8(9) > 4)
+    for separator in separators:
+        solid &= data != separator
     opens, closes = solid.copy(), solid.copy()
     opens[1:] &= ~solid[:-1]
     closes[:-1] &= ~solid[1:]

@@ -21,6 +21,7 @@ ADDED = {
     [
         (queries.repeated_passages, "documents"),
         (queries.near_duplicates, "documents"),
+        (queries.top_collocations, "documents"),
         (queries.similar_embeddings, "embeddings"),
         (queries.url_verdicts, "pages"),
         (queries.archived_pages, "pages"),

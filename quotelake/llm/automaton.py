@@ -13,74 +13,41 @@ import pandas as pd
 from quotelake.llm.words import ranges
 
 DISCOUNT = 0.75
-_LANE = 128
+# A state as it is stored. ``taken`` adds up the ``mass`` of all its arcs, and ``below`` that of the same words' arcs
+# from its failure state. They settle the failure weight, so an automaton needs only the arcs that it will take.
+STATE = np.dtype([("key", "<u8"), ("count", "<i8"), ("taken", "<f8"), ("below", "<f8")])
+_LANE = 64
 
 
-class BackoffAutomaton:
-    """Starts as the unigram model of ``words``, which are named by their places, with their two kinds of weights.
-
-    Two more symbols follow them: ``begin``, which only sets the state, and ``rare``, for any other word. That one
-    fails down to state 0 and weighs nothing there, so the caller adds the word's own unigram probability.
-    """
-
-    def __init__(self, words: np.ndarray, weights: np.ndarray, failure_weights: np.ndarray, begin_failure: float):
-        self.words, self.begin, self.rare, self.width = words, len(words), len(words) + 1, len(words) + 2
-        self.order, self.longest_from = 1, 1
-        self.arcs = np.arange(-1, self.width)
-        self.weights = np.concatenate([[0], weights, [0, 0]])
-        self.failures = np.zeros(len(self.arcs), np.int64)
-        self.failure_weights = np.concatenate([[0], failure_weights, [begin_failure, 0]])
-        self._indexes: dict[str, pd.Index] = {}
+def mass(counts: np.ndarray, length: int) -> np.ndarray:
+    """The numerators of the probabilities of n-grams of some ``length``: add-one for words, else discounted."""
+    return counts + (1.0 if length == 1 else -DISCOUNT)
 
-    def __getstate__(self) -> dict:
-        return {**self.__dict__, "_indexes": {}}
 
-    def _find(self, table: str, keys: np.ndarray) -> np.ndarray:
-        if table not in self._indexes:
-            self._indexes[table] = pd.Index(getattr(self, table))
-        return self._indexes[table].get_indexer(keys)
-
-    def symbols(self, words: np.ndarray) -> np.ndarray:
-        """The symbol of each word."""
-        found = self._find("words", words)
-        return np.where(found < 0, self.rare, found)
+class BackoffAutomaton:
+    """Starts as the unigram model of ``words``, whose places are their symbols. Symbol ``s`` leads to state ``s + 1``.
 
-    def follow(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Where each state's arc for its symbol leads; -1 if it has none."""
-        return self._find("arcs", states * self.width + symbols)
+    The symbol ``begin`` only sets the state, and weighs nothing.
+    """
 
-    def states(self, symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-        """The state of the ``length`` symbols from each of ``starts`` on; -1 if there is none."""
-        states = np.where(symbols[starts] == self.rare, -1, symbols[starts] + 1)
-        for step in range(1, length):
-            alive = np.flatnonzero(states >= 0)
-            states[alive] = self.follow(states[alive], symbols[starts[alive] + step])
-        return states
+    def __init__(self, words: np.ndarray, begin: int, denominator: int):
+        self.begin, self.width, self.order, self.longest_from = begin, len(words), 0, 0
+        self.arcs, self.counts, self.failures = np.array([-1]), np.array([denominator]), np.array([0])
+        self.weights, self.failure_weights = np.zeros(1), np.zeros(1)
+        empty_history = np.zeros(len(words), np.int64)
+        self.extend(words, empty_history, np.arange(len(words)), empty_history)
+        self.weights[begin + 1] = 0
 
-    def extend(self, grams: np.ndarray, weights: np.ndarray, failure_weights: np.ndarray) -> None:
-        """Add the next order, given as the symbols of one n-gram after the other. Their parts must be states."""
-        starts = np.arange(0, len(grams), self.order + 1)
-        sources, failures = self.states(grams, starts, self.order), self.states(grams, starts + 1, self.order)
-        arcs = sources * self.width + grams[starts + self.order]
+    def extend(self, states: np.ndarray, sources: np.ndarray, symbols: np.ndarray, failures: np.ndarray) -> np.ndarray:
+        """Add the ``STATE``s of the next order, with their arcs and their failure arcs. Returns their numbers."""
         self.order, self.longest_from = self.order + 1, len(self.arcs)
-        self.arcs, self.weights = np.append(self.arcs, arcs), np.append(self.weights, weights)
-        self.failures = np.append(self.failures, failures)
+        left_over = 1 - states["taken"] / np.maximum(states["count"], 1)
+        failure_weights = np.log10(left_over / (1 - states["below"] / self.counts[failures]))
+        self.weights = np.append(self.weights, np.log10(mass(states["count"], self.order) / self.counts[sources]))
         self.failure_weights = np.append(self.failure_weights, failure_weights)
-        self._indexes.pop("arcs", None)
-
-    def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read one symbol in each state, taking failure arcs until one has it: the new states, and the weights."""
-        states, arrivals, weights = states.copy(), symbols + 1, np.zeros(len(states))
-        searching = np.flatnonzero((states > 0) & (symbols != self.begin))
-        while len(searching):
-            found = self.follow(states[searching], symbols[searching])
-            arrivals[searching[found >= 0]] = found[found >= 0]
-            searching = searching[found < 0]
-            weights[searching] += self.failure_weights[states[searching]]
-            states[searching] = self.failures[states[searching]]
-            searching = searching[states[searching] > 0]
-        dead_end = (arrivals >= self.longest_from) | (symbols == self.rare)
-        return np.where(dead_end, self.failures[arrivals], arrivals), weights + self.weights[arrivals]
+        self.arcs = np.append(self.arcs, sources * self.width + symbols)
+        self.counts, self.failures = np.append(self.counts, states["count"]), np.append(self.failures, failures)
+        return np.arange(self.longest_from, len(self.arcs))
 
     def traverse(self, symbols: np.ndarray) -> np.ndarray:
         """The weight of each symbol of running text, in one pass from left to right.
@@ -88,10 +55,24 @@ class BackoffAutomaton:
         Stretches of the text advance side by side. A state depends on no more than ``order - 1`` symbols, so a
         stretch that starts that much earlier is in the very state that a single reader would be in.
         """
-        lead, lanes = self.order - 1, -(-len(symbols) // _LANE)
+        lead, lanes, arcs = self.order - 1, -(-len(symbols) // _LANE), pd.Index(self.arcs)
         padded = np.concatenate([np.full(lead, self.begin), symbols, np.full(_LANE, self.begin)])
         tape = padded[ranges(np.arange(lanes) * _LANE, np.full(lanes, lead + _LANE))].reshape(lanes, -1).T.copy()
         states, weights = np.zeros(lanes, np.int64), np.empty(tape.shape)
         for place, column in enumerate(tape):
-            states, weights[place] = self.step(states, column)
+            states, weights[place] = self._step(arcs, states, column)
         return weights[lead:].T.ravel()[: len(symbols)]
+
+    def _step(self, arcs: pd.Index, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read one symbol in each state, taking failure arcs until one has it: the new states, and the weights."""
+        states, arrivals, weights = states.copy(), symbols + 1, np.zeros(len(states))
+        searching = np.flatnonzero((states > 0) & (symbols != self.begin))
+        while len(searching):
+            found = arcs.get_indexer(states[searching] * self.width + symbols[searching])
+            arrivals[searching[found >= 0]] = found[found >= 0]
+            searching = searching[found < 0]
+            weights[searching] += self.failure_weights[states[searching]]
+            states[searching] = self.failures[states[searching]]
+            searching = searching[states[searching] > 0]
+        dead_end = arrivals >= self.longest_from
+        return np.where(dead_end, self.failures[arrivals], arrivals), weights + self.weights[arrivals]

@@ -1,9 +1,8 @@
 """Train a backoff n-gram model on a corpus, and score documents by running its automaton over them.
 
 All counts are exact and cover all training text, and the model has every n-gram with a fixed number of occurrences,
-however large the corpus. The most frequent states are broadcast as an automaton. The others stay tables of any size,
-and are joined to the texts that need them. That is exact, because passing through a state changes a path's weight
-by a ``gain`` that depends on the state alone: its arc and its own failure arc, less the detour that its arc saves.
+however large the corpus. Its states stay a table in shards; nothing is broadcast or collected. A block of texts
+fetches the states that it passes through, each once, makes an automaton of them, and traverses it.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end of text. A word or an n-gram is
 known by a 64-bit hash.
@@ -14,224 +13,228 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quotelake.llm.automaton import DISCOUNT, BackoffAutomaton
-from quotelake.llm.frames import PerWorker, attach, spare_name, with_fields, working_tables
-from quotelake.llm.words import bounds_of, list_array, run_starts, sequence_hashes, slice_bounds, slices, split_words
-from quotelake.operators.joins import lookup
-from quotelake.runtime import materialize, scratch_folder, scratch_scope, store
+from quotelake.llm import tallies
+from quotelake.llm.automaton import STATE, BackoffAutomaton, mass
+from quotelake.llm.frames import spread, working_tables
+from quotelake.llm.tallies import DEALT, GRAM, by_shard, deal, pack, unpack
+from quotelake.llm.words import bounds_of, list_array, pair_hashes, run_starts, slices, split_words, utf8
+from quotelake.runtime import scratch_folder, scratch_scope
 
-_BEGIN, _END = 0, 1
-_COUNTING_BYTES = 2 << 20
-_TOKENS_PER_SHARD = 500_000
+_BEGIN, _END = 1, 2
+_FIGURES = "n_tokens long, n_known long, base_score double, score double"
+_RECORDS_PER_ROW = 30_000
+# The texts are scored in this many turns, so that only a share of their questions lies on disk at a time.
+_SCORING_TURNS = 6
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """All words, and the longer n-grams that reach ``cutoff``.
-
-    The frequent ones are in the ``automaton``, and the rest in ``rare_states``: ``(key, count, gain)`` for each order.
-    """
+    """All words, and the n-grams up to ``order`` that reach ``cutoff``, as packed ``states`` in some ``shards``."""
 
     tokens: int
     denominator: int
+    order: int
     cutoff: int
-    automaton: BackoffAutomaton
-    rare_states: list[DataFrame]
-
+    shards: int
+    states: DataFrame
 
-def _running_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The words of all texts, each text between a begin and an end mark; and the bounds of each text."""
-    words = split_words(texts, lower=True)
-    bounds = bounds_of(words.counts + 2)
-    running = np.full(bounds[-1], _END, np.int64)
-    running[bounds[:-1]] = _BEGIN
-    running[np.arange(len(words)) + 2 * words.owners() + 1] = words.hashes().view(np.int64)
-    return running, bounds
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    """Store rows of a megabyte or two each. Small row groups keep Parquet from buffering hundreds of them."""
+    options = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
+    rows.write.options(**options).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
-def _symbols(automaton: BackoffAutomaton, running: np.ndarray) -> np.ndarray:
-    return np.where(running == _BEGIN, automaton.begin, automaton.symbols(running))
 
+def _blocks(texts: DataFrame) -> DataFrame:
+    """Split and hash the texts, once. A ``block`` has its distinct ``words``, and its text as their ``symbols``.
 
-def _starts(bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places from which a text has ``length`` tokens, and the text of each."""
-    owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    starts = np.flatnonzero(np.arange(len(owners)) + length <= bounds[1:][owners])
-    return starts, owners[starts]
-
+    Each text stands between a begin and an end mark. Other columns become lists with an entry per text.
+    """
+    others = texts.drop("text").schema
 
-def _keys(running: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    return running[starts] if length == 1 else sequence_hashes(running.view(np.uint64), length, starts).view(np.int64)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = split_words(batch["text"], lower=True)
+            bounds = bounds_of(words.counts + 2)
+            running = np.full(bounds[-1], _END, np.uint64)
+            running[bounds[:-1]] = _BEGIN
+            running[np.arange(len(words)) + 2 * words.owners() + 1] = words.hashes()
+            symbols, distinct = pd.factorize(running)
+            lists = {name: list_array(batch[name], np.array([0, len(batch)])) for name in others.names}
+            yield pa.record_batch({"words": pack(distinct), "symbols": pack(symbols.astype(np.int32)), **lists})
 
+    empty = F.lit(None).cast("binary")
+    schema = texts.select(empty.alias("words"), empty.alias("symbols"), *[F.array(n).alias(n) for n in others.names])
+    blocks = texts.mapInArrow(encode, schema.schema.toNullable()).withColumn("block", F.monotonically_increasing_id())
+    return _stored(blocks, scratch_folder(texts.sparkSession, "blocks"))
 
-def _shards(texts: DataFrame) -> int:
-    rows, total_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    tokens = rows + (total_bytes or 0) // 6
-    return max(tokens // _TOKENS_PER_SHARD, 2 * texts.sparkSession.sparkContext.defaultParallelism)
 
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
 
-def _by_shard(keys: np.ndarray, shards: int, /, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard of ``keys``, with its part of each column as a flat list."""
-    homes = (keys % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(homes, kind="stable")
-    edges = np.append(run_starts(homes[order]), len(order))
-    lists = {name: list_array(one[order].ravel(), edges * one[:1].size) for name, one in columns.items()}
-    return pa.record_batch({"shard": homes[order][edges[:-1]].astype(np.int64), **lists})
 
+def _grams(block: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For lengths 1, 2, ...: the key, prefix and suffix of what starts at each place, and whether it is in one text."""
+    tokens = unpack(block["words"], np.uint64)[unpack(block["symbols"], np.int32)]
+    prefixes, suffixes, inside = np.zeros_like(tokens), tokens, np.ones(len(tokens), bool)
+    while True:
+        keys = pair_hashes(prefixes, suffixes)
+        yield keys, prefixes, suffixes, inside
+        prefixes, suffixes, tokens = keys[:-1], keys[1:], tokens[1:]
+        inside = inside[:-1] & (tokens != _BEGIN)
 
-def _in_passes(dealt: DataFrame, passes: int, work: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
-    """Store ``work`` on a share of the shards at a time, so that only that share's shuffle lies on disk."""
-    shares = [F.col("shard") % passes == share for share in range(passes)]
-    parts = [materialize(work(dealt.where(share), share), "share") for share in shares]
-    return reduce(lambda one, other: one.union(other), parts)
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(keys)
+    return ordered[run_starts(ordered)]
 
-def _flat(table: pa.Table, name: str) -> np.ndarray:
-    return table[name].combine_chunks().flatten().to_numpy()
 
+def _count(blocks: DataFrame, length: int, share: int, least: int, shards: int) -> DataFrame:
+    """One of ``length`` shares of the n-grams that occur ``least`` times: as dealt states, and as their ``arcs``.
 
-def _count(texts: DataFrame, length: int, shards: int, least: int, frequent: int | None = None) -> DataFrame:
-    """The n-grams of ``length`` that occur ``least`` times, with the keys of their parts, and the words of the
-    ``frequent`` ones. Slices are summed before the shuffle.
+    Longer n-grams repeat less, and counting them share by share keeps their shuffles as small as that of the words.
     """
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _COUNTING_BYTES):
-            running, bounds = _running_text(batch["text"])
-            starts = _starts(bounds, length)[0]
-            keys = _keys(running, starts, length)
-            order = np.argsort(keys)
-            firsts = run_starts(keys[order])
-            words = running[starts[order[firsts], None] + np.arange(length)]
-            counts = np.diff(firsts, append=len(order)).astype(np.int32)
-            yield _by_shard(keys[order[firsts]], shards, words=words, counts=counts)
-
-    def add_up(shard: pa.Table) -> pa.Table:
-        words, counts = _flat(shard, "words"), _flat(shard, "counts")
-        keys = _keys(words, np.arange(0, len(words), length), length)
-        order = np.argsort(keys)
-        firsts = run_starts(keys[order])
-        totals = np.add.reduceat(counts[order].astype(np.int64), firsts)
-        kept, totals = order[firsts[totals >= least]], totals[totals >= least]
-        columns, starts = {"key": keys[kept], "count": totals}, kept * length
-        if length > 1:
-            spelled = totals >= frequent
-            spellings = words[starts[spelled, None] + np.arange(length)].ravel()
-            columns["prefix"], columns["suffix"] = (_keys(words, starts + step, length - 1) for step in (0, 1))
-            columns["words"] = list_array(spellings, bounds_of(spelled * length))
-        return pa.table(columns)
-
-    dealt = texts.mapInArrow(deal, "shard long, words array<long>, counts array<int>")
-    parts = ", prefix long, suffix long, words array<long>" if length > 1 else ""
-    schema = f"key long, count long{parts}"
-    return _in_passes(dealt, length, lambda share, _: share.groupBy("shard").applyInArrow(add_up, schema))
-
-
-def _with_failures(states: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Add each state's ``failure`` weight, which hands what its ``arcs`` leave over to the order below."""
-    taken = arcs.groupBy(F.col("prefix").alias("key")).agg(
-        F.sum(F.col("count") - DISCOUNT).alias("taken"), F.sum(F.pow(10.0, "below")).alias("taken_below")
-    )
-    failure = F.log10((1 - F.col("taken") / F.col("count")) / (1 - F.col("taken_below")))
-    return states.join(taken, "key", "left").select(*states.columns, F.coalesce(failure, F.lit(0.0)).alias("failure"))
-
-
-def _next_states(states: DataFrame, arcs: DataFrame) -> DataFrame:
-    """The states that ``arcs`` lead to, with the arc's ``weight`` and its ``gain`` over the way by the failure arc."""
-    sources = states.select(F.col("key").alias("prefix"), F.col("count").alias("total"), "failure")
-    weight = F.log10((F.col("count") - DISCOUNT) / F.col("total"))
-    gain = weight - F.col("below") - F.col("failure")
-    return arcs.join(sources, "prefix").select("key", "count", "words", weight.alias("weight"), gain.alias("gain"))
-
-
-def _extended(automaton: BackoffAutomaton | None, states: DataFrame) -> BackoffAutomaton:
-    """The automaton with the ``states`` of one more order."""
-    table = states.select("key", "words", "weight", "failure").toArrow().sort_by("key")
-    words, weights, failures = _flat(table, "words"), table["weight"].to_numpy(), table["failure"].to_numpy()
-    if automaton is None:
-        real = words != _BEGIN
-        return BackoffAutomaton(words[real], weights[real], failures[real], failures[~real].sum())
-    automaton.extend(_symbols(automaton, words), weights, failures)
-    return automaton
-
-
-def train_ngram_model(documents: DataFrame, order: int = 3, min_count: int = 2, min_share: float = 5e-7) -> NgramModel:
-    """Count the ``text`` of every row, repeated ones too. A null text is empty: it has just its end.
-
-    An n-gram becomes a state if it has ``min_count`` occurrences. ``min_share`` changes no score: only the states
-    with that share of all tokens are broadcast, so at most ``1 / min_share`` of each order. An empty table gives a
-    model that knows nothing, in which every token has a probability of one.
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _single_rows(batches):
+            keys, prefixes, suffixes, inside = next(islice(_grams(block), length - 1, None))
+            chosen = np.flatnonzero(inside & (keys.astype(np.uint16) % length == share))
+            yield tallies.tally(prefixes[chosen], suffixes[chosen], shards)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, keys = tallies.shard_totals(batches, GRAM, tallies.gram_keys, "count")
+        frequent = np.flatnonzero(grams["count"] >= least)
+        for first in range(0, len(frequent), _RECORDS_PER_ROW):
+            chosen = frequent[first : first + _RECORDS_PER_ROW]
+            arcs, states = grams.take(chosen), np.zeros(len(chosen), STATE)
+            states["key"], states["count"] = keys[chosen], arcs["count"]
+            words = arcs["count"][(arcs["suffix"] != _BEGIN) & (length == 1)]
+            described = {"arcs": pack(arcs if length > 1 else arcs[:0]), "tokens": [words.sum()], "words": [len(words)]}
+            dealt = deal(states, states["key"], shards)
+            yield pa.record_batch({"shard": dealt["shard"], "records": dealt["records"], **described})
+
+    dealt = by_shard(blocks.mapInArrow(occurrences, DEALT), shards)
+    counted = dealt.mapInArrow(add_up, f"{DEALT}, arcs binary, tokens long, words long")
+    return counted.withColumn("length", F.lit(length))
+
+
+def _with_states(
+    blocks: DataFrame,
+    wanted: Callable[[pa.RecordBatch], np.ndarray],
+    states: DataFrame,
+    shards: int,
+    work: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """``work`` on each stored block and on those of its ``wanted`` keys that are ``states``.
+
+    A block asks for a key once, however often it needs it. A shard holds its states, and the questions stream past.
     """
-    texts, count, is_word = documents.select("text"), F.col("count"), F.col("key") != _BEGIN
-    with working_tables(documents.sparkSession, "ngrams") as keep:
-        shards, orders = _shards(texts), scratch_folder(documents.sparkSession, "orders")
-        words = _count(texts, 1, shards, 1)
-        tokens, distinct = words.where(is_word).agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        frequent, denominator = max(min_count, int(np.ceil(tokens * min_share))), tokens + distinct + 1
-        weight = F.log10((count + 1) / denominator)
-        states = words.withColumns({"words": F.array("key"), "weight": weight, "gain": F.log10(count + 1)})
-        automaton, rare_states = None, []
-        for length in range(1, order + 1):
-            with scratch_scope():
-                if length < order:
-                    grams = _count(texts, length + 1, shards, min_count, frequent)
-                    below = states.select(F.col("key").alias("suffix"), F.col("weight").alias("below"))
-                    arcs = materialize(grams.join(below, "suffix").drop("suffix"), "arcs")
-                    states = materialize(_with_failures(states, arcs), "states")
-                else:
-                    states = states.withColumn("failure", F.lit(0.0))
-                broadcast = (count >= frequent) | ~is_word if length == 1 else count >= frequent
-                automaton = _extended(automaton, states.where(broadcast))
-                gain = (F.col("gain") + F.col("failure")).alias("gain")
-                rare_states.append(keep(states.where(~broadcast).select("key", "count", gain)))
-                if length < order:
-                    states = store(_next_states(states, arcs), f"{orders}/{length + 1}")
-    return NgramModel(tokens, denominator, min_count, automaton, rare_states)
-
-
-def _rare_gains(texts: DataFrame, shared: PerWorker, states: DataFrame, length: int, shards: int) -> DataFrame:
-    """What the rare ``states`` of one order add to the figures of each ``row`` that passes through any."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _COUNTING_BYTES):
-            running, bounds = _running_text(batch["text"])
-            starts, owners = _starts(bounds, length)
-            rare = shared.value.states(_symbols(shared.value, running), starts, length) < 0
-            if rare.any():
-                keys = _keys(running, starts[rare], length)
-                yield _by_shard(keys, shards, keys=keys, rows=batch["row"].to_numpy()[owners[rare]])
-
-    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        found = pd.Index(held["key"].to_numpy()).get_indexer(_flat(asked, "keys"))
-        owners, rows = pd.factorize(_flat(asked, "rows")[found >= 0])
-        found = found[found >= 0]
-        words = found if length == 1 else found[:0]
-        sums = {
-            "n_known": np.bincount(owners[: len(words)], minlength=len(rows)),
-            "base_score": np.bincount(owners[: len(words)], np.log10(held["count"].to_numpy()[words] + 1), len(rows)),
-            "score": np.bincount(owners, held["gain"].to_numpy()[found], len(rows)),
-        }
-        return pa.table({"row": rows, **sums}).cast(schema)
-
-    schema = pa.schema({"row": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()})
-    sharded = states.withColumn("shard", F.pmod("key", F.lit(shards)))
-
-    def join(asked: DataFrame, share: Column) -> DataFrame:
-        shard_pairs = asked.groupBy("shard").cogroup(sharded.where(share).groupBy("shard"))
-        return _sums(shard_pairs.applyInArrow(answer, "row long, n_known long, base_score double, score double"))
-
-    return _in_passes(texts.mapInArrow(ask, "shard long, keys array<long>, rows array<long>"), min(length, 2), join)
-
-
-def _sums(gains: DataFrame) -> DataFrame:
-    return gains.groupBy("row").agg(*[F.sum(name).alias(name) for name in gains.columns[1:]])
+        for block in _single_rows(batches):
+            keys = _distinct(wanted(block))
+            asked = deal(keys, keys, shards)
+            yield asked.append_column("block", pa.repeat(block["block"][0], len(asked)))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held, index = [np.empty(0, np.uint8)], None, None
+        for batch in batches:
+            own, asked = batch[: batch["block"].null_count], batch[batch["block"].null_count :]
+            if len(own):
+                parts.append(unpack(own["records"], np.uint8))
+            if len(asked):
+                if held is None:
+                    held, parts = np.concatenate(parts).view(STATE), None
+                    index = pd.Index(held["key"].copy())
+                found = index.get_indexer(unpack(asked["records"], np.uint64))
+                bounds = bounds_of(found >= 0)[utf8(asked["records"])[1] // 8]
+                yield pa.record_batch({"asker": asked["block"], "records": pack(held.take(found[found >= 0]), bounds)})
+
+    def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return work(block, unpack(answers["records"], STATE))
+
+    questions = blocks.mapInArrow(ask, f"{DEALT}, block long")
+    met = by_shard(questions.unionByName(states.select("shard", "records"), allowMissingColumns=True), shards)
+    answers = met.sortWithinPartitions(F.asc_nulls_first("block")).mapInArrow(answer, "asker long, records binary")
+    pairs = spread(blocks, "block").groupBy("block").cogroup(spread(answers, "asker").groupBy("asker"))
+    return pairs.applyInArrow(finish, schema)
+
+
+def _with_arc_masses(counted: DataFrame, shards: int) -> DataFrame:
+    """The ``counted`` states with what their arcs take, which is summed by source before it is dealt out."""
+
+    def masses(block: pa.Table, suffixes: np.ndarray) -> pa.Table:
+        arcs, length = unpack(block["arcs"], GRAM), block["length"][0].as_py()
+        shorter = suffixes["count"][pd.Index(suffixes["key"]).get_indexer(arcs["suffix"])]
+        sources = np.zeros(len(arcs), STATE)
+        sources["key"] = arcs["prefix"]
+        sources["taken"], sources["below"] = mass(arcs["count"], length), mass(shorter, length - 1)
+        return pa.table(deal(*tallies.summed(sources, sources["key"], "taken", "below"), shards))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states, keys = tallies.shard_totals(batches, STATE, lambda some: some["key"].copy(), "count", "taken", "below")
+        for first in range(0, len(states), _RECORDS_PER_ROW):
+            yield deal(states[first : first + _RECORDS_PER_ROW], keys[first : first + _RECORDS_PER_ROW], shards)
+
+    longer = counted.where(F.col("length") > 1).select("arcs", "length", F.monotonically_increasing_id().alias("block"))
+    blocks = _stored(longer, scratch_folder(counted.sparkSession, "arcs"))
+    taken = _with_states(blocks, lambda block: unpack(block["arcs"], GRAM)["suffix"], counted, shards, masses, DEALT)
+    taken = _stored(taken, scratch_folder(counted.sparkSession, "masses"))
+    return by_shard(taken.union(counted.select("shard", "records")), shards).mapInArrow(merge, DEALT)
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.union(other), tables)
+
+
+def train_ngram_model(documents: DataFrame, order: int = 3, min_count: int = 2) -> NgramModel:
+    """Count the whole ``text`` of every row, repeated ones too. A null text is empty: it has just its end.
+
+    An n-gram becomes a state if it has ``min_count`` occurrences. An empty table gives a model that knows nothing, in
+    which every token has a probability of one.
+    """
+    spark, texts = documents.sparkSession, documents.select("text")
+    home = scratch_folder(spark, "model")
+    with working_tables(spark, "ngrams"):
+        shards, counts = tallies.shard_count(texts), scratch_folder(spark, "counts")
+        with scratch_scope():
+            blocks = _blocks(texts)
+            shares = [(n, share, 1 if n == 1 else min_count) for n in range(1, order + 1) for share in range(n)]
+            counted = _union([_stored(_count(blocks, *one, shards), f"{counts}/{n}") for n, one in enumerate(shares)])
+        tokens, words = (total or 0 for total in counted.agg(F.sum("tokens"), F.sum("words")).first())
+        states = _stored(_with_arc_masses(counted, shards), home)
+    return NgramModel(tokens, tokens + words + 1, order, min_count, shards, states)
+
+
+def _automaton(block: pa.Table, states: np.ndarray, order: int, denominator: int) -> BackoffAutomaton:
+    """All of the model that a block's texts can reach, from its ``states``. An unseen word has a count of 0."""
+    hashes, symbols = unpack(block["words"], np.uint64), unpack(block["symbols"], np.int32)
+    index, or_unseen = pd.Index(states["key"].copy()), np.concatenate([states, np.zeros(1, STATE)])
+    words = or_unseen.take(index.get_indexer(pair_hashes(np.zeros_like(hashes), hashes)))
+    automaton, state_from = BackoffAutomaton(words, int(symbols[0]), denominator), symbols.astype(np.int64) + 1
+    for keys, *_ in islice(_grams(block), 1, order):
+        starts = np.flatnonzero((state_from[:-1] > 0) & (state_from[1:] > 0))
+        found = index.get_indexer(keys[starts])
+        met_at, numbers = np.full(len(states) + 1, -1), np.zeros(len(states) + 1, np.int64)
+        met_at[found] = starts
+        met = np.flatnonzero(met_at[:-1] >= 0)
+        at = met_at[met]
+        last_symbols = symbols[at + automaton.order]
+        numbers[met] = automaton.extend(states.take(met), state_from[at], last_symbols, state_from[at + 1])
+        state_from = np.zeros(len(keys), np.int64)
+        state_from[starts] = numbers[found]
+    return automaton
 
 
 def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
@@ -239,31 +242,27 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
 
     ``base_score`` is the same under the add-one unigram model, ``n_tokens`` counts the end too, and ``n_known``
     counts the tokens seen in training. Those replace columns of the same names. Every row is scored on its own,
-    whatever its id, and a null text as an empty one.
+    whatever its id, and whole, however long. A null text is scored as an empty one, and an empty table stays empty.
     """
-    shared = PerWorker(documents.sparkSession, lambda automaton=model.automaton: automaton)
-    rare, row, unseen = spare_name(), spare_name(), -np.log10(model.denominator)
-    fields = "n_tokens long, n_known long, base_score double, score double"
-
-    def traverse(texts: pa.Array) -> pa.Array:
-        automaton, (running, bounds) = shared.value, _running_text(texts)
-        symbols = _symbols(automaton, running)
-        tokens, rare_words = np.diff(bounds) - 1, np.diff(bounds_of(symbols == automaton.rare)[bounds])
-        sums = [np.add.reduceat(w, bounds[:-1]) for w in (automaton.weights[symbols + 1], automaton.traverse(symbols))]
-        columns = [tokens, tokens - rare_words, *[total + rare_words * unseen for total in sums]]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "base_score", "score"])
-
-    @F.arrow_udf(f"struct<{fields}>")
-    def traverse_all(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([traverse(texts[first:end]) for first, end in slice_bounds(texts, _COUNTING_BYTES)])
-
+    order, denominator, figures = model.order, model.denominator, StructType.fromDDL(_FIGURES)
+
+    def wanted(block: pa.RecordBatch) -> np.ndarray:
+        return np.concatenate([keys[inside] for keys, _, _, inside in islice(_grams(block), order)])
+
+    def traverse(block: pa.Table, states: np.ndarray) -> pa.Table:
+        automaton, symbols = _automaton(block, states, order, denominator), unpack(block["symbols"], np.int32)
+        is_token = (symbols != automaton.begin).astype(np.int64)
+        is_known = is_token * (automaton.counts[symbols + 1] > 0)
+        steps = [is_token, is_known, automaton.weights[symbols + 1], automaton.traverse(symbols)]
+        sums = [np.add.reduceat(step, np.flatnonzero(1 - is_token)) for step in steps]
+        return pa.table([*sums, block["row"].combine_chunks().flatten()], [*figures.names, "row"])
+
+    row = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
+    texts, scored = documents.drop(*figures.names).select("text", row), []
+    schema = StructType([*figures, texts.schema.toNullable()["row"]])
     with working_tables(documents.sparkSession, "scores") as keep:
-        scored = with_fields(documents, traverse_all.asNondeterministic()("text"), fields)
-        scored = materialize(scored.withColumn(row, F.monotonically_increasing_id()), "texts")
-        texts = scored.select(F.col(row).alias("row"), "text")
-        shards = max(_shards(texts), model.tokens // _TOKENS_PER_SHARD)
-        gains = [_rare_gains(texts, shared, states, n, shards) for n, states in enumerate(model.rare_states, 1)]
-        names = gains[0].columns[1:]
-        sums = _sums(reduce(lambda one, other: one.union(other), gains)).select("row", F.struct(*names).alias(rare))
-        totals = {name: F.col(name) + F.coalesce(F.col(rare)[name], F.lit(0)) for name in names}
-        return keep(attach(scored.drop("text"), F.col(row), lookup(sums)).withColumns(totals).drop(row, rare))
+        for turn in range(_SCORING_TURNS):
+            with scratch_scope():
+                blocks = _blocks(texts.where(F.pmod(F.xxhash64("text"), F.lit(_SCORING_TURNS)) == turn))
+                scored.append(keep(_with_states(blocks, wanted, model.states, model.shards, traverse, schema)))
+    return _union(scored).select("row.*", *figures.names).drop("text")

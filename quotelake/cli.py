@@ -15,15 +15,20 @@ from quotelake import schemas
 from quotelake.analytics import queries as analytics
 from quotelake.history import queries as history
 from quotelake.models import queries as models
-from quotelake.plans import exports, gold, steps, updates
+from quotelake.operators.uploads import current_upload
+from quotelake.plans import exports, gold, run, steps, updates
 from quotelake.plans import queries as plans
 from quotelake.plans.availability import availability
+from quotelake.plans.identify import identify_files
 from quotelake.plans.ingest import ingest
 from quotelake.plans.lake import Lake
-from quotelake.plans.run import MarketRun, Rerun, RunInputs, known_status, last_run_no
+from quotelake.plans.retention import expire_uploads
 from quotelake.plans.validation import without_failed
 from quotelake.quality import queries as quality
 from quotelake.runtime import build_session
+from quotelake.sources.bronze import BronzeTables, UploadArchive
+from quotelake.sources.compaction import compact
+from quotelake.sources.layers import Layer
 from quotelake.sources.manifest import checked, manifest_of, read_manifest
 from quotelake.sources.raw import RawLayer, read_landing_folder
 from quotelake.sources.tables import read_prices, read_table, with_date_column
@@ -65,44 +70,67 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upload the CSV files of a landing folder to the raw layer."""
     receipt = ingest(read_landing_folder(spark, args.landing), RawLayer(spark, args.raw))
     totals = [F.sum(name).alias(name) for name in ("size_bytes", "data_lines")]
-    receipt.agg(F.count("*").alias("files"), *totals).show()
+    receipt.agg(F.count("*").alias("files"), *totals, F.count("fault").alias("unreadable")).show()
+    if args.identify:
+        known = current_upload(read_table(spark, args.identify, "bronze_prices"))
+        names = receipt.where(F.col("fault").isNull()).select("file_name")
+        identify_files(RawLayer(spark, args.raw), names, known).orderBy("file_path").show(args.rows, truncate=False)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild silver and gold, and publish them if a warehouse is given."""
-    _execute(MarketRun, _manifest(spark, args), args)
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the uploads in a data folder's bronze tables to an archive."""
+    UploadArchive(spark, args.archive).add(BronzeTables.of_folder(spark, args.data))
 
 
-def _rerun(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild and publish some tickers, and leave all others as they are."""
+def _uploads(spark: SparkSession, args: argparse.Namespace) -> run.Uploads:
+    if args.bronze:
+        return BronzeTables.of_folder(spark, args.bronze)
+    return RawLayer(spark, args.raw) if args.raw else UploadArchive(spark, args.archive)
+
+
+def _chosen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     manifest = _manifest(spark, args)
     if args.tickers:
         manifest = manifest.where(F.col("ticker").isin(args.tickers))
     if args.failed:
-        failed = known_status(Lake.under(spark, args.lake), args.run_no).where(F.col("status") == "failed")
+        failed = run.known_status(Lake.under(spark, args.lake), args.run_no).where(F.col("status") == "failed")
         manifest = manifest.join(failed, "ticker", "left_semi")
-    _execute(Rerun, manifest, args)
+    return manifest
 
 
-def _execute(kind: type[MarketRun], manifest: DataFrame, args: argparse.Namespace) -> None:
+def _execute(kind: type[run.MarketRun], manifest: DataFrame, args: argparse.Namespace, last: str | None = None) -> None:
     spark = manifest.sparkSession
     lake = Lake.under(spark, args.lake)
-    if args.raw:
-        inputs = RunInputs.from_raw(manifest, RawLayer(spark, args.raw))
-    else:
-        lines = [read_table(spark, args.bronze, name) for name in ("bronze_prices", "bronze_trends")]
-        inputs = RunInputs.from_bronze(manifest, *lines)
-    run = kind(lake, _warehouse(spark, args), args.run_no or last_run_no(lake) + 1, args.waves)
-    run.execute(inputs)
-    run.status().groupBy("status", "reason").count().orderBy("status", "reason").show(truncate=False)
+    started = kind(lake, _warehouse(spark, args), args.run_no or run.last_run_no(lake) + 1, args.waves)
+    started.execute(run.RunInputs.read(manifest, _uploads(spark, args)), stop_after=last)
+    started.status().groupBy("status", "reason").count().orderBy("status", "reason").show(truncate=False)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild silver and gold, and publish them if a warehouse is given."""
+    _execute(run.MarketRun, _manifest(spark, args), args)
+
+
+def _rerun(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild and publish some tickers, and leave all others as they are."""
+    _execute(run.Rerun, _chosen(spark, args), args)
+
+
+def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the first stage alone: replace the silver and the status of some tickers."""
+    _execute(run.Rerun, _chosen(spark, args), args, last="silver")
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build gold from a lake's silver into a new folder, for all tickers or chosen ones."""
+    """Run the second stage alone, for all tickers or chosen ones, in the lake or into a new folder."""
     lake = Lake.under(spark, args.lake)
-    prices, trends = lake.silver_prices.read(args.tickers), lake.silver_trends.read(args.tickers)
-    target = replace(lake.gold, path=args.out)
-    rows = without_failed(gold.from_silver(prices, trends, target), known_status(lake))
+    prices, trends = (layer.read(args.tickers) for layer in lake.silver)
+    if not args.out:
+        known = [rows.select("ticker") for rows in (prices, trends, run.known_status(lake))]
+        run.rebuild_gold(lake, args.tickers or known[0].union(known[1]).union(known[2]).distinct())
+        return
+    target = replace(lake.gold if args.tickers else lake.gold_sized_for_silver(), path=args.out)
+    rows = without_failed(gold.from_silver(prices, trends, target), run.known_status(lake))
     if args.folder_per_ticker:
         exports.export_ticker_folders(rows, args.out)
     else:
@@ -110,8 +138,43 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the gold files below a folder, replacing the rows of their tickers."""
-    exports.publish_folder(Warehouse(spark, args.warehouse, args.table), args.gold, args.run_no)
+    """Run the third stage alone: publish a lake's gold, or the gold files below a folder, as a new release."""
+    warehouse = _warehouse(spark, args)
+    if args.gold:
+        exports.publish_folder(warehouse, args.gold, args.run_no or 1, args.tickers)
+    else:
+        lake = Lake.under(spark, args.lake)
+        healthy = without_failed(lake.gold.read(args.tickers), run.known_status(lake))
+        warehouse.publish(healthy, args.run_no or max(run.last_run_no(lake), 1))
+
+
+def _releases(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the warehouse's kept releases, the current one last, after restoring one if that is asked."""
+    warehouse = _warehouse(spark, args)
+    if args.restore is not None:
+        warehouse.restore(args.restore)
+    for release in warehouse.releases():
+        tags = ", ".join(f"{name} {value}" for name, value in release.tags.items())
+        print(f"release {release.number}: {release.files} files, {release.size} bytes, {tags}")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a layer's ill-fitting files, and give it the buckets that its size calls for."""
+    done = compact(spark, args.layer, args.file_bytes)
+    for name, value in {**done.figures(), "left_behind": len(done.left_behind)}.items():
+        print(name, value)
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove an archive's uploads that were replaced long ago."""
+    report = expire_uploads(spark, args.archive, args.keep_days).report
+    report.groupBy("role").sum("kept_uploads", "kept_rows", "removed_uploads", "removed_rows").show()
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the paths in a layer that no kept version needs. They may be deleted while no job writes to it."""
+    for path in Layer.open(spark, args.layer).log.sweep():
+        print(path)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,6 +191,11 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     updates.update_gold(Lake.under(spark, args.lake), *feeds, _warehouse(spark, args))
 
 
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a Parquet table of ticker, date, price and update_id to a finished run."""
+    updates.correct_prices(Lake.under(spark, args.lake), spark.read.parquet(args.corrections), _warehouse(spark, args))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in the feed tables of a data folder."""
     job, feeds = _STREAMS[args.job]
@@ -169,33 +237,44 @@ def _parser() -> argparse.ArgumentParser:
         fields = tuple(name.upper() for name in schemas.MANIFEST.names)
         choice.add_argument("--ticker", nargs=4, action="append", metavar=fields, help="one manifest row; repeatable")
 
-    command(_ingest, "landing", "raw")
+    upload = command(_ingest, "landing", "raw")
+    upload.add_argument("--identify", metavar="FOLDER", help="tell each file's kind, and find it in this data folder")
+    command(_archive, "data", "archive")
 
-    run, rerun = command(_run, "lake"), command(_rerun, "lake")
-    for kind in (run, rerun):
+    whole, rerun, silver = command(_run, "lake"), command(_rerun, "lake"), command(_silver, "lake")
+    for kind in (whole, rerun, silver):
         add_manifest(kind)
         source = kind.add_mutually_exclusive_group(required=True)
         source.add_argument("--raw", metavar="FOLDER", help="read the CSV files of this raw layer")
         source.add_argument("--bronze", metavar="FOLDER", help="read the bronze tables of this data folder")
-        kind.add_argument("--warehouse", metavar="FOLDER")
+        source.add_argument("--archive", metavar="FOLDER", help="read the newest uploads of this archive")
         kind.add_argument("--run-no", type=int, help="a stopped run's number resumes it; by default a new run starts")
-    run.add_argument("--waves", type=int, default=1, help="build and publish gold in this many resumable parts")
-    rerun.set_defaults(waves=1)
-    rerun.add_argument("--tickers", nargs="+", help="only these tickers of the manifest")
-    rerun.add_argument("--failed", action="store_true", help="only the tickers that failed in the last run")
+    whole.add_argument("--waves", type=int, default=1, help="build and publish gold in this many resumable parts")
+    for partial in (rerun, silver):
+        partial.set_defaults(waves=1, warehouse=None)
+        partial.add_argument("--failed", action="store_true", help="only the tickers that failed in the last run")
+
+    build = command(_gold, "lake")
+    build.add_argument("--out", metavar="FOLDER", help="write to this new folder and leave the lake's gold alone")
+    build.add_argument("--folder-per-ticker", action="store_true", help="with --out: give each ticker a subfolder")
 
-    build = command(_gold, "lake", "out")
-    build.add_argument("--tickers", nargs="+")
-    build.add_argument("--folder-per-ticker", action="store_true")
+    publish = command(_publish, "warehouse")
+    origin = publish.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--lake", metavar="FOLDER")
+    origin.add_argument("--gold", metavar="FOLDER")
+    publish.add_argument("--run-no", type=int)
 
-    publish = command(_publish, "gold", "warehouse")
-    publish.add_argument("--run-no", type=int, default=1)
+    releases = command(_releases, "warehouse")
+    releases.add_argument("--restore", type=int, metavar="RELEASE")
 
     check = command(_check, "warehouse")
     add_manifest(check)
 
-    update = command(_update, "lake", "data")
-    update.add_argument("--warehouse", metavar="FOLDER")
+    update, correct = command(_update, "lake", "data"), command(_correct, "lake", "corrections")
+
+    command(_compact, "layer").add_argument("--file-bytes", type=int, help="the size to aim at; by default 256 MB")
+    command(_expire, "archive").add_argument("--keep-days", type=float, default=90)
+    command(_unused, "layer")
 
     stream = command(_stream, "data", "folder")
     stream.add_argument("job", choices=_STREAMS)
@@ -206,9 +285,13 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=reports(), metavar="NAME")
     report.add_argument("--out", metavar="FOLDER", help="write the whole result to this new Parquet folder")
 
-    for uses_table in (run, rerun, publish, check, update):
+    for chooses in (rerun, silver, build, publish):
+        chooses.add_argument("--tickers", nargs="+", help="only these tickers")
+    for may_publish in (whole, rerun, update, correct):
+        may_publish.add_argument("--warehouse", metavar="FOLDER")
+    for uses_table in (whole, rerun, publish, releases, check, update, correct):
         uses_table.add_argument("--table", default="series", help="the table's name in the schema market_data")
-    for shows_rows in (check, stream, report):
+    for shows_rows in (upload, check, stream, report):
         shows_rows.add_argument("--rows", type=int, default=20, help="how many rows to print")
     return parser
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +18,9 @@ def period_start(moment: Column, hours: int) -> Column:
 def utc_date(moment: Column) -> Column:
     """The date of ``moment`` in UTC."""
     return F.date_from_unix_date((F.unix_seconds(period_start(moment, 24)) / 86_400).cast("int"))
+
+
+def utc_month(micros: int) -> int:
+    """The month of a moment that is given in microseconds since 1970, as ``yyyyMM``."""
+    years, month = divmod(int(np.datetime64(micros, "us").astype("datetime64[M]").astype(np.int64)), 12)
+    return (1970 + years) * 100 + month + 1

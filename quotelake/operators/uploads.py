@@ -16,9 +16,11 @@ from quotelake.runtime import materialize
 TICKERS_PER_TASK = 256
 
 
-def current_upload(lines: DataFrame) -> DataFrame:
-    """The lines of each file's newest upload, which replaces all earlier ones."""
+def current_upload(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """The lines of each file's newest upload, which replaces all earlier ones; of all files, or only of some."""
     newest = lines.groupBy("file_name").agg(F.max("upload_id").alias("upload_id"))
+    if files is not None:
+        newest = newest.join(files, "file_name", "left_semi")
     return lines.join(newest, ["file_name", "upload_id"], "left_semi")
 
 
@@ -37,9 +39,11 @@ def typed_trends(lines: DataFrame) -> DataFrame:
 def file_days(typed: DataFrame, value: str) -> DataFrame:
     """One row per file and date with its number of ``lines``; undated lines gather under a null date.
 
-    ``value`` matters only where ``lines`` is 1, since a file that repeats a date isn't used.
+    ``value`` matters only where ``lines`` is 1, since a file that repeats a date isn't used. If the lines come
+    with the ``fault``s of reading them, those are counted as ``faults``.
     """
-    return typed.groupBy("file_name", "date").agg(F.count("*").alias("lines"), F.max(value).alias(value))
+    faults = [F.count("fault").alias("faults")] if "fault" in typed.columns else []
+    return typed.groupBy("file_name", "date").agg(F.count("*").alias("lines"), F.max(value).alias(value), *faults)
 
 
 def price_days(lines: DataFrame) -> DataFrame:
@@ -57,13 +61,14 @@ def first_line_per_date(typed: DataFrame, keys: list[str], values: list[str]) ->
     return typed.groupBy(*keys, "date").agg(*[F.min_by(value, "line_no").alias(value) for value in values])
 
 
-def file_summary(days: DataFrame) -> DataFrame:
-    """Per file: its dated and undated lines, and whether it has some date twice."""
+def file_summary(days: DataFrame, *more: Column) -> DataFrame:
+    """Per file: its dated and undated lines, whether it has some date twice, and any ``more`` aggregates."""
     dated = F.col("date").isNotNull()
     return days.groupBy("file_name").agg(
         F.sum(F.when(dated, F.col("lines")).otherwise(0)).alias("dated_rows"),
         F.sum(F.when(dated, 0).otherwise(F.col("lines"))).alias("undated_rows"),
         F.bool_or(dated & (F.col("lines") > 1)).alias("repeats_date"),
+        *more,
     )
 
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.operators.sliced_windows import SLICE, SlicedWindow, sum_before
 from quotelake.operators.windows import by_date
-from quotelake.runtime import store
-from quotelake.sources.layers import configured_buckets, read_tree
+from quotelake.runtime import shuffle_width, store
+from quotelake.sources.layers import Layer, read_folders
+from quotelake.sources.versions import MONTH, WRITE
 from quotelake.sources.warehouse import Warehouse
 
 # Spark pads the number in a file's name to five digits.
@@ -50,11 +54,22 @@ def ticker_folder(ticker: Column) -> Column:
 
 def export_ticker_folders(gold: DataFrame, path: str) -> None:
     """Write gold with one folder per ticker, for readers that know nothing of buckets."""
-    spread = gold.repartition(configured_buckets(gold.sparkSession), "ticker")
+    spread = gold.repartition(shuffle_width(gold.sparkSession), "ticker")
     placed = spread.withColumn("folder", ticker_folder(F.col("ticker")))
     placed.sortWithinPartitions("folder", "date").write.partitionBy("folder").parquet(path)
 
 
-def publish_folder(warehouse: Warehouse, folder: str, run_no: int = 1) -> None:
-    """Publish the gold files at any depth below ``folder``, be it one ticker's folder or the root of all."""
-    warehouse.publish(read_tree(warehouse.spark, folder, schemas.GOLD), run_no)
+def publish_folder(warehouse: Warehouse, folder: str, run_no: int = 1, tickers: Sequence[str] | None = None) -> None:
+    """Publish the gold files at any depth below ``folder``, be it one ticker's folder or the root of all.
+
+    All tickers are taken unless some are chosen, and of a layer only the current version. A folder that has a layer
+    further down is refused, for the files of its earlier versions would come along.
+    """
+    layer = Layer(warehouse.spark, folder, schemas.GOLD)
+    if layer.current().number:
+        rows = layer.read()
+    else:
+        rows = read_folders(warehouse.spark, [folder], schemas.GOLD)
+        if any(re.search(rf"/{WRITE}-\w+/{MONTH}=", file) for file in rows.inputFiles()):
+            raise ValueError(f"{folder} holds files of a layer. Publish the layer's own folder instead.")
+    warehouse.publish(rows if tickers is None else rows.where(F.col("ticker").isin(list(tickers))), run_no)

@@ -7,14 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.series import align, one_per_date, stack
-from quotelake.operators.windows import TICKER, fill_backward, fill_forward, moving_average
+from quotelake.functions.numeric import finite
+from quotelake.operators.series import align, dated, one_per_date, stack
+from quotelake.operators.windows import TICKER, by_date, fill_backward, fill_forward, moving_average
+from quotelake.sources import sizing
 from quotelake.sources.layers import Layer
 
 # Frame sizes in rows: how far a price is carried, the price average, and the week that a reading describes.
 CARRY_ROWS = 2
 PRICE_AVERAGE_ROWS = 14
 WEEK_ROWS = 7
+# A changed or new day can move gold from this many rows before it to this many after it.
+ROWS_BEFORE, ROWS_AFTER = WEEK_ROWS - 1, CARRY_ROWS + PRICE_AVERAGE_ROWS - 1
+# Those rows in turn look the other way, so revising them takes this many rows on either side of the day.
+CONTEXT_ROWS = ROWS_BEFORE + ROWS_AFTER
 
 
 def fill_gaps(aligned: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
@@ -27,8 +33,8 @@ def fill_gaps(aligned: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
     )
 
 
-def enrich(aligned: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
-    """Gold rows from aligned ones.
+def enrich(aligned: DataFrame, keys: Sequence[str] = TICKER, also: Sequence[Column] = ()) -> DataFrame:
+    """Gold rows from aligned ones, and ``also`` some more columns.
 
     Averaging the spread readings over a week turns their steps into straight lines, as long as
     readings are seven rows apart. That looks ahead by up to six rows, so ``trendma`` must not feed
@@ -41,9 +47,24 @@ def enrich(aligned: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
         "g_trend",
         moving_average("price", PRICE_AVERAGE_ROWS, keys).alias("pricema"),
         moving_average("week_trend", WEEK_ROWS, keys).alias("trendma"),
+        *also,
     )
 
 
+def enrich_changed(aligned: DataFrame, changed: Column) -> DataFrame:
+    """The gold rows that the ``changed`` aligned rows can move. Each of those needs its ``CONTEXT_ROWS``."""
+    moved = F.bool_or(changed).over(by_date().rowsBetween(-ROWS_AFTER, ROWS_BEFORE))
+    return enrich(aligned, also=[moved.alias("moved")]).where("moved").drop("moved")
+
+
+def around_changes(silver: DataFrame, changes: DataFrame, target: Layer) -> DataFrame:
+    """The gold rows that the ``(ticker, date)`` of ``changes`` can move, from the stacked silver around them."""
+    marked = silver.unionByName(changes.withColumn("changed", F.lit(True)), allowMissingColumns=True)
+    values = [F.max(finite(F.col(name))).alias(name) for name in ("price", "g_trend")]
+    aligned = target.clustered(dated(marked)).groupBy("ticker", "date").agg(*values, F.max("changed").alias("changed"))
+    return enrich_changed(aligned, F.col("changed"))
+
+
 def from_stored(prices: DataFrame, trends: DataFrame) -> DataFrame:
     """Gold rows from series that may repeat dates."""
     return enrich(align(prices, trends))
@@ -56,6 +77,7 @@ def from_silver(prices: DataFrame, trends: DataFrame, target: Layer) -> DataFram
 
 def write_gold(prices: DataFrame, trends: DataFrame, target: Layer, tickers: Sequence[str] | None = None) -> None:
     """Create gold for all tickers, or for chosen ones, whose filter reaches the Parquet scans."""
+    target = target.sized_for(2 * sizing.input_bytes(prices) if tickers is None else 0)
     if tickers is not None:
         prices, trends = (rows.where(F.col("ticker").isin(list(tickers))) for rows in (prices, trends))
     target.create(enrich(target.clustered(align(prices, trends))))

@@ -2,31 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.sources.raw import RawLayer, is_uploadable
 
 
-def _data_lines(body: Column) -> Column:
-    """The lines that aren't blank, less one for the header."""
-    text = F.regexp_replace(body.cast("string"), r"^\x{FEFF}", "")
-    filled = F.filter(F.split(text, "\r?\n"), lambda line: F.trim(line) != "")
-    return F.greatest(F.size(filled) - 1, F.lit(0)).cast("bigint")
-
-
 def ingest(files: DataFrame, raw: RawLayer) -> DataFrame:
-    """Upload the CSV files among ``(file_path, body)`` and return their names, sizes and line counts.
+    """Upload the CSV files among ``files``, and return their names, sizes, data lines and faults.
 
     Other files and subfolders are left alone, and so is the landing folder itself.
     """
-    taken = files.where(is_uploadable(F.col("file_path"))).select(
-        "file_path",
-        "body",
-        F.octet_length("body").cast("bigint").alias("size_bytes"),
-        _data_lines(F.col("body")).alias("data_lines"),
-    )
-    return raw.upload(taken).withColumnRenamed("file_path", "file_name")
+    return raw.upload(files.where(is_uploadable(F.col("file_path"))))
 
 
 def file_uses(manifest: DataFrame) -> DataFrame:

@@ -41,11 +41,20 @@ class Lake:
         """Typed weekly search interest."""
         return Layer(self.spark, f"{self.silver_root}/trends", schemas.SILVER_TRENDS)
 
+    @property
+    def silver(self) -> tuple[Layer, Layer]:
+        """Prices and search interest."""
+        return self.silver_prices, self.silver_trends
+
     @property
     def gold(self) -> Layer:
         """The aligned and averaged series."""
         return Layer(self.spark, f"{self.gold_root}/series", schemas.GOLD)
 
+    def gold_sized_for_silver(self) -> Layer:
+        """Gold, expected to be about twice the size of the silver that is stored now."""
+        return self.gold.sized_for(2 * sum(layer.current().size for layer in self.silver))
+
     def clear(self) -> None:
         """Empty silver and gold. Raw files and published tables aren't touched."""
         concurrently(self.spark, self.silver_prices.clear, self.silver_trends.clear, self.gold.clear)

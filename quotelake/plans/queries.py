@@ -12,10 +12,13 @@ from quotelake.operators import series
 from quotelake.operators.uploads import current_upload, price_days, trend_days, typed_trends
 from quotelake.plans import exports, gold, ingest, silver, updates
 from quotelake.plans.availability import availability, run_outcome
+from quotelake.plans.identify import identify_files
 from quotelake.plans.lake import Lake
+from quotelake.plans.retention import expire_uploads
 from quotelake.plans.run import MarketRun, RunInputs
 from quotelake.plans.validation import ticker_status
 from quotelake.runtime import scratch_folder, store
+from quotelake.sources.bronze import BronzeTables, UploadArchive
 from quotelake.sources.raw import RawLayer
 from quotelake.sources.tables import (
     read_aligned,
@@ -48,6 +51,20 @@ def ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.tie_to_tickers(receipt, read_table(spark, data_dir, "ticker_manifest"))
 
 
+def identify_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each landed file holds prices or search interest, and which known price file it continues."""
+    raw = RawLayer(spark, scratch_folder(spark, "raw"))
+    names = raw.upload(read_landing_table(spark, data_dir)).select("file_name")
+    return identify_files(raw, names, current_upload(read_table(spark, data_dir, "bronze_prices")))
+
+
+def expire_raw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all uploads, remove those replaced over 90 days ago, and count what each file keeps and loses."""
+    archive = UploadArchive(spark, scratch_folder(spark, "uploads"))
+    archive.add(BronzeTables.of_folder(spark, data_dir))
+    return expire_uploads(spark, archive.path, keep_days=90).report
+
+
 def scan_price_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the manifest's price files as seven text fields."""
     manifest = read_table(spark, data_dir, "ticker_manifest")
@@ -115,7 +132,7 @@ def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published rows of a whole run over the landing folder's CSV files."""
     raw = RawLayer(spark, scratch_folder(spark, "raw"))
     ingest.ingest(read_landing_table(spark, data_dir), raw)
-    return _publish(spark, RunInputs.from_raw(read_table(spark, data_dir, "ticker_manifest"), raw)).read()
+    return _publish(spark, RunInputs.read(read_table(spark, data_dir, "ticker_manifest"), raw)).read()
 
 
 def check_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +142,7 @@ def check_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a run when half of the buckets are published, start it again, and summarise the outcome."""
+    """Stop a run when half of the tickers are published, start it again, and summarise the outcome."""
     inputs, warehouse = RunInputs.from_tables(spark, data_dir), Warehouse.scratch(spark)
     run = MarketRun(Lake.scratch(spark), warehouse, run_no=1, waves=2)
     run.execute(inputs, stop_after="publish-1-of-2")

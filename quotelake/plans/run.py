@@ -1,4 +1,4 @@
-"""The whole run: clear, validate, silver, gold and publish, for all tickers in one application.
+"""The whole run: clear, validate, silver, gold and publish, for all tickers or for chosen ones, in one application.
 
 Every step can be repeated without harm and is recorded only after its output is complete. Starting
 a stopped run again under its number therefore picks up at the first unfinished step.
@@ -7,51 +7,55 @@ a stopped run again under its number therefore picks up at the first unfinished
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
-from quotelake.operators.uploads import current_upload, price_days, ticker_days, trend_days
+from quotelake.operators.uploads import price_days, ticker_days, trend_days
 from quotelake.plans import gold, silver
 from quotelake.plans.lake import Lake
-from quotelake.plans.validation import only_healthy, ticker_status
+from quotelake.plans.validation import only_healthy, ticker_status, without_failed, without_unreadable
 from quotelake.runtime import cached, concurrently, no_rows
-from quotelake.sources import filesystem
-from quotelake.sources.layers import Layer
-from quotelake.sources.raw import RawLayer
+from quotelake.sources import filesystem, sizing
+from quotelake.sources.bronze import BronzeTables
+from quotelake.sources.layers import Layer, key_table
 from quotelake.sources.tables import read_table
 from quotelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+type Tickers = DataFrame | Sequence[str]
+
+
+class Uploads(Protocol):
+    """Where a run finds its files: a ``RawLayer``, an ``UploadArchive`` or ``BronzeTables``."""
+
+    def price_and_trend_lines(self, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The lines of the current files that a manifest names."""
+
 
 @dataclass(frozen=True)
 class RunInputs:
-    """The manifest, and the lines of the current price and trend files."""
+    """The manifest, and the lines of its current price and trend files."""
 
     manifest: DataFrame
     price_lines: DataFrame
     trend_lines: DataFrame
 
     @classmethod
-    def from_bronze(cls, manifest: DataFrame, prices: DataFrame, trends: DataFrame) -> RunInputs:
-        """From tables that hold the lines of every upload ever made."""
-        return cls(manifest, current_upload(prices), current_upload(trends))
+    def read(cls, manifest: DataFrame, uploads: Uploads) -> RunInputs:
+        """Only the manifest's own files are taken, so a short manifest makes a short run."""
+        return cls(manifest, *uploads.price_and_trend_lines(manifest))
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> RunInputs:
         """From the manifest and the bronze tables of a data folder."""
-        names = ("ticker_manifest", "bronze_prices", "bronze_trends")
-        return cls.from_bronze(*[read_table(spark, data_dir, name) for name in names])
-
-    @classmethod
-    def from_raw(cls, manifest: DataFrame, raw: RawLayer) -> RunInputs:
-        """From the CSV files of the raw layer."""
-        return cls(manifest, *raw.price_and_trend_lines(manifest))
+        return cls.read(read_table(spark, data_dir, "ticker_manifest"), BronzeTables.of_folder(spark, data_dir))
 
 
 def last_run_no(lake: Lake) -> int:
@@ -72,7 +76,7 @@ class MarketRun:
     """Run number ``run_no`` on a lake. Without a warehouse it only rebuilds silver and gold.
 
     A ticker with bad input is recorded as failed and keeps what it published before. Gold is built
-    and published in ``waves`` of buckets; more waves lose less work when a long run is stopped.
+    and published in ``waves`` of tickers, best a power of two; more waves lose less work when a long run is stopped.
     """
 
     lake: Lake
@@ -116,31 +120,30 @@ class MarketRun:
     def _steps(self, inputs: RunInputs) -> Iterator[tuple[str, Callable[[], None]]]:
         yield "silver", partial(self._load_silver, inputs)
         for wave in range(self.waves):
-            buckets = range(wave, self.lake.gold.buckets, self.waves)
-            yield f"gold-{wave + 1}-of-{self.waves}", partial(self._load_gold, buckets)
+            yield f"gold-{wave + 1}-of-{self.waves}", partial(self._load_gold, wave)
             if self.warehouse is not None:
-                yield f"publish-{wave + 1}-of-{self.waves}", partial(self._publish, buckets)
+                yield f"publish-{wave + 1}-of-{self.waves}", partial(self._publish, wave)
 
     def _load_silver(self, inputs: RunInputs) -> None:
         self.lake.clear()
-        self._clean(inputs, Layer.write_buckets, self._record_status)
+        self._replace_silver(inputs, no_rows(self.lake.spark, schemas.STATUS))
 
-    def _clean(
-        self, inputs: RunInputs, write: Callable[[Layer, DataFrame], None], record: Callable[[DataFrame], None]
-    ) -> None:
-        """Validate and clean the inputs, parsing each line once for both."""
-        manifest, spark = inputs.manifest, self.lake.spark
-        price_layer, trend_layer = silver.with_missing_marks(self.lake.silver_prices), self.lake.silver_trends
+    def _replace_silver(self, inputs: RunInputs, status_of_others: DataFrame) -> None:
+        """Validate and clean the files of the manifest's tickers, parsing each line once for both."""
+        manifest, lake = inputs.manifest, self.lake
 
         def load(layer: Layer, name_column: str, days: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> None:
-            write(layer, clean(layer.clustered(ticker_days(manifest, name_column, days))))
+            layer = layer.sized_for(days.count() * sizing.ROW_BYTES)
+            rows = clean(layer.clustered(ticker_days(manifest, name_column, without_unreadable(days))))
+            layer.replace_tickers(rows, manifest.select("ticker"))
 
+        price_layer = silver.with_missing_marks(lake.silver_prices)
         with cached(price_days(inputs.price_lines)) as prices, cached(trend_days(inputs.trend_lines)) as trends:
             concurrently(
-                spark,
+                lake.spark,
                 partial(load, price_layer, "hist_file", prices, silver.clean_and_mark_prices),
-                partial(load, trend_layer, "trend_file", trends, silver.clean_trends),
-                partial(record, ticker_status(manifest, prices, trends)),
+                partial(load, lake.silver_trends, "trend_file", trends, silver.clean_trends),
+                partial(self._record_status, ticker_status(manifest, prices, trends).unionByName(status_of_others)),
             )
 
     def _record_status(self, status: DataFrame) -> None:
@@ -150,41 +153,63 @@ class MarketRun:
         if failures:
             log.warning("Run %d goes on without these tickers: %s. They are listed in %s", self.run_no, failures, path)
 
-    def _load_gold(self, buckets: range) -> None:
-        lake = self.lake
-        prices, trends = lake.silver_prices.read_buckets(buckets), lake.silver_trends.read_buckets(buckets)
-        lake.gold.write_buckets(only_healthy(gold.from_silver(prices, trends, lake.gold), self.status()))
+    def _load_gold(self, wave: int) -> None:
+        target, status = self.lake.gold_sized_for_silver(), self.status()
+        prices, trends = (layer.read_share(wave, self.waves) for layer in self.lake.silver)
+        tickers = status.where(target.bucket(self.waves) == wave).select("ticker")
+        target.replace_tickers(only_healthy(gold.from_silver(prices, trends, target), status), tickers)
 
-    def _publish(self, buckets: range) -> None:
-        self.warehouse.publish(self.lake.gold.read_buckets(buckets), self.run_no)
+    def _publish(self, wave: int) -> None:
+        self.warehouse.publish(self.lake.gold.read_share(wave, self.waves), self.run_no)
 
 
 class Rerun(MarketRun):
     """A run for the tickers of its manifest alone, such as one whose files have been repaired.
 
-    Nothing is cleared. Their silver, gold, status and published rows are replaced, and those of all
-    other tickers stay as they are.
+    Nothing is cleared. Their silver, gold and status are replaced, even by no rows, and so are the published rows of
+    those that succeed. All other tickers stay as they are, even if they share a file that has changed.
     """
 
     def _steps(self, inputs: RunInputs) -> Iterator[tuple[str, Callable[[], None]]]:
         tickers = inputs.manifest.select("ticker")
-        yield "silver", partial(self._replace_silver, inputs, tickers)
-        yield "gold", partial(self._replace_gold, tickers)
+        others = known_status(self.lake, before=self.run_no).join(tickers, "ticker", "left_anti")
+        yield "silver", partial(self._replace_silver, inputs, others)
+        yield "gold", partial(rebuild_gold, self.lake, tickers)
         if self.warehouse is not None:
-            yield "publish", lambda: self.warehouse.publish(self.lake.gold.read_matching(tickers), self.run_no)
+            yield "publish", partial(republish, self.lake, self.warehouse, tickers)
+
+
+def rerun(
+    lake: Lake,
+    warehouse: Warehouse | None,
+    manifest: DataFrame,
+    uploads: Uploads,
+    tickers: Tickers,
+    stop_after: str | None = None,
+) -> Rerun:
+    """Take some of the manifest's ``tickers`` through all stages as a new ``Rerun``, reading only their files."""
+    chosen = manifest.join(key_table(lake.spark, tickers), "ticker", "left_semi")
+    run = Rerun(lake, warehouse, last_run_no(lake) + 1)
+    run.execute(RunInputs.read(chosen, uploads), stop_after)
+    return run
+
+
+def rebuild_silver(lake: Lake, manifest: DataFrame, uploads: Uploads, tickers: Tickers) -> Rerun:
+    """The first stage alone: replace the silver and the status of some tickers."""
+    return rerun(lake, None, manifest, uploads, tickers, stop_after="silver")
 
-    def _replace_silver(self, inputs: RunInputs, tickers: DataFrame) -> None:
-        others = known_status(self.lake, before=self.run_no).join(tickers, "ticker", "left_anti")
 
-        def replace_rows(layer: Layer, rows: DataFrame) -> None:
-            silver.with_lineage(layer).replace_tickers(rows, tickers)
+def rebuild_gold(lake: Lake, tickers: Tickers) -> None:
+    """The second stage alone: replace the gold of some tickers from their silver. Failed ones are left with none."""
+    chosen, target = key_table(lake.spark, tickers), lake.gold_sized_for_silver()
+    prices, trends = (layer.read_matching(without_failed(chosen, known_status(lake))) for layer in lake.silver)
+    target.replace_tickers(gold.from_silver(prices, trends, target), chosen)
 
-        self._clean(inputs, replace_rows, lambda status: self._record_status(status.unionByName(others)))
 
-    def _replace_gold(self, tickers: DataFrame) -> None:
-        lake = self.lake
-        prices, trends = lake.silver_prices.read_matching(tickers), lake.silver_trends.read_matching(tickers)
-        lake.gold.replace_tickers(only_healthy(gold.from_silver(prices, trends, lake.gold), self.status()), tickers)
+def republish(lake: Lake, warehouse: Warehouse, tickers: Tickers) -> None:
+    """The third stage alone: publish the gold of some tickers. Those without any keep what they published before."""
+    healthy = without_failed(key_table(lake.spark, tickers), known_status(lake))
+    warehouse.publish(lake.gold.read_matching(healthy), max(last_run_no(lake), 1))
 
 
 def refresh(lake: Lake, inputs: RunInputs) -> None:

@@ -14,6 +14,7 @@ from quotelake.operators.joins import lookup
 from quotelake.operators.uploads import drops_missing, file_summary, price_days, ticker_days, trend_days
 from quotelake.operators.windows import drop_missing, fill_forward, whole_ticker
 from quotelake.runtime import cached, store
+from quotelake.sources import sizing
 from quotelake.sources.layers import Layer
 
 log = logging.getLogger(__name__)
@@ -46,7 +47,8 @@ def with_missing_marks(layer: Layer) -> Layer:
 
 def with_lineage(layer: Layer) -> Layer:
     """The same silver files, read with the columns that merges add. They are null until then."""
-    return replace(layer, schema=schemas.schema(layer.schema, update_id=schemas.BIGINT, inserted=schemas.BOOLEAN))
+    lineage = schemas.schema(update_id=schemas.BIGINT, line_no=schemas.INT, inserted=schemas.BOOLEAN)
+    return replace(layer, schema=schemas.schema(layer.schema, lineage))
 
 
 def clean_and_mark_prices(rows: DataFrame) -> DataFrame:
@@ -69,13 +71,14 @@ def clean_trends(rows: DataFrame) -> DataFrame:
 
 def write_prices(manifest: DataFrame, lines: DataFrame, target: Layer, report_path: str) -> None:
     """Create silver prices from the lines of the current price files, and report what was left out."""
-    marked = with_missing_marks(target)
+    marked = with_missing_marks(target).sized_for(sizing.input_bytes(lines))
     _write(manifest, "hist_file", price_days(lines), clean_and_mark_prices, marked, report_path)
 
 
 def write_trends(manifest: DataFrame, lines: DataFrame, target: Layer, report_path: str) -> None:
     """Create silver trends from the lines of the current trend files, and report what was left out."""
-    _write(manifest, "trend_file", trend_days(lines), clean_trends, target, report_path)
+    sized = target.sized_for(sizing.input_bytes(lines))
+    _write(manifest, "trend_file", trend_days(lines), clean_trends, sized, report_path)
 
 
 def left_out_report(manifest: DataFrame, name_column: str, days: DataFrame) -> DataFrame:

@@ -36,6 +36,47 @@ INGEST_LANDING = f"""
     LEFT JOIN (SELECT file_name, count(*) AS lines FROM data_lines GROUP BY ALL) USING (file_name)
     LEFT JOIN uses USING (file_name) WHERE {_TAKEN}"""
 
+IDENTIFY_LANDING_FILES = f"""
+    WITH {_LANDING_LINES},
+    typed AS (
+        SELECT file_name AS file_path, {day('field[1]')} AS date, {week('field[1]')} AS week,
+               {price('field[2]')} AS price
+        FROM fields),
+    files AS (
+        SELECT file_path, count(date) AS price_rows, count(week) AS trend_rows
+        FROM landing_files LEFT JOIN typed USING (file_path) GROUP BY file_path),
+    known AS (
+        SELECT DISTINCT file_name, {day('date_text')} AS date, {price('price_text')} AS price
+        FROM {upload('bronze_prices')}),
+    closest AS (
+        SELECT file_path, file_name AS known_file, count(*) AS shared_quotes
+        FROM (SELECT DISTINCT file_path, date, price FROM typed WHERE price > 0) JOIN known USING (date, price)
+        WHERE file_path IN (SELECT file_path FROM files WHERE price_rows > trend_rows)
+        GROUP BY file_path, file_name HAVING count(*) >= 5
+        QUALIFY row_number() OVER (
+            PARTITION BY file_path ORDER BY count(*) DESC, file_name <> file_path, file_name) = 1)
+    SELECT file_path,
+           CASE WHEN price_rows > trend_rows THEN 'hist' WHEN price_rows < trend_rows THEN 'trend' ELSE 'unknown' END
+               AS role,
+           price_rows, trend_rows, known_file, shared_quotes
+    FROM files LEFT JOIN closest USING (file_path)"""
+
+EXPIRE_RAW_UPLOADS = """
+    WITH uploads AS (
+        SELECT role, file_name, upload_id, epoch_us(max(uploaded_at)) AS micros, count(*) AS lines
+        FROM (SELECT 'hist' AS role, file_name, upload_id, uploaded_at FROM bronze_prices
+              UNION ALL SELECT 'trend', file_name, upload_id, uploaded_at FROM bronze_trends)
+        GROUP BY ALL),
+    judged AS (
+        SELECT *, EXISTS (
+            FROM uploads newer WHERE role = u.role AND file_name = u.file_name AND upload_id > u.upload_id
+                AND micros < (SELECT max(micros) FROM uploads) - 90 * 86400000000) AS gone
+        FROM uploads u)
+    SELECT role, file_name, count(*) FILTER (NOT gone) AS kept_uploads, sum(if(gone, 0, lines))::BIGINT AS kept_rows,
+           count(*) FILTER (gone) AS removed_uploads, sum(if(gone, lines, 0))::BIGINT AS removed_rows,
+           min(upload_id) FILTER (NOT gone) AS oldest_upload_id
+    FROM judged GROUP BY role, file_name"""
+
 SCAN_PRICE_CSV = f"WITH {_LANDING_LINES} SELECT * FROM price_lines"
 
 SCAN_TREND_CSV = f"""

@@ -1,7 +1,9 @@
-"""Late and corrected values, merged into silver and gold without a rebuild.
+"""Late and corrected values, merged into silver, gold and the warehouse at the cost of what they change.
 
-A merged row remembers the message that set it, and only a higher ``update_id`` changes it again.
-Copies, the order of arrival and repeated merges therefore make no difference.
+A merged row remembers the message that set it, and only a newer one changes it again. Copies, the order of arrival
+and repeated merges therefore make no difference. A message has a ticker, a date, a value and an ``update_id``, of which
+the highest is the newest. Messages that come several to an id, as the lines of an upload do, also have a ``line_no``,
+of which the lowest counts.
 """
 
 from __future__ import annotations
@@ -14,16 +16,21 @@ from pyspark.sql import functions as F
 from quotelake.functions.numeric import finite
 from quotelake.functions.parsing import mask_sentinel
 from quotelake.operators.series import one_per_date
+from quotelake.operators.uploads import ticker_days, typed_prices
+from quotelake.operators.windows import by_date
 from quotelake.plans import gold
 from quotelake.plans.lake import Lake
 from quotelake.plans.run import known_status, last_run_no
-from quotelake.plans.silver import refill, with_lineage, with_missing_marks
+from quotelake.plans.silver import FILL_ROWS, refill, with_lineage, with_missing_marks
 from quotelake.plans.validation import without_failed
-from quotelake.runtime import cached, concurrently
+from quotelake.runtime import concurrently, materialize, scratch_scope
 from quotelake.sources import filesystem
 from quotelake.sources.layers import Layer
+from quotelake.sources.nearby import rows_around
 from quotelake.sources.warehouse import Warehouse
 
+_DAY = ["ticker", "date"]
+
 
 def is_usable(value: str) -> Column:
     """Whether a message has a date and a ``value``. A price must also be finite and not marked missing."""
@@ -31,10 +38,22 @@ def is_usable(value: str) -> Column:
     return F.col("date").isNotNull() & present.isNotNull()
 
 
-def newest_updates(updates: DataFrame, value: str) -> DataFrame:
-    """Per ticker and date, the usable message with the highest ``update_id``."""
-    by_day = updates.where(is_usable(value)).groupBy("ticker", "date")
-    return by_day.agg(F.max_by(value, "update_id").alias(value), F.max("update_id").alias("update_id"))
+def _of_newest(name: str) -> Column:
+    """Aggregate: a column of the newest message; null if there is none. As one number, recency needs no sort."""
+    return F.max_by(name, F.col("update_id").cast("decimal(19, 0)") * 2**32 - F.coalesce("line_no", F.lit(0)))
+
+
+def newest_updates(updates: DataFrame, value: str, series: str = "ticker") -> DataFrame:
+    """Per series and date, the newest usable message."""
+    numbered = updates if "line_no" in updates.columns else updates.withColumn("line_no", F.lit(None).cast("int"))
+    by_day = numbered.where(is_usable(value)).groupBy(series, "date")
+    return by_day.agg(*[_of_newest(name).alias(name) for name in (value, "update_id", "line_no")])
+
+
+def corrections_in(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """The readable prices among uploaded ``lines``, as messages for every ticker that names their file."""
+    messages = typed_prices(lines).withColumnRenamed("upload_id", "update_id")
+    return ticker_days(manifest, "hist_file", newest_updates(messages, "price", "file_name")).drop("drop_flag")
 
 
 def read_with_origin(layer: Layer) -> DataFrame:
@@ -43,40 +62,40 @@ def read_with_origin(layer: Layer) -> DataFrame:
     return with_lineage(layer).read().select(*layer.schema.names, origin.alias("origin"), "update_id")
 
 
-def _all_later(messages: DataFrame, stored: DataFrame) -> bool:
-    """Whether every message is dated after all that is stored of its ticker."""
-    firsts = messages.groupBy(F.col("ticker").alias("named")).agg(F.min("date").alias("first"))
-    reached = F.col("ticker").eqNullSafe(F.col("named")) & (F.col("date") >= F.col("first"))
-    return stored.select("ticker", "date").join(firsts, reached, "left_semi").isEmpty()
-
+def _settled(value: str) -> list[Column]:
+    """Aggregates that settle a day between its stored row and a message."""
+    return [
+        F.coalesce(_of_newest(value), F.max(value)).alias(value),
+        *[_of_newest(name).alias(name) for name in ("update_id", "line_no")],
+        F.bool_and(F.col("inserted").eqNullSafe(True)).alias("inserted"),
+    ]
 
-def merge_updates(layer: Layer, updates: DataFrame, value: str) -> bool:
-    """Upsert a feed's ``value`` into a silver layer. An unusable message never erases anything.
 
-    Prices that a run filled in are filled again, so that they follow a correction of their source.
-    A delivery of only new days is appended. The result says whether all stored files were left alone.
-    """
-    usable = updates.where(is_usable(value))
-    offered, has_fills = newest_updates(updates, value).withColumn("inserted", F.lit(True)), value == "price"
-    settled = [
-        F.coalesce(F.max_by(value, "update_id"), F.max(value)).alias(value),
-        F.max("update_id").alias("update_id"),
-        F.bool_and("inserted").alias("inserted"),
-    ]
-    if has_fills:
-        layer = with_missing_marks(layer)
-        settled.append((F.bool_or("was_missing") & F.max("update_id").isNull()).alias("was_missing"))
+def _refilled(layer: Layer, offered: DataFrame) -> DataFrame:
+    """The days that were ``offered`` a price, and the missing ones that a fill can reach from them, as they are now."""
+    nearby = rows_around([layer], offered, FILL_ROWS)
+    both = layer.clustered(nearby.unionByName(offered.withColumn("offered", F.lit(True)), allowMissingColumns=True))
+    was_missing = (F.bool_or("was_missing") & F.max("update_id").isNull()).alias("was_missing")
+    merged = both.groupBy(*_DAY).agg(*_settled("price"), was_missing, F.bool_or("offered").alias("offered"))
+    reached = refill(merged).withColumn("reached", F.bool_or("offered").over(by_date().rowsBetween(-FILL_ROWS, 0)))
+    return reached.where("offered OR (reached AND was_missing)").select(*layer.schema.names)
 
-    def revise(stored: DataFrame) -> DataFrame:
-        # Each side has a date at most once, so the shuffle that the write needs can settle them too.
-        both = layer.clustered(stored.fillna({"inserted": False}).unionByName(offered, allowMissingColumns=True))
-        merged = both.groupBy("ticker", "date").agg(*settled)
-        return refill(merged) if has_fills else merged
 
-    def additions(stored: DataFrame) -> DataFrame | None:
-        return offered.withColumn("was_missing", F.lit(False)) if _all_later(usable, stored) else None
+def merge_updates(layer: Layer, updates: DataFrame, value: str) -> DataFrame:
+    """Upsert a feed's ``value`` into a silver layer, and return the ``(ticker, date)`` that this may have changed.
 
-    return with_lineage(layer).merge(usable, revise, additions)
+    An unusable message never erases anything. Prices that a run filled in are filled again, so that they follow a
+    correction of their source. Only the months of the returned days are written.
+    """
+    layer, offered = with_lineage(layer), newest_updates(updates, value).withColumn("inserted", F.lit(True))
+    offered = materialize(offered.select(*[F.col(f.name).cast(f.dataType) for f in layer.schema]), "offered")
+    if "was_missing" not in layer.current().schema.names:
+        layer.upsert(offered, _settled(value))
+        return offered.select(*_DAY)
+    layer = with_missing_marks(layer)
+    revised = materialize(_refilled(layer, offered), "refilled")
+    layer.upsert(revised)
+    return revised.select(*_DAY)
 
 
 def set_aside(messages: DataFrame, path: str) -> None:
@@ -89,41 +108,47 @@ def set_aside(messages: DataFrame, path: str) -> None:
 
 def upsert_prices(layer: Layer, updates: DataFrame, rejected_path: str) -> None:
     """Merge price messages into ``layer``, and add the unusable ones to those at ``rejected_path``."""
-    concurrently(
-        layer.spark,
-        partial(merge_updates, layer, updates, "price"),
-        partial(set_aside, updates.where(~is_usable("price")), rejected_path),
-    )
+    with scratch_scope():
+        concurrently(
+            layer.spark,
+            partial(merge_updates, layer, updates, "price"),
+            partial(set_aside, updates.where(~is_usable("price")), rejected_path),
+        )
 
 
 def load_stored(lake: Lake, prices: DataFrame, trends: DataFrame) -> None:
-    """Start a new lake from typed series whose raw files are gone: silver first, then gold from it."""
+    """Start a new lake from typed series whose raw files are gone. Gold needs no stored silver, so all run at once."""
     concurrently(
         lake.spark,
+        partial(gold.write_gold, prices, trends, lake.gold),
         partial(lake.silver_prices.create, one_per_date(prices, ["price"])),
         partial(lake.silver_trends.create, one_per_date(trends, ["g_trend"])),
     )
-    lake.gold.create(gold.from_silver(lake.silver_prices.read(), lake.silver_trends.read(), lake.gold))
 
 
 def update_gold(
-    lake: Lake, price_updates: DataFrame, trend_updates: DataFrame, warehouse: Warehouse | None = None
+    lake: Lake, price_updates: DataFrame | None, trend_updates: DataFrame | None, warehouse: Warehouse | None = None
 ) -> None:
-    """Merge both feeds into silver, then replace the gold and the published rows of the tickers they concern.
+    """Merge one feed or both into silver, then revise the gold and the published rows that they can reach.
 
-    Those tickers are taken from the messages rather than from what the merge changed, so repeating
-    the call also repairs a stop between the stages. A ticker that failed its last run gets no gold.
+    Those are the rows from 6 before a changed day to 15 after it. The days are taken from the messages rather than
+    from what the merge changed, so repeating the call also repairs a stop between the stages. A ticker that failed
+    its last run gets no gold. A warehouse must have been given every earlier update too, or have been republished.
     """
-    only_new_days, _ = concurrently(
-        lake.spark,
-        partial(merge_updates, lake.silver_prices, price_updates, "price"),
-        partial(merge_updates, lake.silver_trends, trend_updates, "g_trend"),
-    )
-    priced = price_updates.where(is_usable("price")).select("ticker")
-    named = priced.union(trend_updates.where(is_usable("g_trend")).select("ticker")).distinct()
-    with cached(without_failed(named, known_status(lake))) as tickers:
-        prices, trends = lake.silver_prices.read_matching(tickers), lake.silver_trends.read_matching(tickers)
-        write = lake.gold.extend_tickers if only_new_days else lake.gold.replace_tickers
-        write(gold.from_silver(prices, trends, lake.gold), tickers)
+    feeds = zip(lake.silver, (price_updates, trend_updates), ("price", "g_trend"), strict=True)
+    if not (merges := [partial(merge_updates, *feed) for feed in feeds if feed[1] is not None]):
+        return
+    with scratch_scope():
+        first, *other = concurrently(lake.spark, *merges)
+        changes = without_failed(first.union(*other) if other else first, known_status(lake))
+        nearby = rows_around(lake.silver, changes, gold.CONTEXT_ROWS)
+        revised = materialize(gold.around_changes(nearby, changes, lake.gold), "revised")
+        writes = [partial(lake.gold.upsert, revised)]
         if warehouse is not None:
-            warehouse.publish(lake.gold.read_matching(tickers), max(last_run_no(lake), 1))
+            writes.append(partial(warehouse.amend, revised, max(last_run_no(lake), 1)))
+        concurrently(lake.spark, *writes)
+
+
+def correct_prices(lake: Lake, corrections: DataFrame, warehouse: Warehouse | None = None) -> None:
+    """Carry new and corrected prices through a finished run, to the same rows as a run on corrected files."""
+    update_gold(lake, corrections, None, warehouse)

@@ -9,9 +9,24 @@ from quotelake.operators.joins import lookup
 from quotelake.operators.uploads import file_summary
 
 
+def _read_faults(days: DataFrame) -> Column:
+    """How many of a day's lines stand for a failed read. Lines that come from a table have none."""
+    return F.col("faults") if "faults" in days.columns else F.lit(0)
+
+
+def without_unreadable(days: DataFrame) -> DataFrame:
+    """Leave out the files that couldn't be read to their end, whose days would be only some of those they have."""
+    return days.join(days.where(_read_faults(days) > 0).select("file_name"), "file_name", "left_anti")
+
+
 def _checked(days: DataFrame, role: str) -> DataFrame:
-    fault = F.when(F.col("dated_rows") == 0, f"{role}_undated").when(F.col("repeats_date"), f"{role}_repeats_date")
-    return lookup(file_summary(days)).select(
+    read = days.withColumn("lines", F.col("lines") - _read_faults(days))
+    fault = (
+        F.when(F.col("unreadable"), f"{role}_unreadable")
+        .when(F.col("dated_rows") == 0, f"{role}_undated")
+        .when(F.col("repeats_date"), f"{role}_repeats_date")
+    )
+    return lookup(file_summary(read, F.bool_or(_read_faults(days) > 0).alias("unreadable"))).select(
         F.col("file_name").alias(f"{role}_file"),
         F.struct("dated_rows", "undated_rows", fault.alias("fault")).alias(role),
     )
@@ -28,7 +43,7 @@ def _in_both_files(count: str) -> Column:
 def ticker_status(manifest: DataFrame, price_days: DataFrame, trend_days: DataFrame) -> DataFrame:
     """Each ticker as 'ok' or 'failed', with the first reason and the line counts of its two files.
 
-    A file fails its tickers if it is missing, has no dated line or repeats a date. Bad values and
+    A file fails its tickers if it is missing, can't be read, has no dated line or repeats a date. Bad values and
     some undated lines don't: cleaning deals with those.
     """
     files = manifest.join(_checked(price_days, "hist"), "hist_file", "left").join(

@@ -1,9 +1,17 @@
-"""Markers and folders, handled through Hadoop so that every location Spark can write to works."""
+"""Notes and folders, handled through Hadoop so that every location Spark can write to works.
+
+Only what this application has made is ever removed. No argument, setting or stored note can make it delete more.
+"""
 
 from __future__ import annotations
 
+import uuid
+
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+_made_here: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system for ``path``, and its own form of the path."""
@@ -11,6 +19,14 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def open_in_task(location: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Arrow's file system and path for a ``qualified`` location, for tasks that handle files of their own."""
+    scheme, _, path = location.partition(":")
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), path
+    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and root, which means the same on every machine."""
     files, location = locate(spark, path)
@@ -46,6 +62,24 @@ class TemporaryFolder:
         self._files.cancelDeleteOnExit(self._location)
 
 
+def own_name(parent: str, label: str) -> str:
+    """A name below ``parent`` that nothing has had before. What is written there may be ``remove_own``ed."""
+    name = f"{label}-{uuid.uuid4().hex}"
+    _made_here.add(f"{parent}/{name}")
+    return name
+
+
+def remove_own(spark: SparkSession, parent: str, below: str) -> bool:
+    """Remove ``parent/below`` if this application made its first component, and say whether that is so."""
+    steps = below.split("/")
+    if f"{parent}/{steps[0]}" not in _made_here or ".." in steps:
+        return False
+    files, location = locate(spark, f"{parent}/{below}")
+    files.delete(location, True)
+    _made_here.discard(f"{parent}/{below}")
+    return True
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a small folder's entries; none if it doesn't exist."""
     files, location = locate(spark, folder)
@@ -54,8 +88,23 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def sizes_below(spark: SparkSession, folder: str, depth: int) -> dict[str, int]:
+    """The size of each entry ``depth`` levels below a folder, by the last ``depth`` steps of its path."""
+    files, location = locate(spark, folder)
+    entries, utilities = files.listStatus(location), getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    for _ in range(depth - 1):
+        entries = files.listStatus(utilities.stat2Paths(entries))
+    return {"/".join(entry.getPath().toString().split("/")[-depth:]): entry.getLen() for entry in entries}
+
+
+def size_of(spark: SparkSession, uri: str) -> int:
+    """The size of a file that is named as ``DataFrame.inputFiles`` names it."""
+    files, location = locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    return files.getFileStatus(location).getLen()
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
-    """Put one short line of text into a file, replacing what it said before."""
+    """Put a short text into a file, replacing what it said before."""
     files, location = locate(spark, path)
     stream = files.create(location, True)
     try:
@@ -64,8 +113,20 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def add_note(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Make a new note appear with all of its text at once, or not at all. Fails if there is one of that name."""
+    draft = own_name(folder, "_draft")
+    write_note(spark, f"{folder}/{draft}", text)
+    files, location = locate(spark, f"{folder}/{name}")
+    added = not files.exists(location) and files.rename(locate(spark, f"{folder}/{draft}")[1], location)
+    remove_own(spark, folder, draft)
+    if not added:
+        raise FileExistsError(f"{folder}/{name} already exists.")
+    _made_here.add(f"{folder}/{name}")
+
+
 def read_note(spark: SparkSession, path: str) -> str:
-    """What ``write_note`` left at ``path``; empty if nothing."""
+    """The text of the note at ``path``; empty if there is none."""
     files, location = locate(spark, path)
     if not files.exists(location):
         return ""

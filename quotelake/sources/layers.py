@@ -1,227 +1,279 @@
-"""Parquet datasets that can be read and replaced ticker by ticker.
+"""Parquet datasets that can be read and replaced by ticker and by month.
 
-A ticker has a few thousand rows at most, so a folder for each would mean millions of tiny files.
-Tickers are hashed into ``bucket=<n>`` folders instead and sorted inside them: asking for a ticker
-opens one folder, and Parquet's statistics skip most of it. No ticker ever becomes part of a path.
+A ticker has a few thousand rows at most, so a folder for each would mean millions of tiny files. Rows lie in
+``month=<yyyyMM>/bucket=<n>`` folders instead, hashed by ticker and sorted inside. Asking for a ticker opens one bucket,
+a correction rewrites one folder, and no ticker ever becomes part of a path. Every change is a new version, which
+appears all at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from functools import partial
+import math
+import re
+import threading
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
-from quotelake.runtime import cached, default_settings, no_rows
-from quotelake.sources import filesystem
+from quotelake.functions.clock import utc_date
+from quotelake.runtime import default_settings, no_rows
+from quotelake.sources import filesystem, sizing
+from quotelake.sources.versions import BUCKET, MONTH, WRITE, Cell, Part, Version, VersionLog
 
-BUCKET = "bucket"
-BUCKETS_SETTING = "spark.quotelake.buckets"
-MAX_FILES_PER_BUCKET = 32
+# A write splits the buckets once the data calls for this many times as many.
+OUTGROWN = 4
+_DATA_FILE = re.compile(rf"{MONTH}=(-?\d+)/{BUCKET}=(\d+)/[^._].*\.parquet")
+_listing = threading.Lock()
 
 
-class IncompleteLayerError(RuntimeError):
-    """A write was stopped halfway, and the layer can't be read until that is put right."""
+def key_table(spark: SparkSession, keys: DataFrame | Sequence[str], name: str = "ticker") -> DataFrame:
+    """Tickers or other keys as a table of that one column, whether they come as a list or in a table."""
+    if isinstance(keys, DataFrame):
+        return keys.select(name)
+    return spark.createDataFrame(pa.table({name: pa.array(keys, pa.string())}))
 
 
-def configured_buckets(spark: SparkSession) -> int:
-    """How many buckets a new layer gets: its own setting, else the shuffle width, else one per core."""
-    chosen = spark.conf.get(BUCKETS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen or spark.sparkContext.defaultParallelism)
-
-
-def _replaced(tickers: DataFrame, new: DataFrame, stored: DataFrame) -> DataFrame:
-    return stored.join(tickers, "ticker", "left_anti").unionByName(new, allowMissingColumns=True)
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """Every Parquet file at any depth below some folders, whatever the subfolders are called."""
+    if not folders:
+        return no_rows(spark, schema)
+    # Left alone, Spark lists every folder beyond the first 32 in a task of its own.
+    discovery = {"threshold": 128, "parallelism": spark.sparkContext.defaultParallelism}
+    settings = {f"spark.sql.sources.parallelPartitionDiscovery.{name}": str(value) for name, value in discovery.items()}
+    with _listing, default_settings(spark, settings):
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
 @dataclass(frozen=True)
 class Layer:
-    """A dataset with ``ticker`` and ``date`` columns at ``path``. It expects one writer at a time."""
+    """The dataset at ``path``, in buckets of its ``key`` and months of its ``time``. It takes one writer at a time.
+
+    ``schema`` is what reads return. Columns that were stored beyond it are carried along by every rewrite. A layer
+    ``repeats`` if a key may have any number of rows per day, so that one folder can be too much for one task.
+    A read stays good until the second commit after it, or while its version is among the newest ``restorable``.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    key: str = "ticker"
+    time: str = "date"
+    repeats: bool = False
+    restorable: int = 1
+    expected_bytes: int | None = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Layer:
+        """The layer at ``path``, with all the columns that it has."""
+        if (version := VersionLog(spark, path).current()) is None:
+            raise FileNotFoundError(f"There is no layer at {path}.")
+        return cls(spark, path, version.schema, version.key, version.time, restorable=version.restorable)
 
     @property
-    def buckets(self) -> int:
-        """The bucket count the layer was written with, which later settings don't change."""
-        return self._noted_buckets() or configured_buckets(self.spark)
-
-    def require_complete(self) -> None:
-        """Fail if a stop has left the layer in a state in which a read could miss rows."""
-        self._noted_buckets()
-        if filesystem.read_note(self.spark, self._swap_state) in ("pending", "appending"):
-            raise IncompleteLayerError(f"A merge into {self.path} was stopped. Repeat it, or call recover().")
+    def log(self) -> VersionLog:
+        """The layer's versions."""
+        return VersionLog(self.spark, self.path)
+
+    def current(self) -> Version:
+        """The current version. While it has no rows, its bucket count follows from ``expected_bytes``."""
+        version = self.log.current() or Version(0, self.schema, self.key, self.time, 0)
+        if version.parts:
+            return version
+        return replace(version, buckets=sizing.guessed_buckets(self.spark, self.expected_bytes or 0))
+
+    def sized_for(self, expected_bytes: int) -> Layer:
+        """The same layer, told how large it will be. Otherwise its first write guesses that from the files it reads."""
+        return replace(self, expected_bytes=expected_bytes)
+
+    def month(self) -> Column:
+        """A row's month as ``yyyyMM``, in UTC for a timestamp, and 0 without a time."""
+        day = F.col(self.time) if self.schema[self.time].dataType == schemas.DATE else utc_date(F.col(self.time))
+        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
+    def bucket(self, buckets: int) -> Column:
+        """A row's bucket. This is Spark's own hash partitioning, so a shuffle by key can serve the write too."""
+        return F.pmod(F.hash(self.key), F.lit(buckets))
+
+    def cells_of(self, rows: DataFrame, buckets: int) -> set[Cell]:
+        """The months and buckets that some rows fall in."""
+        return set(map(tuple, rows.select(self.month(), self.bucket(buckets)).distinct().collect()))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle as a write would. Doing so before windows over tickers lets them share the shuffle."""
-        return rows.repartition(self.buckets, "ticker")
+        """Shuffle by key, for windows. If the layer has a bucket for every core, writing needs no further shuffle."""
+        return rows.repartition(max(self.current().buckets, self.spark.sparkContext.defaultParallelism), self.key)
 
-    def buckets_of(self, tickers: DataFrame | Sequence[str]) -> list[int]:
-        """The buckets that some tickers fall in, given as a list or as a table with a ``ticker`` column."""
-        if not isinstance(tickers, DataFrame):
-            names = F.array(*map(F.lit, tickers)).cast("array<string>")
-            tickers = self.spark.range(1).select(F.explode(names).alias("ticker"))
-        return sorted(row[BUCKET] for row in tickers.select(self._bucket()).distinct().collect())
+    def scan(self, parts: Sequence[Part], schema: StructType | None = None) -> DataFrame:
+        """All rows of some parts."""
+        return read_folders(self.spark, [f"{self.path}/{part.folder}" for part in parts], schema or self.schema)
 
-    def read(self, tickers: Sequence[str] | None = None) -> DataFrame:
+    def read(self, keys: Sequence[str] | None = None) -> DataFrame:
         """The whole layer, or only the chosen tickers without looking into the others' buckets."""
-        if tickers is None:
-            self.require_complete()
-            return self._scan(self.path).drop(BUCKET)
-        return self.read_buckets(self.buckets_of(tickers)).where(F.col("ticker").isin(list(tickers)))
-
-    def read_buckets(self, buckets: Iterable[int]) -> DataFrame:
-        """All rows of some buckets."""
-        if not filesystem.exists(self.spark, self.path):
-            raise FileNotFoundError(f"There is no layer at {self.path}.")
-        self.require_complete()
-        folders = [f"{self.path}/{BUCKET}={bucket}" for bucket in sorted(self._stored_buckets() & set(buckets))]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
-
-    def read_matching(self, tickers: DataFrame) -> DataFrame:
-        """The rows of the tickers in a table, however many those are."""
-        return self.read_buckets(self.buckets_of(tickers)).join(tickers, "ticker", "left_semi")
+        if keys is None:
+            return self.scan(self._existing().parts)
+        parts = self.parts_for(key_table(self.spark, keys, self.key), self._existing())
+        return self.scan(parts).where(F.col(self.key).isin(list(keys)))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``wanted`` in all of its columns, from the folders that can hold them."""
+        return self.scan(self.parts_for(wanted, self._existing())).join(wanted, wanted.columns, "left_semi")
+
+    def read_share(self, share: int, shares: int) -> DataFrame:
+        """One of some disjoint shares of the keys. Where ``shares`` divides the bucket count, they share no file."""
+        version = self._existing()
+        step = math.gcd(version.buckets, shares)
+        rows = self.scan([part for part in version.parts if part.bucket % step == share % step])
+        return rows if step == shares else rows.where(self.bucket(shares) == share)
+
+    def parts_for(self, wanted: DataFrame, version: Version) -> list[Part]:
+        """The parts that can hold rows like those ``wanted``, going by whichever of key and time they have."""
+        places = {}
+        if self.key in wanted.columns and version.buckets > 1:
+            places[BUCKET] = self.bucket(version.buckets)
+        if self.time in wanted.columns:
+            places[MONTH] = self.month()
+        if not places or not version.parts:
+            return list(version.parts)
+        found = set(map(tuple, wanted.select(*places.values()).distinct().collect()))
+        return [part for part in version.parts if tuple(getattr(part, name) for name in places) in found]
 
     def create(self, rows: DataFrame) -> None:
-        """Write the layer for the first time; fails if anything is at its path."""
-        buckets = self.buckets
-        self._writer(self.clustered(rows), "errorifexists").parquet(self.path)
-        self._note_buckets(buckets)
+        """Write the layer for the first time. Fails if it exists, but not on the leftovers of a stopped attempt."""
+        if self.log.current() is not None:
+            raise FileExistsError(f"A layer already exists at {self.path}.")
+        self.append(rows)
 
     def clear(self) -> None:
-        """Leave the layer empty, with the bucket count that is configured now.
+        """Leave the layer empty, without earlier versions. Its next write chooses a new bucket count."""
+        base = self.current()
+        self._refuse_other_files(base)
+        self.log.commit(replace(base, schema=self.schema, parts=(), tags={}), keep=1)
 
-        A mistyped location must not cost anybody their data, so a folder with other files is refused.
-        """
-        names = filesystem.names_in(self.spark, self.path)
-        if foreign := [name for name in names if not name.startswith((f"{BUCKET}=", "_", "."))]:
-            raise FileExistsError(f"{self.path} holds {foreign[0]!r}, which is no part of a layer.")
-        if names:
-            self._write_nothing(self.path)
-        self._note_buckets(configured_buckets(self.spark))
-
-    def write_buckets(self, rows: DataFrame) -> None:
-        """Make ``rows`` the contents of the buckets that they fall in, and leave the others alone."""
-        self._note_buckets(self.buckets)
-        self._writer(self.clustered(rows), "overwrite", "dynamic").parquet(self.path)
-
-    def merge(
-        self,
-        tickers: DataFrame,
-        revise: Callable[[DataFrame], DataFrame],
-        additions: Callable[[DataFrame], DataFrame | None] = lambda stored: None,
-    ) -> bool:
-        """Replace the buckets that ``tickers`` fall in with ``revise(their rows)``. Say if no file was rewritten.
-
-        If the revision only adds rows, ``additions(their rows)`` may name them. They are then appended, until
-        the buckets average ``MAX_FILES_PER_BUCKET`` files and are compacted by a rewrite.
-
-        Spark swaps folders one at a time, so a stop in the middle could lose a bucket. Rows that are
-        at stake therefore go to a journal first, and the next merge completes a swap that was cut short.
-        Until then, reads fail.
-        """
-        self.recover()
-        stored = self._stored_buckets()
-        at_stake = stored and stored.intersection(self.buckets_of(tickers))
-        if not at_stake:
-            self.write_buckets(revise(no_rows(self.spark, self.schema)))
-            return True
-        rows = self.read_buckets(at_stake)
-        if len(rows.inputFiles()) < MAX_FILES_PER_BUCKET * len(at_stake) and (added := additions(rows)) is not None:
-            filesystem.write_note(self.spark, self._swap_state, "appending")
-            self._writer(self.clustered(added), "append").parquet(self.path)
-            filesystem.write_note(self.spark, self._swap_state, "done")
-            return True
-        self._writer(self.clustered(revise(rows)), "overwrite").parquet(self._journal)
-        emptied = at_stake - self._stored_buckets(self._journal)
-        filesystem.write_note(self.spark, f"{self._journal}/_emptied", " ".join(map(str, emptied)))
-        filesystem.write_note(self.spark, self._swap_state, "pending")
-        self.recover()
-        return False
-
-    def recover(self) -> None:
-        """Make the layer readable after a stopped merge. Otherwise, do nothing.
-
-        A swap of folders is completed. A stopped append has lost no stored row, but only repeating its merge
-        brings the new rows that hadn't arrived.
-        """
-        state = filesystem.read_note(self.spark, self._swap_state)
-        if state == "appending":
-            filesystem.write_note(self.spark, self._swap_state, "done")
-        elif state == "pending":
-            self._writer(self._scan(self._journal), "overwrite", "dynamic").parquet(self.path)
-            for bucket in filesystem.read_note(self.spark, f"{self._journal}/_emptied").split():
-                no_rows(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/{BUCKET}={bucket}")
-            filesystem.write_note(self.spark, self._swap_state, "done")
-            self._write_nothing(self._journal)
+    def append(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Add rows in new files. Without a ``shuffle``, each task writes a file of its own into each folder."""
+        base = self.base_for(rows)
+        placed = self._placed(rows, base)
+        self.commit(self._drafted(base, [], self._dealt(placed, base) if shuffle else placed))
+
+    def upsert(self, rows: DataFrame, settled: Sequence[Column] = ()) -> None:
+        """Commit ``draft_upsert``."""
+        self.commit(self.draft_upsert(rows, settled))
 
     def replace_tickers(self, rows: DataFrame, tickers: DataFrame | None = None) -> None:
-        """Give the tickers of ``rows`` exactly those rows. All other tickers keep theirs.
+        """Commit ``draft_replacement``."""
+        self.commit(self.draft_replacement(rows, tickers))
+
+    def draft_upsert(self, rows: DataFrame, settled: Sequence[Column] = ()) -> Version:
+        """Let ``rows`` replace the stored ones of the same key and time, rewriting only the folders that they fall in.
+
+        An aggregate in ``settled`` decides the column of its name instead, from the stored and the new row.
+        """
+        base = self.base_for(rows)
+        old = self.parts_for(rows, base)
+        both = self.scan(old, base.schema).withColumn("is_new", F.lit(False))
+        both = both.unionByName(rows.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        days = self._dealt(self._placed(both, base), base).groupBy(MONTH, BUCKET, self.key, self.time)
+        decided = days.agg(*settled).columns if settled else [self.key, self.time]
+        newest = [F.max_by(name, "is_new").alias(name) for name in base.schema.names if name not in decided]
+        return self._drafted(base, old, days.agg(*settled, *newest))
+
+    def draft_replacement(self, rows: DataFrame, tickers: DataFrame | None = None) -> Version:
+        """Give the tickers of ``rows`` exactly those rows, rewriting only their buckets.
 
         Where ``rows`` are costly to compute, pass their ``tickers`` so that it happens only once. Any
         of those that has no row in ``rows`` is left with none.
         """
-        new = rows.select(*[name for name in self.schema.names if name in rows.columns])
-        replaced = rows.select("ticker").distinct() if tickers is None else tickers
-        self.merge(replaced, partial(_replaced, replaced, new))
+        base, replaced = self.base_for(rows), rows.select(self.key).distinct() if tickers is None else tickers
 
-    def extend_tickers(self, rows: DataFrame, tickers: DataFrame) -> None:
-        """As ``replace_tickers``, where ``rows`` are likely to hold all stored ones. Then only the rest is written."""
-        with cached(rows.select(*self.schema.names)) as new:
+        def revise(stored: DataFrame) -> DataFrame:
+            return stored.join(replaced, self.key, "left_anti").unionByName(rows, allowMissingColumns=True)
 
-            def additions(stored: DataFrame) -> DataFrame | None:
-                old = stored.join(tickers, "ticker", "left_semi").select(*self.schema.names)
-                return new.exceptAll(old) if old.exceptAll(new).isEmpty() else None
+        return self.draft(base, self.parts_for(replaced, base), revise)
 
-            self.merge(tickers, partial(_replaced, tickers, new), additions)
+    def draft(self, base: Version, old: Sequence[Part], revise: Callable[[DataFrame], DataFrame]) -> Version:
+        """Write ``revise(the rows of old parts)`` to take their place. No read sees it before it is committed."""
+        revised = revise(self.scan(old, base.schema))
+        return self._drafted(base, old, self._dealt(self._placed(revised, base), base))
 
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}/_journal/rows"
+    def draft_layout(self, base: Version, old: Sequence[Part], buckets: int, file_bytes: int) -> Version:
+        """Write the rows of ``old`` parts again, unchanged, in as few files of about ``file_bytes`` as they need.
 
-    @property
-    def _swap_state(self) -> str:
-        return f"{self.path}/_journal/state"
-
-    def _bucket(self) -> Column:
-        """This is Spark's own hash partitioning, so each task of ``clustered`` holds one whole bucket."""
-        return F.pmod(F.hash("ticker"), F.lit(self.buckets)).alias(BUCKET)
-
-    def _stored_buckets(self, path: str | None = None) -> set[int]:
-        folders = (name.partition("=") for name in filesystem.names_in(self.spark, path or self.path))
-        return {int(number) for column, _, number in folders if column == BUCKET}
-
-    def _noted_buckets(self) -> int:
-        """The note is written last, so rows without it are from a first write that didn't finish."""
-        noted = filesystem.read_note(self.spark, f"{self.path}/_buckets")
-        if not noted and self._stored_buckets():
-            raise IncompleteLayerError(f"The first write of {self.path} was stopped. Clear it and write it again.")
-        return int(noted or 0)
-
-    def _note_buckets(self, buckets: int) -> None:
-        if filesystem.read_note(self.spark, f"{self.path}/_buckets") != str(buckets):
-            filesystem.write_note(self.spark, f"{self.path}/_buckets", str(buckets))
-
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(schemas.schema(self.schema, **{BUCKET: schemas.INT})).parquet(path)
-
-    def _write_nothing(self, path: str) -> None:
-        nothing = no_rows(self.spark, self.schema).withColumn(BUCKET, F.lit(0))
-        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(path)
-
-    def _writer(self, rows: DataFrame, mode: str, scope: str = "static") -> DataFrameWriter:
-        ordered = rows.select(*self.schema.names, self._bucket()).sortWithinPartitions(BUCKET, "ticker", "date")
-        return ordered.write.mode(mode).option("partitionOverwriteMode", scope).partitionBy(BUCKET)
-
-
-def read_tree(spark: SparkSession, folders: str | list[str], schema: StructType) -> DataFrame:
-    """Every Parquet file at any depth below one or more folders, whatever the subfolders are called."""
-    # Left alone, Spark lists every subfolder in a task of its own.
-    tasks = 4 * spark.sparkContext.defaultParallelism
-    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
-        return spark.read.schema(schema).option("recursiveFileLookup", True).load(folders, "parquet")
+        A new count of ``buckets`` needs all parts. A folder that is too large for one file is shared by many tasks.
+        """
+        target = replace(base, buckets=buckets)
+        origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        placed = self._placed(self.scan(old, base.schema).withColumn("origin", origin), target)
+        counts = placed.groupBy(MONTH, BUCKET).count().toArrow()
+        sizes = counts["count"].to_numpy()
+        file_rows = max(int(sizes.sum()) * file_bytes // sum(part.size for part in old), 1)
+        files = -(-sizes // file_rows)
+        # This has a row per folder, like the version's own note.
+        tasks = counts.drop_columns("count").append_column("files", [files])
+        tasks = self.spark.createDataFrame(tasks.append_column("first_task", [files.cumsum() - files]))
+        task = (F.col("first_task") + F.pmod("origin", "files")).cast("int")
+        busy = max(-(-int(sizes.sum()) // file_rows), self.spark.sparkContext.defaultParallelism)
+        dealt = placed.join(F.broadcast(tasks), [MONTH, BUCKET]).repartitionById(busy, task)
+        return target.exchanged(old, self._write(dealt, target))
+
+    def commit(self, draft: Version, keep: int = 2, **tags: int) -> Version:
+        """Make a draft the current one of ``keep`` versions, unless it changes nothing. ``tags`` are noted with it."""
+        tagged = replace(draft, tags=tags, restorable=self.restorable)
+        return tagged if tagged == self.log.current() else self.log.commit(tagged, keep)
+
+    def base_for(self, rows: DataFrame) -> Version:
+        """The version to draft from, with room for this layer's columns. An empty one is sized for ``rows``."""
+        base = self.current()
+        self._refuse_other_files(base)
+        if not base.parts and self.expected_bytes is None:
+            base = replace(base, buckets=sizing.guessed_buckets(self.spark, sizing.input_bytes(rows)))
+        added = [field for field in self.schema if field.name not in base.schema.names]
+        return replace(base, schema=StructType([*base.schema, *added]))
+
+    def _existing(self) -> Version:
+        if not (version := self.current()).number:
+            raise FileNotFoundError(f"There is no layer at {self.path}.")
+        return version
+
+    def _refuse_other_files(self, base: Version) -> None:
+        """A mistyped location must not turn somebody's folder into a layer."""
+        for name in [] if base.number else filesystem.names_in(self.spark, self.path):
+            if not name.startswith((f"{WRITE}-", "_", ".")):
+                raise FileExistsError(f"{self.path} already exists and holds {name!r}, which is no part of a layer.")
+
+    def _placed(self, rows: DataFrame, version: Version) -> DataFrame:
+        absent = {f.name: F.lit(None).cast(f.dataType) for f in version.schema if f.name not in rows.columns}
+        return rows.withColumns({**absent, MONTH: self.month(), BUCKET: self.bucket(version.buckets)})
+
+    def _dealt(self, placed: DataFrame, version: Version) -> DataFrame:
+        """Bring each folder's rows into one task, unless they can be too many."""
+        if self.repeats:
+            return placed.hint("rebalance", MONTH, BUCKET)
+        cores = self.spark.sparkContext.defaultParallelism
+        by_key = version.buckets >= cores
+        return placed.repartition(version.buckets, self.key) if by_key else placed.repartition(cores, MONTH, BUCKET)
+
+    def _drafted(self, base: Version, old: Sequence[Part], dealt: DataFrame) -> Version:
+        new = self._write(dealt, base)
+        draft, file_bytes = base.exchanged(old, new), sizing.target_file_bytes(self.spark)
+        if (buckets := sizing.fitting_buckets(self.spark, draft, file_bytes)) >= OUTGROWN * draft.buckets and new:
+            draft = self.draft_layout(draft, draft.parts, buckets, file_bytes)
+            self.log.discard(new)
+        return draft
+
+    def _write(self, dealt: DataFrame, version: Version) -> list[Part]:
+        write = filesystem.own_name(self.path, WRITE)
+        stored = dealt.select(*[F.col(f.name).cast(f.dataType) for f in version.schema], MONTH, BUCKET)
+        ordered = stored.sortWithinPartitions(MONTH, BUCKET, self.key, self.time)
+        ordered.write.partitionBy(MONTH, BUCKET).parquet(f"{self.path}/{write}")
+        files, sizes = Counter(), Counter()
+        for name, size in filesystem.sizes_below(self.spark, f"{self.path}/{write}", 3).items():
+            if found := _DATA_FILE.fullmatch(name):
+                cell = int(found[1]), int(found[2])
+                files[cell] += 1
+                sizes[cell] += size
+        return [Part(write, *cell, files[cell], sizes[cell]) for cell in sorted(files)]

@@ -1,42 +1,49 @@
 """The raw layer: uploaded CSV files, kept byte for byte and read by position.
 
-Spark's readers pass over files whose names start with an underscore or a dot, and file systems
-differ on case, colons and length. Each file is therefore kept under the digest of its name, which
-the manifest's names lead back to.
+File systems differ on case, colons and the length of names. Each file is therefore kept under the digest of its name,
+in a folder named by the digest's first digits. The manifest's names lead straight there, so a run lists no folder
+and opens only its own files, however many the layer holds.
 """
 
 from __future__ import annotations
 
+import hashlib
+import io
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
-from quotelake.operators.joins import lookup
-from quotelake.runtime import materialize
+from quotelake.runtime import materialize, shuffle_width
 from quotelake.sources import filesystem
 
-# Files are skipped unopened by this many digits of their stored names.
-_PRUNED_DIGITS = 3
+SPLIT_BYTES_SETTING = "spark.quotelake.splitBytes"
+CHUNK_BYTES = 1 << 20
+_FOLDER_DIGITS = 3
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_BLANK_LINE = re.compile(rb"^ *\r?\n", re.MULTILINE)
 
+_RECEIPT = pa.schema({"file_name": "string", "size_bytes": "int64", "data_lines": "int64", "fault": "string"})
+_SPLITS = pa.schema({"file_name": "string", "start": "int64", "end": "int64", "fault": "string"})
+_LINES = pa.schema({"file_name": "string", "lines": "binary", "fault": "string"})
 
-def _open_folder(location: str) -> tuple[arrow_fs.FileSystem, str]:
-    """Arrow's handle on a folder named the Hadoop way, for tasks that copy whole files."""
-    scheme, _, path = location.partition(":")
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), path
-    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{path}")
 
+class UnreadableFileError(Exception):
+    """One file can't be read. That is its tickers' failure, unlike an error in writing, which is the task's."""
 
-def stored_name(file_name: Column) -> Column:
-    """What a file is called inside the raw layer."""
-    return F.concat(F.sha2(file_name, 256), F.lit(".csv"))
+
+def stored_path(file_name: str) -> str:
+    """Where a file lies inside the raw layer."""
+    digest = hashlib.sha256(file_name.encode()).hexdigest()
+    return f"{digest[:_FOLDER_DIGITS]}/{digest}.csv"
 
 
 def is_uploadable(file_path: Column) -> Column:
@@ -44,110 +51,206 @@ def is_uploadable(file_path: Column) -> Column:
     return ~file_path.contains("/") & file_path.endswith(".csv")
 
 
-def _declared_part(line: Column, fields: int) -> Column:
-    """A line without its surplus fields, of which some thousands would fail the parser for all tickers."""
-    field = '(?:"[^"]*+")*+[^,]*+'
-    return F.regexp_extract(line, f"^{field}(?:,{field}){{0,{fields - 1}}}", 0)
-
-
-def _fields(lines: DataFrame, manifest: DataFrame, name_column: str, fields: StructType) -> DataFrame:
-    record = F.from_csv(_declared_part(F.col("line"), len(fields)), fields.toDDL(), {"escape": '"'})
-    named = lines.join(manifest.select(F.col(name_column).alias("file_name")), "file_name", "left_semi")
-    return named.select("file_name", record.alias("record")).select("file_name", "record.*")
-
-
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The uploadable files of a folder as ``(file_path, body)``, hidden and empty ones included.
+    """The uploadable files of a folder as ``(file_path, folder)``, hidden and empty ones included.
 
-    One task lists the names; the contents are fetched in parallel.
+    One task lists the names, and they are spread out for the tasks that will copy the files.
     """
     location = filesystem.qualified(spark, folder)
 
     def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _open_folder(location)
-        names = [entry.base_name for entry in files.get_file_info(arrow_fs.FileSelector(path)) if entry.is_file]
+        files, path = filesystem.open_in_task(location)
+        entries = files.get_file_info(arrow_fs.FileSelector(path))
+        names = [entry.base_name for entry in entries if entry.type != arrow_fs.FileType.Directory]
         yield pa.record_batch([pa.array(names, pa.string())], ["file_path"])
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _open_folder(location)
-        for batch in batches:
-            for name in batch["file_path"].to_pylist():
-                with files.open_input_stream(f"{path}/{name}", compression=None) as stream:
-                    yield pa.record_batch({"file_path": [name], "body": [stream.read()]})
-
     names = spark.range(1, numPartitions=1).mapInArrow(list_files, "file_path string")
-    spread = names.where(is_uploadable(F.col("file_path"))).repartition(
-        spark.sparkContext.defaultParallelism, "file_path"
-    )
-    return spread.mapInArrow(fetch, "file_path string, body binary")
+    spread = names.where(is_uploadable(F.col("file_path"))).repartition(shuffle_width(spark), "file_path")
+    return spread.withColumn("folder", F.lit(location))
+
+
+class _LineCounter:
+    """Counts the bytes and the lines that aren't blank of a file that passes in chunks."""
+
+    def __init__(self) -> None:
+        self.size, self._finished, self._open_line = 0, 0, b""
+
+    def add(self, chunk: bytes) -> None:
+        text = self._open_line + (chunk if self.size else chunk.removeprefix(_BYTE_ORDER_MARK))
+        self._finished += text.count(b"\n") - len(_BLANK_LINE.findall(text))
+        # Two bytes after its leading spaces settle whether a line is blank, however long it gets.
+        self._open_line = text.rpartition(b"\n")[2].lstrip(b" ")[:2]
+        self.size += len(chunk)
+
+    @property
+    def data_lines(self) -> int:
+        return max(self._finished + bool(self._open_line) - 1, 0)
+
+
+def _chunks(files: arrow_fs.FileSystem, path: str) -> Iterator[bytes]:
+    try:
+        with files.open_input_stream(path, compression=None) as stream:
+            while chunk := stream.read(CHUNK_BYTES):
+                yield chunk
+    except OSError as error:
+        raise UnreadableFileError(str(error)) from error
+
+
+def _fault_of(files: arrow_fs.FileSystem, path: str) -> str | None:
+    """Why the latest upload to ``path`` failed, if it did."""
+    if not files.get_file_info(f"{path}.fault").size:
+        return None
+    return b"".join(_chunks(files, f"{path}.fault")).decode()
+
+
+def _store(files: arrow_fs.FileSystem, path: str, chunks: Iterable[bytes]) -> tuple[int | None, int | None, str | None]:
+    """Copy chunks to ``path``, and return their size and data lines, or else why they couldn't be read."""
+    folder = path.rpartition("/")[0]
+    files.create_dir(folder)
+    unfinished, counter, fault = f"{folder}/_{uuid.uuid4().hex}", _LineCounter(), None
+    try:
+        with files.open_output_stream(unfinished, compression=None) as stream:
+            for chunk in chunks:
+                stream.write(chunk)
+                counter.add(chunk)
+        files.move(unfinished, path)
+    except UnreadableFileError as error:
+        files.delete_file(unfinished)
+        fault = str(error) or "unreadable"
+    if fault or _fault_of(files, path):
+        with files.open_output_stream(f"{path}.fault", compression=None) as stream:
+            stream.write((fault or "").encode())
+    return (None, None, fault) if fault else (counter.size, counter.data_lines, None)
+
+
+def _data_lines(files: arrow_fs.FileSystem, path: str, start: int, end: int) -> Iterator[bytes]:
+    """Runs of the whole lines that begin from byte ``start`` to before ``end``, after the file's header.
+
+    The header is the first line that isn't blank. Each split looks it up itself, which takes one short read.
+    """
+    with io.BufferedReader(files.open_input_file(path), 1 << 16) as stream:
+        line = stream.readline().removeprefix(_BYTE_ORDER_MARK)
+        while _BLANK_LINE.fullmatch(line):
+            line = stream.readline()
+        if start > stream.tell():
+            stream.seek(start - 1)
+            stream.readline()
+        while stream.tell() < end and (lines := stream.read(min(CHUNK_BYTES, end - stream.tell()))):
+            yield lines if lines.endswith(b"\n") else lines + stream.readline()
+
+
+def _in_tasks(rows: DataFrame, work: Callable[[Iterator[dict]], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+    """Let each task ``work`` through its rows, and hand the results on in batches of a few chunks' size."""
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for result in work(row for batch in batches for row in batch.to_pylist()):
+            waiting.append(result)
+            size += 256 + sum(len(value) for value in result if isinstance(value, bytes))
+            if size >= 4 * CHUNK_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(waiting, pa.struct(schema)))
+                waiting, size = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(waiting, pa.struct(schema)))
+
+    return rows.mapInArrow(in_batches, from_arrow_schema(schema))
+
+
+def _declared_part(line: Column, fields: int) -> Column:
+    """A line without its surplus fields, of which some thousands would fail the parser for all tickers."""
+    field = '(?:"[^"]*+")*+[^,]*+'
+    return F.regexp_extract(line, f"^{field}(?:,{field}){{0,{fields - 1}}}", 0)
 
 
 @dataclass(frozen=True)
 class RawLayer:
-    """The latest upload of every file name, in the folder ``path``."""
+    """The latest upload of every file name, below the folder ``path``."""
 
     spark: SparkSession
     path: str
 
     def upload(self, files: DataFrame) -> DataFrame:
-        """Store each ``(file_path, body)``, and return the other columns of the files as a receipt.
+        """Store each ``file_path``, from its ``body`` or else from its ``folder``, a chunk at a time.
 
-        A file appears under its name only once it is complete, replacing an older one, so tasks
-        can be lost or repeated safely.
+        Returns a receipt of ``(file_name, size_bytes, data_lines, fault)``. A file appears under its name only once
+        it is complete, replacing an older one, so tasks can be lost or repeated safely. One that can't be read gets a
+        ``fault``, which stays with its name and fails its tickers until an upload succeeds.
         """
         location = filesystem.qualified(self.spark, self.path)
         filesystem.make_folder(self.spark, location)
-        receipt = files.drop("body").schema
-
-        def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            folder, path = _open_folder(location)
-            for batch in batches:
-                for name, body in zip(batch["stored_name"], batch["body"], strict=True):
-                    unfinished = f"{path}/_{uuid.uuid4().hex}"
-                    with folder.open_output_stream(unfinished, compression=None) as stream:
-                        stream.write(body.as_py())
-                    folder.move(unfinished, f"{path}/{name.as_py()}")
-                yield batch.drop_columns(["stored_name", "body"])
-
-        named = files.withColumns(
-            {"stored_name": stored_name(F.col("file_path")), "body": F.col("body").cast("binary")}
-        )
-        return materialize(named.mapInArrow(put, receipt), "receipt")
+
+        def put(arriving: Iterator[dict]) -> Iterator[tuple]:
+            (layer, root), landings = filesystem.open_in_task(location), {}
+            for file in arriving:
+                if "body" in file:
+                    chunks = [file["body"] or b""]
+                else:
+                    if file["folder"] not in landings:
+                        landings[file["folder"]] = filesystem.open_in_task(file["folder"])
+                    landing, folder = landings[file["folder"]]
+                    chunks = _chunks(landing, f"{folder}/{file['file_path']}")
+                yield file["file_path"], *_store(layer, f"{root}/{stored_path(file['file_path'])}", chunks)
+
+        content = F.col("body").cast("binary").alias("body") if "body" in files.columns else "folder"
+        return materialize(_in_tasks(files.select("file_path", content), put, _RECEIPT), "receipt")
 
     def price_lines(self, manifest: DataFrame) -> DataFrame:
         """The data lines of the manifest's price files as seven text fields, each file once."""
-        return _fields(self._data_lines(manifest, "hist_file"), manifest, "hist_file", schemas.PRICE_FILE)
+        return self.lines(manifest.select("hist_file"), schemas.PRICE_FILE)
 
     def trend_lines(self, manifest: DataFrame) -> DataFrame:
         """The data lines of the manifest's trend files as two text fields, each file once."""
-        return _fields(self._data_lines(manifest, "trend_file"), manifest, "trend_file", schemas.TREND_FILE)
+        return self.lines(manifest.select("trend_file"), schemas.TREND_FILE)
 
     def price_and_trend_lines(self, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Both ``price_lines`` and ``trend_lines``, from one scan of the files."""
-        lines = self._data_lines(manifest, "hist_file", "trend_file")
-        prices = _fields(lines, manifest, "hist_file", schemas.PRICE_FILE)
-        return prices, _fields(lines, manifest, "trend_file", schemas.TREND_FILE)
+        """Both kinds of lines for a run, to which an unreadable file is a row with a ``fault`` and not an error."""
+        prices = self.lines(manifest.select("hist_file"), schemas.PRICE_FILE, with_faults=True)
+        return prices, self.lines(manifest.select("trend_file"), schemas.TREND_FILE, with_faults=True)
 
-    def _data_lines(self, manifest: DataFrame, *name_columns: str) -> DataFrame:
-        """``(file_name, line)`` of the named files, without empty or all-space lines and the first other one.
+    def lines(self, names: DataFrame, fields: StructType, with_faults: bool = False) -> DataFrame:
+        """``file_name`` and the ``fields`` of each data line of the files that a one-column table names.
 
-        The folder is scanned rather than a list of paths, so that a file that never came fails no read.
-        Large files are read in parts, which number their own lines.
+        Empty and all-space lines are skipped, and so is the first other one. A file that never came has no lines.
+        Large files are read in splits by many tasks. No line is shuffled or stored on the way.
         """
-        names = manifest.select(F.explode(F.array(*name_columns)).alias("file_name")).dropna().distinct()
-        wanted = names.withColumn("stored_name", stored_name(F.col("file_name")))
-        prefixes = wanted.select(F.left("stored_name", F.lit(_PRUNED_DIGITS))).distinct().toArrow()[0].to_pylist()
-        # The prefixes are hexadecimal digits, and as SQL text they take one call instead of thousands.
-        listed = ", ".join(f"'{prefix}'" for prefix in prefixes) or "NULL"
-        is_wanted = F.expr(f"substring(_metadata.file_name, 1, {_PRUNED_DIGITS}) IN ({listed})")
-        scanned, line = self.spark.read.text(self.path, lineSep="\n").where(is_wanted), F.col("value")
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_in_task"))
-        placed = scanned.select(
-            F.col("_metadata.file_name").alias("stored_name"),
-            place.alias("place"),
-            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
-        )
-        filled = placed.where(F.trim("line") != "").join(wanted, "stored_name").drop("stored_name")
-        lines = materialize(filled, "lines")
-        headers = lookup(lines.groupBy("file_name").agg(F.min("place").alias("header")))
-        return lines.join(headers, "file_name").where(F.col("place") != F.col("header")).select("file_name", "line")
+        if not filesystem.exists(self.spark, self.path):
+            raise FileNotFoundError(f"There is no raw layer at {self.path}.")
+        location = filesystem.qualified(self.spark, self.path)
+
+        def read(splits: Iterator[dict]) -> Iterator[tuple]:
+            files, root = filesystem.open_in_task(location)
+            for name, start, end, fault in map(dict.values, splits):
+                try:
+                    for run in [] if fault else _data_lines(files, f"{root}/{stored_path(name)}", start, end):
+                        yield name, run.replace(b"\r\n", b"\n"), None
+                except OSError as error:
+                    fault = str(error) or "unreadable"
+                if fault and not with_faults:
+                    raise UnreadableFileError(f"{name}: {fault}")
+                if fault:
+                    yield name, b"", fault
+
+        runs = _in_tasks(self._splits(names, location), read, _LINES)
+        lines = runs.select("file_name", "fault", F.explode(F.split(F.col("lines").cast("string"), "\n")).alias("line"))
+        filled = lines.where((F.trim("line") != "") | F.col("fault").isNotNull())
+        record = F.from_csv(_declared_part(F.col("line"), len(fields)), fields.toDDL(), {"escape": '"'})
+        parsed = filled.withColumn("record", record).select("file_name", "record.*", "fault")
+        return parsed if with_faults else parsed.drop("fault")
+
+    def _splits(self, names: DataFrame, location: str) -> DataFrame:
+        size, tasks = int(self.spark.conf.get(SPLIT_BYTES_SETTING, str(64 << 20))), shuffle_width(self.spark)
+
+        def split(wanted: Iterator[dict]) -> Iterator[tuple]:
+            files, root = filesystem.open_in_task(location)
+            for (name,) in map(dict.values, wanted):
+                path = f"{root}/{stored_path(name)}"
+                try:
+                    fault, entry = _fault_of(files, path), files.get_file_info(path)
+                except (OSError, UnreadableFileError) as error:
+                    fault, entry = str(error) or "unreadable", None
+                if fault:
+                    yield name, 0, 0, fault
+                elif entry.type != arrow_fs.FileType.NotFound:
+                    yield from ((name, start, start + size, None) for start in range(0, entry.size or 1, size))
+
+        distinct = names.toDF("file_name").dropna().distinct().repartition(tasks, "file_name")
+        return _in_tasks(distinct, split, _SPLITS).repartition(tasks, "file_name", "start")

@@ -1,11 +1,19 @@
-"""The published series as a table of Spark's catalog, where SQL and BI tools find it."""
+"""The published series in Spark's catalog, where SQL and BI tools find it.
+
+Each publication is a numbered release. Its files are written first, then a table is defined over exactly those files,
+and last the public view is pointed at that table. So SQL sees a whole release at any time, whatever is stopped when,
+and going back to an earlier one moves no data.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import batched
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +21,8 @@ from pyspark.sql import functions as F
 from quotelake import schemas
 from quotelake.runtime import scratch_folder
 from quotelake.sources import filesystem
-from quotelake.sources.layers import BUCKET, Layer
+from quotelake.sources.layers import Layer, key_table
+from quotelake.sources.versions import BUCKET, MONTH, Version
 
 # Gold's columns with their published names and types.
 PUBLISHED_COLUMNS = [
@@ -25,6 +34,7 @@ PUBLISHED_COLUMNS = [
     ("trendma", "trend_i", "double"),
 ]
 _STORED = schemas.schema(schemas.PUBLISHED, run_no=schemas.INT)
+_PARTITIONS_PER_STATEMENT = 1000
 
 
 def apply_mapping(rows: DataFrame, mapping: Sequence[tuple[str, str, str]] = PUBLISHED_COLUMNS) -> DataFrame:
@@ -38,22 +48,19 @@ def _checked(name: str) -> str:
     return name
 
 
-def _quoted(name: str) -> str:
-    return f"`{_checked(name)}`"
-
-
 @dataclass(frozen=True)
 class Warehouse:
-    """The table ``<schema>.<table>``, whose files lie in ``<root>/<table>``.
+    """The view ``<schema>.<table>``, whose files and record of releases lie in ``<root>/<table>``.
 
-    All tickers share the table, each row noting the run that published it. Tickers reach SQL
-    only as values, so none can change a statement, and those differing in case stay apart.
+    All tickers share it, each row noting the run that published it. Tickers reach SQL only as values, so none can
+    change a statement, and those differing in case stay apart. The newest ``kept_releases`` can be restored.
     """
 
     spark: SparkSession
     root: str
     table: str = "series"
     schema: str = "market_data"
+    kept_releases: int = 10
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -62,41 +69,67 @@ class Warehouse:
 
     @property
     def name(self) -> str:
-        """The table's qualified, quoted name."""
-        return f"{_quoted(self.schema)}.{_quoted(self.table)}"
+        """The qualified, quoted name under which SQL reads the current release."""
+        return self._qualified(self.table)
 
     @property
     def layer(self) -> Layer:
-        """The table's files."""
-        return Layer(self.spark, f"{self.root}/{_checked(self.table)}", _STORED)
-
-    def publish(self, gold: DataFrame, run_no: int = 1) -> None:
-        """Replace the published rows of the tickers in ``gold``. Other tickers keep theirs."""
-        self.layer.replace_tickers(apply_mapping(gold).withColumn("run_no", F.lit(run_no)))
+        """The files. A release is a version of this layer."""
+        return Layer(self.spark, f"{self.root}/{_checked(self.table)}", _STORED, restorable=self.kept_releases)
+
+    def publish(self, gold: DataFrame, run_no: int = 1) -> int:
+        """Replace the published rows of the tickers in ``gold``. Other tickers keep theirs. Returns the release."""
+        return self.release(self.prepare(gold, run_no))
+
+    def amend(self, gold: DataFrame, run_no: int = 1) -> int:
+        """Replace or add single published rows, rewriting only their months. Returns the release."""
+        draft = self.layer.draft_upsert(apply_mapping(gold).withColumn("run_no", F.lit(run_no)))
+        return self.release(replace(draft, tags={"run_no": run_no}))
+
+    def prepare(self, gold: DataFrame, run_no: int = 1) -> Version:
+        """Write what ``publish`` would, without showing it. It can be audited as ``layer.scan(draft.parts)``."""
+        draft = self.layer.draft_replacement(apply_mapping(gold).withColumn("run_no", F.lit(run_no)))
+        return replace(draft, tags={"run_no": run_no})
+
+    def release(self, draft: Version) -> int:
+        """Record a draft as the current release, show it to SQL, and return its number."""
+        self._is_registered()
+        number = self.layer.commit(draft, **draft.tags).number
         self.register()
+        return number
+
+    def releases(self) -> list[Version]:
+        """The releases that can be restored. The last is current; ``tags`` tell the run, or what was ``restored``."""
+        return self.layer.log.kept()
+
+    def restore(self, number: int) -> None:
+        """Make a kept release current again, as a new release of the same files, unless those already are."""
+        releases = {release.number: release for release in self.releases()}
+        if number not in releases:
+            raise ValueError(f"Release {number} of {self.name} isn't kept. These are: {sorted(releases)}.")
+        wanted, current = releases[number], releases[max(releases)]
+        restored = replace(current, parts=wanted.parts, buckets=wanted.buckets, tags={"restored": number})
+        self.release(current if current.parts == wanted.parts else restored)
 
     def register(self) -> None:
-        """Make the catalog know the table and its current files. Safe to repeat, also in a new session."""
-        location = filesystem.qualified(self.spark, self.layer.path)
-        filesystem.make_folder(self.spark, location)
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.schema)} LOCATION :root",
-            {"root": filesystem.qualified(self.spark, self.root)},
-        )
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({_STORED.toDDL()}, {BUCKET} INT) "
-            f"USING parquet PARTITIONED BY ({BUCKET}) LOCATION :location",
-            {"location": location},
-        )
-        self._check_location(location)
-        self.spark.catalog.recoverPartitions(self.name)
+        """Point the catalog at the current release. Safe to repeat, also in a new session or after a stop."""
+        registered, release = self._is_registered(), self.layer.current()
+        root = {"root": filesystem.qualified(self.spark, self.root)}
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{_checked(self.schema)}` LOCATION :root", root)
+        rows = f"SELECT *, {release.buckets} AS buckets FROM {self._define_table(release)}"
+        # Replacing a view drops it first, which readers could notice. Altering it is one step.
+        start = f"ALTER VIEW {self.name}" if registered else f"CREATE VIEW {self.name} COMMENT '{self._location}'"
+        self.spark.sql(f"{start} AS {rows}")
+        if release.oldest_kept > 1:
+            self._forget_tables_before(release.oldest_kept)
 
     def read(self, tickers: Sequence[str] | None = None, with_run_no: bool = False) -> DataFrame:
-        """What SQL reads from the table: all tickers, or the chosen ones from their buckets only."""
-        self.layer.require_complete()
+        """What SQL reads: all tickers, or the chosen ones from their buckets only."""
         rows = self.spark.sql(f"SELECT * FROM {self.name}")
         if tickers is not None:
-            rows = rows.where(F.col(BUCKET).isin(self.layer.buckets_of(tickers)) & F.col("ticker").isin(list(tickers)))
+            hashes = key_table(self.spark, tickers).select(F.hash("ticker")).collect()
+            buckets = [F.pmod(F.lit(value), "buckets") for (value,) in hashes]
+            rows = rows.where(F.col(BUCKET).isin(buckets) & F.col("ticker").isin(list(tickers)))
         return rows.select(*(_STORED if with_run_no else schemas.PUBLISHED).names)
 
     def check_columns(self) -> None:
@@ -108,12 +141,14 @@ class Warehouse:
 
     def create_ticker_view(self, ticker: str, view: str | None = None) -> None:
         """Let dashboards read one ticker as ``<schema>.<view>``, by default named after the ticker."""
+        if (view or ticker).lower() == self.table.lower():
+            raise ValueError(f"{view or ticker!r} can't name a ticker's view: it names that of all tickers.")
         columns = ", ".join(schemas.PUBLISHED.names[1:])
         # A view is kept as text and parsed again, variables and all, so the ticker goes in as hexadecimal digits.
         value = f"CAST(X'{ticker.encode().hex()}' AS STRING)"
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {_quoted(self.schema)}.{_quoted(view or ticker)} AS SELECT {columns} "
-            f"FROM {self.name} WHERE ticker = {value} AND {BUCKET} = {self.layer.buckets_of([ticker])[0]}"
+            f"CREATE OR REPLACE VIEW {self._qualified(view or ticker)} AS SELECT {columns} "
+            f"FROM {self.name} WHERE ticker = {value} AND {BUCKET} = pmod(hash({value}), buckets)"
         )
 
     def copy_to_database(self, url: str, table: str, properties: Mapping[str, str] | None = None) -> None:
@@ -122,8 +157,43 @@ class Warehouse:
         qualified = ".".join(_checked(name) for name in table.split("."))
         writer.jdbc(url, qualified, "overwrite", dict(properties or {}))
 
-    def _check_location(self, location: str) -> None:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        registered = next(row.data_type for row in details if row.col_name == "Location")
-        if filesystem.qualified(self.spark, registered) != location:
-            raise ValueError(f"{self.name} already stands for {registered}, not for {location}.")
+    def _qualified(self, name: str) -> str:
+        return f"`{_checked(self.schema)}`.`{_checked(name)}`"
+
+    @property
+    def _location(self) -> str:
+        return quote(filesystem.qualified(self.spark, self.layer.path), safe="/:")
+
+    def _is_registered(self) -> bool:
+        """Whether the catalog has the view. Its comment says whose files it shows, and others' are never replaced."""
+        if not self.spark.catalog.tableExists(self.name):
+            return False
+        if (registered := self.spark.catalog.getTable(self.name).description) != self._location:
+            raise ValueError(f"{self.name} already stands for {registered or 'other rows'}, not for {self._location}.")
+        return True
+
+    def _define_table(self, release: Version) -> str:
+        """A table whose partitions are the folders of a release. Its own folder is empty, so it finds no others."""
+        digest = hashlib.sha256(repr((self._location, release.parts)).encode()).hexdigest()[:8]
+        name = self._qualified(f"{self.table}_release_{release.number}_{digest}")
+        home = filesystem.qualified(self.spark, f"{self.root}/{self.table}.releases")
+        filesystem.make_folder(self.spark, home)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({_STORED.toDDL()}, {MONTH} INT, {BUCKET} INT) "
+            f"USING parquet PARTITIONED BY ({MONTH}, {BUCKET}) LOCATION :home",
+            {"home": home},
+        )
+        for parts in batched(release.parts, _PARTITIONS_PER_STATEMENT):
+            partitions = [
+                f"PARTITION ({MONTH} = {part.month}, {BUCKET} = {part.bucket}) LOCATION '../{self.table}/{part.folder}'"
+                for part in parts
+            ]
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+        return name
+
+    def _forget_tables_before(self, release: int) -> None:
+        """Take the tables of expired releases out of the catalog. They are external, so no file is touched."""
+        for row in self.spark.sql(f"SHOW TABLES IN `{self.schema}` LIKE '{self.table}_release_*'").collect():
+            found = re.fullmatch(rf"{self.table}_release_(\d+)_[0-9a-f]{{8}}", row.tableName, re.IGNORECASE)
+            if found and int(found[1]) < release:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(row.tableName)}")

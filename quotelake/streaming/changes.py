@@ -1,15 +1,13 @@
 """The table that a stream upserts into.
 
-Parquet can't change a row in place, and rewriting the table for every batch would cost more the
-longer the stream runs. So each batch stores only the rows it changed, and a read takes each key's
-newest version. Every so many batches the whole table is written out to begin a new generation;
-older generations aren't read again and can be left to the storage's expiry rules.
-
-A table with tickers is stored in hash buckets, so a batch opens only those of the tickers it concerns.
+Parquet can't change a row in place, and rewriting a month for every batch would cost far more than the batch. So each
+batch appends only the rows it changed to a layer, and a read takes each key's newest version. A month and bucket that
+has gathered many batches is folded into one file by the next, and the files that this replaces are let go.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,51 +16,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
-from quotelake.runtime import no_rows
-from quotelake.sources import filesystem
-from quotelake.sources.layers import BUCKET, configured_buckets, read_tree
+from quotelake.sources.layers import Layer
+from quotelake.sources.nearby import rows_around
+from quotelake.sources.versions import Part
 
 
 @dataclass(frozen=True)
 class ChangeTable:
-    """A table at ``path`` with one row per ``keys``. Storing a batch twice is the same as once."""
+    """A table at ``path`` with one row per ``keys``. Storing a batch twice is the same as once.
+
+    Rows are filed by the columns ``key`` and ``time``, which must never change for the same ``keys``. ``hidden``
+    columns serve the stream alone.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
     generation_length: int = 32
+    key: str = "ticker"
+    time: str = "date"
+    hidden: Sequence[str] = ()
+
+    @property
+    def layer(self) -> Layer:
+        """The stored versions of the rows, with their ``batch`` and whether they are ``present`` after it."""
+        stored = schemas.schema(self.schema, present=schemas.BOOLEAN, batch=schemas.BIGINT)
+        return Layer(self.spark, self.path, stored, self.key, self.time, repeats=self.key not in self.keys)
+
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch has been stored."""
+        return self.layer.current().tags.get("batch", -1) >= batch_id
 
     def read(self) -> DataFrame:
         """The table as of the last batch that was stored completely."""
-        return self.as_of(self._last_batch())
+        return self._rows(self.layer.scan(self.layer.current().parts)).drop(*self.hidden)
 
-    def as_of(self, batch_id: int, within: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """The table after a batch, or its part that matches a row of ``within`` and the filter ``where``.
+    def read_within(self, within: DataFrame, where: Column | None = None) -> DataFrame:
+        """The rows that match a row of ``within`` and the filter ``where``, from the folders that can hold them.
 
         Both are applied before versions are compared, so they must use columns that never change for a key.
         """
-        versions = self.versions(batch_id, self._buckets_of(within))
+        versions = self.layer.scan(self.layer.parts_for(within, self.layer.current()))
         if where is not None:
             versions = versions.where(where)
-        if within is not None:
-            versions = versions.join(within, within.columns, "left_semi")
-        newest = self._newest(versions) if batch_id % self.generation_length else versions
-        return newest.select(*self.schema.names)
+        return self._rows(versions.join(within, within.columns, "left_semi"))
+
+    def read_around(self, batch_id: int, reach: int, also: DataFrame | None = None) -> DataFrame:
+        """The latest batch's rows, marked as ``changed``, with ``reach`` rows around them and around ``also``."""
+        changes, cells = self.changed_by(batch_id).select(self.key, self.time), None
+        if also is None:
+            cells = {part.cell for part in self._last_written()}
+        else:
+            changes = changes.unionByName(also)
+        versions = rows_around([self.layer], changes, reach, cells)
+        return self._rows(versions, (F.col("batch") == batch_id).alias("changed"))
 
-    def versions(self, batch_id: int, buckets: set[int] | None = None) -> DataFrame:
-        """The stored versions that make up the table after a batch, with their ``batch`` and ``present`` flag."""
-        generation = range(batch_id - batch_id % self.generation_length, batch_id + 1) if batch_id >= 0 else []
-        return self._scan(generation, buckets)
+    def versions_in(self, first_month: int, last_month: int) -> DataFrame:
+        """All stored versions in a range of months, replaced ones too, so that any filter can reach the files."""
+        return self.layer.scan([part for part in self.layer.current().parts if first_month <= part.month <= last_month])
 
     def changed_by(self, batch_id: int) -> DataFrame:
-        """The rows that a batch added or changed."""
-        changed = self._scan([batch_id]).where(F.col("present") & (F.col("batch") == batch_id))
+        """The rows that the latest batch added or changed."""
+        changed = self.layer.scan(self._last_written()).where(F.col("present") & (F.col("batch") == batch_id))
         return changed.select(*self.schema.names)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows, which replace those with the same keys."""
-        if self._is_stored(batch_id):
+        if self.has(batch_id):
             # A replayed batch still has to be computed, or the stream's own state would not advance.
             rows.write.format("noop").mode("overwrite").save()
         else:
@@ -70,62 +91,32 @@ class ChangeTable:
 
     def replace(self, batch_id: int, rows: DataFrame, within: DataFrame) -> None:
         """Make ``rows`` the whole of the part that matches ``within``, storing only the difference."""
-        if self._is_stored(batch_id):
+        if self.has(batch_id):
             return
         balance = rows.select(*self.schema.names, F.lit(1).alias("balance"))
         if batch_id > 0:
-            both = balance.unionByName(self.as_of(batch_id - 1, within).withColumn("balance", F.lit(-1)))
+            both = balance.unionByName(self.read_within(within).withColumn("balance", F.lit(-1)))
             balance = both.groupBy(*self.schema.names).agg(F.sum("balance").alias("balance"))
         self._store(batch_id, balance.where(F.col("balance") != 0).withColumn("present", F.col("balance") > 0))
 
     def _store(self, batch_id: int, rows: DataFrame) -> None:
+        layer = self.layer.sized_for(0)
         versions = rows.select(*self.schema.names, "present", F.lit(batch_id).cast("bigint").alias("batch"))
-        if batch_id > 0 and batch_id % self.generation_length == 0:
-            versions = self._newest(versions.unionByName(self.versions(batch_id - 1)))
-        if "ticker" in self.schema.names:
-            writer = versions.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET).write.partitionBy(BUCKET)
-        else:
-            writer = versions.write
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(batch_id))
-        filesystem.write_note(self.spark, f"{self._folder(batch_id)}/_stored")
-
-    def _bucket(self) -> Column:
-        """A ticker's bucket. Their number is settled when it is first needed, and stays with the table."""
-        note = f"{self.path}/_buckets"
-        if not filesystem.read_note(self.spark, note):
-            filesystem.write_note(self.spark, note, str(configured_buckets(self.spark)))
-        return F.pmod(F.hash("ticker"), F.lit(int(filesystem.read_note(self.spark, note))))
-
-    def _buckets_of(self, within: DataFrame | None) -> set[int] | None:
-        if within is None or "ticker" not in within.columns:
-            return None
-        return {bucket for (bucket,) in within.select(self._bucket()).distinct().collect()}
+        base = layer.base_for(versions)
+        batches = Counter(part.cell for part in base.parts)
+        crowded = [part for part in base.parts if batches[part.cell] >= self.generation_length]
+        draft = layer.draft(base, crowded, lambda old: versions.unionByName(self._newest(old)) if crowded else versions)
+        layer.commit(draft, batch=batch_id)
+
+    def _last_written(self) -> list[Part]:
+        parts = self.layer.current().parts
+        return [part for part in parts if part.write == parts[-1].write]
+
+    def _rows(self, versions: DataFrame, *also: Column) -> DataFrame:
+        return (self._newest(versions) if self.has(1) else versions).select(*self.schema.names, *also)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         """A changed row is stored as its removal and its new version; within a batch the latter wins."""
         recency = 2 * F.col("batch") + F.col("present").cast("int")
         values = [F.max_by(name, recency).alias(name) for name in versions.columns if name not in self.keys]
         return versions.groupBy(*self.keys).agg(*values).where("present")
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/generation-{batch_id // self.generation_length:08d}/batch-{batch_id:010d}"
-
-    def _is_stored(self, batch_id: int) -> bool:
-        return filesystem.exists(self.spark, f"{self._folder(batch_id)}/_stored")
-
-    def _last_batch(self) -> int:
-        generations = [name for name in filesystem.names_in(self.spark, self.path) if name.startswith("generation-")]
-        for generation in reversed(generations):
-            for folder in reversed(filesystem.names_in(self.spark, f"{self.path}/{generation}")):
-                batch_id = int(folder.removeprefix("batch-"))
-                if self._is_stored(batch_id):
-                    return batch_id
-        return -1
-
-    def _scan(self, batch_ids: Sequence[int], buckets: set[int] | None = None) -> DataFrame:
-        stored = schemas.schema(self.schema, present=schemas.BOOLEAN, batch=schemas.BIGINT)
-        folders = [self._folder(batch_id) for batch_id in batch_ids]
-        if buckets is not None:
-            wanted = {f"{BUCKET}={bucket}" for bucket in buckets}
-            folders = [f"{f}/{name}" for f in folders for name in filesystem.names_in(self.spark, f) if name in wanted]
-        return read_tree(self.spark, folders, stored) if folders else no_rows(self.spark, stored)

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quotelake.runtime import default_settings, scratch_scope
-from quotelake.sources.layers import configured_buckets
+from quotelake.runtime import default_settings, scratch_scope, shuffle_width
 from quotelake.sources.tables import SCHEMAS, with_date_column
 from quotelake.streaming.changes import ChangeTable
 
@@ -78,7 +77,7 @@ class StreamJob(ABC):
             .foreachBatch(process)
         )
         # A query copies the session's settings as it starts, so the defaults needn't outlast this call.
-        partitions = {"spark.sql.shuffle.partitions": str(configured_buckets(self.spark))}
+        partitions = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
         with default_settings(self.spark, _STATE_DEFAULTS | partitions):
             return writer.start()
 
@@ -86,6 +85,6 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, and return when it is stored."""
         self.start(*feeds).awaitTermination()
 
-    def table(self, name: str, schema: StructType, keys: Sequence[str]) -> ChangeTable:
-        """One of the job's stored tables."""
-        return ChangeTable(self.spark, f"{self.folder}/{name}", schema, keys, self.generation_length)
+    def table(self, name: str, schema: StructType, keys: Sequence[str], **filing) -> ChangeTable:
+        """One of the job's stored tables, filed by ticker and date unless ``filing`` says otherwise."""
+        return ChangeTable(self.spark, f"{self.folder}/{name}", schema, keys, self.generation_length, **filing)

@@ -57,7 +57,7 @@ class SilverPrices(StreamJob):
         """Per file and date: its newest upload, that upload's price, and whether one line gave it or more."""
         day = schemas.schema(file_name=schemas.STRING, date=schemas.DATE)
         newest = schemas.schema(day, upload_id=schemas.BIGINT, price=schemas.FLOAT, lines=schemas.INT)
-        return self.table("file_days", newest, day.names)
+        return self.table("file_days", newest, day.names, key="file_name")
 
     @property
     def result(self) -> ChangeTable:
@@ -75,7 +75,7 @@ class SilverPrices(StreamJob):
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         self.days.upsert(batch_id, changed)
         files = self.days.changed_by(batch_id).select("file_name").distinct()
-        days = self.days.as_of(batch_id, files)
+        days = self.days.read_within(files)
         newest = F.max("upload_id").over(Window.partitionBy("file_name"))
         current = days.withColumn("newest", newest).where(F.col("upload_id") == F.col("newest"))
         users = self.manifest.join(lookup(files), F.col("hist_file") == F.col("file_name"), "left_semi")
@@ -94,7 +94,7 @@ class CurrentPrices(StreamJob):
     @property
     def rejected(self) -> ChangeTable:
         """The messages that have no date or no usable price, each once."""
-        return self.table("rejected", schemas.PRICE_MESSAGES, ["update_id"])
+        return self.table("rejected", schemas.PRICE_MESSAGES, ["update_id"], key="update_id", time="sent_at")
 
     def reduce(self, prices: DataFrame) -> DataFrame:
         # A rejected message makes a group of its own, so that it reaches the sink without touching a price.
@@ -116,8 +116,8 @@ class CurrentPrices(StreamJob):
 class GoldSeries(StreamJob):
     """Gold from live price and trend feeds.
 
-    A message also moves the fills and means of rows on both sides of its date. The tickers of a batch
-    are therefore recomputed whole, and the rows that came out differently are stored.
+    A message also moves the fills and means of rows on both sides of its date. Those rows are revised,
+    from the months around the message alone.
     """
 
     @property
@@ -134,8 +134,9 @@ class GoldSeries(StreamJob):
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         self.aligned.upsert(batch_id, changed)
-        tickers = self.aligned.changed_by(batch_id).select("ticker").distinct()
-        self.result.replace(batch_id, gold.enrich(self.aligned.as_of(batch_id, tickers)), within=tickers)
+        if not self.result.has(batch_id):
+            nearby = self.aligned.read_around(batch_id, gold.CONTEXT_ROWS)
+            self.result.upsert(batch_id, gold.enrich_changed(nearby, F.col("changed")))
 
 
 class PricesWithInterest(StreamJob):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake import schemas
-from quotelake.functions.clock import MICROS_PER_HOUR, period_start, utc_date
+from quotelake.functions.clock import MICROS_PER_HOUR, period_start, utc_date, utc_month
 from quotelake.operators.joins import lookup
 from quotelake.operators.series import closes, tradable
 from quotelake.operators.sliced_windows import SlicedWindow, largest_group, max_before
@@ -77,7 +77,7 @@ class PriceAlerts(StreamJob):
         self.messages.upsert(batch_id, changed)
         days = materialize(_days_around(self.messages.changed_by(batch_id)), "days")
         needed, affected = days.select(*_DAY), days.where("affected").select(*_DAY)
-        messages = materialize(self.messages.as_of(batch_id, needed), "messages")
+        messages = materialize(self.messages.read_within(needed), "messages")
         first, last = (F.lit(date).cast("date") for date in days.agg(F.min("date"), F.max("date")).first())
         stored = self.stored_prices.where(F.col("date").between(first, last)).join(needed, _DAY, "left_semi")
         alerts = price_alerts(messages, closes(stored))
@@ -103,12 +103,13 @@ class FeedHealth(StreamJob):
     def messages(self) -> ChangeTable:
         """Each distinct message with its hour and the number of times it was delivered."""
         counted = schemas.schema(schemas.PRICE_MESSAGES, hour_start=schemas.TIMESTAMP, deliveries=schemas.BIGINT)
-        return self.table("messages", counted, ["update_id"])
+        return self.table("messages", counted, ["update_id"], key="update_id", time="hour_start")
 
     @property
     def result(self) -> ChangeTable:
         counts = dict.fromkeys(["deliveries", "messages", "tickers", "unusable", "late"], schemas.BIGINT)
-        return self.table("health", schemas.schema(hour_start=schemas.TIMESTAMP, **counts), ["hour_start"])
+        hours = schemas.schema(hour_start=schemas.TIMESTAMP, **counts)
+        return self.table("health", hours, ["hour_start"], key="hour_start", time="hour_start")
 
     def reduce(self, prices: DataFrame) -> DataFrame:
         copies = prices.groupBy(*schemas.PRICE_MESSAGES.names).agg(F.count("*").alias("deliveries"))
@@ -118,7 +119,7 @@ class FeedHealth(StreamJob):
         self.messages.upsert(batch_id, changed)
         hours = self.messages.changed_by(batch_id).select("hour_start").distinct()
         earliest = F.lit(hours.agg(F.unix_micros(F.min("hour_start"))).first()[0]).cast("bigint")
-        recent = self.messages.as_of(batch_id, lookup(hours), F.col("sent_at") >= F.timestamp_micros(earliest))
+        recent = self.messages.read_within(lookup(hours), F.col("sent_at") >= F.timestamp_micros(earliest))
         self.result.upsert(batch_id, hourly_health(recent))
 
 
@@ -137,12 +138,13 @@ class FeedSilences(StreamJob):
         """Each ticker's first and last sign of life per period, in microseconds since 1970."""
         period = schemas.schema(ticker=schemas.STRING, period=schemas.TIMESTAMP)
         signs = schemas.schema(period, first_seen=schemas.BIGINT, last_seen=schemas.BIGINT)
-        return self.table("activity", signs, period.names)
+        return self.table("activity", signs, period.names, time="period")
 
     @property
     def result(self) -> ChangeTable:
         silence = schemas.schema(ticker=schemas.STRING, silent_from=schemas.TIMESTAMP, resumed_at=schemas.TIMESTAMP)
-        return self.table("silences", silence, ["ticker", "silent_from"])
+        after_period = schemas.schema(silence, period=schemas.TIMESTAMP)
+        return self.table("silences", after_period, ["ticker", "period"], time="period", hidden=["period"])
 
     def reduce(self, prices: DataFrame) -> DataFrame:
         periods = prices.groupBy("ticker", period_start(F.col("sent_at"), self.hours).alias("period"))
@@ -151,31 +153,34 @@ class FeedSilences(StreamJob):
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         self.activity.upsert(batch_id, changed)
-        own, last_seen = self.activity.changed_by(batch_id), F.col("last_seen")
-        earlier, now = self._advance_clock(batch_id, own.agg(F.max(last_seen)).first()[0])
-        # Besides the batch's own tickers, those that the feed's clock has just left behind fall silent.
-        # As a range of plain numbers, this lets Parquet's statistics skip the rest of the table.
-        longest = self.hours * MICROS_PER_HOUR
-        just_passed = (last_seen >= earlier - longest) & (last_seen < now - longest)
-        left_behind = self.activity.versions(batch_id).where(just_passed)
-        tickers = own.select("ticker").union(left_behind.select("ticker")).distinct()
-
-        resumed = F.lead("first_seen").over(Window.partitionBy("ticker").orderBy("period"))
-        gaps = self.activity.as_of(batch_id, tickers).withColumn("resumed", resumed)
-        silences = gaps.where(self._is_silence(last_seen, F.coalesce("resumed", now))).select(
-            "ticker",
-            F.timestamp_micros(last_seen).alias("silent_from"),
-            F.timestamp_micros("resumed").alias("resumed_at"),
+        last_seen, longest = F.col("last_seen"), self.hours * MICROS_PER_HOUR
+        latest = self.activity.changed_by(batch_id).agg(F.max(last_seen)).first()[0]
+        earlier, now = self._advance_clock(batch_id, latest)
+        if now is None:
+            return
+        # Besides the batch's own periods, those that the feed's clock has just left behind may start a silence.
+        # As a range of plain numbers, this lets Parquet's statistics skip most of their months.
+        first, end = (now if earlier is None else earlier) - longest, now - longest
+        just_passed = (last_seen >= first) & (last_seen < end)
+        left_behind = self.activity.versions_in(utc_month(first - longest), utc_month(end)).where(just_passed)
+        nearby = self.activity.read_around(batch_id, reach=1, also=left_behind.select("ticker", "period"))
+
+        timeline = Window.partitionBy("ticker").orderBy("period")
+        affected = F.col("changed") | just_passed | F.lead("changed").over(timeline)
+        gaps = nearby.withColumns({"resumed": F.lead("first_seen").over(timeline), "affected": affected})
+        gaps = materialize(gaps.where("affected"), "gaps")
+        silences = gaps.where(self._is_silence(last_seen, F.coalesce("resumed", F.lit(now)))).withColumns(
+            {"silent_from": F.timestamp_micros(last_seen), "resumed_at": F.timestamp_micros("resumed")}
         )
-        self.result.replace(batch_id, silences, within=tickers)
+        self.result.replace(batch_id, silences, within=gaps.select("ticker", "period"))
 
-    def _advance_clock(self, batch_id: int, latest: int | None) -> tuple[Column, Column]:
-        """The latest time that the feed had shown before a batch, and after it. Each is null until there is one."""
-        noted = filesystem.read_note(self.spark, f"{self.folder}/clock/{batch_id - 1}")
+    def _advance_clock(self, batch_id: int, latest: int | None) -> tuple[int | None, int | None]:
+        """The latest time that the feed had shown before a batch, and after it. Each is None until there is one."""
+        noted = filesystem.read_note(self.spark, f"{self.folder}/clock/{(batch_id - 1) % 2}")
         earlier = int(noted) if noted else None
         now = max((moment for moment in (earlier, latest) if moment is not None), default=None)
-        filesystem.write_note(self.spark, f"{self.folder}/clock/{batch_id}", "" if now is None else str(now))
-        return F.lit(earlier).cast("bigint"), F.lit(now).cast("bigint")
+        filesystem.write_note(self.spark, f"{self.folder}/clock/{batch_id % 2}", "" if now is None else str(now))
+        return earlier, now
 
     def _is_silence(self, start: Column, end: Column) -> Column:
         return end - start > self.hours * MICROS_PER_HOUR

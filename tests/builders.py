@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
+from quotelake.sources.layers import Layer
+from quotelake.sources.versions import Part
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -64,3 +68,25 @@ def by_date(result: DataFrame, column: str) -> list:
 def plan_of(result: DataFrame) -> str:
     """The physical plan, with the changes of adaptive execution once the result has been collected."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def files_on_disk(layer: Layer) -> set[Path]:
+    """All Parquet files below a layer's path, whether or not a version has them."""
+    return set(Path(layer.path).rglob("*.parquet"))
+
+
+@contextmanager
+def unreadable(layer: Layer, parts: Iterable[Part]) -> Iterator[None]:
+    """Ruin the files of some parts on purpose for the length of a block, so that any read of them fails."""
+    contents = {file: file.read_bytes() for part in parts for file in Path(layer.path, part.folder).glob("*.parquet")}
+    assert contents, "there is nothing to ruin"
+    for file in contents:
+        file.write_bytes(b"ruined on purpose")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def stop(*arguments, **options) -> None:
+    """Stands in for a function at which a job is stopped."""
+    raise InterruptedError

@@ -33,7 +33,10 @@ def _describe(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns, types and rows in any order. Only 64-bit floats may differ, in their last digits."""
+    """The same columns, types and rows in any order. Only 64-bit floats may differ, in their last digits.
+
+    A NaN must be matched by a NaN.
+    """
     assert _describe(actual) == _describe(expected), f"{_describe(actual)} != {_describe(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     actual, expected = _in_fixed_order(actual), _in_fixed_order(expected)
@@ -43,7 +46,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         if pa.types.is_float64(field.type):
             same &= np.isclose(left.fill_null(0).to_numpy(), right.fill_null(0).to_numpy(), rtol=1e-9, atol=1e-12)
         elif not left.equals(right):
-            same &= np.array([a == b for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True)], dtype=bool)
+            pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)
+            same &= np.array([a == b or (a != a and b != b) for a, b in pairs], dtype=bool)
         if not same.all():
             row = int(np.argmin(same))
             raise AssertionError(

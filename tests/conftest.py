@@ -12,7 +12,7 @@ from tests import awkward_data
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """Partitions aren't merged, so that small tables still cross task boundaries. Tasks may fail once.
+    """Partitions aren't merged and layers have 4 buckets, so that small tables cross boundaries. Tasks may fail once.
 
     The time zone is an unusual one, because no result may depend on it.
     """
@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.quotelake.buckets", "4")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -16,10 +16,12 @@ from quotelake import schemas
 from quotelake.plans import exports, gold
 from quotelake.runtime import materialize, scratch_folder, scratch_scope
 from quotelake.sources import filesystem
-from quotelake.sources.layers import BUCKETS_SETTING, IncompleteLayerError, Layer
+from quotelake.sources.layers import Layer
+from quotelake.sources.sizing import BUCKETS_SETTING
+from quotelake.sources.versions import ConcurrentWriteError
 from quotelake.sources.warehouse import Warehouse
 from tests.awkward_data import TICKERS
-from tests.builders import day, frame, plan_of, prices_of, rows_of
+from tests.builders import day, files_on_disk, frame, plan_of, prices_of, rows_of, stop, unreadable
 
 HOSTILE = [*TICKERS, "LONG" * 75, "x'; DROP TABLE market_data.series; --", "`", "${env:HOME}", "{x}", ":ticker", "a\\"]
 
@@ -35,12 +37,12 @@ def _gold(spark, tickers, price=1.5, days=2):
     return frame(spark, schemas.GOLD, [(t, day(n), price, None, 2.5, 3.5) for t in tickers for n in range(days)])
 
 
-def _files(folder: str) -> set[Path]:
-    return set(Path(folder).glob("bucket=*/*.parquet"))
+def _parts_of(layer: Layer, ticker: str) -> set:
+    return set(layer.parts_for(frame(layer.spark, "ticker string", [(ticker,)]), layer.current()))
 
 
 def test_an_existing_layer_is_not_written_over(spark, layer):
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         layer.create(prices_of(spark, NEW=[9.0]))
     assert len(rows_of(layer.read())) == 2 * len(TICKERS)
 
@@ -53,70 +55,109 @@ def test_a_folder_with_other_files_is_never_cleared(spark, tmp_path):
 
 
 def test_a_ticker_is_read_without_opening_other_buckets(layer):
-    own = f"bucket={layer.buckets_of(['007'])[0]}"
-    for file in _files(layer.path):
-        if file.parent.name != own:
-            file.write_bytes(b"ruined on purpose")
-    assert rows_of(layer.read(["007"])) == [("007", day(0), 1.0), ("007", day(1), 2.0)]
+    with unreadable(layer, set(layer.current().parts) - _parts_of(layer, "007")):
+        assert rows_of(layer.read(["007"])) == [("007", day(0), 1.0), ("007", day(1), 2.0)]
 
 
 def test_the_bucket_count_stays_with_the_layer(spark, layer):
+    configured = spark.conf.get(BUCKETS_SETTING)
     spark.conf.set(BUCKETS_SETTING, "7")
     try:
         layer.replace_tickers(prices_of(spark, BTC=[5.0]))
-        assert layer.buckets == 4
+        assert layer.current().buckets == 4
         assert rows_of(layer.read(TICKERS)) == rows_of(layer.read())
         layer.clear()
-        assert layer.buckets == 7
+        assert layer.current().buckets == 7
     finally:
-        spark.conf.unset(BUCKETS_SETTING)
+        spark.conf.set(BUCKETS_SETTING, configured)
+    assert rows_of(layer.read()) == [] and not files_on_disk(layer)
 
 
-def test_replacing_a_ticker_rewrites_only_its_bucket(spark, layer):
-    before, others = _files(layer.path), rows_of(layer.read().where("ticker <> 'BTC'"))
+def test_replacing_a_ticker_writes_only_its_bucket_and_that_once(spark, layer):
+    before, others = layer.current(), rows_of(layer.read().where("ticker <> 'BTC'"))
     layer.replace_tickers(prices_of(spark, BTC=[5.0]))
     assert rows_of(layer.read()) == sorted([*others, ("BTC", day(0), 5.0)])
-    assert len({file.parent for file in before ^ _files(layer.path)}) == 1
-    assert set(Path(layer.path).rglob("*.parquet")) == _files(layer.path), "the journal keeps no copy"
+    assert set(layer.current().parts) - set(before.parts) == _parts_of(layer, "BTC")
+    assert len(files_on_disk(layer)) == before.files + 1
+
+
+def test_a_one_day_correction_writes_its_month_once_and_opens_no_other(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path), schemas.SILVER_PRICES)
+    layer.create(prices_of(spark, **dict.fromkeys(TICKERS, [1.0] * 90)))
+    before, files = layer.current(), files_on_disk(layer)
+    [own] = [part for part in _parts_of(layer, "BTC") if part.month == 202402]
+    with unreadable(layer, set(before.parts) - {own}):
+        layer.upsert(frame(spark, layer.schema, [("BTC", day(40), None)]))
+    assert set(before.parts) - set(layer.current().parts) == {own} and len(files_on_disk(layer) - files) == 1
+    assert rows_of(layer.read().where("price IS DISTINCT FROM 1")) == [("BTC", day(40), None)]
+    assert layer.read().count() == 90 * len(TICKERS)
 
 
 def test_a_missing_layer_is_an_error_but_a_missing_ticker_is_not(spark, layer, tmp_path):
     assert rows_of(layer.read(["NEVER LISTED"])) == rows_of(layer.read([])) == []
-    missing = replace(layer, path=str(tmp_path / "mistyped"))
-    with pytest.raises(AnalysisException, match="does not exist"):
-        missing.read()
-    with pytest.raises(FileNotFoundError):
-        missing.read(["BTC"])
+    for tickers in (None, ["BTC"]):
+        with pytest.raises(FileNotFoundError):
+            replace(layer, path=str(tmp_path / "mistyped")).read(tickers)
 
 
-def test_a_swap_that_was_cut_short_is_completed_by_the_next_merge(spark, layer, monkeypatch):
-    bucket = Path(layer.path) / f"bucket={layer.buckets_of(['BTC'])[0]}"
-    others, write_note = rows_of(layer.read().where("ticker <> 'BTC'")), filesystem.write_note
+def test_a_stopped_merge_leaves_the_layer_as_it_was_until_it_is_repeated(spark, layer, monkeypatch):
+    before, others = rows_of(layer.read()), rows_of(layer.read().where("ticker <> 'BTC'"))
 
-    def stop_with_the_bucket_gone(session, path, text=""):
-        write_note(session, path, text)
-        if text == "pending":
-            for file in bucket.iterdir():
-                file.unlink()
-            raise InterruptedError
+    def stop_halfway_through_the_note(session, path, text):
+        Path(path).write_text(text[: len(text) // 2])
+        stop()
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(filesystem, "write_note", stop_with_the_bucket_gone)
+        patch.setattr(filesystem, "write_note", stop_halfway_through_the_note)
         layer.replace_tickers(prices_of(spark, BTC=[5.0]))
-    for tickers in (None, ["BTC"]):
-        with pytest.raises(IncompleteLayerError, match="merge"):
-            layer.read(tickers)
-    layer.replace_tickers(prices_of(spark))
+    assert rows_of(layer.read()) == before
+    layer.replace_tickers(prices_of(spark, BTC=[5.0]))
     assert rows_of(layer.read()) == sorted([*others, ("BTC", day(0), 5.0)])
 
 
-def test_a_first_write_that_was_stopped_is_not_read_until_it_is_redone(spark, layer):
-    (Path(layer.path) / "_buckets").unlink()
-    for tickers in (None, ["BTC"]):
-        with pytest.raises(IncompleteLayerError, match="first write"):
-            layer.read(tickers)
+def test_a_first_write_that_was_stopped_is_not_read_until_it_is_redone(spark, tmp_path, monkeypatch):
+    layer = Layer(spark, str(tmp_path), schemas.SILVER_PRICES)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "add_note", stop)
+        layer.create(prices_of(spark, A=[1.0]))
+    with pytest.raises(FileNotFoundError):
+        layer.read()
+    layer.create(prices_of(spark, A=[2.0]))
+    assert rows_of(layer.read()) == [("A", day(0), 2.0)]
+    assert layer.log.sweep() == [] and len(files_on_disk(layer)) == 1
+
+
+def test_a_draft_that_another_writer_has_overtaken_is_refused(spark, layer):
+    draft = layer.draft_upsert(prices_of(spark, BTC=[5.0]))
+    layer.upsert(prices_of(spark, BTC=[6.0]))
+    with pytest.raises(ConcurrentWriteError):
+        layer.commit(draft)
+    assert rows_of(layer.read(["BTC"]), "price") == [(2.0,), (6.0,)]
+
+
+def test_a_read_outlasts_one_commit_and_replaced_files_go_with_the_next(spark, layer):
+    reading, files = layer.read(["BTC"]), layer.current().files
+    layer.upsert(prices_of(spark, BTC=[5.0]))
+    assert rows_of(reading, "price") == [(1.0,), (2.0,)]
+    layer.upsert(prices_of(spark, BTC=[6.0]))
+    assert [version.number for version in layer.log.kept()] == [2, 3] and len(files_on_disk(layer)) == files + 1
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_never_deleted(spark, layer, monkeypatch):
+    earlier = files_on_disk(layer)
+    monkeypatch.setattr(filesystem, "_made_here", set())
     layer.clear()
-    assert rows_of(layer.read()) == []
+    layer.append(prices_of(spark, NEW=[1.0]))
+    unused = layer.log.sweep()
+    assert earlier < files_on_disk(layer) and rows_of(layer.read(), "ticker") == [("NEW",)]
+    assert {file for path in unused for file in Path(path).rglob("*.parquet")} == earlier
+
+
+def test_a_rewrite_keeps_stored_columns_that_the_writer_does_not_know(spark, layer):
+    noted = replace(layer, schema=schemas.schema(layer.schema, note=schemas.STRING))
+    noted.upsert(frame(spark, noted.schema, [("BTC", day(1), 3.0, "checked")]))
+    layer.upsert(prices_of(spark, BTC=[5.0]))
+    assert rows_of(Layer.open(spark, layer.path).read(["BTC"]), "price", "note") == [(3.0, "checked"), (5.0, None)]
 
 
 def test_a_replacement_may_leave_buckets_empty(spark, layer):
@@ -128,7 +169,7 @@ def test_gold_of_chosen_tickers_is_written_once(spark, layer, tmp_path):
     target, trends = Layer(spark, str(tmp_path / "gold"), schemas.GOLD), frame(spark, schemas.SILVER_TRENDS, [])
     gold.write_gold(layer.read(), trends, target, tickers=["null", "BTC "])
     assert rows_of(target.read().select("ticker").distinct()) == [("BTC ",), ("null",)]
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         gold.write_gold(layer.read(), trends, target)
 
 
@@ -156,7 +197,7 @@ def test_publishing_keeps_every_ticker_exactly_and_replaces_it_alone(spark):
     warehouse.publish(_gold(spark, ["btc"], price=9.0, days=1), run_no=2)
     chosen = warehouse.read(["btc", "BTC"], with_run_no=True)
     assert rows_of(chosen, "ticker", "price", "run_no") == [("BTC", 1.5, 1), ("BTC", 1.5, 1), ("btc", 9.0, 2)]
-    assert "PartitionFilters: [bucket" in plan_of(chosen)
+    assert re.search(r"PartitionFilters: \[[^]]*bucket", plan_of(chosen))
 
 
 def test_a_ticker_can_be_read_as_a_table_of_its_own(spark):
@@ -212,6 +253,16 @@ def test_ticker_folders_are_published_from_any_depth(spark, tmp_path):
     assert warehouse.read().count() == 2 * len(HOSTILE) + 1
 
 
+def test_of_a_layer_only_the_current_version_is_published(spark, tmp_path):
+    layer, warehouse = Layer(spark, str(tmp_path / "series"), schemas.GOLD), Warehouse.scratch(spark)
+    for price in (1.0, 2.0):
+        layer.upsert(_gold(spark, ["A"], price))
+    with pytest.raises(ValueError, match="own folder"):
+        exports.publish_folder(warehouse, str(tmp_path))
+    exports.publish_folder(warehouse, layer.path)
+    assert rows_of(warehouse.read()) == rows_of(_gold(spark, ["A"], 2.0))
+
+
 def test_exported_files_give_the_total_order_when_read_by_name(spark, tmp_path):
     aligned = frame(spark, schemas.ALIGNED, [(ticker, day(n), 1.0, n) for n in range(30) for ticker in TICKERS])
     exports.export_sorted(aligned, str(tmp_path / "export"))

@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import re
 from pathlib import Path
 
 import pytest
+from pyarrow.fs import LocalFileSystem
+from pyspark.errors import PythonException
 
 from quotelake.plans.ingest import ingest, tie_to_tickers
+from quotelake.runtime import default_settings
+from quotelake.sources import raw as raw_files
 from quotelake.sources.manifest import checked, manifest_of
-from quotelake.sources.raw import RawLayer, read_landing_folder
+from quotelake.sources.raw import SPLIT_BYTES_SETTING, RawLayer, read_landing_folder
 from tests.awkward_data import BOM
-from tests.builders import frame, rows_of
+from tests.builders import frame, plan_of, rows_of
 
 HEADER = '"Date","Price","Open","High","Low","Vol.","Change %"'
 
 
 def _stored(raw: RawLayer, name: str) -> bytes:
-    return (Path(raw.path) / f"{hashlib.sha256(name.encode()).hexdigest()}.csv").read_bytes()
+    digest = hashlib.sha256(name.encode()).hexdigest()
+    return Path(raw.path, digest[:3], f"{digest}.csv").read_bytes()
 
 
 @pytest.fixture
@@ -44,9 +51,10 @@ def test_a_real_folder_is_taken_unchanged_and_left_as_it_was(spark, raw, tmp_pat
 
     receipt = ingest(read_landing_folder(spark, str(landing)), raw)
 
-    assert rows_of(receipt) == [("_x.csv", 7, 0), ("a+b c%20.csv", 9, 2), ("empty.csv", 0, 0), ("latin [1].csv", 4, 1)]
+    counts = [("_x.csv", 7, 0), ("a+b c%20.csv", 9, 2), ("empty.csv", 0, 0), ("latin [1].csv", 4, 1)]
+    assert rows_of(receipt) == [(*file, None) for file in counts]
     assert {name: _stored(raw, name) for name in taken} == taken
-    assert len(list(Path(raw.path).iterdir())) == len(taken)
+    assert len(list(Path(raw.path).glob("*/*"))) == len(taken)
     assert {name: (landing / name).read_bytes() for name in contents} == contents
 
 
@@ -85,7 +93,7 @@ def test_only_empty_and_all_space_lines_are_blank(spark, raw):
     receipt = _upload(spark, raw, **bodies)
     manifest = manifest_of(spark, [("X", "first.csv", "middle.csv", "N"), ("Y", "middle.csv", "first.csv", "N")])
     prices, trends = raw.price_and_trend_lines(manifest)
-    assert rows_of(trends) == rows_of(prices, "file_name", "date_text", "price_text") == [
+    assert rows_of(trends.drop("fault")) == rows_of(prices, "file_name", "date_text", "price_text") == [
         ("first.csv", "2024-01-07", "2"),
         ("first.csv", "Week", "1"),
         ("middle.csv", "\t", None),
@@ -98,14 +106,46 @@ def test_only_empty_and_all_space_lines_are_blank(spark, raw):
 
 def test_a_large_file_is_read_in_parts_that_skip_one_header_together(spark, raw):
     _upload(spark, raw, t="Week,Interest\n" + "".join(f"2024-01-07,{n}\n" for n in range(3000)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
+    with default_settings(spark, {SPLIT_BYTES_SETTING: "4096"}):
         found = rows_of(raw.trend_lines(manifest_of(spark, [("X", None, "t.csv", "N")])), "trend_text")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(int(text) for (text,) in found) == list(range(3000))
 
 
+@pytest.mark.parametrize("chunk_bytes", [3, 4, 7, 1000])
+def test_chunks_and_splits_may_end_at_any_byte(tmp_path, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(raw_files, "CHUNK_BYTES", chunk_bytes)
+    files, chooser = LocalFileSystem(), random.Random(chunk_bytes)
+    source, target = tmp_path / "source", tmp_path / "folder" / "target"
+    pieces = [b"\n", b"\r\n", b" ", b"    ", b"\r", b"\t", b"a", b"bc,d"]
+    for _ in range(200):
+        text = b"".join(chooser.choices(pieces, k=chooser.randrange(16)))
+        body = chooser.choice([b"", BOM.encode()]) + text
+        expected = [line for line in re.split(rb"\r?\n", text) if line.strip(b" ")][1:]
+        source.write_bytes(body)
+        chunks = list(raw_files._chunks(files, str(source)))
+        assert max(map(len, chunks), default=0) <= chunk_bytes
+        assert raw_files._store(files, str(target), chunks) == (len(body), len(expected), None)
+        assert target.read_bytes() == body
+
+        size = chooser.randrange(1, 12)
+        splits = [raw_files._data_lines(files, str(target), start, start + size) for start in range(0, len(body), size)]
+        lines = [line for split in splits for run in split for line in re.split(rb"\r?\n", run)]
+        assert [line for line in lines if line.strip(b" ")] == expected
+
+
+def test_a_scan_stores_and_shuffles_no_line_and_opens_only_named_files(spark, raw):
+    _upload(spark, raw, named="h\n1,2", other="h\n3,4")
+    Path(raw.path, raw_files.stored_path("other.csv")).unlink()
+    Path(raw.path, raw_files.stored_path("other.csv")).mkdir()
+    scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+    lines = raw.trend_lines(manifest_of(spark, [("X", "other.csv", "named.csv", "N")]))
+    assert "Exchange" not in plan_of(lines).partition("MapInArrow")[0]
+    assert rows_of(lines) == [("named.csv", "1", "2")]
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == scratch
+    with pytest.raises(PythonException, match="other.csv"):
+        raw.price_lines(manifest_of(spark, [("X", "other.csv", "named.csv", "N")])).collect()
+
+
 @pytest.mark.parametrize("tickers", [["A", "A"], ["A", None]])
 def test_a_manifest_needs_one_ticker_per_row(spark, tickers):
     with pytest.raises(ValueError, match="ticker of its own"):

@@ -6,16 +6,20 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from quotelake import schemas
+from quotelake.operators import uploads as upload_operators
 from quotelake.operators.uploads import current_upload
 from quotelake.plans import silver, updates
+from quotelake.plans.availability import stored_rows
 from quotelake.plans.ingest import ingest
 from quotelake.plans.lake import Lake
-from quotelake.plans.run import MarketRun, Rerun, RunInputs, refresh
+from quotelake.plans.run import MarketRun, Rerun, RunInputs, rebuild_gold, rebuild_silver, refresh, republish, rerun
+from quotelake.runtime import materialize, store
+from quotelake.sources.bronze import BronzeTables
 from quotelake.sources.manifest import manifest_of
-from quotelake.sources.raw import RawLayer
+from quotelake.sources.raw import RawLayer, read_landing_folder, stored_path
 from quotelake.sources.tables import with_date_column
 from quotelake.sources.warehouse import Warehouse
 from tests.builders import NEW_YEAR, day, frame, price_upload, rows_of, trend_upload
@@ -23,9 +27,12 @@ from tests.builders import NEW_YEAR, day, frame, price_upload, rows_of, trend_up
 WEEK = trend_upload(1, "week", [(1, "10")])
 
 
+def _bronze(spark, prices, trends=WEEK) -> BronzeTables:
+    return BronzeTables(frame(spark, schemas.BRONZE_PRICES, prices), frame(spark, schemas.BRONZE_TRENDS, trends))
+
+
 def _inputs(spark, manifest, prices, trends=WEEK) -> RunInputs:
-    bronze = frame(spark, schemas.BRONZE_PRICES, prices), frame(spark, schemas.BRONZE_TRENDS, trends)
-    return RunInputs.from_bronze(manifest_of(spark, manifest), *bronze)
+    return RunInputs.read(manifest_of(spark, manifest), _bronze(spark, prices, trends))
 
 
 @pytest.fixture
@@ -167,7 +174,7 @@ def test_the_first_stage_reports_what_it_left_out_and_refuses_an_existing_target
     assert rows_of(lake.silver_prices.read(), "ticker") == [("A",), ("C",)]
     report = spark.read.parquet(str(tmp_path / "report"))
     assert rows_of(report, "ticker", "undated_rows", "repeats_date") == [("A", 2, False), ("B", 0, True)]
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         silver.write_prices(manifest, lines, lake.silver_prices, str(tmp_path / "second report"))
 
 
@@ -185,11 +192,11 @@ def test_a_rerun_repairs_its_tickers_and_leaves_all_others_as_they_were(spark, l
     others = "ticker NOT IN ('BROKEN', 'T0')"
     before = _everything(first, others)
 
-    rerun, manifest = Rerun(lake, warehouse, run_no=2), [("BROKEN", "p", "week", "N"), ("T0", "gone", "week", "N")]
-    assert rerun.execute(_inputs(spark, manifest, price_upload(2, "p", [(1, "7")]))) == ["silver", "gold", "publish"]
+    second, manifest = Rerun(lake, warehouse, run_no=2), [("BROKEN", "p", "week", "N"), ("T0", "gone", "week", "N")]
+    assert second.execute(_inputs(spark, manifest, price_upload(2, "p", [(1, "7")]))) == ["silver", "gold", "publish"]
 
-    assert _everything(rerun, others) == before
-    assert rows_of(rerun.status().where(f"NOT {others}"), "ticker", "status") == [("BROKEN", "ok"), ("T0", "failed")]
+    assert _everything(second, others) == before
+    assert rows_of(second.status().where(f"NOT {others}"), "ticker", "status") == [("BROKEN", "ok"), ("T0", "failed")]
     assert rows_of(lake.gold.read(["BROKEN", "T0"])) == [("BROKEN", day(1), 7.0, 10, 7.0, 10.0)]
     published = warehouse.read(["BROKEN", "T0"], with_run_no=True)
     assert rows_of(published, "ticker", "price", "run_no") == [("BROKEN", 7.0, 2), ("T0", 1.0, 1), ("T0", 3.0, 1)]
@@ -210,3 +217,82 @@ def test_a_run_and_an_update_equal_a_run_on_the_corrected_files(spark, lake, war
     assert rows_of(lake.gold.read()) == rows_of(fresh.lake.gold.read())
     assert rows_of(warehouse.read()) == rows_of(fresh.warehouse.read())
     assert [price for _, price in rows_of(lake.gold.read(["FILLS", "FAILED"]), "date", "price")][:3] == [9.0, 9.0, 3.0]
+
+
+def test_corrections_from_later_uploads_may_come_in_any_order_and_twice(spark, lake, warehouse):
+    manifest = manifest_of(spark, [("FILLS", "p", "week", "N"), ("DROPS", "p", "week", "Y"), ("BAD", "p", None, "N")])
+    first = price_upload(1, "p", [(29, "1"), (31, "-1"), (32, "3")])
+    MarketRun(lake, warehouse, run_no=1).execute(RunInputs.read(manifest, _bronze(spark, first)))
+    newest = price_upload(2**62, "p", [(29, "9"), (29, "8"), (32, "-1"), ("soon", "4")])
+    for lines in (newest[1:], newest[:1], [*price_upload(2, "p", [(29, "7")]), *newest[1:]]):
+        corrections = updates.corrections_in(manifest, frame(spark, schemas.BRONZE_PRICES, lines))
+        updates.correct_prices(lake, corrections, warehouse)
+
+    assert rows_of(warehouse.read().where("price IS NOT NULL"), "ticker", "date", "price", "pricema") == [
+        ("DROPS", day(29), 9.0, 9.0),
+        ("DROPS", day(32), 3.0, 6.0),
+        ("FILLS", day(29), 9.0, 9.0),
+        ("FILLS", day(31), 9.0, 9.0),
+        ("FILLS", day(32), 3.0, 7.0),
+    ]
+
+
+def test_each_stage_runs_alone_and_a_repeated_rerun_changes_nothing(spark, lake, warehouse):
+    manifest = manifest_of(spark, [("A", "a", "week", "N"), ("TWIN", "a", "week", "N"), ("B", "b", "week", "N")])
+    first = price_upload(1, "a", [(1, "1")]) + price_upload(2, "b", [(1, "2")])
+    newer = _bronze(spark, first + price_upload(3, "a", [(0, "4"), (1, "8")]) + price_upload(4, "b", [("soon", "2")]))
+    MarketRun(lake, warehouse, run_no=1).execute(RunInputs.read(manifest, _bronze(spark, first)))
+
+    status = rebuild_silver(lake, manifest, newer, ["A", "B", "NOT LISTED"]).status()
+    assert rows_of(lake.gold.read(), "price") == [(1.0,), (1.0,), (2.0,)]
+    rebuild_gold(lake, ["A", "B"])
+    assert rows_of(warehouse.read(), "price") == [(1.0,), (1.0,), (2.0,)]
+    republish(lake, warehouse, ["A", "B"])
+    expected = [
+        ("A", "ok", None, 2, 1, 2, 2, 5.0, 10.0),
+        ("B", "failed", "hist_undated", 0, 1, 0, 1, 2.0, 10.0),
+        ("TWIN", "ok", None, 1, 1, 1, 1, 1.0, 10.0),
+    ]
+    assert rows_of(stored_rows(lake, warehouse, status)) == expected
+    again = rerun(lake, warehouse, manifest, newer, ["A", "B"])
+    assert rows_of(stored_rows(lake, warehouse, again.status())) == expected
+
+
+def test_a_rerun_parses_only_the_lines_of_its_own_tickers(spark, lake, tmp_path, monkeypatch):
+    manifest = manifest_of(spark, [("A", "a", "week", "N"), ("B", "b", "week", "N")])
+    lines = _bronze(spark, price_upload(1, "a", [(1, "1")]) + price_upload(2, "b", [(1, "2")]))
+    bronze = BronzeTables(store(lines.prices, str(tmp_path / "bronze")), lines.trends)
+    parse = upload_operators.parse_date
+
+    def parse_only_own_lines(text):
+        return F.when(F.col("file_name") == "a", parse(text)).otherwise(F.raise_error("parsed another file"))
+
+    monkeypatch.setattr(upload_operators, "parse_date", parse_only_own_lines)
+    rebuild_silver(lake, manifest, bronze, ["A"])
+    assert rows_of(lake.silver_prices.read()) == [("A", day(1), 1.0)]
+
+
+def test_an_unreadable_file_fails_only_its_tickers_until_it_is_uploaded_again(spark, lake, tmp_path):
+    landing, raw = tmp_path / "landing", RawLayer(spark, str(tmp_path / "raw"))
+    landing.mkdir()
+    for name in ("fine", "lost", "spoiled"):
+        (landing / f"{name}.csv").write_text("header\n01/01/2024,5\n2024-01-07,20\n")
+    # Made-up faults: one file vanishes after it was listed, and a folder takes the place of a stored one.
+    listed = materialize(read_landing_folder(spark, str(landing)), "listed")
+    (landing / "lost.csv").unlink()
+    receipt = ingest(listed, raw)
+    assert rows_of(receipt.where("fault IS NOT NULL"), "file_name") == [("lost.csv",)]
+    Path(raw.path, stored_path("spoiled.csv")).unlink()
+    Path(raw.path, stored_path("spoiled.csv")).mkdir()
+    files = {"A": ("fine.csv", "fine.csv"), "B": ("lost.csv", "fine.csv"), "C": ("fine.csv", "spoiled.csv")}
+    manifest = manifest_of(spark, [(ticker, *names, "N") for ticker, names in files.items()])
+
+    status = rebuild_silver(lake, manifest, raw, manifest).status()
+    assert rows_of(status, "ticker", "reason", "undated_rows") == [
+        ("A", None, 2),
+        ("B", "hist_unreadable", 1),
+        ("C", "trend_unreadable", 1),
+    ]
+    (landing / "lost.csv").write_text("header\n01/01/2024,6\n")
+    ingest(read_landing_folder(spark, str(landing)).where("file_path = 'lost.csv'"), raw)
+    assert rows_of(raw.price_lines(manifest.where("ticker = 'B'")), "price_text") == [("6",)]

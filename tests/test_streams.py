@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from quotelake import schemas
 from quotelake.operators.sliced_windows import WINDOW_ROWS_SETTING
+from quotelake.plans import gold
 from quotelake.runtime import default_settings
 from quotelake.sources.manifest import manifest_of
 from quotelake.sources.tables import SCHEMAS
@@ -18,7 +20,17 @@ from quotelake.streaming.changes import ChangeTable
 from quotelake.streaming.job import StreamJob, read_feed
 from quotelake.streaming.layers import CurrentPrices, GoldSeries, PricesWithInterest, SilverPrices
 from quotelake.streaming.monitoring import FeedHealth, FeedSilences, PriceAlerts
-from tests.builders import NEW_YEAR, arrow_table, day, frame, price_upload, prices_of, rows_of
+from tests.builders import (
+    NEW_YEAR,
+    arrow_table,
+    day,
+    files_on_disk,
+    frame,
+    price_upload,
+    prices_of,
+    rows_of,
+    unreadable,
+)
 
 PRICES, TRENDS = "price_updates", "trend_updates"
 
@@ -52,25 +64,54 @@ def test_a_change_table_keeps_the_newest_rows_across_generations(spark, tmp_path
     table.replace(1, prices_of(spark, A=[1.0, None]), within=only_a)
     assert rows_of(table.changed_by(1)) == [("A", day(1), None)]
     table.upsert(1, prices_of(spark, REPLAYED=[0.0]))
+    assert rows_of(table.read()) == [("A", day(0), 1.0), ("A", day(1), None), ("B", day(0), 4.0)]
     table.replace(2, prices_of(spark, A=[1.0]), within=only_a)
     table.upsert(3, prices_of(spark, B=[5.0]))
-    prices_of(spark, HALF_WRITTEN=[0.0]).write.parquet(str(tmp_path / "generation-00000002" / "batch-0000000004"))
+    prices_of(spark, HALF_WRITTEN=[0.0]).write.parquet(str(tmp_path / "write-0" / "month=202401" / "bucket=0"))
 
     assert rows_of(table.read()) == [("A", day(0), 1.0), ("B", day(0), 5.0)]
-    assert all("generation-00000001" in file for file in table.read().inputFiles())
-    assert rows_of(table.as_of(1)) == [("A", day(0), 1.0), ("A", day(1), None), ("B", day(0), 4.0)]
+
+
+def test_old_generations_go_and_quiet_months_are_never_rewritten(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path), schemas.SILVER_PRICES, ["ticker", "date"], generation_length=2)
+    table.upsert(0, frame(spark, table.schema, [("A", day(100), 0.0)]))
+    quiet = files_on_disk(table.layer)
+    for batch_id in range(1, 7):
+        table.upsert(batch_id, prices_of(spark, A=[float(batch_id)]))
+    assert rows_of(table.read()) == [("A", day(0), 6.0), ("A", day(100), 0.0)]
+    assert quiet < files_on_disk(table.layer) and len(files_on_disk(table.layer)) == 3
 
 
 def test_a_batch_for_one_ticker_opens_only_its_bucket(spark, tmp_path):
     table = ChangeTable(spark, str(tmp_path), schemas.SILVER_PRICES, ["ticker", "date"])
     for batch_id in range(2):
         table.upsert(batch_id, prices_of(spark, **{f"T{n}": [float(batch_id)] for n in range(30)}))
-    own = table.as_of(1, within=frame(spark, "ticker string", [("T7",)]))
+    own = table.read_within(frame(spark, "ticker string", [("T7",)]))
     assert rows_of(own) == [("T7", day(0), 1.0)]
     opened, stored = ({Path(file).parent.name for file in rows.inputFiles()} for rows in (own, table.read()))
     assert len(opened) == 1 and len(stored) == 4
 
 
+def test_live_gold_equals_a_rebuild_and_reads_only_the_months_that_it_needs(spark, tmp_path):
+    feeds, chooser = Feeds(GoldSeries(spark, str(tmp_path)), PRICES, TRENDS), random.Random(1)
+    days = {"DAILY": range(240), "SPARSE": range(0, 240, 15)}
+    prices = {(ticker, day(n)): float(chooser.randrange(100)) for ticker in days for n in days[ticker]}
+    trends = [("DAILY", day(n), n) for n in range(0, 240, 7)]
+
+    def deliver(update_id: int, new: dict, readings: list) -> None:
+        messages = [(update_id, *key, price, at(0)) for key, price in new.items()]
+        live = feeds.deliver(messages, [(update_id, *reading, at(0)) for reading in readings])
+        prices.update(new)
+        stored = frame(spark, schemas.SILVER_PRICES, [(*key, price) for key, price in prices.items()])
+        assert live == rows_of(gold.from_stored(stored, frame(spark, schemas.SILVER_TRENDS, trends)))
+
+    deliver(1, prices, trends)
+    deliver(2, {("SPARSE", day(100)): 0.5}, [])
+    aligned = feeds.job.aligned.layer
+    with unreadable(aligned, [part for part in aligned.current().parts if abs(part.month - 202404) > 1]):
+        deliver(3, {("DAILY", day(100)): 0.25}, [])
+
+
 def test_silver_follows_the_newest_upload_however_its_lines_arrive(spark, tmp_path):
     manifest = manifest_of(spark, [("FILLS", "p", None, "N"), ("DROPS", "p", None, "Y")])
     feeds = Feeds(SilverPrices(spark, str(tmp_path), manifest, generation_length=2), "bronze_prices")
@@ -164,3 +205,9 @@ def test_silences_open_close_and_split(spark, tmp_path):
     assert feeds.deliver(signs(B=[200])) == [("A", at(0), None), ("B", at(72), at(200))]
     assert feeds.deliver(signs(A=[100], B=[140])) == [("A", at(0), at(100)), ("A", at(100), None)]
     assert feeds.deliver(signs(A=[50, 128])) == []
+
+
+def test_a_silence_of_many_months_is_closed_when_its_ticker_resumes(spark, tmp_path):
+    feeds = Feeds(FeedSilences(spark, str(tmp_path)), PRICES)
+    feeds.deliver([(1, "A", None, None, at(0))])
+    assert feeds.deliver([(2, "A", None, None, at(5000))]) == [("A", at(0), at(5000))]

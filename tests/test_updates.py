@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import math
-from pathlib import Path
+import random
 
-import pyarrow.parquet as pq
 import pytest
 
 from quotelake import schemas
 from quotelake.plans import gold, updates
 from quotelake.plans.lake import Lake
 from quotelake.quality.files import quarantine
-from quotelake.sources import filesystem, layers
+from quotelake.sources.layers import Layer
 from quotelake.sources.tables import with_date_column
-from tests.builders import NEW_YEAR, day, frame, price_upload, prices_of, rows_of
+from tests.builders import NEW_YEAR, day, files_on_disk, frame, price_upload, prices_of, rows_of, stop, unreadable
 
 
 def _feed(spark, schema, messages):
@@ -45,7 +44,7 @@ def test_updated_gold_equals_a_rebuild_and_other_buckets_are_not_touched(spark,
     lake = Lake.under(spark, str(tmp_path))
     others = {f"T{n}": [1.0] for n in range(12)}
     updates.load_stored(lake, prices_of(spark, A=[1.0, None, 3.0], **others), frame(spark, schemas.SILVER_TRENDS, []))
-    before = set(Path(lake.gold.path).glob("bucket=*/*.parquet"))
+    before = set(lake.gold.current().parts)
     prices = _feed(spark, schemas.PRICE_UPDATES, [(1, "A", day(0), 5.0), (2, "T1", day(0), -1.0)])
     trends = _feed(spark, schemas.TREND_UPDATES, [(1, "A", day(4), 40), (2, "T2", day(4), None)])
 
@@ -55,29 +54,72 @@ def test_updated_gold_equals_a_rebuild_and_other_buckets_are_not_touched(spark,
     readings = frame(spark, schemas.SILVER_TRENDS, [("A", day(4), 40)])
     rebuilt = gold.from_stored(prices_of(spark, A=[5.0, None, 3.0], **others), readings)
     assert rows_of(lake.gold.read()) == rows_of(rebuilt)
-    assert len(before - set(Path(lake.gold.path).glob("bucket=*/*.parquet"))) == 1
+    assert len(before - set(lake.gold.current().parts)) == 1
 
 
-def _files(layer) -> set[Path]:
-    return set(Path(layer.path).glob("bucket=*/*.parquet"))
-
-
-def test_a_new_day_for_every_ticker_is_written_once_beside_the_stored_files(spark, tmp_path):
+def test_a_new_day_for_every_ticker_reads_two_months_and_writes_one(spark, tmp_path):
     lake, tickers = Lake.under(spark, str(tmp_path)), [f"T{n}" for n in range(12)]
-    readings = frame(spark, schemas.SILVER_TRENDS, [("T0", day(7), 40)])
-    updates.load_stored(lake, prices_of(spark, **dict.fromkeys(tickers, [1.0] * 40)), readings)
-    before = {layer: _files(layer) for layer in (lake.silver_prices, lake.gold)}
-    prices = _feed(spark, schemas.PRICE_UPDATES, [(n, name, day(40), 2.0) for n, name in enumerate(tickers)] * 2)
+    readings = frame(spark, schemas.SILVER_TRENDS, [("T0", day(7), 40), ("T0", day(133), 50)])
+    updates.load_stored(lake, prices_of(spark, **dict.fromkeys(tickers, [1.0] * 135)), readings)
+    before = {layer: files_on_disk(layer) for layer in (lake.silver_prices, lake.gold)}
+    prices = _feed(spark, schemas.PRICE_UPDATES, [(n, name, day(135), 2.0) for n, name in enumerate(tickers)] * 2)
 
-    updates.update_gold(lake, prices, _feed(spark, schemas.TREND_UPDATES, []))
+    with unreadable(lake.silver_prices, [part for part in lake.silver_prices.current().parts if part.month < 202404]):
+        updates.update_gold(lake, prices, _feed(spark, schemas.TREND_UPDATES, []))
 
     for layer, old in before.items():
-        assert old <= _files(layer)
-        assert sum(pq.read_metadata(file).num_rows for file in _files(layer) - old) == len(tickers)
-    longer = prices_of(spark, **dict.fromkeys(tickers, [1.0] * 40 + [2.0]))
+        assert sorted(file.parts[-3] for file in files_on_disk(layer) - old) == ["month=202405"] * 4
+    longer = prices_of(spark, **dict.fromkeys(tickers, [1.0] * 135 + [2.0]))
     assert rows_of(lake.gold.read()) == rows_of(gold.from_stored(longer, readings))
 
 
+def test_a_correction_revises_22_rows_from_the_months_next_to_it(spark, tmp_path, monkeypatch):
+    lake, quotes = Lake.under(spark, str(tmp_path)), [float(n) for n in range(200)]
+    readings = frame(spark, schemas.SILVER_TRENDS, [("A", day(n), n) for n in range(0, 200, 7)])
+    updates.load_stored(lake, prices_of(spark, A=quotes), readings)
+    before, upsert, written = lake.gold.current(), Layer.upsert, {}
+
+    def noting(layer, rows, *settled):
+        written[layer.path] = rows_of(rows, "date")
+        upsert(layer, rows, *settled)
+
+    monkeypatch.setattr(Layer, "upsert", noting)
+    prices, trends = ([part for part in layer.current().parts if abs(part.month - 202404) > 1] for layer in lake.silver)
+    with unreadable(lake.silver_prices, prices), unreadable(lake.silver_trends, trends):
+        updates.correct_prices(lake, _feed(spark, schemas.PRICE_UPDATES, [(1, "A", day(100), 0.5)]))
+
+    assert written[lake.gold.path] == [(day(n),) for n in range(94, 116)]
+    assert [part.month for part in set(before.parts) - set(lake.gold.current().parts)] == [202404]
+    quotes[100] = 0.5
+    assert rows_of(lake.gold.read()) == rows_of(gold.from_stored(prices_of(spark, A=quotes), readings))
+
+
+def test_updates_equal_a_rebuild_however_sparse_the_series_are(spark, tmp_path):
+    lake, chooser = Lake.under(spark, str(tmp_path)), random.Random(3)
+    sizes = {"DAILY": 400, "WEEKLY": 60, "MONTHLY": 14, "TWICE": 2, "NEW": 0}
+
+    def values(counts: dict[str, int], kind: type) -> dict:
+        days = [(ticker, day(n)) for ticker, count in counts.items() for n in chooser.sample(range(420), count)]
+        return {key: kind(chooser.randrange(100)) for key in days}
+
+    def tables() -> list:
+        both = zip((schemas.SILVER_PRICES, schemas.SILVER_TRENDS), (prices, trends), strict=True)
+        return [frame(spark, schema, [(*key, value) for key, value in series.items()]) for schema, series in both]
+
+    prices = {key: None if price < 20 else price for key, price in values(sizes, float).items()}
+    prices |= {("PAUSED", day(n)): 1.0 + n for n in [*range(40), *range(380, 420)]}
+    trends = values({ticker: size // 5 for ticker, size in sizes.items()}, int)
+    updates.load_stored(lake, *tables())
+    for update_id in range(2):
+        new_prices = values(dict.fromkeys(sizes, 2), float) | {("PAUSED", day(37 + 345 * update_id)): 0.0}
+        new_trends = values(dict.fromkeys(sizes, 1), int)
+        both = zip((schemas.PRICE_UPDATES, schemas.TREND_UPDATES), (new_prices, new_trends), strict=True)
+        feeds = [_feed(spark, schema, [(update_id, *key, v) for key, v in new.items()]) for schema, new in both]
+        updates.update_gold(lake, *feeds)
+        prices, trends = prices | new_prices, trends | new_trends
+        assert rows_of(lake.gold.read()) == rows_of(gold.from_stored(*tables()))
+
+
 def test_a_reading_on_a_new_day_still_revises_the_gold_before_it(spark, tmp_path):
     lake, readings = Lake.under(spark, str(tmp_path)), [("A", day(0), 10), ("A", day(3), 40)]
     updates.load_stored(lake, prices_of(spark, A=[1.0, 2.0, 3.0]), frame(spark, schemas.SILVER_TRENDS, readings[:1]))
@@ -89,36 +131,29 @@ def test_a_reading_on_a_new_day_still_revises_the_gold_before_it(spark, tmp_path
     assert rows_of(lake.gold.read()) == rows_of(rebuilt)
 
 
-def test_appended_files_are_compacted_when_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(layers, "MAX_FILES_PER_BUCKET", 2)
-    layer, counts = Lake.under(spark, str(tmp_path)).silver_prices, []
+def test_daily_deliveries_leave_one_file_per_month(spark, tmp_path):
+    layer = Lake.under(spark, str(tmp_path)).silver_prices
     layer.create(prices_of(spark, A=[0.0]))
     for n in (1, 2):
         updates.merge_updates(layer, _feed(spark, schemas.PRICE_UPDATES, [(n, "A", day(n), float(n))]), "price")
-        counts.append(len(_files(layer)))
-    assert counts == [2, 1]
+        assert layer.current().files == 1
     assert rows_of(layer.read()) == rows_of(prices_of(spark, A=[0.0, 1.0, 2.0]))
 
 
-def test_a_stopped_append_is_not_read_until_it_is_repeated(spark, tmp_path, monkeypatch):
-    layer, write_note = Lake.under(spark, str(tmp_path)).silver_prices, filesystem.write_note
-    layer.create(prices_of(spark, A=[1.0], BTC=[1.0]))
-    before = _files(layer)
+def test_an_update_that_was_stopped_after_silver_is_finished_by_repeating_it(spark, tmp_path, monkeypatch):
+    lake, no_trends = Lake.under(spark, str(tmp_path)), frame(spark, schemas.SILVER_TRENDS, [])
+    updates.load_stored(lake, prices_of(spark, A=[1.0], BTC=[1.0]), no_trends)
+    before = rows_of(lake.gold.read())
     delivery = _feed(spark, schemas.PRICE_UPDATES, [(1, "A", day(1), 2.0), (2, "BTC", day(1), 3.0)])
 
-    def stop_with_a_file_missing(session, path, text=""):
-        if text == "done":
-            min(_files(layer) - before).unlink()
-            raise InterruptedError
-        write_note(session, path, text)
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(filesystem, "write_note", stop_with_a_file_missing)
-        updates.merge_updates(layer, delivery, "price")
-    with pytest.raises(layers.IncompleteLayerError):
-        layer.read()
-    updates.merge_updates(layer, delivery, "price")
-    assert rows_of(layer.read()) == rows_of(prices_of(spark, A=[1.0, 2.0], BTC=[1.0, 3.0]))
+        patch.setattr(gold, "around_changes", stop)
+        updates.correct_prices(lake, delivery)
+    assert rows_of(lake.gold.read()) == before
+    updates.correct_prices(lake, delivery)
+    updated = prices_of(spark, A=[1.0, 2.0], BTC=[1.0, 3.0])
+    assert rows_of(lake.silver_prices.read()) == rows_of(updated)
+    assert rows_of(lake.gold.read()) == rows_of(gold.from_stored(updated, no_trends))
 
 
 def test_every_line_is_accepted_or_rejected_once(spark, tmp_path):

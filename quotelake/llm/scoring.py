@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from quotelake.llm import tallies
 from quotelake.llm.automaton import STATE, BackoffAutomaton, mass
-from quotelake.llm.frames import spread, working_tables
+from quotelake.llm.frames import working_tables
 from quotelake.llm.tallies import DEALT, GRAM, by_shard, deal, pack, unpack
 from quotelake.llm.words import bounds_of, list_array, pair_hashes, run_starts, slices, split_words, utf8
 from quotelake.runtime import scratch_folder, scratch_scope
@@ -32,6 +32,7 @@ from quotelake.runtime import scratch_folder, scratch_scope
 _BEGIN, _END = 1, 2
 _FIGURES = "n_tokens long, n_known long, base_score double, score double"
 _RECORDS_PER_ROW = 30_000
+_TEXT_BYTES_PER_SHARD = 32 << 20
 # The texts are scored in this many turns, so that only a share of their questions lies on disk at a time.
 _SCORING_TURNS = 6
 
@@ -167,8 +168,8 @@ def _with_states(
     questions = blocks.mapInArrow(ask, f"{DEALT}, block long")
     met = by_shard(questions.unionByName(states.select("shard", "records"), allowMissingColumns=True), shards)
     answers = met.sortWithinPartitions(F.asc_nulls_first("block")).mapInArrow(answer, "asker long, records binary")
-    pairs = spread(blocks, "block").groupBy("block").cogroup(spread(answers, "asker").groupBy("asker"))
-    return pairs.applyInArrow(finish, schema)
+    asking = blocks.repartition(shards, "block").groupBy("block")
+    return asking.cogroup(answers.repartition(shards, "asker").groupBy("asker")).applyInArrow(finish, schema)
 
 
 def _with_arc_masses(counted: DataFrame, shards: int) -> DataFrame:
@@ -207,7 +208,7 @@ def train_ngram_model(documents: DataFrame, order: int = 3, min_count: int = 2)
     spark, texts = documents.sparkSession, documents.select("text")
     home = scratch_folder(spark, "model")
     with working_tables(spark, "ngrams"):
-        shards, counts = tallies.shard_count(texts), scratch_folder(spark, "counts")
+        shards, counts = tallies.shard_count(texts, _TEXT_BYTES_PER_SHARD), scratch_folder(spark, "counts")
         with scratch_scope():
             blocks = _blocks(texts)
             shares = [(n, share, 1 if n == 1 else min_count) for n in range(1, order + 1) for share in range(n)]

@@ -18,14 +18,13 @@ from quotelake.llm.words import binary_array, pair_hashes, run_starts, utf8
 # An n-gram is known by the keys of its parts without the last and without the first word.
 GRAM = np.dtype([("prefix", "<u8"), ("suffix", "<u8"), ("count", "<i8")])
 DEALT = "shard int, records binary"
-_TEXT_BYTES_PER_SHARD = 16 << 20
 _UNSUMMED_RECORDS = 2_000_000
 
 
-def shard_count(texts: DataFrame) -> int:
-    """Enough shards for the n-grams of all ``text`` to be summed in about a hundred megabytes each."""
+def shard_count(texts: DataFrame, text_bytes: int = 16 << 20) -> int:
+    """A shard for every ``text_bytes`` of all ``text``, and at least one per core. More would only cut rows smaller."""
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    return max(size // _TEXT_BYTES_PER_SHARD, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(size // text_bytes, texts.sparkSession.sparkContext.defaultParallelism)
 
 
 def gram_keys(grams: np.ndarray) -> np.ndarray:

@@ -18,6 +18,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,12 +35,12 @@ _FIGURES = "n_tokens long, n_known long, base_score double, score double"
 _RECORDS_PER_ROW = 30_000
 _TEXT_BYTES_PER_SHARD = 32 << 20
 # The texts are scored in this many turns, so that only a share of their questions lies on disk at a time.
-_SCORING_TURNS = 6
+_SCORING_TURNS = 5
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """All words, and the n-grams up to ``order`` that reach ``cutoff``, as packed ``states`` in some ``shards``."""
+    """All words, and the n-grams up to ``order`` that reach ``cutoff``, as compressed ``states`` in some ``shards``."""
 
     tokens: int
     denominator: int
@@ -95,6 +96,16 @@ def _grams(block: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.nd
         inside = inside[:-1] & (tokens != _BEGIN)
 
 
+def _compressed(dealt: pa.RecordBatch) -> pa.RecordBatch:
+    """Dealt states as they are stored and shipped. Most have no arcs, so they shrink to about a quarter."""
+    records = [zstandard.compress(records, 1) for records in dealt["records"].to_pylist()]
+    return pa.record_batch({"shard": dealt["shard"], "records": pa.array(records, pa.binary())})
+
+
+def _expanded(stored: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.record_batch({"records": pa.array(map(zstandard.decompress, stored["records"].to_pylist()), pa.binary())})
+
+
 def _distinct(keys: np.ndarray) -> np.ndarray:
     ordered = np.sort(keys)
     return ordered[run_starts(ordered)]
@@ -121,12 +132,13 @@ def _count(blocks: DataFrame, length: int, share: int, least: int, shards: int)
             states["key"], states["count"] = keys[chosen], arcs["count"]
             words = arcs["count"][(arcs["suffix"] != _BEGIN) & (length == 1)]
             described = {"arcs": pack(arcs if length > 1 else arcs[:0]), "tokens": [words.sum()], "words": [len(words)]}
-            dealt = deal(states, states["key"], shards)
+            dealt = _compressed(deal(states, states["key"], shards))
             yield pa.record_batch({"shard": dealt["shard"], "records": dealt["records"], **described})
 
     dealt = by_shard(blocks.mapInArrow(occurrences, DEALT), shards)
     counted = dealt.mapInArrow(add_up, f"{DEALT}, arcs binary, tokens long, words long")
-    return counted.withColumn("length", F.lit(length))
+    block = F.xxhash64(F.lit(length), F.lit(share), F.monotonically_increasing_id())
+    return counted.withColumns({"length": F.lit(length), "block": block})
 
 
 def _with_states(
@@ -153,7 +165,7 @@ def _with_states(
         for batch in batches:
             own, asked = batch[: batch["block"].null_count], batch[batch["block"].null_count :]
             if len(own):
-                parts.append(unpack(own["records"], np.uint8))
+                parts.append(unpack(_expanded(own)["records"], np.uint8))
             if len(asked):
                 if held is None:
                     held, parts = np.concatenate(parts).view(STATE), None
@@ -181,15 +193,16 @@ def _with_arc_masses(counted: DataFrame, shards: int) -> DataFrame:
         sources = np.zeros(len(arcs), STATE)
         sources["key"] = arcs["prefix"]
         sources["taken"], sources["below"] = mass(arcs["count"], length), mass(shorter, length - 1)
-        return pa.table(deal(*tallies.summed(sources, sources["key"], "taken", "below"), shards))
+        return pa.table(_compressed(deal(*tallies.summed(sources, sources["key"], "taken", "below"), shards)))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states, keys = tallies.shard_totals(batches, STATE, lambda some: some["key"].copy(), "count", "taken", "below")
+        arriving = map(_expanded, _single_rows(batches))
+        states, _ = tallies.shard_totals(arriving, STATE, lambda some: some["key"].copy(), "count", "taken", "below")
         for first in range(0, len(states), _RECORDS_PER_ROW):
-            yield deal(states[first : first + _RECORDS_PER_ROW], keys[first : first + _RECORDS_PER_ROW], shards)
+            some = states[first : first + _RECORDS_PER_ROW]
+            yield _compressed(deal(some, some["key"], shards))
 
-    longer = counted.where(F.col("length") > 1).select("arcs", "length", F.monotonically_increasing_id().alias("block"))
-    blocks = _stored(longer, scratch_folder(counted.sparkSession, "arcs"))
+    blocks = counted.where(F.col("length") > 1).select("arcs", "length", "block")
     taken = _with_states(blocks, lambda block: unpack(block["arcs"], GRAM)["suffix"], counted, shards, masses, DEALT)
     taken = _stored(taken, scratch_folder(counted.sparkSession, "masses"))
     return by_shard(taken.union(counted.select("shard", "records")), shards).mapInArrow(merge, DEALT)

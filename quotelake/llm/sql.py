@@ -73,22 +73,23 @@ WITH pieces AS (
     SELECT coalesce(lang, 'und') AS lang,
         unnest(regexp_split_to_array({_LOWER.format(text="coalesce(text, '')")}, '[.,;:!?\x0A-\x0D]')) AS piece
     FROM documents),
-split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
-counts AS (
-    SELECT lang, words[start:start + size - 1] AS words, count(*) AS f
-    FROM (SELECT *, generate_subscripts(words, 1) AS start FROM split), range(1, 4) AS sizes(size)
+split AS MATERIALIZED (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+counts AS MATERIALIZED (
+    SELECT lang, size, array_to_string(words[start:start + size - 1], ' ') AS phrase, count(*) AS f
+    FROM (SELECT *, unnest([1, 2, 3]) AS size FROM (SELECT *, generate_subscripts(words, 1) AS start FROM split))
     WHERE start + size - 1 <= len(words) GROUP BY ALL),
-candidates AS (SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 10),
-cuts AS (
-    SELECT c.*, x.f AS l, y.f AS r, (1000000::HUGEINT * a * a // (x.f::HUGEINT * y.f))::BIGINT AS score
-    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
-    JOIN counts x ON x.lang = c.lang AND x.words = c.words[:k]
-    JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1:]
-    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1),
-nested AS (SELECT lang, unnest([words[:2], words[2:]]) AS words, a FROM candidates WHERE len(words) = 3),
+cuts AS MATERIALIZED (
+    SELECT lang, size, phrase, f AS a, k,
+        array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS rest
+    FROM (SELECT *, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS k FROM counts WHERE f >= 10)),
+scored AS MATERIALIZED (
+    SELECT c.*, x.f AS l, y.f AS r, (1000000::HUGEINT * a * a // (x.f::HUGEINT * y.f))::BIGINT AS score FROM cuts c
+    LEFT JOIN counts x ON x.lang = c.lang AND x.phrase = head
+    LEFT JOIN counts y ON y.lang = c.lang AND y.phrase = rest),
+nested AS (SELECT lang, if(k = 1, rest, head) AS phrase FROM scored WHERE size = 3 AND 100 * a >= 50 * if(k = 1, r, l)),
 kept AS (
-    SELECT *, array_to_string(words, ' ') AS phrase FROM cuts c
-    WHERE NOT EXISTS (FROM nested WHERE lang = c.lang AND words = c.words AND 100 * a >= 50 * c.a))
+    FROM scored ANTI JOIN nested USING (lang, phrase)
+    QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1)
 SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
     phrase, a, l, r, n, score
 FROM kept JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang) USING (lang) QUALIFY rank <= 2000"""

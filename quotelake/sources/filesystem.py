@@ -6,6 +6,7 @@ Only what this application has made is ever removed. No argument, setting or sto
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -24,7 +25,7 @@ def open_in_task(location: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, _, path = location.partition(":")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), path
-    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{path}")
+    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ _DISTANCES = (1, 4, math.inf)
 
 
 def _union(tables: Sequence[DataFrame]) -> DataFrame:
-    return reduce(partial(type(tables[0]).unionByName, allowMissingColumns=True), tables)
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
 
 
 def _serial(month: int) -> int:

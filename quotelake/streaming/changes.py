@@ -69,7 +69,7 @@ class ChangeTable:
             cells = {part.cell for part in self._last_written()}
         else:
             changes = changes.unionByName(also)
-        versions = rows_around([self.layer], changes, reach, cells)
+        versions = self.layer.clustered(rows_around([self.layer], changes, reach, cells))
         return self._rows(versions, (F.col("batch") == batch_id).alias("changed"))
 
     def versions_in(self, first_month: int, last_month: int) -> DataFrame:

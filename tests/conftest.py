@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from quotelake.runtime import SESSION_SETTINGS
 from tests import awkward_data
 
 
@@ -18,7 +19,7 @@ def spark(tmp_path_factory):
     """
     session = (
         SparkSession.builder.master("local[4, 2]")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.quotelake.buckets", "4")
@@ -26,7 +27,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

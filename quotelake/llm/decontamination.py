@@ -1,6 +1,6 @@
 """Find benchmark items in documents, with SimHash over item-sized windows. All of it is Spark SQL expressions.
 
-A text is a set of word shingles, each weighted by its letters, so that runs of short, common words count little.
+A text is a set of word shingles, each weighted by its letters up to 63, so that runs of short words count little.
 Items and windows of the same number of shingles get a 64-bit SimHash (Charikar, 2002). A fingerprint is cut into
 blocks, and two within the Hamming radius must nearly agree in one of them (Norouzi et al., "Fast Search in Hamming
 Space with Multi-Index Hashing", 2012), so an equi-join finds them all. The exact weighted cosine then decides.
@@ -11,6 +11,7 @@ shingles at all. This screen never says which item a window resembles.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -97,9 +98,8 @@ def fingerprints_within(probes: DataFrame, indexed: DataFrame, radius: int) -> D
     return joined.where(wanted).drop("block", "value", "other")
 
 
-def _items(benchmark: DataFrame, length: int) -> DataFrame:
+def _items(worded: DataFrame, length: int) -> DataFrame:
     """One row for each distinct wording, with its items' smallest id and their number."""
-    worded = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0)
     items = worded.groupBy("words").agg(F.min("item_id").alias("item_id"), F.count("*").alias("copies"))
     size = F.size(_shingle_starts(F.col("words"), length))
     terms = _terms(F.col("words"), length).alias("terms")
@@ -125,36 +125,46 @@ def _windows_worth_a_look(texts: DataFrame, items: DataFrame, length: int, thres
     return heavy.groupBy("key").agg(F.collect_list(F.struct("size", "start")).alias("windows"))
 
 
+def _leaks(texts: DataFrame, worded_items: DataFrame, length: int, threshold: float, radius: int) -> DataFrame:
+    items = materialize(_items(worded_items, length), "items")
+    looks = materialize(_windows_worth_a_look(texts, items, length, threshold), "windows")
+    suspects = texts.join(broadcast_if_small(looks.select("key")), "key", "left_semi").dropDuplicates(["key"])
+    worded = suspects.join(looks, "key").select("key", _words("text").alias("words"), "windows")
+    windows = worded.select("key", "words", F.inline("windows"))
+    passage = F.slice("words", F.col("start") + 1, F.col("size") + length - 1)
+    passages = windows.withColumn("words", passage).hint("rebalance")
+    termed = passages.withColumn("terms", _terms(F.col("words"), length)).drop("words")
+    windows = materialize(_with_fingerprint(termed), "fingerprints")
+
+    candidates = fingerprints_within(windows, items.select("item", "size", "fingerprint"), radius)
+    wordings = items.select("item", "item_id", "copies", "norm", F.col("terms").alias("item_terms"))
+    compared = candidates.join(broadcast_if_small(wordings, items.agg(F.sum("size")).first()[0] or 0), "item")
+    norms = F.sqrt(F.col("norm").cast("double") * _squared_norm("terms"))
+    cosine = F.try_divide(_squared_norm(F.array_intersect("terms", "item_terms")), norms)
+    verified = compared.withColumn("similarity", cosine).where(F.col("similarity") >= threshold)
+    best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"))).alias("best")
+    leaks = verified.groupBy("key", "item", "item_id", "copies").agg(best)
+    start = (-F.col("best.earliness")).alias("start")
+    return leaks.select("key", "item_id", "copies", "best.similarity", start)
+
+
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8, radius: int = 19
 ) -> DataFrame:
     """``(key, item_id, copies, similarity, start)`` for each distinct text and each item wording that it holds.
 
     ``key`` is the text's ``content_key`` and ``start`` the first word of its best window. An exact copy is always
-    found. The default radius lets about 97% of the single windows at a cosine of 0.8 through, and 99.9% at 0.9.
+    found: an item of fewer words than a shingle is one shingle, and each such length takes a pass of its own. The
+    default radius lets about 97% of the single windows at a cosine of 0.8 through, and 99.9% at 0.9. One changed word
+    in the middle of an item spoils ``shingle_words`` shingles, which takes one of under about 29 words below 0.8.
     """
     texts = documents.select(content_key("text").alias("key"), "text")
+    items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0)
+    length = F.least(F.size("words"), F.lit(shingle_words))
+    lengths = {shingle_words, *[n for (n,) in items.select(length).distinct().collect()]}
     with working_tables(documents.sparkSession, "leaks") as keep:
-        items = materialize(_items(benchmark, shingle_words), "items")
-        looks = materialize(_windows_worth_a_look(texts, items, shingle_words, threshold), "windows")
-        suspects = texts.join(broadcast_if_small(looks.select("key")), "key", "left_semi").dropDuplicates(["key"])
-        worded = suspects.join(looks, "key").select("key", _words("text").alias("words"), "windows")
-        windows = worded.select("key", "words", F.inline("windows"))
-        passage = F.slice("words", F.col("start") + 1, F.col("size") + shingle_words - 1)
-        passages = windows.withColumn("words", passage).hint("rebalance")
-        termed = passages.withColumn("terms", _terms(F.col("words"), shingle_words)).drop("words")
-        windows = materialize(_with_fingerprint(termed), "fingerprints")
-
-        candidates = fingerprints_within(windows, items.select("item", "size", "fingerprint"), radius)
-        wordings = items.select("item", "item_id", "copies", "norm", F.col("terms").alias("item_terms"))
-        compared = candidates.join(broadcast_if_small(wordings, items.agg(F.sum("size")).first()[0] or 0), "item")
-        norms = F.sqrt(F.col("norm").cast("double") * _squared_norm("terms"))
-        cosine = F.try_divide(_squared_norm(F.array_intersect("terms", "item_terms")), norms)
-        verified = compared.withColumn("similarity", cosine).where(F.col("similarity") >= threshold)
-        best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"))).alias("best")
-        leaks = verified.groupBy("key", "item", "item_id", "copies").agg(best)
-        start = (-F.col("best.earliness")).alias("start")
-        return keep(leaks.select("key", "item_id", "copies", "best.similarity", start))
+        found = [keep(_leaks(texts, items.where(length == n), n, threshold, radius)) for n in sorted(lengths)]
+    return reduce(lambda one, other: one.union(other), found)
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
@@ -162,8 +172,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: fl
 
     Those replace columns of the same names; ``settings`` go to ``find_leaks``. Case, punctuation and spacing don't
     count. Every row is judged by its text alone, so null and repeated ids are fine. A null or wordless text is
-    clean, and such an item is ignored. An item shorter than a shingle matches only a text of just its words. Of
-    equally close items the smallest id is named.
+    clean, and such an item is ignored. Texts of any length are searched whole. Of equally close items the smallest id
+    is named. An empty benchmark leaves all documents clean, and an empty table stays empty.
     """
     leaks = find_leaks(documents, benchmark, **settings)
     closest = F.min(F.struct((-F.col("similarity")).alias("distance"), "item_id"))

@@ -42,8 +42,9 @@ def test_planted_passages_are_flagged_and_odd_rows_are_not(spark):
         "\n".join(short + prose(6, 9) + long): (3, 1),
         " ".join(prose(7, 9) + short): (2, 2),
         "tiny ITEM.": (1, 6),
+        "a tiny item in a longer text": (1, 6),
     }
-    clean = [*ODD_TEXTS, " ".join(long[:35] + prose(8, 60)), " ".join(reversed(long)), "a tiny item in a longer text"]
+    clean = [*ODD_TEXTS, " ".join(long[:35] + prose(8, 60)), " ".join(reversed(long)), "a tiny other item"]
     texts = [*leaks, *clean, *leaks]
     rows = documents(spark, texts, [None, 1, 1, *range(len(texts) - 3)]).withColumns(
         {"key": F.lit(0), "item_id": F.lit("x")}
@@ -57,6 +58,11 @@ def test_planted_passages_are_flagged_and_odd_rows_are_not(spark):
         assert not row.contaminated or (0.85 < row.similarity < 1 if "changed" in row.text else row.similarity == 1)
 
 
+def test_an_empty_benchmark_leaves_all_documents_clean(spark):
+    flagged = flag_contaminated(documents(spark, ODD_TEXTS), spark.createDataFrame([], "item_id long, text string"))
+    assert [row.contaminated for row in flagged.collect()] == [False] * len(ODD_TEXTS)
+
+
 def test_the_query_flags_exactly_the_documents_of_the_sample_that_quote_an_item(spark, sample_root):
     data_dir = f"{sample_root}/sf0.01"
     items = [row.text.lower() for row in queries.read_table(spark, data_dir, "benchmark").collect()]

@@ -7,12 +7,17 @@ what becomes of null texts and of null or repeated ids. An empty table passes th
 
 from __future__ import annotations
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import decontamination, language, minhash, queries, substrings
+from quotelake.llm import decontamination, language, minhash, packing, queries, substrings
 from quotelake.llm.frames import spare_name
-from quotelake.runtime import materialize
+from quotelake.runtime import materialize, store
+
+log = logging.getLogger(__name__)
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -23,14 +28,22 @@ def _set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]
     return docs.withColumnsRenamed(spares), {spare: name for name, spare in spares.items()}
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or for which no language is more likely than not.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: language.LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that have no letter, or for which no language of ``model`` is more likely than not.
 
-    The languages are learned from the documents' own ``lang``, so without any label nothing is kept.
+    Without a model, one is learned from the documents' own ``lang``. If they have no label either, no language can be
+    judged: that is logged, and only the documents without a letter go.
     """
+    if model is None:
+        model = language.train_language_model(docs) if "lang" in docs.columns else language.LanguageModel()
+    if not model.languages:
+        log.warning("There is neither a language model nor a labelled document, so no language is rejected.")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     added = ("lang_pred", "score", "agreement")
     docs, names = _set_aside(docs, *added)
-    labelled = language.identify_languages(docs, language.train_language_model(docs))
+    labelled = language.identify_languages(docs, model)
     return labelled.where(F.col("score") >= MIN_LANGUAGE_SCORE).drop(*added).withColumnsRenamed(names)
 
 
@@ -70,9 +83,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the data folder's ``documents``. Each one's result is written as Parquet and read again."""
+def _deliver(docs: DataFrame, out: str) -> DataFrame:
+    """The packing stage with its token ids kept, and with all that it makes written below ``out``."""
+    cleaned = store(docs, f"{out}/documents")
+    pieces = packing.cut_into_pieces(cleaned, queries.PACKING_TOKENIZER, queries.SEQUENCE_TOKENS)
+    packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), queries.SEQUENCE_TOKENS)
+    store(packing.assemble_sequences(packed), f"{out}/sequences")
+    return store(packed.drop("ids"), f"{out}/pieces")
+
+
+def run(
+    spark: SparkSession, sf_dir: str, out: str | None = None, language_model: language.LanguageModel | None = None
+) -> DataFrame:
+    """Apply the stages to the data folder's ``documents``, and return where each piece of them was packed.
+
+    Each stage's result is written as Parquet and read again, and lasts until the application ends. To keep the
+    training data, name a new folder ``out``. It gets the cleaned ``documents``, the ``sequences`` of token ids, and
+    the ``pieces`` that lead from one to the other. A crawl without labels needs a trained ``language_model``.
+    """
+    stages = dict(STAGES) | {"language_id": partial(keep_known_languages, model=language_model)}
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages.items():
+        if stage is pack_sequences and out is not None:
+            return _deliver(docs, out)
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs

@@ -99,5 +99,6 @@ def one_row_per_id(rows: DataFrame, id_column: str, *ranks: str) -> DataFrame:
     named = F.col(id_column).isNotNull()
     if rows.where(named).groupBy(id_column).count().where(F.col("count") > 1).isEmpty():
         return rows
-    best = F.max_by(F.struct(*[rows[f"`{name}`"] for name in rows.columns]), F.struct(*ranks)).alias("best")
-    return rows.where(named).groupBy(F.col(id_column).alias("id")).agg(best).select("best.*").union(rows.where(~named))
+    best = F.max_by("row", "rank").alias("best")
+    packed = rows.where(named).select(F.col(id_column), F.struct("*"), F.struct(*ranks)).toDF("id", "row", "rank")
+    return packed.groupBy("id").agg(best).select("best.*").union(rows.where(~named))

@@ -93,7 +93,7 @@ def parse_record(record: bytes) -> dict:
 
 
 def _locate(folder: str, bundle: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(f"{folder}/bundles/{bundle}", safe="/:@"))
+    return filesystem.open_in_task(f"{folder}/bundles/{bundle}")
 
 
 class _BundleWriter:

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quotelake.llm import queries
+from quotelake.llm.frames import one_row_per_id
+from quotelake.llm.language import train_language_model
 from quotelake.runtime import materialize
+from tests.llm.corpora import library_ids
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -28,6 +33,8 @@ QUERIES = [
     queries.token_counts,
     queries.document_scores,
     queries.archived_pages,
+    queries.top_collocations,
+    queries.document_shards,
     corpus_pipeline.run,
 ]
 
@@ -79,3 +86,35 @@ def test_each_stage_takes_its_own_and_keeps_all_columns(spark, tmp_path):
         assert row.text == (text_in("abcd", 4, 100) if row.doc_id == 5 else texts[row.doc_id])
         assert (row.n_chars, row.score, row.n_words) == (len(row.text), "mine", "mine")
     assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect()} == remaining
+
+
+def test_without_labels_or_a_model_only_documents_without_a_letter_go(spark, caplog):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None)], "doc_id long, text string, lang string")
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+    assert "no language is rejected" in caplog.text
+
+
+def test_repeated_ids_are_settled_whatever_the_other_columns_are_called(spark):
+    rows = spark.createDataFrame([(1, "a", 5), (1, "b", 6)], ["doc_id", "text", "odd`.name"])
+    assert [row.asDict() for row in one_row_per_id(rows, "doc_id", "text").collect()] == [rows.tail(1)[0].asDict()]
+
+
+def test_an_unlabelled_crawl_becomes_sequences_that_hold_the_cleaned_texts(spark, tmp_path):
+    examples = [(text_in(letters, seed, 60), letters) for letters in ("abcd", "wxyz") for seed in range(5)]
+    model = train_language_model(spark.createDataFrame(examples, "text string, lang string"), steps=60)
+    texts = [text_in("abcd", 10, 3000), text_in("abcd", 10, 3000), text_in("wxyz", 11, 40), None]
+    crawl = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    crawl.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], TABLES["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", model)
+
+    cleaned, sequences, pieces = (
+        pq.read_table(f"{tmp_path}/out/{name}").to_pylist() for name in ("documents", "sequences", "pieces")
+    )
+    ids = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4").tolist() for row in sequences}
+    assert sorted(row["doc_id"] for row in cleaned) == [0, 2] and max(map(len, ids.values())) == 4096
+    for document in cleaned:
+        own = sorted((piece for piece in pieces if piece["doc_id"] == document["doc_id"]), key=lambda p: p["piece"])
+        tokens = [token for p in own for token in ids[p["sequence_id"]][p["offset"] : p["offset"] + p["length"]]]
+        assert tokens == [*library_ids(queries.PACKING_TOKENIZER, [document["text"]])[0], 1]

@@ -111,7 +111,9 @@ class MarketRun:
 
     def status(self) -> DataFrame:
         """Each ticker's recorded status and reason."""
-        return self.lake.spark.read.schema(schemas.STATUS).parquet(f"{self._record}/status")
+        if not (name := filesystem.read_note(self.lake.spark, f"{self._record}/status")):
+            raise FileNotFoundError(f"Run {self.run_no} has recorded no status.")
+        return self.lake.spark.read.schema(schemas.STATUS).parquet(f"{self._record}/{name}")
 
     @property
     def _record(self) -> str:
@@ -147,8 +149,10 @@ class MarketRun:
             )
 
     def _record_status(self, status: DataFrame) -> None:
-        path = f"{self._record}/status"
-        status.write.mode("overwrite").parquet(path)
+        name = filesystem.own_name(self._record, "status")
+        path = f"{self._record}/{name}"
+        status.write.parquet(path)
+        filesystem.write_note(self.lake.spark, f"{self._record}/status", name)
         failures = dict(self.status().where(F.col("status") == "failed").groupBy("reason").count().collect())
         if failures:
             log.warning("Run %d goes on without these tickers: %s. They are listed in %s", self.run_no, failures, path)

@@ -78,4 +78,4 @@ def test_quotes_that_every_file_has_are_not_joined(spark, monkeypatch):
     found = closest_files(_quotes(spark, "file_path", landed), _quotes(spark, "file_name", known))
     continued = sorted((f"landed {n}", f"known {n}", 21) for n in range(200))
     assert rows_of(found) == [*continued, ("pegged", "known 0", 20)]
-    assert probes == [(day(30),)] * 200
+    assert probes == []

@@ -10,8 +10,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from quotelake.llm.words import ranges
-
 DISCOUNT = 0.75
 # A state as it is stored. ``taken`` adds up the ``mass`` of all its arcs, and ``below`` that of the same words' arcs
 # from its failure state. They settle the failure weight, so an automaton needs only the arcs that it will take.
@@ -27,27 +25,35 @@ def mass(counts: np.ndarray, length: int) -> np.ndarray:
 class BackoffAutomaton:
     """Starts as the unigram model of ``words``, whose places are their symbols. Symbol ``s`` leads to state ``s + 1``.
 
-    The symbol ``begin`` only sets the state, and weighs nothing.
+    The symbol ``begin`` only sets the state, and weighs nothing. There is room for ``more`` states of longer n-grams.
     """
 
-    def __init__(self, words: np.ndarray, begin: int, denominator: int):
-        self.begin, self.width, self.order, self.longest_from = begin, len(words), 0, 0
-        self.arcs, self.counts, self.failures = np.array([-1]), np.array([denominator]), np.array([0])
-        self.weights, self.failure_weights = np.zeros(1), np.zeros(1)
-        empty_history = np.zeros(len(words), np.int64)
+    def __init__(self, words: np.ndarray, begin: int, denominator: int, more: int):
+        self.begin, self.width, self.order, self.longest_from, self.size = begin, len(words), 0, 0, 1
+        room = 1 + len(words) + more
+        self.arcs, self.counts = np.zeros((2, room), np.int64)
+        self.weights, self.failure_weights = np.zeros((2, room))
+        self.failures, self.has_arcs = np.zeros(room, np.int32), np.zeros(room, bool)
+        # A bit per arc of a state, chosen by the arc's symbol, shows most missing arcs without a search.
+        self._arc_bits = np.zeros(room, np.int16)
+        self.counts[0], empty_history = denominator, np.zeros(len(words), np.int32)
         self.extend(words, empty_history, np.arange(len(words)), empty_history)
         self.weights[begin + 1] = 0
 
     def extend(self, states: np.ndarray, sources: np.ndarray, symbols: np.ndarray, failures: np.ndarray) -> np.ndarray:
         """Add the ``STATE``s of the next order, with their arcs and their failure arcs. Returns their numbers."""
-        self.order, self.longest_from = self.order + 1, len(self.arcs)
-        left_over = 1 - states["taken"] / np.maximum(states["count"], 1)
-        failure_weights = np.log10(left_over / (1 - states["below"] / self.counts[failures]))
-        self.weights = np.append(self.weights, np.log10(mass(states["count"], self.order) / self.counts[sources]))
-        self.failure_weights = np.append(self.failure_weights, failure_weights)
-        self.arcs = np.append(self.arcs, sources * self.width + symbols)
-        self.counts, self.failures = np.append(self.counts, states["count"]), np.append(self.failures, failures)
-        return np.arange(self.longest_from, len(self.arcs))
+        self.order, self.longest_from, self.size = self.order + 1, self.size, self.size + len(states)
+        new = slice(self.longest_from, self.size)
+        self.counts[new], self.failures[new], self.has_arcs[new] = states["count"], failures, states["taken"] > 0
+        self.weights[new] = np.log10(mass(self.counts[new], self.order) / self.counts.take(sources))
+        going_on = np.flatnonzero(self.has_arcs[new])
+        some, shorter = states.take(going_on), self.counts.take(failures[going_on])
+        left_over = (1 - some["taken"] / some["count"]) / (1 - some["below"] / shorter)
+        self.failure_weights[new][going_on] = np.log10(left_over)
+        if self.order > 1:
+            self.arcs[new] = self._arc_keys(sources, symbols)
+            np.bitwise_or.at(self._arc_bits, sources, (1 << (symbols & 15)).astype(np.int16))
+        return np.arange(self.longest_from, self.size)
 
     def traverse(self, symbols: np.ndarray) -> np.ndarray:
         """The weight of each symbol of running text, in one pass from left to right.
@@ -55,24 +61,29 @@ class BackoffAutomaton:
         Stretches of the text advance side by side. A state depends on no more than ``order - 1`` symbols, so a
         stretch that starts that much earlier is in the very state that a single reader would be in.
         """
-        lead, lanes, arcs = self.order - 1, -(-len(symbols) // _LANE), pd.Index(self.arcs)
-        padded = np.concatenate([np.full(lead, self.begin), symbols, np.full(_LANE, self.begin)])
-        tape = padded[ranges(np.arange(lanes) * _LANE, np.full(lanes, lead + _LANE))].reshape(lanes, -1).T.copy()
-        states, weights = np.zeros(lanes, np.int64), np.empty(tape.shape)
-        for place, column in enumerate(tape):
-            states, weights[place] = self._step(arcs, states, column)
+        lead, lanes, arcs = self.order - 1, -(-len(symbols) // _LANE), pd.Index(self.arcs[self.width + 1 : self.size])
+        padded = np.pad(symbols, (lead, _LANE), constant_values=self.begin)
+        states, weights = np.zeros(lanes, np.int32), np.empty((lead + _LANE, lanes))
+        for place in range(lead + _LANE):
+            states, weights[place] = self._step(arcs, states, padded[place::_LANE][:lanes].copy())
         return weights[lead:].T.ravel()[: len(symbols)]
 
+    def _arc_keys(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        return states.astype(np.int64) * self.width + symbols
+
     def _step(self, arcs: pd.Index, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one symbol in each state, taking failure arcs until one has it: the new states, and the weights."""
-        states, arrivals, weights = states.copy(), symbols + 1, np.zeros(len(states))
-        searching = np.flatnonzero((states > 0) & (symbols != self.begin))
-        while len(searching):
-            found = arcs.get_indexer(states[searching] * self.width + symbols[searching])
-            arrivals[searching[found >= 0]] = found[found >= 0]
-            searching = searching[found < 0]
-            weights[searching] += self.failure_weights[states[searching]]
-            states[searching] = self.failures[states[searching]]
-            searching = searching[states[searching] > 0]
+        arrivals, weights = symbols + 1, np.zeros(len(states))
+        lanes = np.flatnonzero((states > 0) & (symbols != self.begin))
+        states, symbols = states[lanes], symbols[lanes]
+        while len(lanes):
+            hopeful = np.flatnonzero(self._arc_bits.take(states) >> (symbols & 15) & 1)
+            found = arcs.get_indexer(self._arc_keys(states[hopeful], symbols[hopeful]))
+            arrived = hopeful[found >= 0]
+            arrivals[lanes[arrived]], states[arrived] = found[found >= 0] + self.width + 1, 0
+            weights[lanes] += self.failure_weights.take(states)
+            states = self.failures.take(states)
+            searching = np.flatnonzero(states)
+            lanes, states, symbols = lanes[searching], states[searching], symbols[searching]
         dead_end = arrivals >= self.longest_from
-        return np.where(dead_end, self.failures[arrivals], arrivals), weights + self.weights[arrivals]
+        return np.where(dead_end, self.failures.take(arrivals), arrivals), weights + self.weights.take(arrivals)

@@ -87,13 +87,14 @@ def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _grams(block: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For lengths 1, 2, ...: the key, prefix and suffix of what starts at each place, and whether it is in one text."""
-    tokens = unpack(block["words"], np.uint64)[unpack(block["symbols"], np.int32)]
-    prefixes, suffixes, inside = np.zeros_like(tokens), tokens, np.ones(len(tokens), bool)
+    words, symbols = unpack(block["words"], np.uint64), unpack(block["symbols"], np.int32)
+    keys, goes_on = pair_hashes(np.zeros_like(words), words).take(symbols), symbols != symbols[0]
+    inside = np.ones(len(symbols), bool)
+    yield keys, np.broadcast_to(np.uint64(0), len(symbols)), words.take(symbols), inside
     while True:
-        keys = pair_hashes(prefixes, suffixes)
+        prefixes, suffixes, goes_on = keys[:-1], keys[1:], goes_on[1:]
+        keys, inside = pair_hashes(prefixes, suffixes), inside[:-1] & goes_on
         yield keys, prefixes, suffixes, inside
-        prefixes, suffixes, tokens = keys[:-1], keys[1:], tokens[1:]
-        inside = inside[:-1] & (tokens != _BEGIN)
 
 
 def _compressed(dealt: pa.RecordBatch) -> pa.RecordBatch:
@@ -234,19 +235,22 @@ def train_ngram_model(documents: DataFrame, order: int = 3, min_count: int = 2)
 def _automaton(block: pa.Table, states: np.ndarray, order: int, denominator: int) -> BackoffAutomaton:
     """All of the model that a block's texts can reach, from its ``states``. An unseen word has a count of 0."""
     hashes, symbols = unpack(block["words"], np.uint64), unpack(block["symbols"], np.int32)
-    index, or_unseen = pd.Index(states["key"].copy()), np.concatenate([states, np.zeros(1, STATE)])
-    words = or_unseen.take(index.get_indexer(pair_hashes(np.zeros_like(hashes), hashes)))
-    automaton, state_from = BackoffAutomaton(words, int(symbols[0]), denominator), symbols.astype(np.int64) + 1
+    index = pd.Index(states["key"].copy())
+    found = index.get_indexer(pair_hashes(np.zeros_like(hashes), hashes))
+    words = np.zeros(len(hashes), STATE)
+    words.put(np.flatnonzero(found >= 0), states.take(found[found >= 0]))
+    automaton, state_from = BackoffAutomaton(words, int(symbols[0]), denominator, len(states)), symbols + 1
     for keys, *_ in islice(_grams(block), 1, order):
-        starts = np.flatnonzero((state_from[:-1] > 0) & (state_from[1:] > 0))
+        goes_on = automaton.has_arcs.take(state_from[:-1]) & (state_from[:-1] > 0) & (state_from[1:] > 0)
+        starts = np.flatnonzero(goes_on)
         found = index.get_indexer(keys[starts])
-        met_at, numbers = np.full(len(states) + 1, -1), np.zeros(len(states) + 1, np.int64)
+        met_at, numbers = np.full(len(states) + 1, -1, np.int32), np.zeros(len(states) + 1, np.int32)
         met_at[found] = starts
         met = np.flatnonzero(met_at[:-1] >= 0)
         at = met_at[met]
         last_symbols = symbols[at + automaton.order]
         numbers[met] = automaton.extend(states.take(met), state_from[at], last_symbols, state_from[at + 1])
-        state_from = np.zeros(len(keys), np.int64)
+        state_from = np.zeros(len(keys), np.int32)
         state_from[starts] = numbers[found]
     return automaton
 

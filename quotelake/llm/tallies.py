@@ -50,14 +50,37 @@ def deal(records: np.ndarray, keys: np.ndarray, shards: int) -> pa.RecordBatch:
     return pa.record_batch({"shard": homes[firsts], "records": pack(records, np.append(firsts, len(keys)))})
 
 
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of hashes, and the hashes in that order.
+
+    Sorting values is several times faster than finding their order, so each carries its place in its low bits. The few
+    that differ only there are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = keys & ~low_bits
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order &= low_bits
+    order = order.view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return order[mended], ordered[mended]
+    return order, ordered
+
+
 def summed(records: np.ndarray, keys: np.ndarray, *amounts: str) -> tuple[np.ndarray, np.ndarray]:
     """One record per key with the totals of its ``amounts``, and those keys, ascending."""
-    order = np.argsort(keys)
-    firsts = run_starts(keys[order])
-    totals = records.take(order[firsts])
+    order, ordered = _sorted(keys)
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    totals, repeats = records.take(order[is_first]), np.flatnonzero(~is_first)
+    # Most keys come once, so only the repeats are added, each to the first record before it.
+    owners, repeated = repeats - np.arange(1, len(repeats) + 1), records.take(order[repeats])
+    starts = run_starts(owners)
     for amount in amounts:
-        totals[amount] = np.add.reduceat(records[amount][order], firsts)
-    return totals, keys[order[firsts]]
+        totals[amount][owners[starts]] += np.add.reduceat(repeated[amount], starts)
+    return totals, ordered[is_first]
 
 
 def tally(prefixes: np.ndarray, suffixes: np.ndarray, shards: int, counts: np.ndarray | int = 1) -> pa.RecordBatch:

@@ -6,7 +6,8 @@ blocks, and two within the Hamming radius must nearly agree in one of them (Noro
 Space with Multi-Index Hashing", 2012), so an equi-join finds them all. The exact weighted cosine then decides.
 
 A window is fingerprinted unless it provably can't pass: that is when it holds too little weight of any benchmark
-shingles at all. This screen never says which item a window resembles.
+shingles at all. This screen never says which item a window resembles. A few similar pairs lie beyond the radius by
+chance. They are reached through each item's rarest shingles, so the result is that of comparing every window.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.frames import attach, broadcast_if_small, content_key, spare_name, working_tables
@@ -23,28 +24,42 @@ from quotelake.runtime import materialize
 BITS, BLOCKS = 64, 5
 _BLOCK_WIDTH = -(-BITS // BLOCKS)
 _WEIGHT_MASK = 63
+# With 8 words of an item for each word of a shingle, one changed word spoils a seventh of the shingles at most.
+_ITEM_WORDS_PER_SHINGLE_WORD = 8
 
 
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _shingle_starts(words: Column, length: int) -> Column:
+def _shingle_starts(words: Column, length: int | Column) -> Column:
     return F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0)))
 
 
-def _shingle_hash(words: Column, start: Column, length: int) -> Column:
-    return F.xxhash64(*[F.get(words, start + step) for step in range(length)]).bitwiseAND(~_WEIGHT_MASK)
+def _shingle_hash(*words: Column) -> Column:
+    """The same hash whether the words come one by one or as an array."""
+    return F.xxhash64(*words).bitwiseAND(~_WEIGHT_MASK)
 
 
-def _terms(words: Column, length: int) -> Column:
+def _terms(words: Column, length: int | Column) -> Column:
     """The distinct shingles as numbers, with the hash in the high bits and the weight in the low ones."""
 
-    def term(start: Column) -> Column:
-        letters = F.length(F.array_join(F.slice(words, start + 1, length), ""))
-        return _shingle_hash(words, start, length).bitwiseOR(F.least(letters, F.lit(_WEIGHT_MASK)))
+    def term(shingle: Column) -> Column:
+        return _shingle_hash(shingle).bitwiseOR(F.least(F.length(F.array_join(shingle, "")), F.lit(_WEIGHT_MASK)))
 
-    return F.array_distinct(F.transform(_shingle_starts(words, length), term))
+    shingles = F.transform(_shingle_starts(words, length), lambda start: F.slice(words, start + 1, length))
+    return F.array_distinct(F.transform(shingles, term))
+
+
+def _with_terms(rows: DataFrame, length: int) -> DataFrame:
+    """Replace ``words`` by the ``terms`` to compare. Where those are shortened, ``anchors`` has the whole shingles.
+
+    The item's ``size`` decides, also for a window that the end of its text cuts short.
+    """
+    words = F.col("words")
+    bearable = F.greatest(((F.col("size") + length) / _ITEM_WORDS_PER_SHINGLE_WORD).cast("int"), F.lit(2))
+    terms, anchors = _terms(words, F.least(bearable, F.lit(length))), F.when(bearable < length, _terms(words, length))
+    return rows.withColumns({"terms": terms, "anchors": anchors}).drop("words")
 
 
 def _weight(term: Column) -> Column:
@@ -102,22 +117,29 @@ def _items(worded: DataFrame, length: int) -> DataFrame:
     """One row for each distinct wording, with its items' smallest id and their number."""
     items = worded.groupBy("words").agg(F.min("item_id").alias("item_id"), F.count("*").alias("copies"))
     size = F.size(_shingle_starts(F.col("words"), length))
-    terms = _terms(F.col("words"), length).alias("terms")
-    termed = items.select(F.xxhash64("words").alias("item"), "item_id", "copies", size.alias("size"), terms)
+    termed = _with_terms(items.withColumns({"item": F.xxhash64("words"), "size": size}), length)
     return _with_fingerprint(termed).withColumn("norm", _squared_norm("terms"))
 
 
+def _least_overlap(threshold: float) -> Column:
+    """A cosine of t needs an overlap of t squared times the item's squared norm."""
+    return F.col("norm") * threshold**2 - 1e-6
+
+
 def _windows_worth_a_look(texts: DataFrame, items: DataFrame, length: int, threshold: float) -> DataFrame:
-    """``(key, windows)``. A cosine of t needs an overlap of t squared times the item's squared norm."""
-    lightest = items.groupBy("size").agg((F.min("norm") * threshold**2 - 1e-6).alias("needed"))
-    shingles = items.select("size", F.explode("terms").alias("term")).distinct().join(lightest, "size")
+    """``(key, windows)``: those with the overlap that some item of their size needs, or with one of its anchors."""
+    needed = F.when(F.col("anchors").isNull(), _least_overlap(threshold)).otherwise(1)
+    lightest = items.groupBy("size").agg(F.min(needed).alias("needed"))
+    whole = items.select("size", F.explode(F.coalesce("anchors", "terms")).alias("term"))
+    shingles = whole.distinct().join(lightest, "size")
     term = F.col("term")
     weights = shingles.select(
         (term - _weight(term)).alias("shingle"), (_weight(term) ** 2).alias("mass"), "size", "needed"
     )
     worded = texts.select("key", _words("text").alias("words"))
     places = worded.select("key", "words", F.explode(_shingle_starts(F.col("words"), length)).alias("place"))
-    hashed = places.select("key", "place", _shingle_hash(F.col("words"), F.col("place"), length).alias("shingle"))
+    shingle = _shingle_hash(*[F.get("words", F.col("place") + step) for step in range(length)])
+    hashed = places.select("key", "place", shingle.alias("shingle"))
     hits = hashed.join(broadcast_if_small(materialize(weights, "shingles")), "shingle").drop("shingle").distinct()
     starts = F.sequence(F.greatest(F.col("place") - F.col("size") + 1, F.lit(0)), "place")
     windows = hits.withColumn("start", F.explode(starts)).groupBy("key", "size", "start", "needed").sum("mass")
@@ -125,6 +147,22 @@ def _windows_worth_a_look(texts: DataFrame, items: DataFrame, length: int, thres
     return heavy.groupBy("key").agg(F.collect_list(F.struct("size", "start")).alias("windows"))
 
 
+def _beyond_radius(windows: DataFrame, items: DataFrame, threshold: float, radius: int) -> DataFrame:
+    """The windows, each with every ``item`` that it may still resemble although their fingerprints are too far apart.
+
+    An item's commonest terms are left out of the join as long as they alone can't make the overlap.
+    """
+    terms = items.select("item", "size", "norm", F.col("fingerprint").alias("other"), F.explode("terms").alias("term"))
+    counted = terms.join(terms.groupBy("size", "term").count(), ["size", "term"])
+    so_far = F.sum(_weight(F.col("term")) ** 2).over(Window.partitionBy("item").orderBy(F.desc("count"), "term"))
+    rarest = counted.withColumn("mass", so_far).where(F.col("mass") >= _least_overlap(threshold))
+    index = broadcast_if_small(materialize(rarest.select("size", "term", "item", "other"), "rarest"))
+    window = ["key", "size", "start"]
+    shared = windows.select(*window, "fingerprint", F.explode("terms").alias("term")).join(index, ["size", "term"])
+    distant = shared.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) > radius)
+    return windows.join(distant.select(*window, "item").distinct(), window)
+
+
 def _leaks(texts: DataFrame, worded_items: DataFrame, length: int, threshold: float, radius: int) -> DataFrame:
     items = materialize(_items(worded_items, length), "items")
     looks = materialize(_windows_worth_a_look(texts, items, length, threshold), "windows")
@@ -133,12 +171,14 @@ def _leaks(texts: DataFrame, worded_items: DataFrame, length: int, threshold: fl
     windows = worded.select("key", "words", F.inline("windows"))
     passage = F.slice("words", F.col("start") + 1, F.col("size") + length - 1)
     passages = windows.withColumn("words", passage).hint("rebalance")
-    termed = passages.withColumn("terms", _terms(F.col("words"), length)).drop("words")
-    windows = materialize(_with_fingerprint(termed), "fingerprints")
-
-    candidates = fingerprints_within(windows, items.select("item", "size", "fingerprint"), radius)
-    wordings = items.select("item", "item_id", "copies", "norm", F.col("terms").alias("item_terms"))
-    compared = candidates.join(broadcast_if_small(wordings, items.agg(F.sum("size")).first()[0] or 0), "item")
+    windows = materialize(_with_fingerprint(_with_terms(passages, length)), "fingerprints")
+
+    near = fingerprints_within(windows, items.select("item", "size", "fingerprint"), radius)
+    candidates = near.unionByName(_beyond_radius(windows, items, threshold, radius))
+    wordings = items.drop("size", "fingerprint").withColumnsRenamed({"terms": "item_terms", "anchors": "item_anchors"})
+    values = items.agg(F.sum(2 * F.size("terms"))).first()[0] or 0
+    anchored = F.col("anchors").isNull() | F.arrays_overlap("anchors", "item_anchors")
+    compared = candidates.join(broadcast_if_small(wordings, values), "item").where(anchored)
     norms = F.sqrt(F.col("norm").cast("double") * _squared_norm("terms"))
     cosine = F.try_divide(_squared_norm(F.array_intersect("terms", "item_terms")), norms)
     verified = compared.withColumn("similarity", cosine).where(F.col("similarity") >= threshold)
@@ -153,10 +193,13 @@ def find_leaks(
 ) -> DataFrame:
     """``(key, item_id, copies, similarity, start)`` for each distinct text and each item wording that it holds.
 
-    ``key`` is the text's ``content_key`` and ``start`` the first word of its best window. An exact copy is always
-    found: an item of fewer words than a shingle is one shingle, and each such length takes a pass of its own. The
-    default radius lets about 97% of the single windows at a cosine of 0.8 through, and 99.9% at 0.9. One changed word
-    in the middle of an item spoils ``shingle_words`` shingles, which takes one of under about 29 words below 0.8.
+    ``key`` is the text's ``content_key`` and ``start`` the first word of its best window. A window has as many words
+    as the item, or fewer at the text's end. It leaks the item if they share a run of ``shingle_words`` words and their
+    cosine reaches ``threshold``. Every such leak is found; ``radius`` only says how many the fingerprints bring.
+
+    For the cosine, short items are cut into shorter shingles, so that one changed word doesn't hide them: 2 words for
+    items of up to 22, 3 up to 30 and 4 up to 38. An item of fewer words than ``shingle_words`` must occur verbatim, and
+    each such length takes a pass of its own.
     """
     texts = documents.select(content_key("text").alias("key"), "text")
     items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0)

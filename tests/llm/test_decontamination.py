@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -58,6 +59,38 @@ def test_planted_passages_are_flagged_and_odd_rows_are_not(spark):
         assert not row.contaminated or (0.85 < row.similarity < 1 if "changed" in row.text else row.similarity == 1)
 
 
+def _best_cosine(text: list[str], item: list[str]) -> float:
+    def shingles(words: list[str], length: int) -> set[tuple[str, ...]]:
+        return {tuple(words[start : start + length]) for start in range(max(len(words) - length, 0) + 1)}
+
+    def mass(terms: set[tuple[str, ...]]) -> int:
+        return sum(min(len("".join(term)), 63) ** 2 for term in terms)
+
+    run = min(len(item), 5)
+    length = min(max((len(item) + 1) // 8, 2), run)
+    anchors, own = shingles(item, run), shingles(item, length)
+    windows = [text[start : start + len(item)] for start in range(len(text))]
+    anchored = [shingles(window, length) for window in windows if shingles(window, run) & anchors]
+    return max((mass(own & terms) / math.sqrt(mass(own) * mass(terms)) for terms in anchored), default=0)
+
+
+@pytest.mark.parametrize("radius", [4, 19])
+def test_leaks_equal_a_comparison_of_all_windows_and_survive_a_changed_word(spark, radius):
+    chooser = random.Random(0)
+    items = [prose(size, size) for size in [5, 7, *range(15, 60)]]
+    items += [items[-1][:50] + prose(1, 9), items[10][:20] + prose(2, 3)]
+    once_edited = [[*item[: len(item) // 2], "other", *item[len(item) // 2 + 1 :]] for item in items[2:]]
+    mangled = [[w if chooser.random() > 0.04 else "x" for w in item if chooser.random() > 0.02] for item in items * 3]
+    texts = [prose(-n - 100, n % 7) + quote + prose(n + 500, n % 5) for n, quote in enumerate(once_edited + mangled)]
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), "item_id long, text string")
+    rows = flag_contaminated(documents(spark, [" ".join(text) for text in texts]), benchmark, radius=radius).collect()
+    for row in rows:
+        cosines = [cosine for item in items if (cosine := _best_cosine(texts[row.doc_id], item)) >= 0.8]
+        assert (row.n_items, row.similarity) == (len(cosines), pytest.approx(max(cosines, default=None)))
+    assert all(row.contaminated for row in rows if row.doc_id < len(once_edited))
+    assert 0 < sum(not row.contaminated for row in rows) < len(mangled)
+
+
 def test_an_empty_benchmark_leaves_all_documents_clean(spark):
     flagged = flag_contaminated(documents(spark, ODD_TEXTS), spark.createDataFrame([], "item_id long, text string"))
     assert [row.contaminated for row in flagged.collect()] == [False] * len(ODD_TEXTS)

@@ -15,8 +15,7 @@ from quotelake.llm.recurrent import ByteNetwork, segments
 from quotelake.llm.words import slice_bounds, utf8
 
 UNDETERMINED = "und"
-EXCERPT_CHARACTERS = 512
-_LANES_AT_ONCE = 512
+_BYTES_AT_ONCE = 1 << 20
 _RESULT = "lang_pred string, score double, agreement double"
 
 
@@ -32,9 +31,7 @@ class LanguageModel:
         data, bounds = utf8(texts)
         lanes, owners = segments(data, bounds)
         means, shares = np.zeros((2, len(texts), len(self.languages)))
-        for first in range(0, len(lanes), _LANES_AT_ONCE):
-            part = slice(first, first + _LANES_AT_ONCE)
-            probabilities = self.network.label(lanes[part])
+        for part, probabilities in self.network.label(lanes, owners):
             best = probabilities.max(axis=1, keepdims=True)
             np.add.at(means, owners[part], probabilities.sum(axis=0).T)
             np.add.at(shares, owners[part], ((probabilities == best) & (best > 0)).sum(axis=0).T)
@@ -47,22 +44,27 @@ def _has_letter() -> Column:
 
 
 def train_language_model(
-    examples: DataFrame, per_language: int = 1000, hidden: int = 8, steps: int = 400, seed: int = 0
+    examples: DataFrame,
+    per_language: int = 1000,
+    hidden: int = 8,
+    steps: int = 400,
+    seed: int = 0,
+    excerpt_characters: int = 512,
 ) -> LanguageModel:
     """Learn from the rows of ``examples`` that have a ``lang`` and a ``text`` with a letter.
 
     The sample is bounded: at most ``per_language`` distinct texts of each language, picked by their hash, give one
-    excerpt of ``EXCERPT_CHARACTERS`` each, from a place that the hash picks too.
+    excerpt of ``excerpt_characters`` each, from a place that the hash picks too.
     """
     labelled = examples.where(F.col("lang").isNotNull() & _has_letter())
     drawn = labelled.select(F.col("lang").cast("string"), "text", F.xxhash64("text", F.lit(seed)).alias("draw"))
-    start = F.pmod("draw", F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0)) + 1) + 1
+    start = F.pmod("draw", F.greatest(F.length("text") - excerpt_characters, F.lit(0)) + 1) + 1
     texts_of = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")).toArrow().to_pylist()
     if not texts_of:
         return LanguageModel()
     chances = F.create_map(*[F.lit(v) for row in texts_of for v in (row["lang"], 2.0 * per_language / row["texts"])])
     thinned = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= chances[F.col("lang")])
-    excerpts = thinned.select("lang", "draw", F.substring("text", start.cast("int"), EXCERPT_CHARACTERS).alias("text"))
+    excerpts = thinned.select("lang", "draw", F.substring("text", start.cast("int"), excerpt_characters).alias("text"))
     ranked = excerpts.distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     sample = ranked.where(F.col("rank") <= per_language).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
@@ -80,14 +82,14 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Those replace columns of the same names. Only ``text`` is read, all of it, and each row is judged on its own. A
     text that is null or has no letter is ``und`` with a score of 0, as is every text if nothing was learned. A tie
-    goes to the language that sorts first.
+    goes to the language that sorts first. An empty table stays empty.
     """
     limit_arrow_batches(documents.sparkSession)
 
     @F.arrow_udf(f"struct<{_RESULT}>")
     def predict(texts: pa.Array) -> pa.Array:
         choices, (scores, agreements) = np.full(len(texts), len(model.languages)), np.zeros((2, len(texts)))
-        for first, end in slice_bounds(texts) if model.languages else []:
+        for first, end in slice_bounds(texts, _BYTES_AT_ONCE) if model.languages else []:
             means, shares = model.pool(texts[first:end])
             best = means.argmax(axis=1)
             choices[first:end] = np.where(means.any(axis=1), best, len(model.languages))

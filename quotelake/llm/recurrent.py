@@ -2,16 +2,27 @@
 
 Many segments of text run side by side as lanes. Arrays are indexed by time, direction, gate, lane and unit, in
 that order, as far as they have those axes. The gates are update, reset and candidate.
+
+A text is read as one sequence in each direction, however long it is: each lane starts from the state in which its
+neighbour ended. Training truncates the gradients at a lane's ends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from quotelake.llm.words import ranges
 
 SEGMENT = 64
 PAD = 256
+_LANES_AT_ONCE = 512
+_TRAINING_LANES = 64
+# States that differ by less than this in every unit count as the same.
+STATE_TOLERANCE = 1e-5
+# This input shuts the update gate whatever the state is, so padding changes nothing and gets no gradient.
+_SHUT = -1e4
 
 
 def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -23,6 +34,11 @@ def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return symbols.reshape(-1, SEGMENT), np.repeat(np.arange(len(sizes)), lanes)
 
 
+def _both_ways(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
+    """The rows of the input weights that two sets of lanes use, the second being read from its ends."""
+    return np.stack([forward.T, backward.T[::-1]], axis=1)[:, :, None] + np.arange(6).reshape(2, 3, 1) * (PAD + 1)
+
+
 class ByteNetwork:
     """Gives each byte a probability for each class, from the bytes on both sides of it."""
 
@@ -33,17 +49,18 @@ class ByteNetwork:
             "output": random.normal(0, hidden**-0.5, (2, classes, hidden)).astype(dtype),
             "bias": np.zeros((classes, 1), dtype),
         }
+        self.weights["input"][:, 0, PAD] = _SHUT
 
-    def _run(self, lanes: np.ndarray, tape: list | None = None) -> np.ndarray:
-        """The states after each step. The second direction reads the lanes from their ends."""
-        table, recurrent = self.weights["input"], self.weights["recurrent"]
-        hidden = table.shape[-1]
-        first_rows = np.arange(6).reshape(2, 3, 1) * (PAD + 1)
-        symbols = np.stack([lanes.T, lanes.T[::-1]], axis=1)[:, :, None]
-        states = np.empty((len(symbols), 2, len(lanes), hidden), table.dtype)
-        state = np.zeros_like(states[0])
-        for step, symbol in enumerate(symbols):
-            gates = table.reshape(-1, hidden).take(symbol + first_rows, axis=0)
+    def _blank_states(self, lanes: int) -> np.ndarray:
+        table = self.weights["input"]
+        return np.zeros((2, lanes, table.shape[-1]), table.dtype)
+
+    def _run(self, inputs: np.ndarray, state: np.ndarray, tape: list | None = None) -> np.ndarray:
+        """The states after each step through ``inputs``, as ``_both_ways`` gives them."""
+        table, recurrent = self.weights["input"].reshape(-1, state.shape[-1]), self.weights["recurrent"]
+        states = np.empty((len(inputs), *state.shape), table.dtype)
+        for step, rows in enumerate(inputs):
+            gates = table.take(rows, axis=0)
             echo = state[:, None] @ recurrent
             switches, candidate = gates[:, :2], gates[:, 2]
             switches += echo[:, :2]
@@ -59,6 +76,33 @@ class ByteNetwork:
             state = np.add(state, change, out=states[step])
         return states
 
+    def _entry_states(self, lanes: np.ndarray, owners: np.ndarray, kept: np.ndarray) -> np.ndarray:
+        """The state in which each direction reaches each lane, having read all of its text up to there.
+
+        Stretches of lanes are read side by side from a blank state. Then every lane whose neighbour ended in another
+        state than it began with is read again, until none is left. That is soon, as the network forgets. If it
+        doesn't, the stretches double until one covers everything. ``kept`` gets all states of the first lanes.
+        """
+        count = len(lanes)
+        continues = np.stack([np.append(np.diff(order) == 0, False) for order in (owners, owners[::-1])])[..., None]
+        entries, stale = self._blank_states(count + 1), np.arange(count + 1) < count
+        stretch = -(-count // _LANES_AT_ONCE)
+        while stale.any():
+            for place in range(min(stretch, count)):
+                due = np.flatnonzero(stale[place::stretch]) * stretch + place
+                if len(due):
+                    states = self._run(_both_ways(lanes[due], lanes[count - 1 - due]), entries[:, due])
+                    for direction, read in enumerate([due, count - 1 - due]):
+                        room = np.flatnonzero(read < kept.shape[2])
+                        kept[:, direction, read[room]] = states[:, direction].take(room, axis=1)
+                    ends = states[-1] * continues[:, due]
+                    moved = np.abs(ends - entries[:, due + 1]).max(axis=(0, 2)) > STATE_TOLERANCE
+                    stale[due] = False
+                    stale[due[moved] + 1] = True
+                    entries[:, due[moved] + 1] = ends[:, moved]
+            stretch *= 2
+        return np.stack([entries[0, :count], entries[1, :count][::-1]])
+
     def _probabilities(self, states: np.ndarray) -> np.ndarray:
         scores = self.weights["output"] @ states.swapaxes(2, 3)
         scores = scores[:, 0] + scores[::-1, 1] + self.weights["bias"]
@@ -67,14 +111,26 @@ class ByteNetwork:
         scores /= scores.sum(axis=1, keepdims=True)
         return scores
 
-    def label(self, lanes: np.ndarray) -> np.ndarray:
-        """Probabilities by position, class and lane; zero on padding."""
-        return self._probabilities(self._run(lanes)) * (lanes.T != PAD)[:, None]
-
-    def gradients(self, lanes: np.ndarray, classes: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-        """The mean cross-entropy over all bytes, and its gradient for each weight."""
-        tape: list = []
-        states = self._run(lanes, tape)
+    def label(self, lanes: np.ndarray, owners: np.ndarray, room: int = 20_480) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some lanes at a time, with their probabilities by position, class and lane; zero on padding.
+
+        The states of ``room`` lanes are held in memory, and those of any further ones are computed a second time.
+        """
+        blank = self._blank_states(min(len(lanes), room))
+        kept = np.empty((SEGMENT, *blank.shape), blank.dtype)
+        entries = self._entry_states(lanes, owners, kept)
+        for first in range(0, len(lanes), _LANES_AT_ONCE):
+            part = slice(first, min(first + _LANES_AT_ONCE, len(lanes)))
+            own = lanes[part]
+            states = kept[:, :, part] if part.stop <= room else self._run(_both_ways(own, own), entries[:, part])
+            yield part, self._probabilities(states) * (own.T != PAD)[:, None]
+
+    def gradients(
+        self, lanes: np.ndarray, classes: np.ndarray, entries: np.ndarray
+    ) -> tuple[float, dict[str, np.ndarray], np.ndarray]:
+        """The mean cross-entropy over all bytes, its gradient for each weight, and the lanes' last states."""
+        tape, rows = [], _both_ways(lanes, lanes)
+        states = self._run(rows, entries, tape)
         errors, own = self._probabilities(states), (slice(None), classes, np.arange(len(lanes)))
         shares = ((lanes.T != PAD) / (lanes != PAD).sum()).astype(states.dtype)
         loss = -float((np.log(errors[own] + 1e-12) * shares).sum())
@@ -100,24 +156,30 @@ class ByteNetwork:
             carried = at_state * (1 - update) + (at_echo @ backwards).sum(axis=1)
 
         table = self.weights["input"]
-        rows = np.stack([lanes.T, lanes.T[::-1]], axis=1)[:, :, None] + np.arange(6).reshape(2, 3, 1) * (PAD + 1)
         cells = rows[..., None] * table.shape[-1] + np.arange(table.shape[-1])
-        return loss, {
+        gradients = {
             "input": np.bincount(cells.ravel(), at_input.ravel(), table.size).reshape(table.shape),
             "recurrent": recurrent,
             "output": (by_direction @ states).sum(axis=0),
             "bias": errors.sum(axis=(0, 2))[:, None],
         }
+        return loss, gradients, states[-1]
 
     def fit(self, lanes: np.ndarray, classes: np.ndarray, steps: int, random: np.random.Generator) -> None:
-        """Train with Adam on batches in which all classes are equally likely, at a rate that falls to zero."""
+        """Train with Adam on batches in which all classes are equally likely, at a rate that falls to zero.
+
+        Half of the lanes go on from where an unrelated one ended, so the network learns to follow a change of class.
+        """
+        ends = self._blank_states(_TRAINING_LANES)
         chances = np.cumsum(1 / np.bincount(classes)[classes])
         means = {name: np.zeros_like(weight) for name, weight in self.weights.items()}
         squares = {name: np.zeros_like(weight) for name, weight in self.weights.items()}
         for step in range(1, steps + 1):
-            batch = np.searchsorted(chances, random.uniform(0, chances[-1], 64))
+            batch = np.searchsorted(chances, random.uniform(0, chances[-1], _TRAINING_LANES))
             rate = 0.04 * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for name, gradient in self.gradients(lanes[batch], classes[batch])[1].items():
+            entries = ends * (random.random((len(batch), 1)) < 0.5)
+            _, gradients, ends = self.gradients(lanes[batch], classes[batch], entries)
+            for name, gradient in gradients.items():
                 means[name] += 0.1 * (gradient - means[name])
                 squares[name] += 0.01 * (gradient**2 - squares[name])
                 self.weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)

@@ -11,23 +11,62 @@ from quotelake.llm import queries
 from quotelake.llm.language import LanguageModel, identify_languages, train_language_model
 from quotelake.llm.recurrent import ByteNetwork, segments
 from quotelake.llm.words import utf8
-from tests.llm.corpora import ODD_TEXTS, documents
+from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 
 def test_backpropagation_agrees_with_finite_differences():
     random = np.random.default_rng(0)
     network = ByteNetwork(3, 4, random, np.float64)
     lanes, owners = segments(*utf8(pa.array(["abc " * 20, "é", "zyx"])))
-    gradients = network.gradients(lanes, owners)[1]
+    entries = random.uniform(-1, 1, (2, len(lanes), 4))
+    gradients = network.gradients(lanes, owners, entries)[1]
     for name, weight in network.weights.items():
         direction, losses = random.normal(size=weight.shape), []
         for step in (1e-6, -1e-6):
             network.weights[name] = weight + step * direction
-            losses.append(network.gradients(lanes, owners)[0])
+            losses.append(network.gradients(lanes, owners, entries)[0])
         network.weights[name] = weight
         assert (losses[0] - losses[1]) / 2e-6 == pytest.approx((gradients[name] * direction).sum(), rel=1e-4)
 
 
+def _pooled_byte_by_byte(weights: dict[str, np.ndarray], text: bytes) -> np.ndarray:
+    scores = np.tile(weights["bias"].T, (len(text), 1))
+    for direction, places in enumerate([range(len(text)), reversed(range(len(text)))]):
+        state = np.zeros(weights["output"].shape[-1])
+        for place in places:
+            given, echo = weights["input"][direction, :, text[place]], state @ weights["recurrent"][direction]
+            update, reset = 1 / (1 + np.exp(-2 * (given[:2] + echo[:2])))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * echo[2])
+            scores[place] += weights["output"][direction] @ state
+    return (np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+@pytest.mark.parametrize("reluctance_to_forget", [0, 4])
+def test_pooled_probabilities_equal_one_pass_over_each_whole_text(reluctance_to_forget):
+    network = ByteNetwork(3, 4, np.random.default_rng(1), np.float64)
+    network.weights["input"][:, 0] -= reluctance_to_forget
+    texts = ["a", "b" * 64, "é" * 33, " ".join(prose(1, 7000)), "xy " * 100]
+    means, _ = LanguageModel(("a", "b", "c"), network).pool(pa.array([None, *texts, ""]))
+    expected = [_pooled_byte_by_byte(network.weights, text.encode()) for text in texts]
+    np.testing.assert_allclose(means, [np.zeros(3), *expected, np.zeros(3)], atol=1e-4)
+
+
+def test_states_that_find_no_room_are_computed_again():
+    network = ByteNetwork(3, 4, np.random.default_rng(2), np.float64)
+    lanes, owners = segments(*utf8(pa.array([" ".join(prose(n, 2500)) for n in range(5)])))
+    roomy, tight = (np.dstack([part for _, part in network.label(lanes, owners, room)]) for room in (len(lanes), 600))
+    np.testing.assert_allclose(tight, roomy)
+
+
+def test_a_tie_goes_to_the_first_language_and_an_empty_table_stays_empty(spark):
+    network = ByteNetwork(2, 4, np.random.default_rng(0))
+    network.weights["output"][:] = 0
+    model = LanguageModel(("de", "en"), network)
+    labelled = identify_languages(documents(spark, ["even"]), model).first()
+    assert (labelled.lang_pred, labelled.score) == ("de", 0.5)
+    assert identify_languages(documents(spark, []), model).count() == 0
+
+
 def test_held_out_documents_of_the_sample_get_their_language(spark, sample_root):
     data_dir = f"{sample_root}/sf0.01"
     truth = dict(queries.read_table(spark, data_dir, "documents").select("doc_id", "lang").collect())

@@ -80,10 +80,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir, "documents"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each page, the longest of ``URL_RULES`` that fits its URL, and whether it is allowed."""
-    rules = spark.range(1).select(F.inline(F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])))
-    judged = urls.judge_urls(read_table(spark, data_dir, "pages"), rules.toDF("host", "path", "verdict"))
+def url_verdicts(spark: SparkSession, data_dir: str, blocked_urls: DataFrame | None = None) -> DataFrame:
+    """For each page, the longest of ``URL_RULES`` that fits its URL, and its verdict or else that of the block list."""
+    listed = spark.range(1).select(F.inline(F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])))
+    judged = urls.judge_urls(read_table(spark, data_dir, "pages"), listed.toDF("host", "path", "verdict"), blocked_urls)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

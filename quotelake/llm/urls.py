@@ -115,7 +115,8 @@ def judge_urls(
 
     The four columns replace any of the same names. Every row is judged by its URL alone. One that is null or has
     no ``://`` has an empty host and path, and is allowed. A rule without a host or a known verdict is ignored, and
-    one without a path fits every path. ``max_blocks`` bounds the filter, by default to 8 MB.
+    one without a path fits every path. ``max_blocks`` bounds the filter, by default to 8 MB. URLs of any length
+    are read whole, and an empty table stays empty.
     """
     with working_tables(pages.sparkSession, "urls") as keep:
         entries = materialize(_entries(rules, blocked_urls), "entries")

@@ -115,7 +115,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93, tile_rows: int
 
     A vector that is null, empty, zero or has a null or non-finite component links with nothing, nor does one
     without a label. Rows that share an id are one row, the greatest by label and vector. A row without an id is
-    kept, with a null component. Other columns are ignored.
+    kept, with a null component. Other columns are ignored, and an empty table stays empty.
     """
     rows = one_row_per_id(
         vectors.select(F.col("vec_id").cast("long"), "label", "embedding"), "vec_id", "label", "embedding"

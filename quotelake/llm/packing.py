@@ -88,7 +88,9 @@ def pack_pieces(
 
     Those replace columns of the same names; all others are carried along. Every row is a piece of its own, so
     repeated rows are packed repeatedly. A length outside 1 to ``capacity`` raises a ValueError. An island has up
-    to ``births`` children in each of up to ``epochs``; sharding costs at most about one sequence per shard.
+    to ``births`` children in each of up to ``epochs``; sharding costs at most about one sequence per shard. Of equally
+    good places a piece takes the first, and of equally small packings the least by bin numbers is kept. An empty table
+    stays empty.
     """
     key = spare_name()
     with working_tables(pieces.sparkSession, "packing") as keep:

@@ -261,6 +261,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, group_size:
     Returns the documents with ``text`` shortened, and with ``n_words`` (before), ``n_removed`` and ``removed`` (the
     maximal spans, in words), which replace columns of those names. A null text stays null and has no words. Rows
     that share an id are one document with the greatest of their texts, and a row without an id is left as it is.
+    Texts of any length are searched whole, and an empty table stays empty.
     """
     documents = one_row_per_id(documents, "doc_id", "text")
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())

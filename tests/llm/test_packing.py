@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -39,6 +40,28 @@ def test_evolution_beats_best_fit_and_keeps_packings_valid():
     assert island.cost(population[0])[0] <= 42 < island.cost(island.founder(0))[0]
 
 
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    """The optimum: for each subset, the fewest bins and then the least load in the last one, over all orders."""
+
+    def adding(bins: int, load: int, length: int) -> tuple[int, int]:
+        return (bins, load + length) if load + length <= capacity else (bins + 1, length)
+
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        best.append(min(adding(*best[subset ^ 1 << n], length) for n, length in enumerate(lengths) if subset >> n & 1))
+    return best[-1][0]
+
+
+def test_evolution_reaches_the_optimum_where_best_fit_does_not():
+    random, hard = np.random.default_rng(0), 0
+    for _ in range(60):
+        island = Island(random.integers(20, 50, 12), 100, random)
+        optimum = fewest_bins(island.lengths.tolist(), 100)
+        hard += island.cost(island.founder(0))[0] > optimum
+        assert min(island.cost(island.evolve([], births=200)[0])[0] for _ in range(4)) == optimum
+    assert hard >= 5
+
+
 def test_islands_improve_on_best_fit_over_epochs_with_repeated_rows_and_clashing_columns(spark):
     lengths = triplets(80)
     pieces = spark.createDataFrame([(int(n),) for n in lengths], "length long").withColumn("offset", F.lit("clash"))
@@ -65,6 +88,17 @@ def test_documents_come_back_from_the_assembled_sequences(spark):
     assert sequences_of(pieces, 64) == len(sequences)
 
 
+def test_the_plan_has_the_checksum_of_each_piece(spark):
+    texts = [*ODD_TEXTS, " ".join(prose(0, 3000))]
+    expected = {
+        (doc_id, start): zlib.crc32(np.array([*ids, 1], "<u4")[start : start + 4096])
+        for doc_id, ids in enumerate(library_ids(queries.PACKING_TOKENIZER, texts))
+        for start in range(0, len(ids) + 1, 4096)
+    }
+    plan = queries.packing_plan(documents(spark, texts)).collect()
+    assert len(plan) > len(texts) and {(row.doc_id, row.start): row.ids_crc32 for row in plan} == expected
+
+
 def test_the_query_reaches_the_lower_bound_on_the_sample(spark, sample_root):
     pieces = queries.packed_sequences(spark, f"{sample_root}/sf0.01").collect()
     assert sequences_of(pieces, 4096) == -(-sum(row.length for row in pieces) // 4096)

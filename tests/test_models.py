@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import timedelta
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -295,6 +296,34 @@ def test_a_family_gives_all_of_its_pairs_beside_exact_copies(spark):
     assert rows_of(pairs, "ticker", "other_ticker", "copies", "other_copies") == expected
 
 
+def _unit_root_statistic(path: np.ndarray) -> float:
+    (slope, _), covariance = np.polyfit(path[:-1], np.diff(path), 1, cov=True)
+    return slope / math.sqrt(covariance[0, 0])
+
+
+def test_pairs_with_wide_spreads_are_those_of_a_test_of_all_pairs(spark):
+    rng = np.random.default_rng(11)
+    walks, spreads = np.cumsum(rng.normal(0, 0.02, (30, 700)), axis=1), rng.normal(0, 0.04, (30, 700))
+    for n in range(1, 700):
+        spreads[:, n] += 0.85 * spreads[:, n - 1]
+    levels = {f"A{n:02}": walk for n, walk in enumerate(walks)}
+    levels |= {f"B{n:02}": tied[: 700 - 3 * n] for n, tied in enumerate(walks + spreads)}
+    expected = {}
+    for (ticker, own), (other_ticker, other) in combinations(levels.items(), 2):
+        own, other = own[: len(other)], other[: len(own)]
+        statistic = _unit_root_statistic(own - np.polyfit(other[:-1], own[:-1], 1)[0] * other)
+        if statistic < -4.6 and min(map(_unit_root_statistic, (own, other))) > -2.86:
+            expected[ticker, other_ticker] = statistic
+    closes = prices_of(spark, **{ticker: np.exp(level).tolist() for ticker, level in levels.items()})
+
+    every = cointegration.cointegrated_pairs(closes, search=NeighbourSearch(tile_size=25), exhaustive=True).collect()
+    assert {(row.ticker, row.other_ticker): row.test_statistic for row in every} == pytest.approx(expected, abs=1e-3)
+    searched = cointegration.cointegrated_pairs(closes).collect()
+    found = {(row.ticker, row.other_ticker): row.moves_alike for row in searched}
+    assert found.keys() <= expected.keys() and len(found) >= 0.9 * len(expected) > 5
+    assert not all(found.values())
+
+
 def test_sunday_readings_count_for_a_ticker_that_is_quoted_on_weekdays_only(spark):
     closes = frame(spark, schemas.SILVER_PRICES, [("A", day(n), 1.0 + n % 2 / 100) for n in range(21) if n % 7 < 5])
     readings = frame(spark, schemas.SILVER_TRENDS, [("A", day(n), n) for n in (-1, 6, 13, 20, 27)])

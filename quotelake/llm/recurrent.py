@@ -39,6 +39,11 @@ def _both_ways(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
     return np.stack([forward.T, backward.T[::-1]], axis=1)[:, :, None] + np.arange(6).reshape(2, 3, 1) * (PAD + 1)
 
 
+def _as_records(states: np.ndarray) -> np.ndarray:
+    """A view with one element for each state, which is copied much faster than its units one by one."""
+    return states.view(f"V{states.itemsize * states.shape[-1]}")[..., 0]
+
+
 class ByteNetwork:
     """Gives each byte a probability for each class, from the bytes on both sides of it."""
 
@@ -93,8 +98,8 @@ class ByteNetwork:
                 if len(due):
                     states = self._run(_both_ways(lanes[due], lanes[count - 1 - due]), entries[:, due])
                     for direction, read in enumerate([due, count - 1 - due]):
-                        room = np.flatnonzero(read < kept.shape[2])
-                        kept[:, direction, read[room]] = states[:, direction].take(room, axis=1)
+                        room = read < kept.shape[1]
+                        _as_records(kept)[direction, read[room]] = _as_records(states)[:, direction].T[room]
                     ends = states[-1] * continues[:, due]
                     moved = np.abs(ends - entries[:, due + 1]).max(axis=(0, 2)) > STATE_TOLERANCE
                     stale[due] = False
@@ -117,12 +122,12 @@ class ByteNetwork:
         The states of ``room`` lanes are held in memory, and those of any further ones are computed a second time.
         """
         blank = self._blank_states(min(len(lanes), room))
-        kept = np.empty((SEGMENT, *blank.shape), blank.dtype)
+        kept = np.empty((*blank.shape[:2], SEGMENT, blank.shape[2]), blank.dtype)
         entries = self._entry_states(lanes, owners, kept)
         for first in range(0, len(lanes), _LANES_AT_ONCE):
             part = slice(first, min(first + _LANES_AT_ONCE, len(lanes)))
-            own = lanes[part]
-            states = kept[:, :, part] if part.stop <= room else self._run(_both_ways(own, own), entries[:, part])
+            own, held = lanes[part], kept[:, part].transpose(2, 0, 1, 3)
+            states = held if part.stop <= room else self._run(_both_ways(own, own), entries[:, part])
             yield part, self._probabilities(states) * (own.T != PAD)[:, None]
 
     def gradients(

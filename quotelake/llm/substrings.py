@@ -5,16 +5,18 @@ The partitioning follows Mansour et al., "ERA: Efficient Serial and Parallel Suf
 1. A screen spares the trees those suffixes that can't repeat. Equal windows have the same lowest-hashing anchor
    (a shorter run of words), so only passages around an anchor that occurs twice go on. No repeat is lost.
 2. The passages' suffixes are counted by prefix, and a prefix with too many is lengthened until every group fits.
-3. One task builds a group's subtree. Each internal node at the depth of a window is a repeat, and all of its leaves
-   but the earliest are marked. Overlapping marks then merge into maximal repeated spans.
+   Rare prefixes share a group.
+3. One task builds a group's subtree, and reads the maximal repeats off its internal nodes at the depth of a window.
+   Below such a node, every leaf but the earliest lies in a repeat. The repeat begins there if the leaf makes the node
+   left-diverse, and ends there if it makes the node branch. Only those two ends are reported, however far apart.
 
-A suffix is cut at the window's length, since no deeper node changes what is removed. It is spelled with one hashed
-symbol per word and sealed with a 64-bit hash of the window, so it travels in 40 bytes instead of hundreds.
+So a suffix is cut one word after the window. It is spelled with one hashed symbol per word, sealed with a 64-bit hash
+of the window and given the hashes of the words on either side, and travels in 56 bytes instead of hundreds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ from quotelake.llm.words import (
     bounds_of,
     covered,
     list_array,
+    pair_hashes,
     ranges,
     run_starts,
     sequence_hashes,
@@ -38,125 +41,182 @@ from quotelake.llm.words import (
 )
 from quotelake.runtime import materialize
 
-_SEAL_BYTES, _PLACE_BYTES = 8, 12
+MAX_LISTED_PREFIXES = 100_000
+_HASH_BYTES, _PLACE_BYTES = 8, 12
 _SIGN = np.uint64(1 << 63)
-_BYTES_PER_ANCHOR = 40
+_PREFIX_BASE = 1_000_003
+_BYTES_PER_ANCHOR, _BYTES_PER_WORD = 40, 6
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start: long, length: long>>"
 
+# What a slice of texts gives: the marks that it settled itself, the leaves that go on, and the group of each.
+type Dealt = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-def _leaves(labels: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Rows of bytes that sort by label, then by document, then by start."""
+
+def _packed(doc_ids: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Rows of bytes that sort by document, then by a mark that isn't negative."""
     documents = (doc_ids.astype(np.int64).view(np.uint64) ^ _SIGN).astype(">u8").view(np.uint8).reshape(-1, 8)
-    return np.hstack([labels, documents, starts.astype(">u4").view(np.uint8).reshape(-1, 4)])
+    return np.hstack([documents, marks.astype(">i4").view(np.uint8).reshape(-1, 4)])
+
+
+def _unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    documents = places[:, :8].copy().view(">u8").ravel().astype(np.uint64) ^ _SIGN
+    return documents.view(np.int64), places[:, 8:].copy().view(">i4").ravel().astype(np.int32)
+
+
+def _as_bytes(hashes: np.ndarray) -> np.ndarray:
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, _HASH_BYTES)
+
 
+def _hash_before(leaves: np.ndarray, end: int) -> np.ndarray:
+    return leaves[:, end - _HASH_BYTES : end].copy().view("<u8").ravel()
 
-def _places(leaves: np.ndarray) -> pa.Table:
-    documents = leaves[:, -_PLACE_BYTES:-4].copy().view(">u8").ravel().astype(np.uint64) ^ _SIGN
-    starts = leaves[:, -4:].copy().view(">u4").ravel().astype(np.int32)
-    return pa.table({"doc_id": documents.view(np.int64), "start": starts})
+
+def _ends_of_repeats(firsts: np.ndarray, lasts: np.ndarray, window: int) -> np.ndarray:
+    """Marks for the places of repeats' first and last windows: the first word, and the negated end."""
+    doc_ids, starts = _unpacked(lasts)
+    return np.vstack([firsts, _packed(doc_ids, -(starts + window))])
 
 
 class Subtree:
-    """The trie of some labels in its array form: the leaves in order, and the depth at which neighbours branch."""
-
-    def __init__(self, leaves: np.ndarray):
-        width = leaves.shape[1]
-        self.leaves = np.sort(leaves.view(f"S{width}"), axis=0).view(np.uint8)
-        self.height = width - _PLACE_BYTES
-        differs = self.leaves[1:, : self.height + 1] != self.leaves[:-1, : self.height + 1]
-        differs[:, -1] = True
+    """A suffix tree in its array form: the leaves in order, and the depth at which each leaves the one before it.
+
+    A leaf is a row of bytes that begins with a label of ``height`` symbols and the suffix's place.
+    """
+
+    def __init__(self, leaves: np.ndarray, height: int):
+        self.order = np.argsort(leaves.view(f"S{leaves.shape[1]}").ravel())
+        self.leaves, self.height = leaves.take(self.order, axis=0), height
+        self.places = self.leaves[:, height : height + _PLACE_BYTES]
+        differs = np.ones((len(leaves), height + 1), bool)
+        np.not_equal(self.leaves[1:, :height], self.leaves[:-1, :height], out=differs[1:, :height])
         self.branch_depths = differs.argmax(axis=1)
 
-    def deep_nodes(self) -> tuple[np.ndarray, np.ndarray]:
+    def nodes(self, depth: int) -> np.ndarray:
+        """For each leaf, the number of its highest ancestor that is ``depth`` deep or more."""
+        return np.cumsum(self.branch_depths < depth, dtype=np.uint64)
+
+    def deepest_nodes(self) -> tuple[np.ndarray, np.ndarray]:
         """Masks of the leaves below internal nodes of full depth: each node's earliest, and its later ones."""
-        later, followed = np.zeros((2, len(self.leaves)), bool)
-        later[1:] = followed[:-1] = self.branch_depths == self.height
-        return followed & ~later, later
-
-
-def _prefix_keys(leaves: np.ndarray, crowded: np.ndarray) -> np.ndarray:
-    """For each leaf, a number that stands for its shortest prefix outside ``crowded``."""
-    keys, unsettled = np.ones(len(leaves), np.int64), np.arange(len(leaves))
-    for depth in range(leaves.shape[1] - _PLACE_BYTES):
-        keys[unsettled] = keys[unsettled] * 257 + leaves[unsettled, depth]
-        unsettled = unsettled[np.isin(keys[unsettled], crowded)]
-        if not len(unsettled):
-            break
+        later = self.branch_depths == self.height
+        return np.roll(later, -1) & ~later, later
+
+    def maximal_repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the windows with which a repeat of earlier text begins, and of those with which one ends.
+
+        Each label must end with the word after its window, and each leaf with the word before; 0 stands for none.
+        """
+        nodes, by_place = self.nodes(self.height - _HASH_BYTES), np.lexsort(_unpacked(self.places)[::-1])
+        before, after = _hash_before(self.leaves, self.leaves.shape[1]), _hash_before(self.leaves, self.height)
+
+        def seen_earlier(keys: np.ndarray) -> np.ndarray:
+            seen = np.ones(len(keys), bool)
+            seen[by_place[np.unique(keys[by_place], return_index=True)[1]]] = False
+            return seen
+
+        repeated = seen_earlier(nodes)
+        reaches_left = seen_earlier(pair_hashes(nodes, before)) & (before != 0)
+        reaches_right = self.deepest_nodes()[1] & (after != 0)
+        return self.places[repeated & ~reaches_left], self.places[repeated & ~reaches_right]
+
+
+class Sieve:
+    """Finds the repeats within one task's slices, so that a very common label leaves the task about once.
+
+    It remembers the earliest leaf of each label that the last slice repeated, and nothing else.
+    """
+
+    def __init__(self, height: int):
+        self._height, self._known = height, np.zeros((0, height + _PLACE_BYTES), np.uint8)
+
+    def sift(self, leaves: np.ndarray) -> np.ndarray:
+        """Two masks of the next slice's leaves: the earliest so far of each repeated label, and the later ones."""
+        tree = Subtree(np.vstack([leaves, self._known]), self._height)
+        earliest, later = tree.deepest_nodes()
+        self._known, masks = tree.leaves[earliest], np.zeros((2, len(tree.leaves)), bool)
+        masks[:, tree.order] = earliest, later
+        return masks[:, : len(leaves)]
+
+
+def _prefix_keys(labels: np.ndarray, lengths: Sequence[int], crowded: np.ndarray) -> np.ndarray:
+    """For each label, a number that stands for its shortest prefix outside ``crowded``, of one of the ``lengths``."""
+    keys, unsettled = np.ones(len(labels), np.int64), np.arange(len(labels))
+    for depth in range(lengths[-1]):
+        if depth in lengths:
+            unsettled = unsettled[np.isin(keys[unsettled], crowded)]
+        keys[unsettled] = keys[unsettled] * _PREFIX_BASE + labels[unsettled, depth]
     return keys
 
 
-def _plan_prefixes(passages: DataFrame, window: int, group_size: int) -> np.ndarray:
-    """The prefixes that have too many suffixes. Of each length there is at most one per ``group_size`` suffixes."""
-    crowded = np.zeros(0, np.int64)
+def plan_prefixes(passages: DataFrame, window: int, group_size: int) -> tuple[list[int], np.ndarray]:
+    """The lengths that prefixes take, and the prefixes that have too many suffixes and go on to the next length.
+
+    Each length doubles the last. One with over ``MAX_LISTED_PREFIXES`` crowded prefixes is skipped by all suffixes.
+    """
+    height, lengths, crowded = window + _HASH_BYTES, [1], np.zeros(0, np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            leaves = _suffixes(batch, window)
-            distinct = np.unique(leaves[:, window : window + _SEAL_BYTES].copy().view(np.int64), return_index=True)[1]
-            keys, sizes = np.unique(_prefix_keys(leaves[distinct], crowded), return_counts=True)
+            leaves = _suffixes(batch, window)[0]
+            distinct = np.unique(_hash_before(leaves, height), return_index=True)[1]
+            keys, sizes = np.unique(_prefix_keys(leaves[distinct], lengths, crowded), return_counts=True)
             yield pa.record_batch({"prefix": keys, "size": sizes})
 
-    while True:
+    while lengths[-1] < height:
         sizes = passages.mapInArrow(count, "prefix long, size long").groupBy("prefix").agg(F.sum("size").alias("size"))
-        found = sizes.where(F.col("size") > group_size).toArrow()["prefix"].to_numpy()
-        if np.isin(found, crowded).all():
-            return crowded
-        crowded = np.union1d(crowded, found)
+        found = sizes.where(F.col("size") > group_size).limit(MAX_LISTED_PREFIXES + 1).toArrow()["prefix"].to_numpy()
+        if not len(found):
+            break
+        longer = min(2 * lengths[-1], height)
+        if len(found) > MAX_LISTED_PREFIXES:
+            lengths, crowded = [longer], crowded[:0]
+        else:
+            lengths, crowded = [*lengths, longer], np.union1d(crowded, found)
+    return lengths, crowded
 
 
-def _repeated_places(
-    texts: DataFrame,
-    leaves_of: Callable[[pa.RecordBatch], np.ndarray],
-    group_of: Callable[[np.ndarray], np.ndarray],
-    label_bytes: int,
-    earliest_too: bool,
-) -> DataFrame:
-    """``(doc_id, starts)`` of the leaves whose label occurs more than once.
+def _group_count(texts: DataFrame, group_bytes: int) -> int:
+    return max(256, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // group_bytes)
 
-    Each slice of input first builds a tree of its own and sends on one leaf per label, so a passage that a third of
-    all documents hold doesn't crowd its group. The leaves that it settles itself are dealt out evenly.
-    """
 
-    def marked(tree: Subtree) -> np.ndarray:
-        earliest, later = tree.deep_nodes()
-        return tree.leaves[later | earliest & earliest_too]
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            tree = Subtree(leaves_of(batch))
-            settled, open_leaves = marked(tree), tree.leaves[~tree.deep_nodes()[1]]
-            by_document = _places(settled)["doc_id"].to_numpy()
-            for is_settled, leaves, groups in (
-                (True, settled[:, -_PLACE_BYTES:], by_document),
-                (False, open_leaves, group_of(open_leaves)),
-            ):
-                order = np.argsort(groups, kind="stable")
-                firsts = run_starts(groups[order])
-                packed = binary_array(leaves[order].ravel(), np.append(firsts, len(order)) * leaves.shape[1])
+def _marks_from_trees(
+    texts: DataFrame,
+    deal: Callable[[Iterator[pa.RecordBatch]], Iterator[Dealt]],
+    marks_in: Callable[[np.ndarray], np.ndarray],
+    leaf_bytes: int,
+) -> DataFrame:
+    """``(doc_id, marks)``: those that ``deal`` settles in a task's slices, and the ``marks_in`` each group's leaves."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for marks, leaves, groups in deal(slices(batches)):
+            for is_settled, rows, keys in ((True, marks, _unpacked(marks)[0]), (False, leaves, groups)):
+                order = np.argsort(keys, kind="stable")
+                firsts = run_starts(keys[order])
+                packed = binary_array(rows[order].ravel(), np.append(firsts, len(order)) * rows.shape[1])
                 flags = np.full(len(firsts), is_settled)
-                yield pa.record_batch({"settled": flags, "group": groups[order][firsts], "leaves": packed})
+                yield pa.record_batch({"settled": flags, "group": keys[order][firsts], "rows": packed})
+
+    def stacked(parts: list[bytes], width: int) -> np.ndarray:
+        return np.frombuffer(b"".join(parts), np.uint8).reshape(-1, width)
 
-    def build(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def finish(parts: list[bytes]) -> list[pa.RecordBatch]:
-            leaves = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, label_bytes + _PLACE_BYTES)
-            return _places(marked(Subtree(leaves))).to_batches()
+    def as_batch(marks: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch(list(_unpacked(marks)), ["doc_id", "mark"])
 
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, current = [], None
-        for batch in groups:
-            settled = b"".join(batch["leaves"].filter(batch["settled"]).to_pylist())
-            yield from _places(np.frombuffer(settled, np.uint8).reshape(-1, _PLACE_BYTES)).to_batches()
+        for batch in batches:
+            yield as_batch(stacked(batch["rows"].filter(batch["settled"]).to_pylist(), _PLACE_BYTES))
             pending = batch.filter(pc.invert(batch["settled"]))
-            for group, part in zip(pending["group"].to_numpy().tolist(), pending["leaves"].to_pylist()):
+            for group, part in zip(pending["group"].to_numpy().tolist(), pending["rows"].to_pylist()):
                 if group != current and parts:
-                    yield from finish(parts)
+                    yield as_batch(marks_in(stacked(parts, leaf_bytes)))
                     parts = []
                 current = group
                 parts.append(part)
-        yield from finish(parts)
+        yield as_batch(marks_in(stacked(parts, leaf_bytes)))
 
-    dealt = texts.mapInArrow(deal, "settled boolean, group long, leaves binary")
-    places = dealt.repartition("group").sortWithinPartitions("group").mapInArrow(build, "doc_id long, start int")
-    return places.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    dealt = texts.mapInArrow(send, "settled boolean, group long, rows binary")
+    marks = dealt.repartition("group").sortWithinPartitions("group").mapInArrow(build, "doc_id long, mark int")
+    return marks.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
 
 
 def _sliding(reduce: np.ufunc, values: np.ndarray, length: int) -> np.ndarray:
@@ -176,65 +236,104 @@ def _anchors(batch: pa.RecordBatch, window: int, anchor: int) -> np.ndarray:
     lowest = _sliding(np.minimum, np.concatenate([hashes, margin]), choices) * words.fits(window)
     chosen = np.flatnonzero(_sliding(np.maximum, np.concatenate([margin, lowest]), choices) == hashes)
     owners = words.owners()[chosen]
-    labels = hashes[chosen].astype("<u8").view(np.uint8).reshape(-1, 8)
-    return _leaves(labels, batch["doc_id"].to_numpy()[owners], chosen - words.bounds[owners])
+    places = _packed(batch["doc_id"].to_numpy()[owners], chosen - words.bounds[owners])
+    return np.hstack([_as_bytes(hashes[chosen]), places])
 
 
-def _suffixes(batch: pa.RecordBatch, window: int) -> np.ndarray:
-    """A leaf for each window of the passages."""
+def _suffixes(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A leaf for each window of the passages, with the hashes of the word before and the word after, or 0 at an end."""
     words = split_words(batch["text"])
     hashes, chosen = words.hashes(), np.flatnonzero(words.fits(window))
     symbols = np.concatenate([hashes.astype(np.uint8), np.zeros(window, np.uint8)])
     spelled = np.lib.stride_tricks.sliding_window_view(symbols, window)[chosen]
-    seals = sequence_hashes(hashes, window)[chosen].view(np.uint8).reshape(-1, _SEAL_BYTES)
     owners = words.owners()[chosen]
-    starts = chosen - words.bounds[owners] + batch["start"].to_numpy()[owners]
-    return _leaves(np.hstack([spelled, seals]), batch["doc_id"].to_numpy()[owners], starts)
+    offsets = chosen - words.bounds[owners]
+    places = _packed(batch["doc_id"].to_numpy()[owners], offsets + batch["start"].to_numpy()[owners])
+    leaves = np.hstack([spelled, _as_bytes(sequence_hashes(hashes, window)[chosen]), places])
+    before, after = ((hashes | np.uint64(1)).take(chosen + step, mode="clip") for step in (-1, window))
+    return leaves, before * (offsets > 0), after * (offsets + window < words.counts[owners])
 
 
-def _spans(words: Words, marks: pa.Array, before: int, after: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first word and end of the maximal spans that reach from ``before`` a mark until ``after`` it."""
+def _marked_words(words: Words, marks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each mark, with the first word and the end of its text."""
     owners = pc.list_parent_indices(marks).to_numpy()
-    places = words.bounds[owners] + marks.flatten().to_numpy()
-    firsts = np.maximum(places - before, words.bounds[owners])
-    inside = covered(firsts, np.minimum(places + after, words.bounds[owners + 1]), len(words))
-    word_owners = words.owners()
-    edges = np.append(run_starts(inside, word_owners), len(words))
+    return marks.flatten().to_numpy(), words.bounds[owners], words.bounds[owners + 1]
+
+
+def _united(words: Words, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word and end of each stretch that some overlapping spans cover."""
+    inside, owners = covered(firsts, ends, len(words)), words.owners()
+    edges = np.append(run_starts(inside, owners), len(words))
     runs = inside[edges[:-1]]
-    return word_owners[edges[:-1][runs]], edges[:-1][runs], edges[1:][runs]
+    return owners[edges[:-1][runs]], edges[:-1][runs], edges[1:][runs]
 
 
 def _candidate_passages(texts: DataFrame, window: int, group_size: int) -> DataFrame:
     """``(doc_id, start, text)`` of passages that hold every window which occurs twice."""
-    anchor = max(1, window * 2 // 5)
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(256, total_bytes // (_BYTES_PER_ANCHOR * group_size))
+    anchor, groups = max(1, window * 2 // 5), _group_count(texts, _BYTES_PER_ANCHOR * group_size)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Dealt]:
+        sieve = Sieve(_HASH_BYTES)
+        for batch in batches:
+            leaves = _anchors(batch, window, anchor)
+            earliest, later = sieve.sift(leaves)
+            labels = _hash_before(leaves, _HASH_BYTES).view(np.int64)
+            yield leaves[earliest | later, _HASH_BYTES:], leaves[~later], (labels[~later] >> 1) % groups
 
-    def group_of(leaves: np.ndarray) -> np.ndarray:
-        return (leaves[:, :8].copy().view("<i8").ravel() >> 1) % groups
+    def repeated(leaves: np.ndarray) -> np.ndarray:
+        tree = Subtree(leaves, _HASH_BYTES)
+        return tree.places[np.logical_or(*tree.deepest_nodes())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch["text"])
-            owners, firsts, ends = _spans(words, batch["starts"], window - anchor, window)
+            marks, lows, highs = _marked_words(words, batch["marks"])
+            reach = np.maximum(lows + marks + anchor - window, lows), np.minimum(lows + marks + window, highs)
+            owners, firsts, ends = _united(words, *reach)
             sizes = words.ends[ends - 1] - words.starts[firsts]
             passages = binary_array(words.data[ranges(words.starts[firsts], sizes)], bounds_of(sizes))
             starts = firsts - words.bounds[owners]
             yield pa.record_batch({"doc_id": batch["doc_id"].take(owners), "start": starts, "text": passages})
 
-    marks = _repeated_places(texts, lambda batch: _anchors(batch, window, anchor), group_of, 8, earliest_too=True)
-    marks = materialize(marks, "anchors")
+    marks = materialize(_marks_from_trees(texts, deal, repeated, _HASH_BYTES + _PLACE_BYTES), "anchors")
     return texts.join(_sized(marks), "doc_id").mapInArrow(cut, "doc_id long, start long, text binary")
 
 
+def maximal_repeats(passages: DataFrame, window: int, group_size: int) -> DataFrame:
+    """``(doc_id, marks)`` for ``(doc_id, start, text)``: the first word of each repeat, and its end negated.
+
+    A repeat is a run of windows that all occur earlier. It may come in overlapping parts, where its source changes.
+    """
+    height, groups = window + _HASH_BYTES, _group_count(passages, _BYTES_PER_WORD * group_size)
+    lengths, crowded = plan_prefixes(passages, window, group_size)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Dealt]:
+        sieve = Sieve(height)
+        for batch in batches:
+            leaves, before, after = _suffixes(batch, window)
+            labels, places, settled = leaves[:, :height], leaves[:, height:], sieve.sift(leaves)[1]
+            # A window that is settled here and one that goes on are no neighbours, so each side reports its own ends.
+            has_next = (after != 0) & (settled == np.roll(settled, -1))
+            has_last = np.roll(has_next, 1)
+            marks = _ends_of_repeats(places[settled & ~has_last], places[settled & ~has_next], window)
+            sent = np.hstack([labels, _as_bytes(after * has_next), places, _as_bytes(before * has_last)])[~settled]
+            yield marks, sent, _prefix_keys(sent, lengths, crowded) % groups
+
+    def ends_in(leaves: np.ndarray) -> np.ndarray:
+        return _ends_of_repeats(*Subtree(leaves, height + _HASH_BYTES).maximal_repeats(), window)
+
+    return _marks_from_trees(passages, deal, ends_in, height + 2 * _HASH_BYTES + _PLACE_BYTES)
+
+
 def _sized(marks: DataFrame) -> DataFrame:
-    return broadcast_if_small(marks, marks.agg(F.sum(F.size("starts"))).first()[0] or 0)
+    return broadcast_if_small(marks, marks.agg(F.sum(F.size("marks"))).first()[0] or 0)
 
 
-def _cut_out(texts: pa.Array, marks: pa.Array, window: int) -> pa.Array:
-    """Remove the marked windows' words, each with the white space that follows it."""
+def _cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+    """Remove the words of the repeats, each with the white space that follows it."""
     words = split_words(texts)
-    owners, firsts, ends = _spans(words, marks, 0, window)
+    marks, lows, _ = _marked_words(words, repeats)
+    owners, firsts, ends = _united(words, (lows + marks)[marks >= 0], (lows - marks)[marks < 0])
     resumes = np.minimum(np.append(words.starts, len(words.data))[ends], words.text_bounds[owners + 1])
     cuts = np.column_stack([words.starts[firsts], resumes]).ravel()
     kept = np.repeat(np.arange(len(cuts) + 1) % 2 == 0, np.diff(cuts, prepend=0, append=len(words.data)))
@@ -267,20 +366,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, group_size:
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     with working_tables(documents.sparkSession, "repeats") as keep:
         passages = materialize(_candidate_passages(texts, window, group_size), "passages")
-        crowded = documents.sparkSession.sparkContext.broadcast(_plan_prefixes(passages, window, group_size))
-        repeats = _repeated_places(
-            passages,
-            lambda batch: _suffixes(batch, window),
-            lambda leaves: _prefix_keys(leaves, crowded.value),
-            window + _SEAL_BYTES,
-            earliest_too=False,
-        )
-        repeats = keep(repeats)
+        repeats = keep(maximal_repeats(passages, window, group_size))
 
     @F.arrow_udf(f"struct<{_RESULT}>")
     def cut_out(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_cut_out(texts[a:b], marks[a:b], window) for a, b in slice_bounds(texts)])
+        return pa.concat_arrays([_cut_out(texts[a:b], marks[a:b]) for a, b in slice_bounds(texts)])
 
     helper = spare_name()
-    marked = attach(documents, F.col("doc_id"), _sized(repeats).withColumnRenamed("starts", helper))
+    marked = attach(documents, F.col("doc_id"), _sized(repeats).withColumnRenamed("marks", helper))
     return with_fields(marked, cut_out.asNondeterministic()("text", helper), _RESULT).drop(helper)

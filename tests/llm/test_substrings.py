@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.llm.substrings import remove_repeated_passages
+from quotelake.llm import substrings
+from quotelake.llm.substrings import Sieve, maximal_repeats, plan_prefixes, remove_repeated_passages
+from quotelake.runtime import default_settings
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 
 
@@ -37,11 +40,67 @@ def test_the_same_words_go_as_by_brute_force(spark, window, group_size):
         assert row.n_removed or row.text == by_id[row.doc_id]
 
 
+def _passages(spark, texts: list[list[str]]):
+    """Each text in a task of its own, so that only the groups' trees can find what they share."""
+    rows = documents(spark, [" ".join(words) for words in texts]).withColumn("start", F.lit(0))
+    return rows.repartitionById(len(texts), F.col("doc_id").cast("int"))
+
+
+def test_the_trees_report_just_the_two_ends_of_each_maximal_repeat(spark):
+    source, window = prose(0, 400), 5
+    quoted = [(0, 400), (10, 15), (10, 14), (3, 300), (250, 400), (0, 7)]
+    texts = [source, *[[f"a{n}", *source[first:end], f"z{n}"] for n, (first, end) in enumerate(quoted)]]
+    texts += [source[100:140] + source[20:60], ["a3", *source[3:50]]]
+    expected = {}
+    for doc_id, words in enumerate(texts):
+        earlier, end = " | ".join(f" {' '.join(other)} " for other in texts[:doc_id]), 0
+        for first in range(len(words)):
+            reached = max(end, first)
+            while reached < len(words) and f" {' '.join(words[first : reached + 1])} " in earlier:
+                reached += 1
+            if reached > end and reached - first >= window:
+                expected.setdefault(doc_id, []).extend([first, -reached])
+            end = reached
+    found = maximal_repeats(_passages(spark, texts), window, group_size=200_000).collect()
+    assert {row.doc_id: sorted(row.marks) for row in found} == {key: sorted(ends) for key, ends in expected.items()}
+
+
+def test_a_label_of_every_slice_leaves_its_task_once():
+    sieve, sent = Sieve(height=1), []
+    for number in range(1, 50):
+        leaves = np.array([[label, *[0] * 11, number] for label in (0, 0, number)], np.uint8)
+        sent += leaves[~sieve.sift(leaves)[1], 0].tolist()
+    assert sent == list(range(50))
+
+
+def test_too_many_crowded_prefixes_are_all_lengthened_and_none_is_listed(spark, monkeypatch):
+    passages = _passages(spark, [prose(n, 3000, vocabulary=30) for n in range(2)])
+    lengths, crowded = plan_prefixes(passages, window=6, group_size=100)
+    assert lengths == [1, 2] and len(crowded) > 10
+    monkeypatch.setattr(substrings, "MAX_LISTED_PREFIXES", 10)
+    lengths, crowded = plan_prefixes(passages, window=6, group_size=100)
+    assert lengths == [2] and not len(crowded)
+
+
+def test_many_small_slices_and_unlisted_prefixes_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "MAX_LISTED_PREFIXES", 2)
+    by_id = {(n * 53) % 211: " ".join(prose(n, n % 60, vocabulary=3)) for n in range(150)}
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        cleaned = remove_repeated_passages(documents(spark, list(by_id.values()), list(by_id)), 8, 200).collect()
+    assert {row.doc_id: words_of(row.text) for row in cleaned} == kept_words(by_id, 8)
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "too short"]])
+def test_nothing_to_search_leaves_all_as_it_is(spark, texts):
+    cleaned = remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(row.text, row.n_removed) for row in cleaned] == [(text, 0) for text in texts]
+
+
 def test_odd_ids_and_clashing_columns(spark):
     rows = documents(spark, ["a b c", "x\ta b c\ny", "a", "a b c", "a b c", "a b c"], [1, 2, 2, None, 3, 3])
-    rows = rows.withColumns({"starts": F.lit("mine"), "n_words": F.lit("replaced"), "a.b": F.lit(1)})
+    rows = rows.withColumns({"marks": F.lit("mine"), "n_words": F.lit("replaced"), "a.b": F.lit(1)})
     cleaned = remove_repeated_passages(rows, window=3).orderBy("doc_id").collect()
-    assert [(row.doc_id, row.text, row.n_words, row.starts) for row in cleaned] == [
+    assert [(row.doc_id, row.text, row.n_words, row.marks) for row in cleaned] == [
         (None, "a b c", 3, "mine"),
         (1, "a b c", 3, "mine"),
         (2, "x\ty", 5, "mine"),

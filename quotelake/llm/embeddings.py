@@ -2,8 +2,12 @@
 
 A cosine of t is a distance of sqrt(2 - 2t). Each vector lives in the cell of its nearest pivot, and is a guest in
 each later cell that the triangle inequality can't rule out, so every close pair meets in exactly one cell. Cells
-join independently; one that is too large for a task is cut into tiles. A tile returns link counts and a spanning
-forest, never the pairs, and identical vectors are one point. The pivots only decide the cost, not the result.
+join independently. One that is too large for a task is cut into blocks by distance from its pivot, and two blocks make
+a tile unless the same inequality keeps them apart. A tile returns link counts and a spanning forest, never the pairs,
+and identical vectors are one point.
+
+The pivots only decide the cost, not the result. Many of them part clustered vectors, but merely copy evenly spread
+ones, so their number is the one that measures best on a sample.
 """
 
 from __future__ import annotations
@@ -13,11 +17,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.frames import one_row_per_id, working_tables
-from quotelake.llm.tiles import map_tiles, merge
+from quotelake.llm.frames import one_row_per_id, spread, working_tables
+from quotelake.llm.tiles import merge
 from quotelake.llm.words import bounds_of, list_array
 from quotelake.operators.components import connected_components
 from quotelake.operators.joins import lookup
@@ -26,6 +30,10 @@ from quotelake.runtime import materialize
 MIN_PIVOTS, MAX_PIVOTS, SAMPLE_PER_PIVOT = 4, 1024, 8
 _ROUNDING = 1e-6
 _STRIP = 256
+_CELLS_PER_BLOCK = 8
+_RINGS_PER_RADIUS, _THINNEST_RING = 4, 1 / 128
+CELL = ["label", "dimension", "cell"]
+TILE = [*CELL, "first", "second"]
 
 
 def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -43,20 +51,38 @@ def _by_dimension(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Tab
         yield dimension, rows.filter(pc.equal(rows["dimension"], dimension))
 
 
-def _choose_pivots(points: DataFrame, tile_rows: int) -> dict[int, np.ndarray]:
-    """For each dimension, vectors far apart, picked from at most ``MAX_PIVOTS * SAMPLE_PER_PIVOT`` points."""
-    largest = points.groupBy("label", "dimension").count().agg(F.max("count")).first()[0] or 0
-    wanted = min(max(largest // tile_rows, MIN_PIVOTS), MAX_PIVOTS)
-    sample = points.orderBy(F.xxhash64("point")).limit(wanted * SAMPLE_PER_PIVOT).select("dimension", "embedding")
-    pivots = {}
-    for dimension, rows in _by_dimension(sample.toArrow()):
-        vectors, chosen = _unit_vectors(rows["embedding"]), [0]
-        closeness = vectors @ vectors[0]
-        while len(chosen) < min(wanted, len(vectors)):
-            chosen.append(int(closeness.argmin()))
-            closeness = np.maximum(closeness, vectors @ vectors[chosen[-1]])
-        pivots[dimension] = vectors[chosen]
-    return pivots
+def _copies_in_tiles(sample: np.ndarray, pivots: np.ndarray, radius: float, blocks: float) -> float:
+    """To how many tiles a vector would go on average, if vectors like the ``sample`` filled so many ``blocks``."""
+    homes, members = np.zeros((2, len(pivots)))
+    for start in range(0, len(sample), MAX_PIVOTS):
+        goes = cells_of(sample[start : start + MAX_PIVOTS], pivots, radius)
+        homes += np.bincount(goes.argmax(axis=1), minlength=len(pivots))
+        members += goes.sum(axis=0)
+    homes, guests = homes / len(sample), (members - homes) / len(sample)
+    return (homes + guests) @ np.ceil(homes * blocks) + homes @ np.ceil(guests * blocks)
+
+
+def best_pivots(sample: np.ndarray, radius: float, blocks: float) -> np.ndarray:
+    """Vectors of a sample that lie far apart, as many as cause the fewest copies when ``blocks`` are joined."""
+    most = min(max(len(sample) // SAMPLE_PER_PIVOT, MIN_PIVOTS), len(sample))
+    chosen, closeness = [0], sample @ sample[0]
+    while len(chosen) < most:
+        chosen.append(int(closeness.argmin()))
+        closeness = np.maximum(closeness, sample @ sample[chosen[-1]])
+    counts = sorted({min(MIN_PIVOTS << doublings, most) for doublings in range(most.bit_length())})
+    choices = [sample[chosen[:count]] for count in counts]
+    return min(choices, key=lambda pivots: _copies_in_tiles(sample, pivots, radius, blocks))
+
+
+def _choose_pivots(points: DataFrame, radius: float, tile_rows: int) -> dict[int, np.ndarray]:
+    """The pivots of each dimension, picked from at most ``MAX_PIVOTS * SAMPLE_PER_PIVOT`` points."""
+    blocks = (points.groupBy("label", "dimension").count().agg(F.max("count")).first()[0] or 0) / tile_rows
+    most = min(max(int(blocks * _CELLS_PER_BLOCK), MIN_PIVOTS), MAX_PIVOTS)
+    sample = points.orderBy(F.xxhash64("point")).limit(most * SAMPLE_PER_PIVOT).select("dimension", "embedding")
+    return {
+        dimension: best_pivots(_unit_vectors(rows["embedding"]), radius, blocks)
+        for dimension, rows in _by_dimension(sample.toArrow())
+    }
 
 
 def cells_of(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> np.ndarray:
@@ -73,20 +99,58 @@ def cells_of(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> np.ndarr
     return by_triangle & by_plane & (np.arange(len(pivots)) >= homes[:, None])
 
 
-def _cell_members(points: DataFrame, radius: float, tile_rows: int) -> DataFrame:
-    pivots = points.sparkSession.sparkContext.broadcast(_choose_pivots(points, tile_rows))
+def cell_members(points: DataFrame, radius: float, tile_rows: int) -> DataFrame:
+    """The points once for each ``cell`` that they go to, with their ``ring`` around its pivot and if ``at_home``."""
+    chosen = points.sparkSession.sparkContext.broadcast(_choose_pivots(points, radius, tile_rows))
+    ring_width = max((radius + _ROUNDING) / _RINGS_PER_RADIUS, _THINNEST_RING)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dimension, rows in _by_dimension(batch):
-                vectors = _unit_vectors(rows["embedding"])
-                goes = cells_of(vectors, pivots.value.get(dimension, np.eye(1, dimension)), radius)
-                yield rows.append_column("cells", list_array(goes.nonzero()[1], bounds_of(goes.sum(axis=1))))
-
-    schema = points.withColumn("cells", F.lit(None).cast("array<long>")).schema
+                vectors, pivots = _unit_vectors(rows["embedding"]), chosen.value.get(dimension, np.eye(1, dimension))
+                goes = cells_of(vectors, pivots, radius)
+                rings = (_distances(vectors, pivots)[goes] // ring_width).astype(np.int64)
+                for name, values in (("cell", goes.nonzero()[1]), ("ring", rings)):
+                    rows = rows.append_column(name, list_array(values, bounds_of(goes.sum(axis=1))))
+                yield rows
+
+    schema = points.withColumns(dict.fromkeys(["cell", "ring"], F.lit(None).cast("array<long>"))).schema
     routed = materialize(points.mapInArrow(route, schema), "cells")
-    members = routed.select(*points.columns, F.posexplode("cells").alias("rank", "cell"))
-    return members.withColumn("at_home", F.col("rank") == 0).drop("rank")
+    members = routed.select(*points.columns, F.posexplode(F.arrays_zip("cell", "ring")).alias("rank", "place"))
+    return members.select(*points.columns, "place.*", (F.col("rank") == 0).alias("at_home"))
+
+
+def in_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+    """The members once for each tile, of a ``first`` and a ``second`` block, in which they can have a close partner.
+
+    A cell's residents take numbered seats from its innermost ring outwards, and so do its guests from the next block
+    on. Close vectors are a few rings apart at most, and guests are never brought together for their own sake.
+    """
+    at_home, outwards = F.col("at_home"), Window.partitionBy(*CELL).orderBy("ring")
+
+    def up_to(kind: str, rings_out: int) -> Column:
+        return F.coalesce(F.sum(kind).over(outwards.rangeBetween(Window.unboundedPreceding, rings_out)), F.lit(0))
+
+    def seating(kind: str, origin: Column) -> Column:
+        reaches = {"first": -1, "first_near": -_RINGS_PER_RADIUS - 1, "end_near": _RINGS_PER_RADIUS}
+        seats = [(origin + up_to(kind, rings_out)).alias(name) for name, rings_out in reaches.items()]
+        return F.struct(F.col(kind).alias("count"), *seats).alias(kind)
+
+    def block_of(seat: Column) -> Column:
+        return F.floor(seat / tile_rows)
+
+    def blocks_near(kind: str, wanted: Column) -> Column:
+        first, end = F.col(kind)["first_near"], F.col(kind)["end_near"]
+        return F.when(wanted & (first < end), F.sequence(block_of(first), block_of(end - 1))).otherwise(F.array())
+
+    rings = members.groupBy(*CELL, "ring").agg(F.count_if(at_home).alias("homes"), F.count_if(~at_home).alias("guests"))
+    after_homes = F.ceil(up_to("homes", Window.unboundedFollowing) / tile_rows) * tile_rows
+    seatings = rings.select(*CELL, "ring", seating("homes", F.lit(0)), seating("guests", after_homes))
+    own = F.when(at_home, F.col("homes")).otherwise(F.col("guests"))
+    block = block_of(own["first"] + F.pmod(F.xxhash64("point"), own["count"])).alias("block")
+    partner = F.explode(F.concat(blocks_near("homes", F.lit(True)), blocks_near("guests", at_home))).alias("partner")
+    paired = members.join(lookup(seatings), [*CELL, "ring"]).select(*members.columns, block, partner)
+    return paired.withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
 
 
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -132,9 +196,9 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93, tile_rows: int
         def join_tile(tile: pa.Table) -> pa.Table:
             return _join_tile(tile, threshold)
 
-        members = _cell_members(points, max(2 - 2 * threshold, 0) ** 0.5, tile_rows)
-        cell, schema = ["label", "dimension", "cell"], "point long, links long, root long"
-        joined = materialize(map_tiles(members, cell, "point", F.lit(1 / tile_rows), join_tile, schema), "links")
+        members = cell_members(points, max(2 - 2 * threshold, 0) ** 0.5, tile_rows)
+        tiles = spread(in_tiles(members, tile_rows).select(*TILE, "block", "point", "copies", "embedding"), *TILE)
+        joined = materialize(tiles.groupBy(*TILE).applyInArrow(join_tile, "point long, links long, root long"), "links")
 
         degrees = joined.groupBy("point").agg(F.sum("links").alias("links"))
         roots = connected_components(joined, "point", "root").toDF("point", "root")

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.llm.embeddings import cells_of, embedding_groups
+from quotelake.llm.embeddings import CELL, TILE, best_pivots, cell_members, cells_of, embedding_groups, in_tiles
 from tests.llm.corpora import components
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
+RADIUS = (2 - 2 * 0.93) ** 0.5
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -54,3 +55,34 @@ def test_links_and_groups_equal_brute_force(spark, tile_rows):
     found = embedding_groups(table.repartition(3), tile_rows=tile_rows).collect()
     assert len(found) == len(rows) + 1
     assert {row.vec_id: tuple(row[1:]) for row in found} == {**expected, None: (0, None, True)}
+
+
+def test_clustered_vectors_get_many_pivots_and_evenly_spread_ones_few():
+    random = np.random.default_rng(2)
+    even = unit(random.normal(size=(2048, 64)))
+    clustered = unit(even[random.integers(50, size=2048)] + random.normal(size=(2048, 64)) / 30)
+    assert len(best_pivots(even, RADIUS, blocks=30)) <= 16
+    pivots = best_pivots(clustered, RADIUS, blocks=30)
+    assert len(pivots) >= 50 and cells_of(clustered, pivots, RADIUS).sum(axis=1).mean() < 1.5
+
+
+def test_blocks_at_unlike_distances_from_the_pivot_make_no_tile_and_lose_no_link(spark):
+    random, tile_rows = np.random.default_rng(3), 20
+    centres = unit(random.normal(size=(3, 64)))
+    clustered = centres[random.integers(3, size=600)] + random.normal(size=(600, 64)) / 28
+    vectors = np.float32(np.vstack([clustered, random.normal(size=(300, 64))]))
+    table = spark.createDataFrame([(n, vector.tolist(), 0) for n, vector in enumerate(vectors)], SCHEMA)
+
+    points = table.select(F.col("vec_id").alias("point"), "embedding", "label", F.lit(64).alias("dimension"))
+    tiled = in_tiles(cell_members(points, RADIUS, tile_rows=len(vectors)), tile_rows).drop("embedding").toPandas()
+    blocks = tiled.groupby([*CELL, "at_home"]).block.nunique().unstack(fill_value=0)
+    every_tile = (blocks[True] * (blocks[True] + 1) // 2 + blocks[True] * blocks[False]).sum()
+    assert len(tiled.drop_duplicates(TILE)) < 0.9 * every_tile
+
+    exact = unit(vectors.astype(np.float64))
+    linked, met = (exact @ exact.T >= 0.93) & ~np.eye(len(vectors), dtype=bool), np.zeros([len(vectors)] * 2, bool)
+    for _, tile in tiled.groupby(TILE).point:
+        met[np.ix_(tile, tile)] = True
+    assert linked.sum() > 1000 and met[linked].all()
+    found = embedding_groups(table, tile_rows=100).orderBy("vec_id").toPandas()
+    assert found.n_links.tolist() == linked.sum(axis=1).tolist()

@@ -14,6 +14,9 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import batched
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +31,12 @@ from quotelake.sources.versions import BUCKET, MONTH, WRITE, Cell, Part, Version
 
 # A write splits the buckets once the data calls for this many times as many.
 OUTGROWN = 4
+# Up to this many keys are handed to a scan. More would leave few pages of a file without any of them.
+MAX_PUSHED_KEYS = 200
+# Parquet judges a page by each value of a list this short, and by the ends of a longer one.
+_KEYS_PER_LIST = 10
+# A smaller file has hardly more than one page.
+_PAGED_FILE_BYTES = 1 << 19
 _DATA_FILE = re.compile(rf"{MONTH}=(-?\d+)/{BUCKET}=(\d+)/[^._].*\.parquet")
 _listing = threading.Lock()
 
@@ -121,7 +130,8 @@ class Layer:
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that equal a row of ``wanted`` in all of its columns, from the folders that can hold them."""
-        return self.scan(self.parts_for(wanted, self._existing())).join(wanted, wanted.columns, "left_semi")
+        parts = self.parts_for(wanted, self._existing())
+        return self.scan(parts).where(self.page_filter(wanted, parts)).join(wanted, wanted.columns, "left_semi")
 
     def read_share(self, share: int, shares: int) -> DataFrame:
         """One of some disjoint shares of the keys. Where ``shares`` divides the bucket count, they share no file."""
@@ -142,6 +152,18 @@ class Layer:
         found = set(map(tuple, wanted.select(*places.values()).distinct().collect()))
         return [part for part in version.parts if tuple(getattr(part, name) for name in places) in found]
 
+    def page_filter(self, wanted: DataFrame, parts: Sequence[Part]) -> Column:
+        """A filter that keeps at least the keys of ``wanted``, for a scan of ``parts`` that is then joined with it.
+
+        Files are sorted by key. So where they are large and the keys are few, Parquet skips the pages of all others.
+        """
+        if self.key not in wanted.columns or all(part.size < part.files * _PAGED_FILE_BYTES for part in parts):
+            return F.lit(True)
+        keys = [key for (key,) in wanted.select(self.key).distinct().limit(MAX_PUSHED_KEYS + 1).collect()]
+        if len(keys) > MAX_PUSHED_KEYS:
+            return F.lit(True)
+        return reduce(or_, [F.col(self.key).isin(*some) for some in batched(keys, _KEYS_PER_LIST)], F.lit(False))
+
     def create(self, rows: DataFrame) -> None:
         """Write the layer for the first time. Fails if it exists, but not on the leftovers of a stopped attempt."""
         if self.log.current() is not None:

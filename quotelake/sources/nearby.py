@@ -10,6 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,8 +77,10 @@ def rows_around(layers: Sequence[Layer], changes: DataFrame, reach: int, cells:
             for month in stored[bucket]
         }
         near = [cell for cell, months in apart.items() if months <= distance]
-        scans = [layer.scan(version.parts_in(near)) for layer, version in zip(layers, versions, strict=True)]
-        rows = _union(scans).join(changes.select(first.key).distinct(), first.key, "left_semi")
+        parts = [version.parts_in(near) for version in versions]
+        rows = _union([layer.scan(own) for layer, own in zip(layers, parts, strict=True)])
+        rows = rows.where(first.page_filter(changes, list(chain(*parts))))
+        rows = rows.join(changes.select(first.key).distinct(), first.key, "left_semi")
         if len(near) == len(apart):
             break
         months = [_serial(month) for month, _ in apart]

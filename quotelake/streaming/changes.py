@@ -57,7 +57,8 @@ class ChangeTable:
 
         Both are applied before versions are compared, so they must use columns that never change for a key.
         """
-        versions = self.layer.scan(self.layer.parts_for(within, self.layer.current()))
+        parts = self.layer.parts_for(within, self.layer.current())
+        versions = self.layer.scan(parts).where(self.layer.page_filter(within, parts))
         if where is not None:
             versions = versions.where(where)
         return self._rows(versions.join(within, within.columns, "left_semi"))

@@ -17,7 +17,7 @@ from quotelake.analytics import market
 from quotelake.cli import reports
 from quotelake.models import clusters, cointegration, factors, forecasts, gap_fill, garch, regimes
 from quotelake.models.queries import TRAINING_CUTOFF
-from quotelake.models.similarity import NeighbourSearch
+from quotelake.models.similarity import NeighbourSearch, crowds
 from quotelake.models.vectors import limited_moves, unit_vectors
 from quotelake.operators import series
 from quotelake.sources import tables
@@ -258,6 +258,15 @@ def test_the_best_neighbours_are_found_in_a_large_group_that_moves_together(spar
     assert hits >= 4975
 
 
+def test_stars_of_the_same_tickers_are_ranked_once_and_a_chain_link_by_link(spark):
+    same = [(f"SAME{n}", "SAME0", bucket, 0) for bucket in range(3) for n in range(1, 5)]
+    chain = [(f"LINK{first + n}", f"LINK{first}", first, 0) for first in (0, 3, 6) for n in range(1, 4)]
+    grouped = crowds(frame(spark, "ticker string, other_ticker string, bucket long, tile long", same + chain))
+    groups = rows_of(grouped.groupBy("bucket").agg(F.sort_array(F.collect_list("ticker")).alias("all")), "all")
+    links = [[f"LINK{first + n}" for n in range(4)] for first in (0, 3, 6)]
+    assert [tickers for (tickers,) in groups] == [*links, [f"SAME{n}" for n in range(5)]]
+
+
 def test_a_price_in_other_units_has_the_same_fingerprint_but_a_near_twin_has_not(spark):
     rng = np.random.default_rng(9)
     path = np.exp(np.cumsum(rng.normal(0, 0.03, 200)))

@@ -18,7 +18,7 @@ from quotelake.models import queries as models
 from quotelake.operators.uploads import current_upload
 from quotelake.plans import exports, gold, run, steps, updates
 from quotelake.plans import queries as plans
-from quotelake.plans.availability import availability
+from quotelake.plans.availability import availability, release_changes
 from quotelake.plans.identify import identify_files
 from quotelake.plans.ingest import ingest
 from quotelake.plans.lake import Lake
@@ -101,7 +101,8 @@ def _chosen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _execute(kind: type[run.MarketRun], manifest: DataFrame, args: argparse.Namespace, last: str | None = None) -> None:
     spark = manifest.sparkSession
     lake = Lake.under(spark, args.lake)
-    started = kind(lake, _warehouse(spark, args), args.run_no or run.last_run_no(lake) + 1, args.waves)
+    run_no = args.run_no or run.last_run_no(lake) + 1
+    started = kind(lake, _warehouse(spark, args), run_no, args.waves, args.max_lost_percent)
     started.execute(run.RunInputs.read(manifest, _uploads(spark, args)), stop_after=last)
     started.status().groupBy("status", "reason").count().orderBy("status", "reason").show(truncate=False)
 
@@ -156,6 +157,9 @@ def _releases(spark: SparkSession, args: argparse.Namespace) -> None:
     for release in warehouse.releases():
         tags = ", ".join(f"{name} {value}" for name, value in release.tags.items())
         print(f"release {release.number}: {release.files} files, {release.size} bytes, {tags}")
+    if args.changes:
+        changed = release_changes(warehouse, *map(warehouse.kept, args.changes))
+        changed.orderBy(F.desc("removed_rows"), F.desc("largest_revision"), "ticker").show(args.rows, truncate=False)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -250,8 +254,10 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--archive", metavar="FOLDER", help="read the newest uploads of this archive")
         kind.add_argument("--run-no", type=int, help="a stopped run's number resumes it; by default a new run starts")
     whole.add_argument("--waves", type=int, default=1, help="build and publish gold in this many resumable parts")
+    for guarded in (whole, rerun):
+        guarded.add_argument("--max-lost-percent", type=float, help="fail a ticker that would lose more published days")
     for partial in (rerun, silver):
-        partial.set_defaults(waves=1, warehouse=None)
+        partial.set_defaults(waves=1, warehouse=None, max_lost_percent=None)
         partial.add_argument("--failed", action="store_true", help="only the tickers that failed in the last run")
 
     build = command(_gold, "lake")
@@ -266,6 +272,7 @@ def _parser() -> argparse.ArgumentParser:
 
     releases = command(_releases, "warehouse")
     releases.add_argument("--restore", type=int, metavar="RELEASE")
+    releases.add_argument("--changes", type=int, nargs=2, metavar=("OLD", "NEW"), help="show how two releases differ")
 
     check = command(_check, "warehouse")
     add_manifest(check)
@@ -291,7 +298,7 @@ def _parser() -> argparse.ArgumentParser:
         may_publish.add_argument("--warehouse", metavar="FOLDER")
     for uses_table in (whole, rerun, publish, releases, check, update, correct):
         uses_table.add_argument("--table", default="series", help="the table's name in the schema market_data")
-    for shows_rows in (upload, check, stream, report):
+    for shows_rows in (upload, releases, check, stream, report):
         shows_rows.add_argument("--rows", type=int, default=20, help="how many rows to print")
     return parser
 

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
+from quotelake.operators.series import stack
 from quotelake.operators.uploads import price_days, ticker_days, trend_days
 from quotelake.plans import gold, silver
 from quotelake.plans.lake import Lake
-from quotelake.plans.validation import only_healthy, ticker_status, without_failed, without_unreadable
+from quotelake.plans.validation import fail_truncated, only_healthy, ticker_status, without_failed, without_unreadable
 from quotelake.runtime import cached, concurrently, no_rows
 from quotelake.sources import filesystem, sizing
 from quotelake.sources.bronze import BronzeTables
@@ -77,16 +78,20 @@ class MarketRun:
 
     A ticker with bad input is recorded as failed and keeps what it published before. Gold is built
     and published in ``waves`` of tickers, best a power of two; more waves lose less work when a long run is stopped.
+    With ``max_lost_percent``, a ticker also fails if its files lack more than that of the days it has published.
     """
 
     lake: Lake
     warehouse: Warehouse | None
     run_no: int
     waves: int = 1
+    max_lost_percent: float | None = None
 
     def __post_init__(self) -> None:
         if self.run_no < 1 or self.waves < 1:
             raise ValueError("Runs are numbered from 1, and need at least one wave.")
+        if self.max_lost_percent is not None and (self.warehouse is None or self.max_lost_percent < 0):
+            raise ValueError("A limit on lost days needs a warehouse to compare with, and can't be negative.")
 
     def execute(self, inputs: RunInputs, stop_after: str | None = None) -> list[str]:
         """Do the unfinished steps, up to the one named ``stop_after`` if given, and return their names."""
@@ -145,9 +150,16 @@ class MarketRun:
                 lake.spark,
                 partial(load, price_layer, "hist_file", prices, silver.clean_and_mark_prices),
                 partial(load, lake.silver_trends, "trend_file", trends, silver.clean_trends),
-                partial(self._record_status, ticker_status(manifest, prices, trends).unionByName(status_of_others)),
+                lambda: self._record_status(self._validated(manifest, prices, trends).unionByName(status_of_others)),
             )
 
+    def _validated(self, manifest: DataFrame, prices: DataFrame, trends: DataFrame) -> DataFrame:
+        status = ticker_status(manifest, prices, trends)
+        if self.max_lost_percent is None:
+            return status
+        offered = stack(ticker_days(manifest, "hist_file", prices), ticker_days(manifest, "trend_file", trends))
+        return fail_truncated(status, offered, self.warehouse.published_days(manifest), self.max_lost_percent)
+
     def _record_status(self, status: DataFrame) -> None:
         name = filesystem.own_name(self._record, "status")
         path = f"{self._record}/{name}"

@@ -36,6 +36,10 @@ def _fault(role: str) -> Column:
     return F.when(F.col(role).isNull(), f"{role}_missing").otherwise(F.col(role)["fault"])
 
 
+def _verdict(reason: Column) -> Column:
+    return F.when(reason.isNull(), "ok").otherwise("failed")
+
+
 def _in_both_files(count: str) -> Column:
     return sum(F.coalesce(F.col(role)[count], F.lit(0)) for role in ("hist", "trend")).alias(count)
 
@@ -52,13 +56,28 @@ def ticker_status(manifest: DataFrame, price_days: DataFrame, trend_days: DataFr
     reason = F.coalesce(_fault("hist"), _fault("trend"))
     return files.select(
         "ticker",
-        F.when(reason.isNull(), "ok").otherwise("failed").alias("status"),
+        _verdict(reason).alias("status"),
         reason.alias("reason"),
         _in_both_files("dated_rows"),
         _in_both_files("undated_rows"),
     )
 
 
+def fail_truncated(status: DataFrame, offered: DataFrame, published: DataFrame, max_lost_percent: float) -> DataFrame:
+    """Also fail, as 'truncated', the tickers for which over a percentage of the ``published`` days aren't ``offered``.
+
+    A newer upload replaces the whole file, so a download that broke off is a valid file that would erase a history.
+    Both tables are of ``(ticker, date)``. A ticker that has failed already keeps its reason, and a new one can't fail.
+    """
+    day = ["ticker", "date"]
+    marked = published.select(*day, F.lit(False).alias("offered")).union(offered.select(*day, F.lit(True)))
+    days = marked.groupBy(*day).agg(F.bool_or("offered").alias("kept"), F.bool_and("offered").alias("is_new"))
+    too_many = 100 * F.count_if(~F.col("kept")) > max_lost_percent * F.count_if(~F.col("is_new"))
+    judged = status.join(days.groupBy("ticker").agg(too_many.alias("truncated")), "ticker", "left")
+    reason = F.coalesce("reason", F.when(F.col("truncated"), "truncated"))
+    return judged.withColumns({"status": _verdict(reason), "reason": reason}).drop("truncated")
+
+
 def without_failed(rows: DataFrame, status: DataFrame) -> DataFrame:
     """The rows of all tickers but the 'failed' ones, so also of those that no run has seen."""
     return rows.join(status.where(F.col("status") == "failed"), "ticker", "left_anti")

@@ -102,12 +102,31 @@ class Warehouse:
         """The releases that can be restored. The last is current; ``tags`` tell the run, or what was ``restored``."""
         return self.layer.log.kept()
 
-    def restore(self, number: int) -> None:
-        """Make a kept release current again, as a new release of the same files, unless those already are."""
+    def kept(self, number: int) -> Version:
+        """One of the ``releases``."""
         releases = {release.number: release for release in self.releases()}
         if number not in releases:
             raise ValueError(f"Release {number} of {self.name} isn't kept. These are: {sorted(releases)}.")
-        wanted, current = releases[number], releases[max(releases)]
+        return releases[number]
+
+    def changes(self, old: Version, new: Version) -> DataFrame:
+        """``(ticker, date, before, after)`` for the rows in which two releases or drafts differ.
+
+        ``before`` and ``after`` are the published values, or null where there is no row. A row that was only published
+        again hasn't changed. Folders that both share aren't read, so this costs what was rewritten between them.
+        """
+        day = schemas.PUBLISHED.names[:2]
+
+        def own_rows(release: Version, other: Version, name: str) -> DataFrame:
+            rows = self.layer.scan(sorted(set(release.parts) - set(other.parts)))
+            return rows.select(*day, F.struct(*schemas.PUBLISHED.names[2:]).alias(name))
+
+        both = own_rows(old, new, "before").join(own_rows(new, old, "after"), day, "full")
+        return both.where(~F.col("before").eqNullSafe(F.col("after")))
+
+    def restore(self, number: int) -> None:
+        """Make a kept release current again, as a new release of the same files, unless those already are."""
+        wanted, current = self.kept(number), self.layer.current()
         restored = replace(current, parts=wanted.parts, buckets=wanted.buckets, tags={"restored": number})
         self.release(current if current.parts == wanted.parts else restored)
 
@@ -132,6 +151,11 @@ class Warehouse:
             rows = rows.where(F.col(BUCKET).isin(buckets) & F.col("ticker").isin(list(tickers)))
         return rows.select(*(_STORED if with_run_no else schemas.PUBLISHED).names)
 
+    def published_days(self, tickers: DataFrame) -> DataFrame:
+        """``(ticker, date)`` of the current release's rows for a table of ``tickers``; none before a first release."""
+        rows = self.layer.read_matching(tickers.select("ticker")) if self.releases() else self.layer.scan([])
+        return rows.select("ticker", "date")
+
     def check_columns(self) -> None:
         """Fail unless the catalog's table starts with the published columns, in order and rightly typed."""
         expected = [(name, kind) for _, name, kind in PUBLISHED_COLUMNS]

@@ -296,3 +296,25 @@ def test_an_unreadable_file_fails_only_its_tickers_until_it_is_uploaded_again(sp
     (landing / "lost.csv").write_text("header\n01/01/2024,6\n")
     ingest(read_landing_folder(spark, str(landing)).where("file_path = 'lost.csv'"), raw)
     assert rows_of(raw.price_lines(manifest.where("ticker = 'B'")), "price_text") == [("6",)]
+
+
+def test_a_truncated_upload_fails_its_ticker_until_it_is_rerun_without_the_limit(spark, lake, warehouse):
+    def inputs(**days: range) -> RunInputs:
+        uploads = [price_upload(n, name, [(d, "1") for d in days[name]]) for n, name in enumerate(days)]
+        return _inputs(spark, [(name, name, "week", "N") for name in days], sum(uploads, []))
+
+    def published() -> list[tuple]:
+        return rows_of(warehouse.read(with_run_no=True).groupBy("ticker", "run_no").count())
+
+    MarketRun(lake, warehouse, run_no=1, max_lost_percent=10).execute(inputs(CUT=range(20), ROLLING=range(20)))
+    newer = {"CUT": range(17), "ROLLING": range(3, 30), "NEW": range(2)}
+    guarded = MarketRun(lake, warehouse, run_no=2, max_lost_percent=10)
+    guarded.execute(inputs(**newer))
+
+    # The rolling file lacks three days too, but search interest still has one of them.
+    assert rows_of(guarded.status().where("status = 'failed'"), "ticker", "reason") == [("CUT", "truncated")]
+    assert published() == [("CUT", 1, 20), ("NEW", 2, 2), ("ROLLING", 2, 28)]
+    Rerun(lake, warehouse, run_no=3).execute(inputs(CUT=newer["CUT"]))
+    assert published()[0] == ("CUT", 3, 17)
+    with pytest.raises(ValueError, match="needs a warehouse"):
+        MarketRun(lake, None, run_no=4, max_lost_percent=10)

@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from quotelake.analytics import queries as analytics
 from quotelake.history import queries as history
 from quotelake.models import queries as models
 from quotelake.operators.uploads import current_upload
-from quotelake.plans import exports, gold, run, steps, updates
+from quotelake.plans import exports, gold, reconcile, run, steps, updates
 from quotelake.plans import queries as plans
 from quotelake.plans.availability import availability, release_changes
 from quotelake.plans.identify import identify_files
@@ -152,7 +153,9 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _releases(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the warehouse's kept releases, the current one last, after restoring one if that is asked."""
     warehouse = _warehouse(spark, args)
-    if args.restore is not None:
+    if args.restore is not None and args.tickers:
+        warehouse.restore_tickers(args.restore, args.tickers)
+    elif args.restore is not None:
         warehouse.restore(args.restore)
     for release in warehouse.releases():
         tags = ", ".join(f"{name} {value}" for name, value in release.tags.items())
@@ -162,6 +165,19 @@ def _releases(spark: SparkSession, args: argparse.Namespace) -> None:
         changed.orderBy(F.desc("removed_rows"), F.desc("largest_revision"), "ticker").show(args.rows, truncate=False)
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the months in which gold doesn't follow from silver, or the warehouse from gold, and mend them if asked."""
+    job = reconcile.repair if args.repair else reconcile.audit
+    months = job(Lake.under(spark, args.lake), _warehouse(spark, args))
+    months.orderBy("layer", "ticker", "month_start").show(args.rows, truncate=False)
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the tickers out of the warehouse that keep failing or have left the manifest, and that ended long ago."""
+    gone = reconcile.withdraw_stale(Lake.under(spark, args.lake), _warehouse(spark, args), args.ended_before)
+    gone.orderBy("last_date", "ticker").show(args.rows, truncate=False)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a layer's ill-fitting files, and give it the buckets that its size calls for."""
     done = compact(spark, args.layer, args.file_bytes)
@@ -274,6 +290,10 @@ def _parser() -> argparse.ArgumentParser:
     releases.add_argument("--restore", type=int, metavar="RELEASE")
     releases.add_argument("--changes", type=int, nargs=2, metavar=("OLD", "NEW"), help="show how two releases differ")
 
+    compare, withdraw = command(_reconcile, "lake"), command(_withdraw, "lake", "warehouse")
+    compare.add_argument("--repair", action="store_true", help="rewrite the months that differ")
+    withdraw.add_argument("--ended-before", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+
     check = command(_check, "warehouse")
     add_manifest(check)
 
@@ -292,13 +312,13 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=reports(), metavar="NAME")
     report.add_argument("--out", metavar="FOLDER", help="write the whole result to this new Parquet folder")
 
-    for chooses in (rerun, silver, build, publish):
+    for chooses in (rerun, silver, build, publish, releases):
         chooses.add_argument("--tickers", nargs="+", help="only these tickers")
-    for may_publish in (whole, rerun, update, correct):
+    for may_publish in (whole, rerun, update, correct, compare):
         may_publish.add_argument("--warehouse", metavar="FOLDER")
-    for uses_table in (whole, rerun, publish, releases, check, update, correct):
+    for uses_table in (whole, rerun, publish, releases, check, update, correct, compare, withdraw):
         uses_table.add_argument("--table", default="series", help="the table's name in the schema market_data")
-    for shows_rows in (upload, releases, check, stream, report):
+    for shows_rows in (upload, releases, check, stream, report, compare, withdraw):
         shows_rows.add_argument("--rows", type=int, default=20, help="how many rows to print")
     return parser
 

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
-from quotelake.runtime import scratch_folder
+from quotelake.runtime import materialize, scratch_folder, scratch_scope
 from quotelake.sources import filesystem
+from quotelake.sources.drift import differing_months, draft_months, read_months
 from quotelake.sources.layers import Layer, key_table
 from quotelake.sources.versions import BUCKET, MONTH, Version
 
@@ -86,6 +87,17 @@ class Warehouse:
         draft = self.layer.draft_upsert(apply_mapping(gold).withColumn("run_no", F.lit(run_no)))
         return self.release(replace(draft, tags={"run_no": run_no}))
 
+    def replace_months(self, gold: DataFrame, months: DataFrame, run_no: int = 1) -> int:
+        """Give some tickers' ``months`` exactly the rows that ``gold`` has in them. Returns the release."""
+        return self._release_months(apply_mapping(gold).withColumn("run_no", F.lit(run_no)), months, run_no=run_no)
+
+    def withdraw(self, tickers: DataFrame | Sequence[str]) -> int:
+        """Take tickers out of the published rows, rewriting only the months that they have. Returns the release."""
+        current, nothing = self.layer.current(), self.layer.scan([])
+        with scratch_scope():
+            months = materialize(differing_months(nothing, self._rows_of(tickers, current)), "withdrawn")
+            return self._release_months(nothing, months, withdrawn_from=current.number)
+
     def prepare(self, gold: DataFrame, run_no: int = 1) -> Version:
         """Write what ``publish`` would, without showing it. It can be audited as ``layer.scan(draft.parts)``."""
         draft = self.layer.draft_replacement(apply_mapping(gold).withColumn("run_no", F.lit(run_no)))
@@ -130,6 +142,19 @@ class Warehouse:
         restored = replace(current, parts=wanted.parts, buckets=wanted.buckets, tags={"restored": number})
         self.release(current if current.parts == wanted.parts else restored)
 
+    def restore_tickers(self, number: int, tickers: DataFrame | Sequence[str]) -> int:
+        """Give some tickers the rows that they had in a kept release, even none. Returns the new release.
+
+        All other tickers stay as they are. Only the folders that the two releases don't share are compared, and only
+        the months that differ are written.
+        """
+        wanted, current = self.kept(number), self.layer.current()
+        shared = set(wanted.parts) & set(current.parts)
+        then, now = (self._rows_of(tickers, release.exchanged(shared, [])) for release in (wanted, current))
+        with scratch_scope():
+            months = materialize(differing_months(then, now), "restored")
+            return self._release_months(read_months(self.layer, wanted, months), months, partly_restored=number)
+
     def register(self) -> None:
         """Point the catalog at the current release. Safe to repeat, also in a new session or after a stop."""
         registered, release = self._is_registered(), self.layer.current()
@@ -181,6 +206,16 @@ class Warehouse:
         qualified = ".".join(_checked(name) for name in table.split("."))
         writer.jdbc(url, qualified, "overwrite", dict(properties or {}))
 
+    def _rows_of(self, tickers: DataFrame | Sequence[str], release: Version) -> DataFrame:
+        chosen = key_table(self.spark, tickers)
+        parts = self.layer.parts_for(chosen, release)
+        return self.layer.scan(parts).where(self.layer.page_filter(chosen, parts)).join(chosen, "ticker", "left_semi")
+
+    def _release_months(self, rows: DataFrame, months: DataFrame, **tags: int) -> int:
+        """Without any month to replace, the current release stays."""
+        draft = draft_months(self.layer, rows, months)
+        return self.release(draft if draft == self.layer.current() else replace(draft, tags=tags))
+
     def _qualified(self, name: str) -> str:
         return f"`{_checked(self.schema)}`.`{_checked(name)}`"
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.frames import broadcast_if_small, one_row_per_id, working_tables
+from quotelake.llm.frames import broadcast_if_small, one_row_per_id, releasing, working_tables
 from quotelake.llm.tiles import map_tiles, merge
 from quotelake.llm.words import (
     binary_array,
@@ -86,7 +86,7 @@ def _signatures(texts: DataFrame, size: int) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    return texts.mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, signature binary")
+    return texts.mapInArrow(releasing(sign), "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
 def _label(depth: int | Column) -> Column:
@@ -122,7 +122,7 @@ def _forest(distinct: DataFrame) -> DataFrame:
     order = ("tree", "label", "doc_id")
     ordered = trees.select("doc_id", "tree", _label(SORTED_DEPTH).alias("label")).repartitionByRange(*order)
     schema = "doc_id long, tree int, root long, hub long, nearest long, depth int"
-    return ordered.sortWithinPartitions(*order).mapInArrow(_neighbours, schema)
+    return ordered.sortWithinPartitions(*order).mapInArrow(releasing(_neighbours), schema)
 
 
 def _neighbour_groups(forest: DataFrame) -> DataFrame:
@@ -185,7 +185,7 @@ def _rarest_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
             shingles = list_array(np.concatenate(sets).view(np.int64), bounds_of([len(one) for one in sets]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": shingles})
 
-    sets = materialize(texts.mapInArrow(with_sets, "doc_id long, shingles array<long>"), "sets")
+    sets = materialize(texts.mapInArrow(releasing(with_sets), "doc_id long, shingles array<long>"), "sets")
     sized = sets.withColumn("n_shingles", F.size("shingles").cast("long"))
     held = sized.select("doc_id", "n_shingles", F.explode("shingles").alias("region"))
     shared = held.join(lookup(held.groupBy("region").count().where(F.col("count") > 1)), "region")
@@ -249,7 +249,7 @@ def _confirmed(members: DataFrame, texts: DataFrame, size: int, percent: int) ->
 
     members = materialize(members, "candidates")
     involved = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
-    with_shingles = involved.mapInArrow(with_sets, "doc_id long, shingles binary").join(members, "doc_id")
+    with_shingles = involved.mapInArrow(releasing(with_sets), "doc_id long, shingles binary").join(members, "doc_id")
     share = F.least(F.greatest(F.length("shingles") / _BLOCK_BYTES, F.lit(1 / _BLOCK_DOCUMENTS)), F.lit(1.0))
     links = map_tiles(materialize(with_shingles, "sets"), ["group"], "doc_id", share, link, "left long, right long")
     return materialize(links, "links")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.frames import attach, limit_arrow_batches, spare_name, spread, working_tables
+from quotelake.llm.frames import attach, limit_arrow_batches, releasing, spare_name, spread, working_tables
 from quotelake.llm.genetic import Island
 from quotelake.llm.vocabularies import share_tokenizer
 from quotelake.llm.words import binary_array, ranges, slices
@@ -47,7 +47,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 4
             yield pa.record_batch(columns)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(releasing(cut), "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _evolved(islands: DataFrame, capacity: int, births: int, epoch: int) -> DataFrame:
@@ -69,7 +69,7 @@ def _evolved(islands: DataFrame, capacity: int, births: int, epoch: int) -> Data
                 yield pa.record_batch({name: row[name] for name in ("shard", "island", "lengths")} | columns)
 
     schema = "shard long, island int, lengths array<long>, population array<array<int>>, bins long, optimal boolean"
-    return spread(islands, "shard", "island").mapInArrow(evolve, schema)
+    return spread(islands, "shard", "island").mapInArrow(releasing(evolve), schema)
 
 
 def _migrated(evolved: DataFrame, islands: int) -> DataFrame:

@@ -24,7 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.frames import attach, broadcast_if_small, one_row_per_id, spare_name, with_fields, working_tables
+from quotelake.llm.frames import (
+    attach,
+    broadcast_if_small,
+    one_row_per_id,
+    releasing,
+    spare_name,
+    with_fields,
+    working_tables,
+)
 from quotelake.llm.words import (
     Words,
     binary_array,
@@ -214,8 +222,9 @@ def _marks_from_trees(
                 parts.append(part)
         yield as_batch(marks_in(stacked(parts, leaf_bytes)))
 
-    dealt = texts.mapInArrow(send, "settled boolean, group long, rows binary")
-    marks = dealt.repartition("group").sortWithinPartitions("group").mapInArrow(build, "doc_id long, mark int")
+    dealt = texts.mapInArrow(releasing(send), "settled boolean, group long, rows binary")
+    grouped = dealt.repartition("group").sortWithinPartitions("group")
+    marks = grouped.mapInArrow(releasing(build), "doc_id long, mark int")
     return marks.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
 
 
@@ -296,7 +305,7 @@ def _candidate_passages(texts: DataFrame, window: int, group_size: int) -> DataF
             yield pa.record_batch({"doc_id": batch["doc_id"].take(owners), "start": starts, "text": passages})
 
     marks = materialize(_marks_from_trees(texts, deal, repeated, _HASH_BYTES + _PLACE_BYTES), "anchors")
-    return texts.join(_sized(marks), "doc_id").mapInArrow(cut, "doc_id long, start long, text binary")
+    return texts.join(_sized(marks), "doc_id").mapInArrow(releasing(cut), "doc_id long, start long, text binary")
 
 
 def maximal_repeats(passages: DataFrame, window: int, group_size: int) -> DataFrame:

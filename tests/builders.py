@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
@@ -90,3 +91,18 @@ def unreadable(layer: Layer, parts: Iterable[Part]) -> Iterator[None]:
 def stop(*arguments, **options) -> None:
     """Stands in for a function at which a job is stopped."""
     raise InterruptedError
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that gets Spark's figures of the stages that ran in the block, when the block ends."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(group)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(group)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context._jsc.sc().statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForTag(group) for number in tracker.getJobInfo(job).get().stageIds()}
+    stages += [stage for stage in map(store.lastStageAttempt, sorted(numbers)) if stage.numCompleteTasks()]

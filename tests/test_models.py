@@ -21,7 +21,7 @@ from quotelake.models.similarity import NeighbourSearch, crowds
 from quotelake.models.vectors import limited_moves, unit_vectors
 from quotelake.operators import series
 from quotelake.sources import tables
-from tests.builders import day, frame, prices_of, rows_of
+from tests.builders import day, frame, prices_of, rows_of, stages_run
 
 FORECASTS = {
     "volatility": (forecasts.forecast_volatility, "predicted"),
@@ -333,6 +333,17 @@ def test_pairs_with_wide_spreads_are_those_of_a_test_of_all_pairs(spark):
     assert not all(found.values())
 
 
+def test_the_pair_search_shuffles_no_history_once_per_bucket_or_tile(spark):
+    rng = np.random.default_rng(12)
+    walks = np.cumsum(rng.normal(0.002, 0.04, (100, 200)), axis=1)
+    levels = {f"A{n}": walk for n, walk in enumerate(walks)} | {"B": walks[0] + rng.normal(0, 0.01, 200)}
+    closes = prices_of(spark, **{ticker: np.exp(level).tolist() for ticker, level in levels.items()})
+    with stages_run(spark) as stages:
+        pairs = cointegration.cointegrated_pairs(closes, search=NeighbourSearch(0.6, 0.005, tile_size=8)).collect()
+    assert ("A0", "B", True) in [(pair.ticker, pair.other_ticker, pair.moves_alike) for pair in pairs]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 200 * walks.size
+
+
 def test_sunday_readings_count_for_a_ticker_that_is_quoted_on_weekdays_only(spark):
     closes = frame(spark, schemas.SILVER_PRICES, [("A", day(n), 1.0 + n % 2 / 100) for n in range(21) if n % 7 < 5])
     readings = frame(spark, schemas.SILVER_TRENDS, [("A", day(n), n) for n in (-1, 6, 13, 20, 27)])

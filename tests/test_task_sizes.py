@@ -7,8 +7,10 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from quotelake import schemas
+from quotelake.plans import gold
 from quotelake.plans.lake import Lake
-from quotelake.runtime import default_settings, store
+from quotelake.runtime import default_settings, no_rows, store
 from tests.builders import files_on_disk, plan_of, rows_of
 
 TICKERS, DAYS = 400, 25
@@ -47,3 +49,7 @@ def test_a_full_month_is_merged_by_many_tasks(spark, lake, prices):
     expected = prices.selectExpr("ticker", "date", "if(date = '2024-01-02', -price, price)")
     assert rows_of(lake.silver_prices.read()) == rows_of(expected)
     assert _largest_file(lake.silver_prices) < TICKERS * DAYS / 8
+
+
+def test_gold_is_computed_by_more_tasks_than_there_are_cores(spark, lake, prices):
+    assert _tasks_by_ticker(gold.from_silver(prices, no_rows(spark, schemas.SILVER_TRENDS), lake.gold)) > 8

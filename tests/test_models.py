@@ -20,6 +20,7 @@ from quotelake.models.queries import TRAINING_CUTOFF
 from quotelake.models.similarity import NeighbourSearch, crowds
 from quotelake.models.vectors import limited_moves, unit_vectors
 from quotelake.operators import series
+from quotelake.runtime import materialize
 from quotelake.sources import tables
 from tests.builders import day, frame, prices_of, rows_of, stages_run
 
@@ -258,6 +259,21 @@ def test_the_best_neighbours_are_found_in_a_large_group_that_moves_together(spar
     assert hits >= 4975
 
 
+def test_a_crowd_of_many_tiles_is_ranked_exactly_without_a_shuffled_copy_for_each(spark):
+    rng = np.random.default_rng(13)
+    moves = rng.normal(0, 0.02, 400) + rng.normal(0, 0.01, (1000, 400))
+    returns = series.returns(_walks(spark, {f"T{n}": steps for n, steps in enumerate(moves)}))
+    vectors = materialize(unit_vectors(limited_moves(returns, F.col("log_return"), 0.2), min_days=30), "vectors")
+    with stages_run(spark) as stages:
+        found = NeighbourSearch(tile_size=64).nearest(vectors).toPandas()
+
+    matrix = _unit_matrix(returns)
+    cosines = (matrix @ matrix.T).mask(np.eye(len(matrix), dtype=bool))
+    exact = {(ticker, other) for ticker, row in cosines.iterrows() for other in row.nlargest(5).index}
+    assert len(found) == 5000 and set(zip(found.ticker, found.other_ticker, strict=True)) == exact
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 16 * moves.nbytes
+
+
 def test_stars_of_the_same_tickers_are_ranked_once_and_a_chain_link_by_link(spark):
     same = [(f"SAME{n}", "SAME0", bucket, 0) for bucket in range(3) for n in range(1, 5)]
     chain = [(f"LINK{first + n}", f"LINK{first}", first, 0) for first in (0, 3, 6) for n in range(1, 4)]

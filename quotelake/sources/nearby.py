@@ -44,7 +44,7 @@ def _short_of_rows(
     """
     day = [layer.key, layer.time]
     marked = rows.select(*day, F.lit(False).alias("changed")).union(changes.select(*day, F.lit(True)))
-    days = marked.groupBy(*day).agg(F.bool_or("changed").alias("changed"))
+    days = layer.clustered(marked).groupBy(*day).agg(F.bool_or("changed").alias("changed"))
     month, order = _serial_column(layer.month()), Window.partitionBy(layer.key).orderBy(layer.time)
     before = (month - distance <= min(months)) | (F.lag(month, reach).over(order) >= month - distance)
     after = (month + distance >= max(months)) | (F.lead(month, reach).over(order) <= month + distance)

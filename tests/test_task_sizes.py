@@ -11,6 +11,7 @@ from quotelake import schemas
 from quotelake.plans import gold
 from quotelake.plans.lake import Lake
 from quotelake.runtime import default_settings, no_rows, store
+from quotelake.sources import nearby
 from tests.builders import files_on_disk, plan_of, rows_of
 
 TICKERS, DAYS = 400, 25
@@ -53,3 +54,9 @@ def test_a_full_month_is_merged_by_many_tasks(spark, lake, prices):
 
 def test_gold_is_computed_by_more_tasks_than_there_are_cores(spark, lake, prices):
     assert _tasks_by_ticker(gold.from_silver(prices, no_rows(spark, schemas.SILVER_TRENDS), lake.gold)) > 8
+
+
+def test_the_rows_around_changes_are_counted_by_many_tasks(lake, prices):
+    changes = prices.where("ticker = '7' AND date = '2024-01-02'")
+    short = nearby._short_of_rows(lake.silver_prices, prices, changes, 5, 1, [0, 10**6])
+    assert _tasks_by_ticker(short) > 8 and rows_of(short) == rows_of(changes, "ticker", "date")

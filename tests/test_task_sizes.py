@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotelake import schemas
-from quotelake.plans import gold
+from quotelake.plans import gold, silver, updates
 from quotelake.plans.lake import Lake
 from quotelake.runtime import default_settings, no_rows, store
 from quotelake.sources import nearby
@@ -60,3 +60,13 @@ def test_the_rows_around_changes_are_counted_by_many_tasks(lake, prices):
     changes = prices.where("ticker = '7' AND date = '2024-01-02'")
     short = nearby._short_of_rows(lake.silver_prices, prices, changes, 5, 1, [0, 10**6])
     assert _tasks_by_ticker(short) > 8 and rows_of(short) == rows_of(changes, "ticker", "date")
+
+
+def test_corrections_reach_the_fills_of_a_month_that_many_tasks_share(lake, prices):
+    gaps = prices.selectExpr("*", "date = '2024-01-03' AS was_missing")
+    silver.with_missing_marks(lake.silver_prices).create(gaps)
+    corrections = prices.where("date = '2024-01-02'").selectExpr("ticker", "date", "0.5f price", "1L update_id")
+    updates.merge_updates(lake.silver_prices, corrections, "price")
+    expected = prices.selectExpr("ticker", "date", "if(day(date) IN (2, 3), 0.5f, price)")
+    assert rows_of(lake.silver_prices.read()) == rows_of(expected)
+    assert _largest_file(lake.silver_prices) < TICKERS * DAYS / 8

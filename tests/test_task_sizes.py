@@ -11,7 +11,7 @@ from quotelake import schemas
 from quotelake.plans import gold, silver, updates
 from quotelake.plans.lake import Lake
 from quotelake.runtime import default_settings, no_rows, store
-from quotelake.sources import nearby
+from quotelake.sources import drift, nearby
 from tests.builders import files_on_disk, plan_of, rows_of
 
 TICKERS, DAYS = 400, 25
@@ -70,3 +70,10 @@ def test_corrections_reach_the_fills_of_a_month_that_many_tasks_share(lake, pric
     expected = prices.selectExpr("ticker", "date", "if(day(date) IN (2, 3), 0.5f, price)")
     assert rows_of(lake.silver_prices.read()) == rows_of(expected)
     assert _largest_file(lake.silver_prices) < TICKERS * DAYS / 8
+
+
+def test_a_drifted_month_is_rewritten_by_many_tasks(lake, prices):
+    layer = lake.silver_prices
+    layer.create(prices.where("ticker != '7'"))
+    layer.commit(drift.draft_months(layer, prices, drift.differing_months(prices, layer.read())))
+    assert rows_of(layer.read()) == rows_of(prices) and _largest_file(layer) < TICKERS * DAYS / 8

@@ -97,7 +97,7 @@ class ChangeTable:
         balance = rows.select(*self.schema.names, F.lit(1).alias("balance"))
         if batch_id > 0:
             both = balance.unionByName(self.read_within(within).withColumn("balance", F.lit(-1)))
-            balance = both.groupBy(*self.schema.names).agg(F.sum("balance").alias("balance"))
+            balance = self._gathered(both).groupBy(*self.schema.names).agg(F.sum("balance").alias("balance"))
         self._store(batch_id, balance.where(F.col("balance") != 0).withColumn("present", F.col("balance") > 0))
 
     def _store(self, batch_id: int, rows: DataFrame) -> None:
@@ -116,8 +116,12 @@ class ChangeTable:
     def _rows(self, versions: DataFrame, *also: Column) -> DataFrame:
         return (self._newest(versions) if self.has(1) else versions).select(*self.schema.names, *also)
 
+    def _gathered(self, versions: DataFrame) -> DataFrame:
+        """Few versions merge before a shuffle, so they are grouped after it, in as many tasks as their size needs."""
+        return versions if self.layer.repeats else self.layer.clustered(versions)
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         """A changed row is stored as its removal and its new version; within a batch the latter wins."""
         recency = 2 * F.col("batch") + F.col("present").cast("int")
         values = [F.max_by(name, recency).alias(name) for name in versions.columns if name not in self.keys]
-        return versions.groupBy(*self.keys).agg(*values).where("present")
+        return self._gathered(versions).groupBy(*self.keys).agg(*values).where("present")

@@ -16,7 +16,7 @@ from quotelake.operators.series import stack
 from quotelake.operators.uploads import ticker_days, typed_prices
 from quotelake.plans import gold, silver
 from quotelake.plans.updates import is_usable
-from quotelake.runtime import cached
+from quotelake.runtime import cached, materialize
 from quotelake.streaming.changes import ChangeTable
 from quotelake.streaming.job import StreamJob
 
@@ -73,13 +73,14 @@ class SilverPrices(StreamJob):
         return days.select("file_name", "date", "last.upload_id", "last.price", lines_seen.alias("lines"))
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        self.days.upsert(batch_id, changed)
+        # Once stored, a batch has a known size, which its tasks follow.
+        self.days.upsert(batch_id, materialize(changed, "days"))
         files = self.days.changed_by(batch_id).select("file_name").distinct()
-        days = self.days.read_within(files)
+        days = self.days.layer.clustered(self.days.read_within(files))
         newest = F.max("upload_id").over(Window.partitionBy("file_name"))
         current = days.withColumn("newest", newest).where(F.col("upload_id") == F.col("newest"))
         users = self.manifest.join(lookup(files), F.col("hist_file") == F.col("file_name"), "left_semi")
-        rows = silver.clean_prices(ticker_days(users, "hist_file", current))
+        rows = silver.clean_prices(self.result.layer.clustered(ticker_days(users, "hist_file", current)))
         self.result.replace(batch_id, rows, within=users.select("ticker"))
 
 

@@ -12,6 +12,7 @@ from quotelake.plans import gold, silver, updates
 from quotelake.plans.lake import Lake
 from quotelake.runtime import default_settings, no_rows, store
 from quotelake.sources import drift, nearby
+from quotelake.streaming.changes import ChangeTable
 from tests.builders import files_on_disk, plan_of, rows_of
 
 TICKERS, DAYS = 400, 25
@@ -77,3 +78,10 @@ def test_a_drifted_month_is_rewritten_by_many_tasks(lake, prices):
     layer.create(prices.where("ticker != '7'"))
     layer.commit(drift.draft_months(layer, prices, drift.differing_months(prices, layer.read())))
     assert rows_of(layer.read()) == rows_of(prices) and _largest_file(layer) < TICKERS * DAYS / 8
+
+
+def test_the_versions_of_a_change_table_are_compared_by_many_tasks(spark, tmp_path, prices):
+    table = ChangeTable(spark, str(tmp_path / "table"), schemas.SILVER_PRICES, ["ticker", "date"])
+    table.upsert(0, prices.selectExpr("ticker", "date", "-price AS price"))
+    table.upsert(1, prices)
+    assert _tasks_by_ticker(table.read()) > 8 and rows_of(table.read()) == rows_of(prices)

@@ -11,6 +11,7 @@ from quotelake.operators.uploads import current_upload, drops_missing, price_day
 from quotelake.operators.windows import by_date, fill_forward, moving_average, so_far, whole_ticker
 from quotelake.plans import gold, silver
 from quotelake.plans.run import RunInputs
+from quotelake.sources.sizing import spread
 
 
 def fill_provenance(manifest: DataFrame, current_lines: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def _healthy_days(inputs: RunInputs) -> DataFrame:
     prices = ticker_days(manifest, "hist_file", price_days(inputs.price_lines))
     trends = ticker_days(manifest, "trend_file", trend_days(inputs.trend_lines))
     rows = stack(prices.withColumnRenamed("lines", "price_lines"), trends.withColumnRenamed("lines", "trend_lines"))
-    days = one_per_date(rows.repartition("ticker"), ["price", "g_trend", "price_lines", "trend_lines"])
+    days = one_per_date(spread(rows, "ticker"), ["price", "g_trend", "price_lines", "trend_lines"])
     most_lines = [F.max(lines).over(whole_ticker()) for lines in ("price_lines", "trend_lines")]
     return days.withColumn("healthy", (most_lines[0] == 1) & (most_lines[1] == 1)).where("healthy")
 

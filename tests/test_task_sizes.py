@@ -10,10 +10,13 @@ import pytest
 from quotelake import schemas
 from quotelake.plans import gold, silver, updates
 from quotelake.plans.lake import Lake
+from quotelake.plans.run import RunInputs
+from quotelake.quality import cleaning
 from quotelake.runtime import default_settings, no_rows, store
 from quotelake.sources import drift, nearby
+from quotelake.sources.manifest import manifest_of
 from quotelake.streaming.changes import ChangeTable
-from tests.builders import files_on_disk, plan_of, rows_of
+from tests.builders import files_on_disk, frame, plan_of, price_upload, rows_of, trend_upload
 
 TICKERS, DAYS = 400, 25
 
@@ -85,3 +88,11 @@ def test_the_versions_of_a_change_table_are_compared_by_many_tasks(spark, tmp_pa
     table.upsert(0, prices.selectExpr("ticker", "date", "-price AS price"))
     table.upsert(1, prices)
     assert _tasks_by_ticker(table.read()) > 8 and rows_of(table.read()) == rows_of(prices)
+
+
+def test_dropping_and_filling_are_compared_by_many_tasks(spark, tmp_path):
+    lines = frame(spark, schemas.BRONZE_PRICES, price_upload(1, "p", [(n, str(n + 1)) for n in range(3000)]))
+    weeks = frame(spark, schemas.BRONZE_TRENDS, trend_upload(1, "t", [(6, "1")]))
+    inputs = RunInputs(manifest_of(spark, [("A", "p", "t", "N")]), store(lines, str(tmp_path / "lines")), weeks)
+    impact = cleaning.drop_vs_fill(inputs)
+    assert _tasks_by_ticker(impact) > 8 and rows_of(impact) == [("A", 3000, 3000, 0, 0, 0.0)]

@@ -11,12 +11,12 @@ from quotelake import schemas
 from quotelake.plans import gold, silver, updates
 from quotelake.plans.lake import Lake
 from quotelake.plans.run import RunInputs
-from quotelake.quality import cleaning
+from quotelake.quality import cleaning, files
 from quotelake.runtime import default_settings, no_rows, store
 from quotelake.sources import drift, nearby
 from quotelake.sources.manifest import manifest_of
 from quotelake.streaming.changes import ChangeTable
-from tests.builders import files_on_disk, frame, plan_of, price_upload, rows_of, trend_upload
+from tests.builders import files_on_disk, frame, plan_of, price_upload, rows_of, stages_run, trend_upload
 
 TICKERS, DAYS = 400, 25
 
@@ -96,3 +96,12 @@ def test_dropping_and_filling_are_compared_by_many_tasks(spark, tmp_path):
     inputs = RunInputs(manifest_of(spark, [("A", "p", "t", "N")]), store(lines, str(tmp_path / "lines")), weeks)
     impact = cleaning.drop_vs_fill(inputs)
     assert _tasks_by_ticker(impact) > 8 and rows_of(impact) == [("A", 3000, 3000, 0, 0, 0.0)]
+
+
+def test_lines_go_into_quarantine_without_being_held_in_memory(spark, tmp_path):
+    upload = price_upload(1, "p", [(n, "-1" if n % 10 == 0 else "1") for n in range(500)])
+    lines = store(frame(spark, schemas.BRONZE_PRICES, upload), str(tmp_path / "lines"))
+    with stages_run(spark) as stages:
+        _, counts = files.quarantine(lines, str(tmp_path / "quarantine"))
+    [writing] = [stage for stage in stages if stage.outputRecords() == len(upload)]
+    assert counts["missing_price"] == 50 and writing.peakExecutionMemory() == 0

@@ -95,5 +95,10 @@ def identify_files(raw: RawLayer, names: DataFrame, known_lines: DataFrame, min_
     files = names.join(counted, "file_path", "left").fillna(0).select("file_path", role, *dated)
 
     landed = tradable(days).join(files.where("role = 'hist'"), "file_path", "left_semi").select("file_path", *_QUOTE)
-    known = materialize(tradable(typed_prices(known_lines)).select("file_name", *_QUOTE).distinct(), "known-quotes")
+    # The search shuffles the known quotes many times, and only those that some landed file has can count.
+    wanted = lookup(landed.select(*_QUOTE).distinct()).toDF("landed_date", "landed_price")
+    # A plain equality would add checks for null to the scan, each of which parses the text once more.
+    is_wanted = F.expr("date <=> landed_date AND price <=> landed_price")
+    known = tradable(typed_prices(known_lines)).select(*_HELD).join(wanted, is_wanted, "left_semi")
+    known = materialize(known.distinct(), "known-quotes")
     return files.join(closest_files(landed, known, min_shared), "file_path", "left")

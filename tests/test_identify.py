@@ -79,3 +79,19 @@ def test_quotes_that_every_file_has_are_not_joined(spark, monkeypatch):
     continued = sorted((f"landed {n}", f"known {n}", 21) for n in range(200))
     assert rows_of(found) == [*continued, ("pegged", "known 0", 20)]
     assert probes == []
+
+
+def test_known_quotes_that_no_landed_file_has_stay_out_of_the_search(spark, tmp_path, monkeypatch):
+    searched = []
+
+    def noting(landed, known, min_shared):
+        searched.extend(rows_of(known, "file_name", "date"))
+        return closest_files(landed, known, min_shared)
+
+    monkeypatch.setattr(identify, "closest_files", noting)
+    raw, body = RawLayer(spark, str(tmp_path)), "header\n" + "".join(f"{day(n):%m/%d/%Y},2\n" for n in range(6))
+    names = raw.upload(frame(spark, "file_path string, body string", [("new", body)])).select("file_name")
+    lines = price_upload(1, "old", [(n, "2") for n in range(40)]) + price_upload(2, "other", [(0, "3")])
+    found = identify_files(raw, names, frame(spark, schemas.BRONZE_PRICES, lines))
+    assert rows_of(found) == [("new", "hist", 6, 0, "old", 6)]
+    assert searched == [("old", day(n)) for n in range(6)]

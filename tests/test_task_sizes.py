@@ -11,12 +11,12 @@ from quotelake import schemas
 from quotelake.plans import gold, silver, updates
 from quotelake.plans.lake import Lake
 from quotelake.plans.run import RunInputs
-from quotelake.quality import cleaning, files
+from quotelake.quality import anomalies, cleaning, files
 from quotelake.runtime import default_settings, no_rows, store
 from quotelake.sources import drift, nearby
 from quotelake.sources.manifest import manifest_of
 from quotelake.streaming.changes import ChangeTable
-from tests.builders import files_on_disk, frame, plan_of, price_upload, rows_of, stages_run, trend_upload
+from tests.builders import day, files_on_disk, frame, plan_of, price_upload, rows_of, stages_run, trend_upload
 
 TICKERS, DAYS = 400, 25
 
@@ -105,3 +105,9 @@ def test_lines_go_into_quarantine_without_being_held_in_memory(spark, tmp_path):
         _, counts = files.quarantine(lines, str(tmp_path / "quarantine"))
     [writing] = [stage for stage in stages if stage.outputRecords() == len(upload)]
     assert counts["missing_price"] == 50 and writing.peakExecutionMemory() == 0
+
+
+def test_frozen_quotes_are_found_by_many_tasks_without_a_group_for_each_close(prices):
+    runs = anomalies.stale_runs(prices.selectExpr("ticker", "date", "if(ticker = '7', 1f, price) price"))
+    assert "Aggregate" not in plan_of(runs) and _tasks_by_ticker(runs) > 8
+    assert rows_of(runs) == [("7", day(0), day(DAYS - 1), DAYS, 1.0, True)]

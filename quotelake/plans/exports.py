@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.operators.sliced_windows import SLICE, SlicedWindow, sum_before
 from quotelake.operators.windows import by_date
-from quotelake.runtime import shuffle_width, store
+from quotelake.runtime import materialize, scratch_scope, store
+from quotelake.sources import filesystem, sizing
 from quotelake.sources.layers import Layer, read_folders
 from quotelake.sources.versions import MONTH, WRITE
 from quotelake.sources.warehouse import Warehouse
@@ -52,11 +59,44 @@ def ticker_folder(ticker: Column) -> Column:
     return F.concat(F.lit("t"), F.sha2(ticker, 256))
 
 
-def export_ticker_folders(gold: DataFrame, path: str) -> None:
-    """Write gold with one folder per ticker, for readers that know nothing of buckets."""
-    spread = gold.repartition(shuffle_width(gold.sparkSession), "ticker")
-    placed = spread.withColumn("folder", ticker_folder(F.col("ticker")))
-    placed.sortWithinPartitions("folder", "date").write.partitionBy("folder").parquet(path)
+def _by_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        runs, rows, start = pc.run_end_encode(batch["folder"]), batch.drop_columns("folder"), 0
+        for folder, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+            yield folder, rows.slice(start, end - start)
+            start = end
+
+
+def export_ticker_folders(gold: DataFrame, path: str, subfolder: Column | None = None) -> None:
+    """Write gold to a new ``path`` with one folder per ticker, for readers that know nothing of buckets.
+
+    Rows with a ``subfolder`` go there, below their ticker's folder. The export is whole once it has ``_SUCCESS``.
+    Tasks put the files in place themselves, since Spark's writer would move every folder on the driver, one by one.
+    """
+    spark = gold.sparkSession
+    if filesystem.exists(spark, path):
+        raise FileExistsError(f"{path} already exists.")
+    filesystem.make_folder(spark, path)
+    location = filesystem.qualified(spark, path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = filesystem.open_in_task(location)
+        # Readers skip the draft, and a task that is run again gives its files the same names.
+        draft = f"_draft-{uuid.uuid4().hex}"
+        for folder, pieces in groupby(_by_folder(batches), itemgetter(0)):
+            home = f"{root}/{folder}"
+            files.create_dir(home)
+            with files.open_output_stream(f"{home}/{draft}") as file:
+                pq.write_table(pa.Table.from_batches([rows for _, rows in pieces]), file, store_schema=False)
+            files.move(f"{home}/{draft}", f"{home}/part-00000.parquet")
+        yield from ()
+
+    own = F.concat(F.lit("folder="), F.coalesce(ticker_folder(F.col("ticker")), F.lit("__HIVE_DEFAULT_PARTITION__")))
+    below = F.lit(None).cast("string") if subfolder is None else subfolder
+    ordered = sizing.spread(gold, "ticker").withColumn("below", below).sortWithinPartitions("ticker", "below", "date")
+    placed = ordered.select(*gold.columns, F.concat_ws("/", own, "below").alias("folder"))
+    placed.mapInArrow(write, "folder string").write.format("noop").mode("overwrite").save()
+    filesystem.write_note(spark, f"{path}/_SUCCESS")
 
 
 def publish_folder(warehouse: Warehouse, folder: str, run_no: int = 1, tickers: Sequence[str] | None = None) -> None:
@@ -66,10 +106,13 @@ def publish_folder(warehouse: Warehouse, folder: str, run_no: int = 1, tickers:
     further down is refused, for the files of its earlier versions would come along.
     """
     layer = Layer(warehouse.spark, folder, schemas.GOLD)
+    chosen = F.lit(True) if tickers is None else F.col("ticker").isin(list(tickers))
     if layer.current().number:
-        rows = layer.read()
-    else:
-        rows = read_folders(warehouse.spark, [folder], schemas.GOLD)
-        if any(re.search(rf"/{WRITE}-\w+/{MONTH}=", file) for file in rows.inputFiles()):
-            raise ValueError(f"{folder} holds files of a layer. Publish the layer's own folder instead.")
-    warehouse.publish(rows if tickers is None else rows.where(F.col("ticker").isin(list(tickers))), run_no)
+        warehouse.publish(layer.read().where(chosen), run_no)
+        return
+    rows = read_folders(warehouse.spark, [folder], schemas.GOLD)
+    if any(re.search(rf"/{WRITE}-\w+/{MONTH}=", file) for file in filesystem.input_files(rows)):
+        raise ValueError(f"{folder} holds files of a layer. Publish the layer's own folder instead.")
+    # Publishing reads its rows several times, and opening a file for each ticker costs far more than its rows.
+    with scratch_scope():
+        warehouse.publish(materialize(rows.where(chosen).hint("rebalance"), "gathered"), run_no)

@@ -273,3 +273,20 @@ def test_exported_files_give_the_total_order_when_read_by_name(spark, tmp_path):
     order = [(ticker, day(n)) for ticker in sorted(TICKERS, key=str.encode) for n in range(30)]
     assert [(row["ticker"], row["date"]) for row in rows] == order
     assert [(row.ticker, row.date) for row in exports.chronological(aligned).collect()] == order
+
+
+def test_ticker_folders_are_gathered_into_few_files_before_they_are_published(spark, tmp_path, monkeypatch):
+    rows, root = _gold(spark, [f"T{n}" for n in range(30)], days=3), tmp_path / "gold"
+    publish, read_from = Warehouse.publish, []
+
+    def noting(warehouse, gold, run_no):
+        read_from.extend(gold.inputFiles())
+        return publish(warehouse, gold, run_no)
+
+    monkeypatch.setattr(Warehouse, "publish", noting)
+    exports.export_ticker_folders(rows, str(root), subfolder=F.when(F.col("date") == day(0), "old"))
+    assert len(list(root.glob("folder=*/*.parquet"))) == len(list(root.glob("folder=*/old/*.parquet"))) == 30
+    with pytest.raises(FileExistsError):
+        exports.export_ticker_folders(rows, str(root))
+    exports.publish_folder(warehouse := Warehouse.scratch(spark), str(root))
+    assert rows_of(warehouse.read()) == rows_of(rows) and len(read_from) < 30

@@ -17,6 +17,7 @@ from quotelake.plans.lake import Lake
 from quotelake.plans.run import MarketRun, known_status, last_run_no
 from quotelake.plans.validation import without_failed
 from quotelake.runtime import materialize
+from quotelake.sources import sizing
 from quotelake.sources.drift import differing_months, draft_months, read_months
 from quotelake.sources.layers import Layer
 from quotelake.sources.warehouse import Warehouse, apply_mapping
@@ -69,14 +70,15 @@ def repair(lake: Lake, warehouse: Warehouse | None = None) -> DataFrame:
     no new version, so this can be repeated, and a repeat finishes a repair that was stopped.
     """
     _require_whole_silver(lake)
-    stale, target = materialize(_gold_drift(lake), "drift"), lake.gold_sized_for_silver()
-    tickers = stale.select("ticker").distinct()
-    due = _due_gold(lake, *[layer.read_matching(tickers) for layer in lake.silver])
-    target.commit(draft_months(target, due, stale))
-    if warehouse is None:
-        return _report("gold", stale)
-    behind = materialize(_warehouse_drift(lake, warehouse), "drift")
-    warehouse.replace_months(read_months(target, target.current(), behind), behind, max(last_run_no(lake), 1))
+    with sizing.bounded_tasks(lake.spark, sum(sizing.work_bytes(_rows(layer)) for layer in lake.silver)):
+        stale, target = materialize(_gold_drift(lake), "drift"), lake.gold_sized_for_silver()
+        tickers = stale.select("ticker").distinct()
+        due = _due_gold(lake, *[layer.read_matching(tickers) for layer in lake.silver])
+        target.commit(draft_months(target, due, stale))
+        if warehouse is None:
+            return _report("gold", stale)
+        behind = materialize(_warehouse_drift(lake, warehouse), "drift")
+        warehouse.replace_months(read_months(target, target.current(), behind), behind, max(last_run_no(lake), 1))
     return _report("gold", stale).union(_report("warehouse", behind))
 
 

@@ -8,6 +8,8 @@ of which the lowest counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +26,7 @@ from quotelake.plans.run import known_status, last_run_no
 from quotelake.plans.silver import FILL_ROWS, refill, with_lineage, with_missing_marks
 from quotelake.plans.validation import without_failed
 from quotelake.runtime import concurrently, materialize, scratch_scope
-from quotelake.sources import filesystem
+from quotelake.sources import filesystem, sizing
 from quotelake.sources.layers import Layer
 from quotelake.sources.nearby import rows_around
 from quotelake.sources.warehouse import Warehouse
@@ -81,6 +83,12 @@ def _refilled(layer: Layer, offered: DataFrame) -> DataFrame:
     return reached.where("offered OR (reached AND was_missing)").select(*layer.schema.names)
 
 
+def _bounded_tasks(layers: Sequence[Layer], feeds: Sequence[DataFrame | None]) -> AbstractContextManager[None]:
+    """Size tasks for the messages, and for the stored rows that they may be joined with."""
+    offered = sum(sizing.work_bytes(feed) for feed in feeds if feed is not None)
+    return sizing.bounded_tasks(layers[0].spark, offered + sum(layer.current().size for layer in layers))
+
+
 def merge_updates(layer: Layer, updates: DataFrame, value: str) -> DataFrame:
     """Upsert a feed's ``value`` into a silver layer, and return the ``(ticker, date)`` that this may have changed.
 
@@ -88,14 +96,15 @@ def merge_updates(layer: Layer, updates: DataFrame, value: str) -> DataFrame:
     correction of their source. Only the months of the returned days are written.
     """
     layer, offered = with_lineage(layer), newest_updates(updates, value).withColumn("inserted", F.lit(True))
-    offered = materialize(offered.select(*[F.col(f.name).cast(f.dataType) for f in layer.schema]), "offered")
-    if "was_missing" not in layer.current().schema.names:
-        layer.upsert(offered, _settled(value))
-        return offered.select(*_DAY)
-    layer = with_missing_marks(layer)
-    revised = materialize(_refilled(layer, offered), "refilled")
-    layer.upsert(revised)
-    return revised.select(*_DAY)
+    with _bounded_tasks([layer], [updates]):
+        offered = materialize(offered.select(*[F.col(f.name).cast(f.dataType) for f in layer.schema]), "offered")
+        if "was_missing" not in layer.current().schema.names:
+            layer.upsert(offered, _settled(value))
+            return offered.select(*_DAY)
+        layer = with_missing_marks(layer)
+        revised = materialize(_refilled(layer, offered), "refilled")
+        layer.upsert(revised)
+        return revised.select(*_DAY)
 
 
 def set_aside(messages: DataFrame, path: str) -> None:
@@ -118,12 +127,13 @@ def upsert_prices(layer: Layer, updates: DataFrame, rejected_path: str) -> None:
 
 def load_stored(lake: Lake, prices: DataFrame, trends: DataFrame) -> None:
     """Start a new lake from typed series whose raw files are gone. Gold needs no stored silver, so all run at once."""
-    concurrently(
-        lake.spark,
-        partial(gold.write_gold, prices, trends, lake.gold),
-        partial(lake.silver_prices.create, one_per_date(prices, ["price"])),
-        partial(lake.silver_trends.create, one_per_date(trends, ["g_trend"])),
-    )
+    with sizing.bounded_tasks(lake.spark, sizing.work_bytes(prices) + sizing.work_bytes(trends)):
+        concurrently(
+            lake.spark,
+            partial(gold.write_gold, prices, trends, lake.gold),
+            partial(lake.silver_prices.create, one_per_date(prices, ["price"])),
+            partial(lake.silver_trends.create, one_per_date(trends, ["g_trend"])),
+        )
 
 
 def update_gold(
@@ -138,7 +148,7 @@ def update_gold(
     feeds = zip(lake.silver, (price_updates, trend_updates), ("price", "g_trend"), strict=True)
     if not (merges := [partial(merge_updates, *feed) for feed in feeds if feed[1] is not None]):
         return
-    with scratch_scope():
+    with scratch_scope(), _bounded_tasks([*lake.silver, lake.gold], [price_updates, trend_updates]):
         first, *other = concurrently(lake.spark, *merges)
         changes = without_failed(first.union(*other) if other else first, known_status(lake))
         nearby = rows_around(lake.silver, changes, gold.CONTEXT_ROWS)

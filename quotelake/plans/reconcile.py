@@ -70,7 +70,8 @@ def repair(lake: Lake, warehouse: Warehouse | None = None) -> DataFrame:
     no new version, so this can be repeated, and a repeat finishes a repair that was stopped.
     """
     _require_whole_silver(lake)
-    with sizing.bounded_tasks(lake.spark, sum(sizing.work_bytes(_rows(layer)) for layer in lake.silver)):
+    compared = [*lake.silver, lake.gold] if warehouse is None else [*lake.silver, lake.gold, warehouse.layer]
+    with sizing.bounded_tasks(lake.spark, max(sizing.work_bytes(_rows(layer)) for layer in compared)):
         stale, target = materialize(_gold_drift(lake), "drift"), lake.gold_sized_for_silver()
         tickers = stale.select("ticker").distinct()
         due = _due_gold(lake, *[layer.read_matching(tickers) for layer in lake.silver])

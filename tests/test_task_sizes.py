@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
@@ -48,6 +49,24 @@ def _tasks_by_ticker(result) -> int:
     return min(int(tasks) for tasks in re.findall(r"hashpartitioning\(ticker#\d+, (\d+)\)", plan_of(result)))
 
 
+def _corrections(prices):
+    return prices.where("date = '2024-01-02'").selectExpr("ticker", "date", "0.5f price", "2L update_id")
+
+
+def _corrected(prices):
+    return prices.selectExpr("ticker", "date", "if(date = '2024-01-02', 0.5f, price) price")
+
+
+@contextmanager
+def _small_shuffle_tasks(spark):
+    """Every shuffle of the block must be read by enough tasks, joins included, and the session be left as it was."""
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), stages_run(spark) as stages:
+        settings = spark.conf.getAll
+        yield
+        assert spark.conf.getAll == settings
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < TICKERS * DAYS / 8
+
+
 def test_a_full_month_is_merged_by_many_tasks(spark, lake, prices):
     lake.silver_prices.create(prices)
     lake.silver_prices.upsert(prices.where("date = '2024-01-02'").selectExpr("ticker", "date", "-price AS price"))
@@ -111,3 +130,11 @@ def test_frozen_quotes_are_found_by_many_tasks_without_a_group_for_each_close(pr
     runs = anomalies.stale_runs(prices.selectExpr("ticker", "date", "if(ticker = '7', 1f, price) price"))
     assert "Aggregate" not in plan_of(runs) and _tasks_by_ticker(runs) > 8
     assert rows_of(runs) == [("7", day(0), day(DAYS - 1), DAYS, 1.0, True)]
+
+
+def test_gold_is_loaded_and_updated_without_a_fixed_share_of_rows_in_any_task(spark, lake, prices):
+    trends, late = no_rows(spark, schemas.SILVER_TRENDS), _corrections(prices)
+    with _small_shuffle_tasks(spark):
+        updates.load_stored(lake, prices, trends)
+        updates.update_gold(lake, late, None)
+    assert rows_of(lake.gold.read()) == rows_of(gold.from_stored(_corrected(prices), trends))

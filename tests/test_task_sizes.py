@@ -11,7 +11,7 @@ import pytest
 from quotelake import schemas
 from quotelake.plans import gold, silver, updates
 from quotelake.plans.lake import Lake
-from quotelake.plans.run import RunInputs
+from quotelake.plans.run import MarketRun, RunInputs
 from quotelake.quality import anomalies, cleaning, files
 from quotelake.runtime import default_settings, no_rows, store
 from quotelake.sources import drift, nearby
@@ -138,3 +138,14 @@ def test_gold_is_loaded_and_updated_without_a_fixed_share_of_rows_in_any_task(sp
         updates.load_stored(lake, prices, trends)
         updates.update_gold(lake, late, None)
     assert rows_of(lake.gold.read()) == rows_of(gold.from_stored(_corrected(prices), trends))
+
+
+def test_a_run_and_its_corrections_leave_no_task_a_fixed_share_of_rows(spark, tmp_path, lake, prices):
+    texts = "1L upload_id", "ticker file_name", "date_format(date, 'MM/dd/yyyy') date_text", "string(price) price_text"
+    lines = store(prices.selectExpr(*texts), str(tmp_path / "lines"))
+    weeks = frame(spark, schemas.BRONZE_TRENDS, trend_upload(1, "t", [(6, "1")]))
+    manifest = manifest_of(spark, [(str(n), str(n), "t", "N") for n in range(TICKERS)])
+    with _small_shuffle_tasks(spark):
+        MarketRun(lake, None, 1).execute(RunInputs(manifest, lines, weeks), stop_after="silver")
+        updates.merge_updates(lake.silver_prices, _corrections(prices), "price")
+    assert rows_of(lake.silver_prices.read()) == rows_of(_corrected(prices))

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotelake import schemas
-from quotelake.plans import gold, silver, updates
+from quotelake.plans import gold, reconcile, silver, updates
 from quotelake.plans.lake import Lake
 from quotelake.plans.run import MarketRun, RunInputs
 from quotelake.quality import anomalies, cleaning, files
@@ -149,3 +149,13 @@ def test_a_run_and_its_corrections_leave_no_task_a_fixed_share_of_rows(spark, tm
         MarketRun(lake, None, 1).execute(RunInputs(manifest, lines, weeks), stop_after="silver")
         updates.merge_updates(lake.silver_prices, _corrections(prices), "price")
     assert rows_of(lake.silver_prices.read()) == rows_of(_corrected(prices))
+
+
+def test_drift_is_repaired_without_a_fixed_share_of_rows_in_any_task(spark, lake, prices):
+    trends = no_rows(spark, schemas.SILVER_TRENDS)
+    lake.silver_prices.create(_corrected(prices))
+    lake.silver_trends.create(trends)
+    lake.gold.create(gold.from_stored(prices, trends))
+    with _small_shuffle_tasks(spark):
+        reconcile.repair(lake)
+    assert rows_of(lake.gold.read()) == rows_of(gold.from_stored(_corrected(prices), trends))
